@@ -26,7 +26,13 @@ def publish_scenarios(warehouse: Warehouse, baseline: DataFrame, pricing: DataFr
 
 
 def publish_commercial_model(
-    warehouse: Warehouse, inputs: Inputs, *, months: DataFrame, orders: DataFrame, pricing: DataFrame, economics: DataFrame
+    warehouse: Warehouse,
+    inputs: Inputs,
+    *,
+    months: DataFrame,
+    orders: DataFrame,
+    pricing: DataFrame,
+    economics: DataFrame,
 ) -> None:
     """Store the two marts, their two dimensions and the provenance of their measures.
 

@@ -27,6 +27,54 @@ class Stage(NamedTuple):
     run: Callable[[Warehouse, Inputs], None]
 
 
+def _cleaning(stored: Warehouse, raw: Inputs) -> None:
+    preparation.publish_cleaned_sales(stored)
+
+
+def _forecast_frame(stored: Warehouse, raw: Inputs) -> None:
+    preparation.publish_forecast_frame(stored, raw, stored.read("store_openings"))
+
+
+def _insights(stored: Warehouse, raw: Inputs) -> None:
+    reporting.publish_insights(stored, stored.read("cleaned_sales"))
+
+
+def _sales_kpis(stored: Warehouse, raw: Inputs) -> None:
+    reporting.publish_kpis(stored, stored.read("cleaned_sales"), raw["store_master"])
+
+
+def _training(stored: Warehouse, raw: Inputs) -> None:
+    forecasting.train_demand_model(stored, raw, stored.read("cleaned_sales"))
+
+
+def _forecast(stored: Warehouse, raw: Inputs) -> None:
+    forecasting.publish_forecast(stored, stored.read("forecast_frame"))
+
+
+def _star_schema(stored: Warehouse, raw: Inputs) -> None:
+    reporting.publish_star_schema(stored, raw, stored.read("cleaned_sales"), stored.read("forecast_publish"))
+
+
+def _prices(stored: Warehouse, raw: Inputs) -> None:
+    pricing.publish_priced_sales(stored, raw, stored.read("cleaned_sales"))
+
+
+def _ledger(stored: Warehouse, raw: Inputs) -> None:
+    stock.publish_ledger(stored, stored.read("priced_sales"), stored.read("purchase_order_fact"))
+
+
+def _pricing_kpis(stored: Warehouse, raw: Inputs) -> None:
+    pricing.publish_pricing_kpis(stored)
+
+
+def _sensitivity(stored: Warehouse, raw: Inputs) -> None:
+    pricing.publish_sensitivity(stored, stored.read("pricing_kpis"), stored.read("priced_sales"))
+
+
+def _promotions(stored: Warehouse, raw: Inputs) -> None:
+    promotions.publish_promotions(stored, stored.read("cleaned_sales"), stored.read("priced_sales"))
+
+
 def _scenarios(stored: Warehouse, raw: Inputs) -> None:
     family_kpis = stored.read("pricing_kpis")
     baseline = scenario_baseline(
@@ -53,61 +101,19 @@ def _commercial_model(stored: Warehouse, raw: Inputs) -> None:
 
 STAGES = (
     Stage("merged_sales", (), preparation.publish_merged_sales),
-    Stage("cleaned_sales", ("merged_sales",), lambda stored, raw: preparation.publish_cleaned_sales(stored)),
-    Stage(
-        "forecast_frame",
-        ("cleaned_sales",),
-        lambda stored, raw: preparation.publish_forecast_frame(stored, raw, stored.read("store_openings")),
-    ),
-    Stage(
-        "sales_insights",
-        ("cleaned_sales",),
-        lambda stored, raw: reporting.publish_insights(stored, stored.read("cleaned_sales")),
-    ),
-    Stage(
-        "kpi_report",
-        ("cleaned_sales", "sales_insights"),
-        lambda stored, raw: reporting.publish_kpis(stored, stored.read("cleaned_sales"), raw["store_master"]),
-    ),
-    Stage(
-        "forecast_holdout",
-        ("cleaned_sales",),
-        lambda stored, raw: forecasting.train_demand_model(stored, raw, stored.read("cleaned_sales")),
-    ),
-    Stage(
-        "forecast_publish",
-        ("forecast_frame", "forecast_holdout"),
-        lambda stored, raw: forecasting.publish_forecast(stored, stored.read("forecast_frame")),
-    ),
-    Stage(
-        "star_schema_export",
-        ("cleaned_sales", "forecast_publish"),
-        lambda stored, raw: reporting.publish_star_schema(
-            stored, raw, stored.read("cleaned_sales"), stored.read("forecast_publish")
-        ),
-    ),
-    Stage(
-        "priced_sales",
-        ("cleaned_sales",),
-        lambda stored, raw: pricing.publish_priced_sales(stored, raw, stored.read("cleaned_sales")),
-    ),
+    Stage("cleaned_sales", ("merged_sales",), _cleaning),
+    Stage("forecast_frame", ("cleaned_sales",), _forecast_frame),
+    Stage("sales_insights", ("cleaned_sales",), _insights),
+    Stage("kpi_report", ("cleaned_sales", "sales_insights"), _sales_kpis),
+    Stage("forecast_holdout", ("cleaned_sales",), _training),
+    Stage("forecast_publish", ("forecast_frame", "forecast_holdout"), _forecast),
+    Stage("star_schema_export", ("cleaned_sales", "forecast_publish"), _star_schema),
+    Stage("priced_sales", ("cleaned_sales",), _prices),
     Stage("purchase_order_fact", (), procurement.publish_purchase_orders),
-    Stage(
-        "stock_ledger",
-        ("priced_sales", "purchase_order_fact"),
-        lambda stored, raw: stock.publish_ledger(stored, stored.read("priced_sales"), stored.read("purchase_order_fact")),
-    ),
-    Stage("pricing_kpis", ("priced_sales", "stock_ledger"), lambda stored, raw: pricing.publish_pricing_kpis(stored)),
-    Stage(
-        "break_even_grid",
-        ("priced_sales", "pricing_kpis"),
-        lambda stored, raw: pricing.publish_sensitivity(stored, stored.read("pricing_kpis"), stored.read("priced_sales")),
-    ),
-    Stage(
-        "promo_uplift",
-        ("cleaned_sales", "priced_sales"),
-        lambda stored, raw: promotions.publish_promotions(stored, stored.read("cleaned_sales"), stored.read("priced_sales")),
-    ),
+    Stage("stock_ledger", ("priced_sales", "purchase_order_fact"), _ledger),
+    Stage("pricing_kpis", ("priced_sales", "stock_ledger"), _pricing_kpis),
+    Stage("break_even_grid", ("priced_sales", "pricing_kpis"), _sensitivity),
+    Stage("promo_uplift", ("cleaned_sales", "priced_sales"), _promotions),
     Stage("scenario_summary", ("purchase_order_fact", "stock_ledger", "pricing_kpis", "promo_uplift"), _scenarios),
     Stage(
         "commercial_monthly_mart",

@@ -12,6 +12,7 @@ from tallyshelf.errors import AuditError
 from tallyshelf.functions.quantities import PER_UNIT
 from tallyshelf.functions.ratios import as_column, ratio
 from tallyshelf.keys import SERIES, SERIES_DAY
+from tallyshelf.operators.frames import rows_of
 from tallyshelf.operators.ledger import QUANTITIES
 from tallyshelf.operators.profitability import BRIDGE_EFFECTS
 from tallyshelf.operators.purchasing import QUANTITY_TOLERANCE
@@ -41,16 +42,16 @@ def _audit(rows: DataFrame, needs: Iterable[str], deviations: Mapping[str, Colum
     missing = [name for name in needs if name not in rows.columns]
     if missing:
         raise AuditError(f"the audit needs the columns {', '.join(missing)}")
-    checks = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.count_if(exceeds(F.col(name), tolerance)).alias("violations"),
-            F.coalesce(F.max(name), F.lit(0.0)).alias("max_deviation"),
-        )
+    checks = rows_of(
+        {
+            "check_name": name,
+            "violations": F.count_if(exceeds(F.col(name), tolerance)),
+            "max_deviation": F.coalesce(F.max(name), F.lit(0.0)),
+        }
         for name in deviations
-    ]
+    )
     measured = rows.select(*(deviation.alias(name) for name, deviation in deviations.items()))
-    return measured.agg(F.inline(F.array(*checks))).withColumn("passed", F.col("violations") == 0)
+    return measured.agg(checks).withColumn("passed", F.col("violations") == 0)
 
 
 def require_passed(results: DataFrame, subject: str) -> None:

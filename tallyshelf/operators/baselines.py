@@ -9,10 +9,12 @@ from tallyshelf.functions.ratios import as_column, percent, ratio
 from tallyshelf.keys import SERIES, SERIES_DAY
 from tallyshelf.operators.frames import overall
 from tallyshelf.operators.sampling import fixed_size_sample
+from tallyshelf.sources.scratch import materialize
 
 HOLDOUT_DAYS = 16
 MOVING_AVERAGE_DAYS = 28
 SAME_WEEKDAYS = 4
+RECENT_DAYS = 2 * MOVING_AVERAGE_DAYS
 BASELINES = ("naive", "weekday4", "ma28")
 
 # An RMSLE below the first is on target; one above the second calls for retraining.
@@ -23,10 +25,18 @@ SAMPLE_ROWS = 900_000
 SAMPLE_PERCENT = 30
 
 
-def split_holdout(rows: DataFrame, sales: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The rows before the last 16 calendar days of `sales` (by default, of `rows`), and those within them."""
-    last_date = (rows if sales is None else sales).agg(F.max("sale_date")).first()[0]
-    held_out = F.col("sale_date") > F.date_sub(F.lit(last_date).cast("date"), HOLDOUT_DAYS)
+def _last_date(sales: DataFrame) -> Column:
+    """The latest sale_date as a literal, so that filters on it skip files."""
+    return F.lit(sales.agg(F.max("sale_date")).first()[0]).cast("date")
+
+
+def _within_last(days: int, last_date: Column) -> Column:
+    return F.col("sale_date") > F.date_sub(last_date, days)
+
+
+def split_holdout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows before the last 16 calendar days, and those within them."""
+    held_out = _within_last(HOLDOUT_DAYS, _last_date(rows))
     return rows.filter(~held_out), rows.filter(held_out)
 
 
@@ -70,6 +80,7 @@ def _rolling_forecasts(rows: DataFrame, last_date: Column) -> DataFrame:
     recent_rows = F.count("units").over(whole) + F.count(tail_units).over(older)
 
     trailing_mean = F.avg("units").over(weekdays.orderBy("window", "sale_date").rowsBetween(1 - SAME_WEEKDAYS, 0))
+    mean_before_window = F.max_by("trailing_mean", "sale_date").over(weekdays.orderBy("window").rangeBetween(*earlier))
     return (
         windowed.withColumns(
             {
@@ -78,7 +89,7 @@ def _rolling_forecasts(rows: DataFrame, last_date: Column) -> DataFrame:
             }
         )
         .withColumn("trailing_mean", trailing_mean)
-        .withColumn("weekday4", F.max_by("trailing_mean", "sale_date").over(weekdays.orderBy("window").rangeBetween(*earlier)))
+        .withColumn("weekday4", mean_before_window)
         .select(
             *rows.columns,
             F.date_add("sale_date", F.col("days_to_window_end") - (HOLDOUT_DAYS - 1)).alias("window_start"),
@@ -88,15 +99,23 @@ def _rolling_forecasts(rows: DataFrame, last_date: Column) -> DataFrame:
 
 
 def holdout_forecasts(sales: DataFrame) -> DataFrame:
-    """Every holdout row with its naive, same-weekday and 28-day forecasts."""
-    # No rule looks past a series' latest four rows of each weekday, and the holdout has up to three more.
-    # Spark applies such a limit in each task before the shuffle, so hardly any history travels.
-    needed = SAME_WEEKDAYS + -(-HOLDOUT_DAYS // 7)
-    recency = F.row_number().over(Window.partitionBy(*SERIES, F.weekday("sale_date")).orderBy(F.desc("sale_date")))
-    recent = sales.withColumn("recency", recency).filter(F.col("recency") <= needed).select("id", *SERIES_DAY, "units")
-    last_date = overall(sales, F.max("sale_date"))
-    forecasts = _rolling_forecasts(recent, last_date)
-    return forecasts.filter(F.datediff(last_date, "window_start") < HOLDOUT_DAYS).drop("window_start")
+    """Every holdout row with its naive, same-weekday and 28-day forecasts.
+
+    Nearly all series have what the rules need in their latest weeks. Only the few that are short of a
+    weekday there have their older rows shuffled.
+    """
+    rows, last_date = sales.select("id", *SERIES_DAY, "units"), _last_date(sales)
+    held_out, recent = _within_last(HOLDOUT_DAYS, last_date), _within_last(HOLDOUT_DAYS + RECENT_DAYS, last_date)
+    thin_series = (
+        rows.filter(recent)
+        .groupBy(*SERIES, F.weekday("sale_date"))
+        .agg((F.bool_or(held_out) & (F.count_if(~held_out) < SAME_WEEKDAYS)).alias("is_short"))
+        .filter("is_short")
+        .select(*SERIES)
+        .distinct()
+    )
+    older = rows.filter(~recent).join(materialize(thin_series), SERIES, "left_semi")
+    return _rolling_forecasts(rows.filter(recent).unionByName(older), last_date).filter(held_out).drop("window_start")
 
 
 def rmsle(forecast: str) -> Column:
@@ -108,7 +127,8 @@ def scores(forecasts: DataFrame, models: Sequence[str], by: Sequence[str] = ())
     """The scored_rows and rmsle of each model, whose forecasts are the column of its name."""
     errors = [rmsle(model).alias(model) for model in models]
     scored = forecasts.groupBy(*by).agg(F.count("*").alias("scored_rows"), *errors)
-    return scored.unpivot([*by, "scored_rows"], list(models), "model", "rmsle").select(*by, "model", "scored_rows", "rmsle")
+    per_model = scored.unpivot([*by, "scored_rows"], list(models), "model", "rmsle")
+    return per_model.select(*by, "model", "scored_rows", "rmsle")
 
 
 def status() -> Column:
@@ -131,7 +151,8 @@ def backtest(sales: DataFrame) -> DataFrame:
     """The rules' RMSLE and alert status in every 16-day window that has 28 days of history before it."""
     forecasts = _rolling_forecasts(sales.select(*SERIES_DAY, "units"), overall(sales, F.max("sale_date")))
     history_days = F.datediff("window_start", overall(sales, F.min("sale_date")))
-    return scores(forecasts, BASELINES, by=["window_start"]).filter(history_days >= MOVING_AVERAGE_DAYS).select("*", status())
+    scored = scores(forecasts, BASELINES, by=["window_start"])
+    return scored.filter(history_days >= MOVING_AVERAGE_DAYS).select("*", status())
 
 
 def compare_models(model_scores: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.encoding import CategoryEncodings, to_units, training_examples
+from tallyshelf.operators.encoding import CategoryEncodings, is_trading, recency_weight, to_units, training_examples
 from tallyshelf.sources.scratch import materialize
 
 NO_CLUSTER = "none"
@@ -32,8 +32,8 @@ class ClusterModels:
 
     @classmethod
     def fit(cls, training: DataFrame, folder: str) -> "ClusterModels":
-        """Learn from all rows of `training`, and save one model per cluster in `folder`."""
-        examples = _with_cluster(materialize(training_examples(training)))
+        """Learn from the rows of `training` whose store had opened, and save one model per cluster in `folder`."""
+        examples = _with_cluster(materialize(training_examples(training).filter(is_trading())))
         encodings = CategoryEncodings.fit(examples, f"{folder}/encodings", within=["cluster"])
         coefficients = _solve_ridge(_cross_products(_with_terms(encodings.encode(examples))), RIDGE_PENALTY)
         coefficients.write.parquet(f"{folder}/coefficients", mode="overwrite", partitionBy="cluster")
@@ -46,11 +46,12 @@ class ClusterModels:
         return cls(CategoryEncodings.load(spark, f"{folder}/encodings"), coefficients)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the predicted units as `output`, 0 in a cluster that had no training rows."""
+        """Add the predicted units as `output`, 0 before a store opens and in a cluster without a model."""
         modelled = _with_terms(self.encodings.encode(_with_cluster(rows))).join(self.coefficients, "cluster", "left")
         products = F.zip_with("terms", "coefficients", lambda term, coefficient: term * coefficient)
         fitted = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        return modelled.select(*rows.columns, to_units(F.coalesce(fitted, F.lit(0.0))).alias(output))
+        units = to_units(F.coalesce(F.when(is_trading(), fitted), F.lit(0.0)))
+        return modelled.select(*rows.columns, units.alias(output))
 
 
 def _with_cluster(rows: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def _cross_products(examples: DataFrame) -> DataFrame:
             yield pa.record_batch({"cluster": [cluster], "products": [total.ravel()]})
 
     return (
-        examples.select("cluster", F.array_append("terms", F.col("target")).alias("values"), "weight")
+        examples.withColumns({"values": F.array_append("terms", F.col("target")), "weight": recency_weight()})
+        .select("cluster", "values", "weight")
         .mapInArrow(add_up, "cluster string, products array<double>")
         .select("cluster", F.posexplode("products").alias("cell", "product"))
         .groupBy("cluster", "cell")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.quantities import exact_sum, exact_sums, sum_or_zero, sums
 from tallyshelf.functions.ratios import percent, ratio, weighted_mean
-from tallyshelf.operators.frames import overall
+from tallyshelf.operators.frames import UNKNOWN, overall, with_totals_over
 from tallyshelf.operators.merge import with_stores
 from tallyshelf.operators.ordering import number_rows
-from tallyshelf.operators.star import UNKNOWN, with_totals_over
 
 _HEADLINES = [
     "revenue_sim",

@@ -1,11 +1,15 @@
 """Small building blocks for putting frames together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ALL = "(all)"
+UNKNOWN = "(unknown)"
+
 
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of `frame`, as a scalar subquery that any other frame can use."""
@@ -17,6 +21,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:
+    """Generator: a row for each record, whose values are literals, columns or aggregates."""
+    rows = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)
+    return F.inline(F.array(*rows))
+
+
+def with_totals_over(rows: DataFrame, *attributes: str) -> DataFrame:
+    """Repeat each row with '(all)' for every subset of the text attributes, for a cube over just these."""
+    for name in attributes:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
+    return rows
+
+
 def one_row_each(first: Column, last: Column) -> Column:
     """Generator: every day or whole number from `first` to `last`; none if `last` comes earlier."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))

@@ -203,10 +203,11 @@ def store_lists(sales: DataFrame, stores: DataFrame, length: int = TOP_STORES, b
     """
     lists = F.array_compact(F.array(F.lit("all"), F.concat(F.lit("type:"), "store_type")))
     by_units = F.desc("total_units") if best else F.asc("total_units")
+    in_list = Window.partitionBy("store_filter").orderBy(by_units, "store_nbr")
     return (
         with_stores(_store_totals(sales), stores)
         .withColumn("store_filter", F.explode(lists))
-        .withColumn("list_position", F.row_number().over(Window.partitionBy("store_filter").orderBy(by_units, "store_nbr")))
+        .withColumn("list_position", F.row_number().over(in_list))
         .filter(F.col("list_position") <= length)
         .select("store_filter", "list_position", "store_nbr", "city", "total_units")
     )

@@ -5,12 +5,15 @@ closed form: with `flow` the running total of receipts less demand, closing = fl
 -lowest flow so far). Two running windows give it, and whole thousandths keep it exact.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.calendar import month_start
 from tallyshelf.functions.quantities import PER_UNIT, exact_sum, exact_sums, from_thousandths, sums, thousandths
 from tallyshelf.keys import SERIES, SERIES_DAY
-from tallyshelf.operators.frames import overall, union_all
+from tallyshelf.operators.frames import overall
+from tallyshelf.operators.series import attach_by_day
+from tallyshelf.sources.scratch import materialize
 
 # A series starts with this many days of its early demand in stock, measured over its first 90 days.
 OPENING_COVER_DAYS = 14
@@ -35,18 +38,6 @@ def daily_receipts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_receipts(sales: DataFrame, receipts: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add each sales row's `received` thousandths.
-
-    A join would shuffle the sales by day and the ledger would shuffle them again by series. Instead the
-    receipts are sorted in among the sales, where a day's receipts come right before its sales row.
-    """
-    movements = union_all([sales, receipts.select(*SERIES_DAY, "receipts")]).withColumn("is_sale", F.isnull("receipts"))
-    same_day = F.lag("sale_date").over(in_order) == F.col("sale_date")
-    received = F.coalesce(F.when(same_day, F.lag("receipts").over(in_order)), F.lit(0.0))
-    return movements.withColumn("received", received).filter("is_sale").withColumn("received", thousandths("received"))
-
-
 def carry_stock(sales: DataFrame, receipts: DataFrame, balances: DataFrame | None = None) -> DataFrame:
     """The ledger's quantities and flags for every sales row. Columns other than units are passed on.
 
@@ -55,7 +46,8 @@ def carry_stock(sales: DataFrame, receipts: DataFrame, balances: DataFrame | Non
         receipts: From `daily_receipts`. Those on days without a sales row are not booked.
         balances: The closing_stock from which some series continue. The others start afresh.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("sale_date", "is_sale")
+    passed_on = [name for name in sales.columns if name != "units"]
+    in_order = Window.partitionBy(*SERIES).orderBy("sale_date")
     whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -64,15 +56,21 @@ def carry_stock(sales: DataFrame, receipts: DataFrame, balances: DataFrame | Non
     early = F.when(F.datediff("sale_date", "first_date") < OPENING_DEMAND_DAYS, demand)
     cover = OPENING_COVER_DAYS * F.sum(early).over(whole_series) / (F.count(early).over(whole_series) * PER_UNIT)
     days = (
-        _with_receipts(sales, receipts, in_order)
-        .withColumns({"demand": thousandths("units"), "first_date": F.min("sale_date").over(so_far)})
+        attach_by_day(sales, receipts.select(*SERIES_DAY, "receipts"))
+        .select(*passed_on, thousandths("units").alias("demand"), thousandths("receipts").alias("received"))
+        .fillna({"received": 0})
         .withColumns(
             {
-                "first_opening": F.greatest(thousandths(F.rint(cover)), F.lit(0)),
+                "first_date": F.min("sale_date").over(whole_series),
                 "flow_before": F.coalesce(F.sum(received - demand).over(before), F.lit(0)),
             }
         )
-        .withColumn("lowest_flow", F.min("flow_before").over(so_far))
+        .withColumns(
+            {
+                "first_opening": F.greatest(thousandths(F.rint(cover)), F.lit(0)),
+                "lowest_flow": F.min("flow_before").over(so_far),
+            }
+        )
     )
     if balances is not None:
         saved = balances.select(*SERIES, thousandths("closing_stock").alias("saved"))
@@ -82,7 +80,7 @@ def carry_stock(sales: DataFrame, receipts: DataFrame, balances: DataFrame | Non
     fulfilled = F.least(demand, available)
     amounts = [demand, received, opening, available, fulfilled, demand - fulfilled, available - fulfilled]
     return days.withColumn("opening", F.col("flow_before") + F.greatest("first_opening", -F.col("lowest_flow"))).select(
-        *(name for name in sales.columns if name != "units"),
+        *passed_on,
         *(from_thousandths(amount).alias(name) for name, amount in zip(QUANTITIES, amounts, strict=True)),
         (demand > available).alias("stockout_day_sim"),
         (demand >= available).alias("zero_stock_day_sim"),
@@ -103,15 +101,19 @@ def with_values(priced_ledger: DataFrame) -> DataFrame:
     )
 
 
-def receipt_booking(sales: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each series' received quantity by whether the ledger books it and, if not, why."""
+def receipt_booking(receipts: DataFrame, months: DataFrame) -> DataFrame:
+    """Each series' received quantity by whether the ledger books it and, if not, why.
+
+    `months` has the columns of `days_present` for the ledger's rows, and is read twice.
+    """
     booking = (
-        F.when(F.isnotnull("has_sales_row"), "booked")
-        .when(F.col("sale_date") > overall(sales, F.max("sale_date")), "past_window")
+        F.when(F.bit_get("dates", F.dayofmonth("sale_date")) == 1, "booked")
+        .when(F.col("sale_date") > overall(months, F.max("last_date")), "past_window")
         .otherwise("no_sales_row")
     )
     return (
-        receipts.join(sales.select(*SERIES_DAY, F.lit(True).alias("has_sales_row")), SERIES_DAY, "left")
+        receipts.withColumn("month_start", month_start("sale_date"))
+        .join(months.select(*SERIES, "month_start", "dates"), [*SERIES, "month_start"], "left")
         .withColumn("booking", booking)
         .groupBy(*SERIES, "booking")
         .agg(*sums("po_lines"), F.count("*").alias("receipt_days"), exact_sum("receipts").alias("received_qty"))
@@ -155,20 +157,24 @@ def restatement(sales: DataFrame, changes: DataFrame, receipts: DataFrame) -> Da
 
     Only the series that change are carried, once as they were and once as they are.
     """
-    compared = {"observed_units": "observed_units", "unfulfilled_units": "unfulfilled_units_sim", "closing_stock": "closing_stock"}
-    changes = changes.select(*SERIES_DAY, "units")
-    old_sales = sales.select(*SERIES_DAY, "units").join(changes, SERIES, "left_semi")
-    new_sales = old_sales.join(changes, SERIES_DAY, "left_anti").unionByName(changes)
-    receipts = receipts.join(changes, SERIES, "left_semi")
-
-    def version(prefix: str, rows: DataFrame) -> DataFrame:
-        figures = (F.col(column).alias(f"{prefix}_{name}") for name, column in compared.items())
-        return carry_stock(rows, receipts).select(*SERIES_DAY, *figures)
-
-    old, new = ([f"{prefix}_{name}" for name in compared] for prefix in ("old", "new"))
+    changed_series = materialize(changes.select(*SERIES).distinct())
+    old_sales = sales.select(*SERIES_DAY, "units").join(changed_series, SERIES, "left_semi")
+    new_sales = old_sales.join(changes, SERIES_DAY, "left_anti").unionByName(changes.select(*old_sales.columns))
+    their_receipts = receipts.join(changed_series, SERIES, "left_semi")
+
+    figures = ["observed_units", "unfulfilled_units", "closing_stock"]
+    old, new = (
+        carry_stock(rows, their_receipts)
+        .withColumnRenamed("unfulfilled_units_sim", "unfulfilled_units")
+        .select(*SERIES_DAY, F.struct(*figures).alias(version))
+        for version, rows in (("old", old_sales), ("new", new_sales))
+    )
     return (
-        version("new", new_sales)
-        .join(version("old", old_sales), SERIES_DAY, "left")
-        .filter(F.array(*old) != F.array(*new))
-        .select(*SERIES_DAY, F.isnull("old_observed_units").alias("is_new"), *(name for pair in zip(old, new, strict=True) for name in pair))
+        attach_by_day(new, old)
+        .filter(~F.col("new").eqNullSafe(F.col("old")))
+        .select(
+            *SERIES_DAY,
+            F.isnull("old").alias("is_new"),
+            *(F.col(version)[name].alias(f"{version}_{name}") for name in figures for version in ("old", "new")),
+        )
     )

@@ -7,10 +7,11 @@ shuffle, and a family or store of any size then reaches its total in small piece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.bitsets import bitset, total_members
+from tallyshelf.functions.bitsets import total_members
 from tallyshelf.functions.calendar import month_start
 from tallyshelf.functions.quantities import exact_sum, exact_sums, sums
 from tallyshelf.keys import SERIES
+from tallyshelf.operators.series import days_of_month
 
 # Each exact total, and the ledger column that it adds up.
 _QUANTITIES = {
@@ -35,7 +36,7 @@ def series_months(ledger: DataFrame) -> DataFrame:
         "fulfilled_cogs": F.sum("fulfilled_cogs_sim"),
         "fulfilled_margin": F.sum("fulfilled_margin_sim"),
         "opening_stock_start": F.min_by("opening_stock", "sale_date"),
-        "dates": bitset(F.dayofmonth("sale_date")),
+        "dates": days_of_month(),
         "first_date": F.min("sale_date"),
         "last_date": F.max("sale_date"),
     }

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.errors import SchemaError
@@ -10,7 +10,7 @@ from tallyshelf.functions.calendar import month_start
 from tallyshelf.functions.quantities import snap_to_zero, sum_or_zero
 from tallyshelf.functions.ratios import ratio
 from tallyshelf.keys import SERIES
-from tallyshelf.operators.frames import union_all
+from tallyshelf.operators.frames import rows_of, union_all
 from tallyshelf.operators.prices import product_costs
 from tallyshelf.operators.star import with_family_group
 from tallyshelf.sources.schema import MODELLED_SUFFIX
@@ -134,12 +134,17 @@ def labels(mart: DataFrame, tiers: Mapping[str, str] = MEASURE_TIERS) -> dict[st
 def measure_provenance(marts: Mapping[str, DataFrame], tiers: Mapping[str, str] = MEASURE_TIERS) -> DataFrame:
     """Every measure of the named marts with its tier, its label and its sum as a control total."""
 
-    def entry(mart: str, measure: str, label: str) -> Column:
-        texts = {"mart": mart, "measure": measure, "provenance_tier": tiers[measure], "label": label}
-        total = sum_or_zero(measure).cast("double").alias("control_total")
-        return F.struct(*(F.lit(text).alias(column) for column, text in texts.items()), total)
+    def describe(name: str, mart: DataFrame) -> DataFrame:
+        measures = rows_of(
+            {
+                "mart": name,
+                "measure": measure,
+                "provenance_tier": tiers[measure],
+                "label": label,
+                "control_total": sum_or_zero(measure).cast("double"),
+            }
+            for measure, label in labels(mart, tiers).items()
+        )
+        return mart.agg(measures)
 
-    return union_all(
-        mart.agg(F.inline(F.array(*(entry(name, *labelled) for labelled in labels(mart, tiers).items()))))
-        for name, mart in marts.items()
-    )
+    return union_all(describe(name, mart) for name, mart in marts.items())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.calendar import CALENDAR_FEATURES
 from tallyshelf.functions.draws import draw_digest
-from tallyshelf.functions.quantities import exact_sum, sum_or_zero
+from tallyshelf.functions.quantities import exact_sums, sum_or_zero
 from tallyshelf.keys import SERIES, SERIES_DAY, STORE_DAY
 from tallyshelf.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ PLACEBO_CELL = ("day_of_week", "month")
 
 def excluded_store_days(sales: DataFrame) -> DataFrame:
     """The store-days that say nothing of normal trade: holidays, and days on which the store sold nothing."""
-    store_days = sales.groupBy(*STORE_DAY, "is_holiday").agg(exact_sum("units").alias("units"), F.count("*").alias("rows"))
+    store_days = sales.groupBy(*STORE_DAY, "is_holiday").agg(*exact_sums("units"), F.count("*").alias("rows"))
     return materialize(store_days.filter(F.col("is_holiday") | (F.col("units") <= 0)).drop("units"))
 
 
@@ -89,7 +89,8 @@ def matched_panel(sales: DataFrame, excluded: DataFrame) -> DataFrame:
     pools = {"real": ~F.col("is_promoted"), "placebo": ~F.col("is_promoted") & ~F.col("is_placebo")}
     # The levels without the year can use the draw's sort order, and the other two share a second one.
     for level in sorted(LEVELS, key=lambda level: "year" in level.shared):
-        days = days.withColumns({f"{kind}_{level.name}": _median_if_supported(pool, level) for kind, pool in pools.items()})
+        medians = {f"{kind}_{level.name}": _median_if_supported(pool, level) for kind, pool in pools.items()}
+        days = days.withColumns(medians)
 
     level_names = (F.when(F.isnotnull(f"real_{level.name}"), level.name) for level in LEVELS)
     return days.select(

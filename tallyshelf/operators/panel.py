@@ -47,4 +47,5 @@ def dense_grid(sales: DataFrame) -> DataFrame:
 
     kept = sales.select(*SERIES_DAY, "units", "onpromotion", F.lit(False).alias("is_filled"))
     filled = gaps.select(F.explode("absent").alias("sale_date"), *SERIES)
-    return kept.unionByName(filled.withColumns({"units": F.lit(0.0), "onpromotion": F.lit(0), "is_filled": F.lit(True)}))
+    nothing_sold = {"units": F.lit(0.0), "onpromotion": F.lit(0), "is_filled": F.lit(True)}
+    return kept.unionByName(filled.withColumns(nothing_sold))

@@ -108,4 +108,4 @@ def demand_margin_summary(priced: DataFrame) -> DataFrame:
         first = families.filter(margin.isNotNull()).orderBy(order, "family").limit(MARGIN_EXTREMES)
         return F.array_contains(overall(first, F.collect_list("family")), F.col("family"))
 
-    return families.withColumns({"is_lowest3": is_among_first(margin.asc()), "is_highest3": is_among_first(margin.desc())})
+    return families.withColumns({"is_lowest3": is_among_first(margin), "is_highest3": is_among_first(-margin)})

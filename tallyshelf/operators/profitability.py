@@ -48,7 +48,8 @@ def store_pricing_kpis(months: DataFrame) -> DataFrame:
     """
     chain_price = F.sum("revenue") / F.greatest(exact_sum("fulfilled_units"), F.lit(1.0))
     chain_prices = materialize(months.groupBy("family").agg(chain_price.alias("chain_price")))
-    valued = months.join(chain_prices, "family").withColumn("at_chain_prices", F.col("fulfilled_units") * F.col("chain_price"))
+    at_chain_prices = F.col("fulfilled_units") * F.col("chain_price")
+    valued = months.join(chain_prices, "family").withColumn("at_chain_prices", at_chain_prices)
     position = percent_change("revenue", "at_chain_prices").alias("price_position_vs_chain_pct_sim")
     return totals_by(valued, "store_nbr").select("store_nbr", *_pricing_measures(), position)
 
@@ -72,6 +73,7 @@ def margin_bridge(months: DataFrame) -> DataFrame:
     now, before = F.col("now"), F.col("before")
     comparable = (now.units > 0) & (before.units > 0)
     change = now.margin - before.margin
+    volume_effect = (now.units - before.units) * (before.price - before.cost)
     return (
         sold.select("family")
         .distinct()
@@ -87,7 +89,7 @@ def margin_bridge(months: DataFrame) -> DataFrame:
             "year",
             F.when(comparable, "normal").otherwise("assortment_change").alias("bridge_case"),
             change.alias("margin_change_sim"),
-            F.when(comparable, (now.units - before.units) * (before.price - before.cost)).otherwise(change).alias("volume_effect_sim"),
+            F.when(comparable, volume_effect).otherwise(change).alias("volume_effect_sim"),
             F.when(comparable, (now.price - before.price) * now.units).otherwise(0.0).alias("price_effect_sim"),
             F.when(comparable, (before.cost - now.cost) * now.units).otherwise(0.0).alias("cost_effect_sim"),
         )

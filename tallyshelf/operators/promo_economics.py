@@ -25,7 +25,8 @@ def promo_economics(priced_promotions: DataFrame) -> DataFrame:
         weighted_mean("unit_cost_sim", weight).alias("avg_unit_cost_sim"),
     )
     observed, expected = F.col("observed_units_on_promo"), F.col("expected_units_observational")
-    list_price, promo_price, cost = F.col("avg_list_price_sim"), F.col("avg_promo_price_sim"), F.col("avg_unit_cost_sim")
+    list_price, promo_price = F.col("avg_list_price_sim"), F.col("avg_promo_price_sim")
+    cost = F.col("avg_unit_cost_sim")
     with_promotion, without = observed * (promo_price - cost), expected * (list_price - cost)
     markdown = observed * (list_price - promo_price)
     margin_rate, depth = ratio(list_price - cost, list_price), 1 - ratio(promo_price, list_price)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.quantities import sum_or_zero
 from tallyshelf.functions.ratios import percent, percent_true, ratio
-from tallyshelf.operators.star import with_totals_over
+from tallyshelf.operators.frames import with_totals_over
 
 # Quantities closer than this count as equal.
 QUANTITY_TOLERANCE = 1e-6
@@ -99,12 +99,11 @@ def price_variance(orders: DataFrame, sourcing: DataFrame) -> DataFrame:
         F.sum("po_value").alias("spend"),
         sum_or_zero("ppv_total").alias("ppv_total"),
     )
-    supplier = F.col("supplier_id")
-    role = F.when(supplier == F.col("primary_supplier_id"), "primary").when(supplier == F.col("secondary_supplier_id"), "secondary")
+    roles = (F.when(F.col("supplier_id") == F.col(f"{role}_supplier_id"), role) for role in ("primary", "secondary"))
     return totals.join(sourcing, "family", "left").select(
         "family",
         "supplier_id",
-        role.otherwise("other").alias("supplier_role"),
+        F.coalesce(*roles, F.lit("other")).alias("supplier_role"),
         *totals.columns[2:],
         ratio("spend", "ordered_qty").alias("avg_unit_price"),
         ratio("ppv_total", "received_qty").alias("ppv_per_unit"),

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.operators.frames import rows_of
 from tallyshelf.sources.scratch import materialize
 
 # A bucket spans about 0.1% of its values' size. All finite doubles fit into 1.5 million of them.
@@ -77,11 +78,8 @@ def approx_family_quantiles(sales: DataFrame) -> DataFrame:
         F.percentile_approx(breadth, 0.95, SKETCH_ACCURACY).alias("breadth"),
     )
     statistics = [
-        F.struct(F.lit(name).alias("statistic"), F.col(count).alias("value_count"), estimate.alias("estimate"))
-        for name, count, estimate in [
-            ("units_p50", "rows", F.get("units", 0)),
-            ("units_p999", "rows", F.get("units", 1)),
-            ("breadth_p95", "promoted_rows", F.col("breadth")),
-        ]
+        {"statistic": "units_p50", "value_count": F.col("rows"), "estimate": F.get("units", 0)},
+        {"statistic": "units_p999", "value_count": F.col("rows"), "estimate": F.get("units", 1)},
+        {"statistic": "breadth_p95", "value_count": F.col("promoted_rows"), "estimate": F.col("breadth")},
     ]
-    return sketched.select("family", F.inline(F.array(*statistics))).filter(F.col("value_count") > 0)
+    return sketched.select("family", rows_of(statistics)).filter(F.col("value_count") > 0)

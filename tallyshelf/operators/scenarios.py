@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.quantities import sums
 from tallyshelf.functions.ratios import clip, percent, ratio, weighted_mean
-from tallyshelf.operators.frames import overall
+from tallyshelf.operators.frames import overall, rows_of
 from tallyshelf.operators.sensitivity import CENTRAL_ELASTICITY
 
 BASELINE = "S0_baseline"
@@ -17,6 +17,7 @@ STOCKOUT_QUANTILE = 0.75
 # Growth promotion changes the price of the families whose uplift clears break-even by this much.
 GROWTH_PRICE_CHANGE_PCT = -5.0
 
+_UNTOUCHED = {"price_change_pct": 0.0, "cost_factor": 1.0, "shortfall_factor": 1.0}
 _COMPARED = ["revenue", "gross_margin", "markdown_value", "procurement_spend", "avg_inventory_value"]
 
 
@@ -74,10 +75,9 @@ def scenario_baseline(
 def _with_levers(baseline: DataFrame) -> DataFrame:
     """Repeat each family for each policy, with what the policy does to its price, cost and shortfall."""
 
-    def policy(name: str, applies: Column, **levers: Column | float) -> Column:
-        neutral = {"price_change_pct": 0.0, "cost_factor": 1.0, "shortfall_factor": 1.0}
-        settings = (F.when(applies, levers.get(lever, rest)).otherwise(rest).alias(lever) for lever, rest in neutral.items())
-        return F.struct(F.lit(name).alias("scenario"), *settings)
+    def policy(name: str, applies: Column, **levers: Column | float) -> dict[str, Column | float | str]:
+        moved = {lever: F.when(applies, value).otherwise(_UNTOUCHED[lever]) for lever, value in levers.items()}
+        return {"scenario": name, **_UNTOUCHED, **moved}
 
     discount = F.col("discount_pct")
     short_deliveries = ratio(1 - F.col("reliable_in_full"), 1 - F.col("current_in_full"))
@@ -100,12 +100,12 @@ def _with_levers(baseline: DataFrame) -> DataFrame:
         "median_margin_rate": overall(baseline, F.median("margin_rate")),
         "high_oos_day_rate_pct": overall(baseline, F.percentile("oos_day_rate_pct", STOCKOUT_QUANTILE)),
     }
-    return baseline.withColumns(cutoffs).select(F.inline(F.array(*policies)), *baseline.columns)
+    return baseline.withColumns(cutoffs).select(rows_of(policies), *baseline.columns)
 
 
 def scenario_levers(baseline: DataFrame) -> DataFrame:
     """Which families each policy touches, and by how much."""
-    return _with_levers(baseline).select("scenario", "family", "price_change_pct", "cost_factor", "shortfall_factor")
+    return _with_levers(baseline).select("scenario", "family", *_UNTOUCHED)
 
 
 def scenario_scores(baseline: DataFrame, elasticity: float = CENTRAL_ELASTICITY) -> DataFrame:

@@ -92,7 +92,9 @@ def elasticity_grid(grid: DataFrame, elasticities: Sequence[float] = ELASTICITIE
     )
 
 
-def revenue_margin_tradeoff(elasticities: DataFrame, step_pct: int = 5, elasticity: float = CENTRAL_ELASTICITY) -> DataFrame:
+def revenue_margin_tradeoff(
+    elasticities: DataFrame, step_pct: int = 5, elasticity: float = CENTRAL_ELASTICITY
+) -> DataFrame:
     """The families that a price rise would cost revenue but earn margin."""
     chosen = (F.col("price_change_pct") == step_pct) & (F.col("elasticity_assumption") == elasticity)
     trading = elasticities.filter(chosen & F.col("trades_revenue_for_margin"))
@@ -103,10 +105,11 @@ def discount_extremes(grid: DataFrame, step_pct: int = -10, length: int = 3) ->
     """What one price cut demands of the families with the thinnest and the widest margins."""
     rate = F.col("margin_rate_sim")
     from_the_end = F.when(F.col("margin_end") == "thinnest", rate).otherwise(-rate)
+    in_list = Window.partitionBy("margin_end").orderBy(from_the_end, "family")
     return (
         grid.filter(F.col("price_change_pct") == step_pct)
         .withColumn("margin_end", F.explode(F.lit(["thinnest", "widest"])))
-        .withColumn("list_position", F.row_number().over(Window.partitionBy("margin_end").orderBy(from_the_end, "family")))
+        .withColumn("list_position", F.row_number().over(in_list))
         .filter(F.col("list_position") <= length)
         .select("margin_end", "list_position", "family", rate, "break_even_volume_change_pct_sim", "feasibility_flag")
     )

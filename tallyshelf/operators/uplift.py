@@ -134,17 +134,17 @@ def displacement(panel: DataFrame) -> DataFrame:
 
 def chain_summary(uplift: DataFrame, falsified: DataFrame, displaced: DataFrame, breadth: DataFrame) -> DataFrame:
     """The four findings per family, as one row for the whole chain."""
-    displacements = [
-        percent_change(*(_total(units, F.col("event_kind") == kind) for units in ("observed_units", "expected_units"))).alias(
-            f"displacement_{kind}_pct"
-        )
-        for kind in ("real", "placebo")
-    ]
-    extremes = [
-        F.median(F.when(F.col("breadth_decile") == decile, F.col(column))).alias(f"decile{decile}_{name}")
-        for decile in (1, DECILES)
-        for name, column in (("breadth", "median_promotion_breadth"), ("uplift_pct", "estimated_observational_uplift_pct"))
-    ]
+    displacements, extremes = [], []
+    for kind in ("real", "placebo"):
+        of_kind = F.col("event_kind") == kind
+        shift = percent_change(_total("observed_units", of_kind), _total("expected_units", of_kind))
+        displacements.append(shift.alias(f"displacement_{kind}_pct"))
+    figures = {"breadth": "median_promotion_breadth", "uplift_pct": "estimated_observational_uplift_pct"}
+    for decile in (1, DECILES):
+        for name, column in figures.items():
+            in_decile = F.when(F.col("breadth_decile") == decile, F.col(column))
+            extremes.append(F.median(in_decile).alias(f"decile{decile}_{name}"))
+
     real = percent_change(F.sum("observed_units_on_promo"), F.sum("expected_units_observational"))
     placebo = percent_change(F.sum("placebo_observed_units"), F.sum("placebo_expected_units"))
     return (

@@ -98,7 +98,9 @@ def actual_and_forecast_trend(spark: SparkSession, data_dir: str, output_dir: st
 def star_schema_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Actual and forecast sales stored as a star schema, with a row on each stored table."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
-    thresholds, _ = together(spark, lambda: features.outlier_thresholds(layers.sales), lambda: _publish(layers, warehouse))
+    thresholds, _ = together(
+        spark, lambda: features.outlier_thresholds(layers.sales), lambda: _publish(layers, warehouse)
+    )
     merged = merge.with_transactions(layers.holiday_sales, layers["store_transactions"])
     cleaned = features.clean_sales(merged, layers.store_openings, thresholds)
     reporting.publish_star_schema(warehouse, layers, cleaned, warehouse.read("forecast_publish"))

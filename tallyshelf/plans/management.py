@@ -97,7 +97,8 @@ def supplier_mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retail and procurement measures by sourcing group and store type."""
     layers = Layers(spark, data_dir)
-    return cockpit.bi_measures(layers.commercial_mart, layers.procurement_mart, layers["product_families"], layers["store_master"])
+    families, stores = layers["product_families"], layers["store_master"]
+    return cockpit.bi_measures(layers.commercial_mart, layers.procurement_mart, families, stores)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ from tallyshelf.sources.inputs import Inputs
 from tallyshelf.sources.warehouse import Warehouse
 
 
-def family_sourcing(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def family_sourcing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Each family's primary and secondary supplier."""
     warehouse = Warehouse(spark, output_dir)
     procurement.publish_sourcing(warehouse, Inputs(spark, data_dir), strict)

@@ -40,9 +40,9 @@ def sales_insights(spark: SparkSession, data_dir: str, output_dir: str | None =
 def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The headline KPIs, published with the store, category and monthly KPI files."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
-    counted = features.flag_missing_transactions(merge.with_transactions(layers.dated_sales, layers["store_transactions"]))
+    merged = merge.with_transactions(layers.dated_sales, layers["store_transactions"])
     reporting.publish_insights(warehouse, layers.dated_sales)
-    reporting.publish_kpis(warehouse, counted, layers["store_master"])
+    reporting.publish_kpis(warehouse, features.flag_missing_transactions(merged), layers["store_master"])
     return warehouse.read("kpi_report")
 
 

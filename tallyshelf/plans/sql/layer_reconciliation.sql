@@ -1,6 +1,8 @@
 -- uses: scenario_scores, commercial_monthly_mart, margin_bridge, break_even_grid
 WITH mart AS (
-    SELECT family, sum(revenue_sim) AS revenue, sum(fulfilled_units_sim) AS units FROM commercial_monthly_mart GROUP BY 1
+    SELECT family, sum(revenue_sim) AS revenue, sum(fulfilled_units_sim) AS units
+    FROM commercial_monthly_mart
+    GROUP BY family
 ),
 items(audit, l, r) AS (
     SELECT unnest(['ledger_margin', 'ledger_cogs']), unnest([fulfilled_margin, fulfilled_cogs]),

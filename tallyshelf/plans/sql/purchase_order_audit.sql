@@ -5,5 +5,7 @@ FROM (
     UNION ALL
     SELECT 'no_over_delivery', count(*) FROM purchase_order_fact WHERE received_qty > ordered_qty + 0.000001
     UNION ALL
-    SELECT unnest(['has_quantity', 'po_value', 'ppv_per_unit', 'actual_lead_time_days', 'on_time_flag', 'in_full_flag']), 0
+    SELECT
+        unnest(['has_quantity', 'po_value', 'ppv_per_unit', 'actual_lead_time_days', 'on_time_flag', 'in_full_flag']),
+        0
 ) AS checks(check_name, violations)

@@ -1,10 +1,15 @@
 -- uses: cleaned_sales, complete_years
 WITH leaders AS (
-    SELECT family, sum(units::DECIMAL(18, 3)) AS total FROM daily_sales GROUP BY family ORDER BY total DESC, family LIMIT 3
+    SELECT family, sum(units::DECIMAL(18, 3)) AS total
+    FROM daily_sales
+    GROUP BY family
+    ORDER BY total DESC, family
+    LIMIT 3
 ),
 months AS (SELECT sum(units) AS units, avg(oil_price) AS price FROM cleaned_sales GROUP BY year, month)
 SELECT
-    (SELECT 100 * (arg_max_null(units, year) / nullif(arg_min_null(units, year), 0) - 1) FROM complete_years) AS growth_pct,
+    (SELECT 100 * (arg_max_null(units, year) / nullif(arg_min_null(units, year), 0) - 1) FROM complete_years)
+        AS growth_pct,
     100 * (avg(units) FILTER (is_weekend) / nullif(avg(units) FILTER (NOT is_weekend), 0) - 1) AS weekend_uplift_pct,
     100 * (avg(units) FILTER (is_holiday) / nullif(avg(units) FILTER (NOT is_holiday), 0) - 1) AS holiday_uplift_pct,
     100 * (avg(units) FILTER (is_payday) / nullif(avg(units) FILTER (NOT is_payday), 0) - 1) AS payday_uplift_pct,

@@ -17,7 +17,10 @@ levels AS (
     GROUP BY ALL
 ),
 weekdays AS (
-    SELECT store_nbr, family, window_start, isodow(sale_date) AS weekday, list_avg(arg_max(units, sale_date, 4)) AS alike
+    SELECT
+        store_nbr, family, window_start,
+        isodow(sale_date) AS weekday,
+        list_avg(arg_max(units, sale_date, 4)) AS alike
     FROM history
     GROUP BY ALL
 )

@@ -83,6 +83,12 @@ class Warehouse:
         writer.save(self.location(name).uri, mode="overwrite")
         self._mark_complete(name)
 
+    def stage(self, label: str, frame: DataFrame) -> DataFrame:
+        """Like `materialize`, in a folder that the next use of `label` reuses, for steps that recur without end."""
+        folder = self._staging(label).uri
+        frame.write.parquet(folder, mode="overwrite")
+        return self.spark.read.schema(frame.schema).parquet(folder)
+
     def merge(self, name: str, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` touches as `resolve(their stored rows, changes)`.
 
@@ -95,9 +101,8 @@ class Warehouse:
         if table.partition_by:
             touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
             stored = stored.filter(F.col(table.partition_by).isin(touched))
-        staged, status = self._staging(name)
-        table.conform(resolve(stored, changes)).write.parquet(staged.uri, mode="overwrite")
-        status.write_json({"unpublished": True})
+        self.stage(name, table.conform(resolve(stored, changes)))
+        self._staging(f"{name}.json").write_json({"unpublished": True})
         self._publish_staged(name)
 
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
@@ -120,14 +125,14 @@ class Warehouse:
         """The figures last reported under a name; empty if there are none."""
         return (self.folder / f"reports/{name}.json").read_json()
 
-    def _staging(self, name: str) -> tuple[Location, Location]:
-        return self.folder / f"staging/{name}", self.folder / f"staging/{name}.json"
+    def _staging(self, name: str) -> Location:
+        return self.folder / f"staging/{name}"
 
     def _publish_staged(self, name: str) -> None:
         table = declaration(name)
-        staged, status = self._staging(name)
+        status = self._staging(f"{name}.json")
         if status.read_json().get("unpublished"):
-            rows = self.spark.read.schema(table.columns).parquet(staged.uri)
+            rows = self.spark.read.schema(table.columns).parquet(self._staging(name).uri)
             self.replace_partitions(name, rows.hint("rebalance", table.partition_by) if table.partition_by else rows)
             status.write_json({"unpublished": False})
 

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.operators import feed
 from tallyshelf.operators.features import outlier_thresholds, outliers
-from tallyshelf.sources.scratch import cached
 from tallyshelf.sources.warehouse import Warehouse
 from tallyshelf.streaming.batches import BatchLog, start_stream
 
@@ -17,8 +16,7 @@ ALERTS = "outlier_alerts"
 def apply_uploads(warehouse: Warehouse, thresholds: DataFrame, uploads: DataFrame, batch_id: int) -> None:
     """Append a batch's alerts. A line alerts once, however often and however late it is repeated."""
     lines = feed.accepted(feed.judge_lines(uploads)).drop("onpromotion")
-    with cached(outliers(lines, thresholds).distinct()) as alerts:
-        BatchLog(warehouse, ALERTS, batch_id).add(alerts, once_per="feed_id")
+    BatchLog(warehouse, ALERTS, batch_id).add(outliers(lines, thresholds).distinct(), once_per="feed_id")
 
 
 def start(uploads: DataFrame, warehouse: Warehouse, sales: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ ones before it, so a second go does exactly what the first would have done.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,16 +39,23 @@ class BatchLog:
         self._name = name
         self._batch_id = batch_id
 
-    def add(self, rows: DataFrame, once_per: str | None = None) -> None:
-        """Store this batch's rows, without those whose id column `once_per` an earlier batch has logged."""
+    def add(self, rows: DataFrame, once_per: str | None = None) -> DataFrame:
+        """Store this batch's rows, without those whose id column `once_per` is logged already, and return them."""
         if once_per:
-            earlier = self._warehouse.read_or_empty(self._name).filter(F.col("batch_id") < self._batch_id)
+            rows = self._warehouse.stage(f"{self._name}_batch", rows)
             # The log is narrowed to this batch's ids first, so that it is scanned but never shuffled whole.
-            repeated = earlier.select(once_per).join(rows.select(once_per), once_per, "left_semi")
+            repeated = self.earlier().select(once_per).join(rows.select(once_per), once_per, "left_semi")
             rows = rows.join(repeated, once_per, "left_anti")
         self._warehouse.replace_partitions(self._name, rows.withColumn("batch_id", F.lit(self._batch_id)))
+        return self._rows(F.col("batch_id") == self._batch_id)
 
-    def read(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that this batch added, and all rows up to and including them."""
-        log, batch = self._warehouse.read(self._name), F.col("batch_id")
-        return log.filter(batch == self._batch_id).drop(batch), log.filter(batch <= self._batch_id).drop(batch)
+    def earlier(self) -> DataFrame:
+        """The rows of the batches before this one."""
+        return self._rows(F.col("batch_id") < self._batch_id)
+
+    def so_far(self) -> DataFrame:
+        """The rows of this batch and of those before it."""
+        return self._rows(F.col("batch_id") <= self._batch_id)
+
+    def _rows(self, batches: Column) -> DataFrame:
+        return self._warehouse.read_or_empty(self._name).filter(batches).drop("batch_id")

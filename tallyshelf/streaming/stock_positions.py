@@ -4,6 +4,7 @@ A series whose new days all come after its last one just continues from its bala
 late day, or with a day among the first 90 that set its opening stock, is carried again from its start.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.functions.quantities import exact_sums, sums
 from tallyshelf.keys import SERIES, SERIES_DAY
+from tallyshelf.operators.frames import overall
 from tallyshelf.operators.ledger import OPENING_DEMAND_DAYS, carry_stock, daily_receipts
 from tallyshelf.operators.prices import in_price_book
 from tallyshelf.operators.purchasing import order_lines
-from tallyshelf.sources.scratch import cached, materialize
+from tallyshelf.sources.scratch import materialize
 from tallyshelf.sources.warehouse import Warehouse
 from tallyshelf.streaming.batches import BatchLog, start_stream
 
@@ -48,29 +50,34 @@ def _combined(stretches: DataFrame) -> DataFrame:
     )
 
 
-def advance(positions: DataFrame, added: DataFrame, logged: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The new positions of the series that have `added` sales rows. `logged` has all rows, these included."""
+def _touched_series(positions: DataFrame, added: DataFrame) -> DataFrame:
+    """The series with new rows, with their position if they have one, and whether that `continues`."""
     arrivals = added.groupBy(*SERIES).agg(F.min("sale_date").alias("earliest_added"))
     settled_until = F.greatest("last_date", F.date_add("first_date", OPENING_DEMAND_DAYS - 1))
-    continued = positions.join(arrivals, SERIES).filter(F.col("earliest_added") > settled_until).drop("earliest_added")
-    starts = arrivals.join(continued, SERIES, "left").select(*SERIES, F.col("last_date").alias("booked_until"))
+    continues = F.coalesce(F.col("earliest_added") > settled_until, F.lit(False))
+    return arrivals.join(positions, SERIES, "left").withColumn("continues", continues)
 
-    def unbooked(rows: DataFrame) -> DataFrame:
-        is_due = F.isnull("booked_until") | (F.col("sale_date") > F.col("booked_until"))
-        return rows.join(starts, SERIES).filter(is_due).select(*rows.columns)
 
-    ledger = carry_stock(unbooked(logged), unbooked(receipts), continued)
-    return _combined(_combined(_as_positions(ledger)).unionByName(continued))
-
-
-def apply_sales(warehouse: Warehouse, families: DataFrame, receipts: DataFrame, sales: DataFrame, batch_id: int) -> None:
+def apply_sales(
+    warehouse: Warehouse, families: DataFrame, receipts: DataFrame, sales: DataFrame, batch_id: int
+) -> None:
     """Log a batch's sales and update their series. On a second go its rows count as late, which is just as right."""
     log = BatchLog(warehouse, "sales_log", batch_id)
-    log.add(in_price_book(sales, families).select(*SERIES_DAY, "units"))
-    added, logged = log.read()
+    added = log.add(in_price_book(sales, families).select(*SERIES_DAY, "units"))
 
     def update(positions: DataFrame, new_rows: DataFrame) -> DataFrame:
-        return positions.join(new_rows, SERIES, "left_anti").unionByName(advance(positions, new_rows, logged, receipts))
+        touched = warehouse.stage("touched_series", _touched_series(positions, new_rows))
+        restarted = warehouse.stage("restarted_series", touched.filter(~F.col("continues")).select(*SERIES))
+        continued = touched.filter("continues")
+
+        is_current = F.col("sale_date") >= overall(continued, F.coalesce(F.min("earliest_added"), F.lit(date.max)))
+        ledger = carry_stock(
+            new_rows.unionByName(log.earlier().join(restarted, SERIES, "left_semi")),
+            receipts.filter(is_current).unionByName(receipts.filter(~is_current).join(restarted, SERIES, "left_semi")),
+            balances=continued,
+        )
+        updated = _combined(_combined(_as_positions(ledger)).unionByName(continued.select(*positions.columns)))
+        return positions.join(touched, SERIES, "left_anti").unionByName(updated)
 
     warehouse.merge(POSITIONS, added, update)
 

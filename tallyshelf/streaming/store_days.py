@@ -10,7 +10,6 @@ from tallyshelf.functions.quantities import exact_sum
 from tallyshelf.keys import STORE_DAY
 from tallyshelf.operators import feed
 from tallyshelf.session import together
-from tallyshelf.sources.scratch import cached
 from tallyshelf.sources.warehouse import Warehouse
 from tallyshelf.streaming.batches import BatchLog, start_stream
 
@@ -34,16 +33,14 @@ def store_day_totals(accepted: DataFrame) -> DataFrame:
 def apply_uploads(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> None:
     """Quarantine a batch's bad lines, log the good ones, and total anew the store-days that they touch."""
     log, quarantine = (BatchLog(warehouse, name, batch_id) for name in ("upload_log", "upload_quarantine"))
-    with cached(feed.judge_lines(feed.distinct_uploads(uploads))) as judged:
-        together(
-            warehouse.spark,
-            lambda: log.add(feed.latest_versions(feed.accepted(judged))),
-            lambda: quarantine.add(feed.rejected(judged), once_per="feed_id"),
-        )
-    added, logged = log.read()
-    totals = store_day_totals(logged.join(added.select(*STORE_DAY), STORE_DAY, "left_semi"))
-    with cached(feed.with_sale_month(totals)) as changed:
-        warehouse.upsert(TOTALS, changed, STORE_DAY)
+    judged = warehouse.stage("judged_uploads", feed.judge_lines(feed.distinct_uploads(uploads)))
+
+    def update_totals() -> None:
+        added = log.add(feed.latest_versions(feed.accepted(judged)))
+        totals = store_day_totals(log.so_far().join(added.select(*STORE_DAY).distinct(), STORE_DAY, "left_semi"))
+        warehouse.upsert(TOTALS, warehouse.stage("changed_totals", feed.with_sale_month(totals)), STORE_DAY)
+
+    together(warehouse.spark, update_totals, lambda: quarantine.add(feed.rejected(judged), once_per="feed_id"))
 
 
 def start(uploads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyshelf.functions.calendar import week_start
 from tallyshelf.functions.ratios import percent_true
 from tallyshelf.operators.purchasing import order_lines
-from tallyshelf.sources.scratch import cached
 from tallyshelf.sources.warehouse import Warehouse
 from tallyshelf.streaming.batches import BatchLog, start_stream
 
@@ -37,11 +36,9 @@ def weekly_service(delivered: DataFrame) -> DataFrame:
 def apply_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Log a batch's new deliveries, and total anew the supplier-weeks that they fall into."""
     log = BatchLog(warehouse, "delivery_log", batch_id)
-    with cached(deliveries(lines)) as delivered:
-        log.add(delivered, once_per="po_line_id")
-    added, logged = log.read()
-    touched = logged.join(added.select(*SUPPLIER_WEEK).distinct(), SUPPLIER_WEEK, "left_semi")
-    warehouse.upsert(SERVICE, weekly_service(touched), SUPPLIER_WEEK)
+    added = log.add(deliveries(lines), once_per="po_line_id")
+    touched = log.so_far().join(added.select(*SUPPLIER_WEEK).distinct(), SUPPLIER_WEEK, "left_semi")
+    warehouse.upsert(SERVICE, warehouse.stage("changed_weeks", weekly_service(touched)), SUPPLIER_WEEK)
 
 
 def start(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
