@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.ratios import as_column, percent, ratio
 from tallyshelf.keys import SERIES, SERIES_DAY
-from tallyshelf.operators.frames import overall
+from tallyshelf.operators.frames import overall, union_all
 from tallyshelf.operators.sampling import fixed_size_sample
 from tallyshelf.sources.scratch import materialize
 
@@ -115,7 +115,7 @@ def holdout_forecasts(sales: DataFrame) -> DataFrame:
         .distinct()
     )
     older = rows.filter(~recent).join(materialize(thin_series), SERIES, "left_semi")
-    return _rolling_forecasts(rows.filter(recent).unionByName(older), last_date).filter(held_out).drop("window_start")
+    return _rolling_forecasts(union_all([rows.filter(recent), older]), last_date).filter(held_out).drop("window_start")
 
 
 def rmsle(forecast: str) -> Column:

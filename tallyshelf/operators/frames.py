@@ -17,8 +17,16 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    """All rows of the frames, matched by column name; a column that a frame lacks is null.
+
+    Use this for every union that is grouped, joined or windowed afterwards. Spark 4.1 leaves out the
+    shuffle after a union of frames that are partitioned alike, but does not always keep their partitions
+    together when it runs, which splits groups and gives wrong results. Passing the last frame through a
+    generator hides its partitioning.
+    """
+    *others, last = frames
+    parts = [*others, last.select(F.inline(F.array(F.struct(*last.columns))))]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:

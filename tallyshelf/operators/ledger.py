@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.calendar import month_start
 from tallyshelf.functions.quantities import PER_UNIT, exact_sum, exact_sums, from_thousandths, sums, thousandths
 from tallyshelf.keys import SERIES, SERIES_DAY
-from tallyshelf.operators.frames import overall
+from tallyshelf.operators.frames import overall, union_all
 from tallyshelf.operators.series import attach_by_day
 from tallyshelf.sources.scratch import materialize
 
@@ -46,7 +46,12 @@ def carry_stock(sales: DataFrame, receipts: DataFrame, balances: DataFrame | Non
         receipts: From `daily_receipts`. Those on days without a sales row are not booked.
         balances: The closing_stock from which some series continue. The others start afresh.
     """
-    passed_on = [name for name in sales.columns if name != "units"]
+    return _carry(attach_by_day(sales, receipts.select(*SERIES_DAY, "receipts")), balances)
+
+
+def _carry(movements: DataFrame, balances: DataFrame | None = None) -> DataFrame:
+    """Turn each day's units and receipts into the ledger's columns. A day with null units moves nothing."""
+    passed_on = movements.drop("units", "receipts").columns
     in_order = Window.partitionBy(*SERIES).orderBy("sale_date")
     whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -56,12 +61,11 @@ def carry_stock(sales: DataFrame, receipts: DataFrame, balances: DataFrame | Non
     early = F.when(F.datediff("sale_date", "first_date") < OPENING_DEMAND_DAYS, demand)
     cover = OPENING_COVER_DAYS * F.sum(early).over(whole_series) / (F.count(early).over(whole_series) * PER_UNIT)
     days = (
-        attach_by_day(sales, receipts.select(*SERIES_DAY, "receipts"))
-        .select(*passed_on, thousandths("units").alias("demand"), thousandths("receipts").alias("received"))
+        movements.select(*passed_on, thousandths("units").alias("demand"), thousandths("receipts").alias("received"))
         .fillna({"received": 0})
         .withColumns(
             {
-                "first_date": F.min("sale_date").over(whole_series),
+                "first_date": F.min(F.when(demand.isNotNull(), F.col("sale_date"))).over(whole_series),
                 "flow_before": F.coalesce(F.sum(received - demand).over(before), F.lit(0)),
             }
         )
@@ -153,28 +157,25 @@ def close_year(sales: DataFrame, receipts: DataFrame, year: int, balances: DataF
 
 
 def restatement(sales: DataFrame, changes: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The ledger rows that come out differently once `changes` replace or add sales rows.
+    """The ledger rows that come out differently once `changes` replace the units of a day or, if is_new, add it.
 
-    Only the series that change are carried, once as they were and once as they are.
+    Only the series that change are carried: first as they were and then as they are, after one shuffle.
     """
     changed_series = materialize(changes.select(*SERIES).distinct())
-    old_sales = sales.select(*SERIES_DAY, "units").join(changed_series, SERIES, "left_semi")
-    new_sales = old_sales.join(changes, SERIES_DAY, "left_anti").unionByName(changes.select(*old_sales.columns))
-    their_receipts = receipts.join(changed_series, SERIES, "left_semi")
-
-    figures = ["observed_units", "unfulfilled_units", "closing_stock"]
-    old, new = (
-        carry_stock(rows, their_receipts)
-        .withColumnRenamed("unfulfilled_units_sim", "unfulfilled_units")
-        .select(*SERIES_DAY, F.struct(*figures).alias(version))
-        for version, rows in (("old", old_sales), ("new", new_sales))
-    )
-    return (
-        attach_by_day(new, old)
-        .filter(~F.col("new").eqNullSafe(F.col("old")))
-        .select(
-            *SERIES_DAY,
-            F.isnull("old").alias("is_new"),
-            *(F.col(version)[name].alias(f"{version}_{name}") for name in figures for version in ("old", "new")),
-        )
-    )
+    old_days = sales.select(*SERIES_DAY, "units").join(changed_series, SERIES, "left_semi")
+    added_days = changes.filter("is_new").select(*SERIES_DAY)
+    their_receipts = receipts.select(*SERIES_DAY, "receipts").join(changed_series, SERIES, "left_semi")
+    new_units = changes.select(*SERIES_DAY, F.col("units").alias("new_units"))
+    days = attach_by_day(union_all([old_days, added_days]), their_receipts.join(new_units, SERIES_DAY, "full"))
+
+    figures = F.struct("observed_units", F.col("unfulfilled_units_sim").alias("unfulfilled_units"), "closing_stock")
+    old = _carry(days.withColumn("corrected", F.struct(F.coalesce("new_units", "units").alias("units"), "receipts")))
+    new = _carry(old.select(*SERIES_DAY, F.when(F.isnotnull("observed_units"), figures).alias("old"), "corrected.*"))
+    both = new.withColumn("new", figures)
+    side_by_side = [
+        F.col(version)[name].alias(f"{version}_{name}")
+        for name in both.select("new.*").columns
+        for version in ("old", "new")
+    ]
+    restated = both.filter(~F.col("new").eqNullSafe(F.col("old")))
+    return restated.select(*SERIES_DAY, F.isnull("old").alias("is_new"), *side_by_side)

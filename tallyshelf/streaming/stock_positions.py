@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.functions.quantities import exact_sums, sums
 from tallyshelf.keys import SERIES, SERIES_DAY
-from tallyshelf.operators.frames import overall
+from tallyshelf.operators.frames import overall, union_all
 from tallyshelf.operators.ledger import OPENING_DEMAND_DAYS, carry_stock, daily_receipts
 from tallyshelf.operators.prices import in_price_book
 from tallyshelf.operators.purchasing import order_lines
@@ -72,11 +72,11 @@ def apply_sales(
 
         is_current = F.col("sale_date") >= overall(continued, F.coalesce(F.min("earliest_added"), F.lit(date.max)))
         ledger = carry_stock(
-            new_rows.unionByName(log.earlier().join(restarted, SERIES, "left_semi")),
-            receipts.filter(is_current).unionByName(receipts.filter(~is_current).join(restarted, SERIES, "left_semi")),
+            union_all([new_rows, log.earlier().join(restarted, SERIES, "left_semi")]),
+            union_all([receipts.filter(is_current), receipts.filter(~is_current).join(restarted, SERIES, "left_semi")]),
             balances=continued,
         )
-        updated = _combined(_combined(_as_positions(ledger)).unionByName(continued.select(*positions.columns)))
+        updated = _combined(union_all([_combined(_as_positions(ledger)), continued.select(*positions.columns)]))
         return positions.join(touched, SERIES, "left_anti").unionByName(updated)
 
     warehouse.merge(POSITIONS, added, update)

@@ -26,12 +26,20 @@ class PlainSql:
         for name, text in definitions.building_blocks(sql).items():
             if name not in {row[0] for row in self.connection.execute("SHOW TABLES").fetchall()}:
                 self.connection.execute(f"CREATE TABLE {name} AS {text}")
-        return self.connection.execute(sql).to_arrow_table()
+        return self.connection.sql(sql).to_arrow_table()
 
     def result(self, name: str) -> pa.Table:
         """What the query of this name should return."""
         return self.run(f"-- uses: {name}\nSELECT * FROM {name}")
 
+    def rejected_uploads(self) -> pa.Table:
+        """What a quarantine should hold."""
+        return self.run(
+            "-- uses: sales_feed_validation\n"
+            "SELECT DISTINCT feed_id, store_nbr, received_at, status, csv_line "
+            "FROM sales_feed_validation NATURAL JOIN sales_feed WHERE status <> 'ok'"
+        )
+
 
 def _in_order(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
