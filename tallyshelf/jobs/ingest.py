@@ -10,7 +10,7 @@ from tallyshelf.errors import MissingTableError
 from tallyshelf.functions.quantities import sum_or_zero
 from tallyshelf.operators.frames import union_all
 from tallyshelf.session import together
-from tallyshelf.sources.csv_files import read_csv
+from tallyshelf.sources.csv_files import has_line_breaks, read_csv
 from tallyshelf.sources.filesystem import Location
 from tallyshelf.sources.inputs import SOURCES, Inputs
 
@@ -40,7 +40,9 @@ def _open_delivery(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     location = Location(spark, csv_dir) / f"{name}.csv"
     if not location.exists():
         raise MissingTableError(f"source {name} is missing: there is nothing at {location.uri}")
-    return SOURCES[name].conform(read_csv(spark, location.uri, SOURCES[name]))
+    source = SOURCES[name]
+    line_breaks = "string" in source.types.values() and has_line_breaks(spark, location.uri)
+    return source.conform(read_csv(spark, location.uri, source, line_breaks=line_breaks))
 
 
 def _measure(name: str, table: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Callable
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.errors import MissingTableError, TallyshelfError
 from tallyshelf.jobs import forecasting, management, preparation, pricing, procurement, promotions, reporting, stock
-from tallyshelf.operators.reconciliation import priced_months
+from tallyshelf.operators.features import store_profiles
+from tallyshelf.operators.kpis import store_day_totals
+from tallyshelf.operators.reconciliation import require_one_to_one
 from tallyshelf.operators.scenarios import scenario_baseline
 from tallyshelf.operators.suppliers import family_sourcing
 from tallyshelf.sources.catalog import outputs_of
@@ -32,7 +34,7 @@ def _cleaning(stored: Warehouse, raw: Inputs) -> None:
 
 
 def _forecast_frame(stored: Warehouse, raw: Inputs) -> None:
-    preparation.publish_forecast_frame(stored, raw, stored.read("store_openings"))
+    preparation.publish_forecast_frame(stored, raw, store_profiles(raw["store_master"], stored.read("store_openings")))
 
 
 def _insights(stored: Warehouse, raw: Inputs) -> None:
@@ -40,7 +42,9 @@ def _insights(stored: Warehouse, raw: Inputs) -> None:
 
 
 def _sales_kpis(stored: Warehouse, raw: Inputs) -> None:
-    reporting.publish_kpis(stored, stored.read("cleaned_sales"), raw["store_master"])
+    cleaned = stored.read("cleaned_sales")
+    store_days = store_day_totals(cleaned, "transaction_count", "transactions_missing")
+    reporting.publish_kpis(stored, cleaned, store_days, raw["store_master"])
 
 
 def _training(stored: Warehouse, raw: Inputs) -> None:
@@ -89,10 +93,12 @@ def _scenarios(stored: Warehouse, raw: Inputs) -> None:
 
 
 def _commercial_model(stored: Warehouse, raw: Inputs) -> None:
+    months = stored.read("ledger_months")
+    require_one_to_one(months, stored.read("stock_ledger"), stored.read("priced_sales"))
     management.publish_commercial_model(
         stored,
         raw,
-        months=priced_months(stored.read("stock_ledger"), stored.read("priced_sales")),
+        months=months,
         orders=stored.read("purchase_order_fact"),
         pricing=stored.read("pricing_kpis"),
         economics=stored.read("promo_economics"),
@@ -124,18 +130,27 @@ STAGES = (
 STAGE_NAMES = [stage.name for stage in STAGES]
 
 
-def _finished_stages(warehouse: Warehouse) -> dict[str, dict[str, Any]]:
-    """The record of each stage that ran to its end, still has its tables, and is no older than what it read."""
-    finished = {}
-    for stage in STAGES:
-        record = warehouse.read_report(f"stages/{stage.name}")
-        if (
-            record
-            and all(need in finished and finished[need]["attempt"] <= record["attempt"] for need in stage.needs)
-            and all(map(warehouse.has, outputs_of(stage.name)))
-        ):
-            finished[stage.name] = record
-    return finished
+class _Progress:
+    """Which attempt produced each stage's tables and with how many rows, as noted in the warehouse."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        whole = (name for name in STAGE_NAMES if all(map(warehouse.has, outputs_of(name))))
+        self._records = {name: warehouse.read_report(f"stages/{name}") for name in whole}
+
+    def note(self, name: str, **record: int) -> None:
+        """Replace a stage's record. An empty one means that the stage has not run."""
+        self._warehouse.write_report(f"stages/{name}", record)
+        self._records[name] = record
+
+    def finished(self) -> dict[str, dict[str, int]]:
+        """The record of each stage that ran to its end, has its tables, and is no older than what it read."""
+        finished = {}
+        for name, needs, _ in STAGES:
+            record = self._records.get(name)
+            if record and all(need in finished and finished[need]["attempt"] <= record["attempt"] for need in needs):
+                finished[name] = record
+        return finished
 
 
 def refresh(
@@ -166,8 +181,9 @@ def refresh(
     attempt = warehouse.read_report("refresh").get("attempts", 0) + 1
     warehouse.write_report("refresh", {"attempts": attempt})
 
+    progress = _Progress(warehouse)
     for stage in STAGES[STAGE_NAMES.index(first_stage) : STAGE_NAMES.index(last_stage) + 1]:
-        finished = _finished_stages(warehouse)
+        finished = progress.finished()
         if stage.name in finished and not force:
             log.info("%s: finished already", stage.name)
             continue
@@ -175,12 +191,12 @@ def refresh(
             if need not in finished:
                 raise MissingTableError(f"{stage.name} lacks its input: run {need} first")
         # The record is blanked first and filled last, so a stage that stops halfway counts as not run.
-        warehouse.write_report(f"stages/{stage.name}", {})
+        progress.note(stage.name)
         stage.run(warehouse, inputs)
-        warehouse.write_report(f"stages/{stage.name}", {"attempt": attempt, "rows": warehouse.read(stage.name).count()})
+        progress.note(stage.name, attempt=attempt, rows=warehouse.read(stage.name).count())
 
-    progress = [
+    rows = [
         (name, STAGE_NAMES.index(name) + 1, record["attempt"], record["rows"])
-        for name, record in _finished_stages(warehouse).items()
+        for name, record in progress.finished().items()
     ]
-    return spark.createDataFrame(progress, "stage string, stage_number int, attempt int, row_count bigint")
+    return spark.createDataFrame(rows, "stage string, stage_number int, attempt int, row_count bigint")

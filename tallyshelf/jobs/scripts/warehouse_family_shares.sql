@@ -1,7 +1,8 @@
 -- Every product family with its total, its share of all units and its rank.
+-- The windows see one row per family, and the assortment does not grow with the chain.
 WITH families AS (
     SELECT family, sum(rint(units * 1000)) / 1000 AS total_units, avg(units) AS avg_units_per_row
-    FROM warehouse_sales
+    FROM daily_sales
     GROUP BY family
 )
 SELECT

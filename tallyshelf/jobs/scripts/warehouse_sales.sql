@@ -1,6 +1,17 @@
 -- Every sales row with its store, oil price, transaction count and national holiday.
 -- Here oil prices are only carried forward, and only as far as the oil series reaches.
-WITH quotes AS (
+-- The lookups that grow with the chain are grouped by their keys, so Spark leaves out those a query does not use.
+WITH stores AS (
+    SELECT
+        store_nbr,
+        any_value(city) AS city,
+        any_value(province) AS province,
+        any_value(store_type) AS store_type,
+        any_value(store_cluster) AS store_cluster
+    FROM store_master
+    GROUP BY store_nbr
+),
+quotes AS (
     SELECT
         price_date,
         oil_price,
@@ -46,6 +57,6 @@ SELECT
     event_date IS NOT NULL AS is_holiday
 FROM daily_sales
 LEFT JOIN transactions USING (sale_date, store_nbr)
-LEFT JOIN store_master USING (store_nbr)
+LEFT JOIN stores USING (store_nbr)
 LEFT JOIN daily_oil USING (sale_date)
 LEFT JOIN holidays ON event_date = sale_date

@@ -118,6 +118,12 @@ def holdout_forecasts(sales: DataFrame) -> DataFrame:
     return _rolling_forecasts(union_all([rows.filter(recent), older]), last_date).filter(held_out).drop("window_start")
 
 
+def moving_averages(sales: DataFrame) -> DataFrame:
+    """The 28-day rule for the days after the history: `ma28` of each series with rows in its last 28 days."""
+    recent = sales.filter(_within_last(MOVING_AVERAGE_DAYS, _last_date(sales)))
+    return recent.groupBy(*SERIES).agg(F.greatest(F.avg("units"), F.lit(0.0)).alias("ma28"))
+
+
 def rmsle(forecast: str) -> Column:
     """Aggregate: the root mean squared logarithmic error of a forecast against units."""
     return F.sqrt(F.avg((log_units(forecast) - log_units("units")) ** 2))

@@ -10,11 +10,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.encoding import CategoryEncodings, is_trading, recency_weight, to_units, training_examples
-from tallyshelf.sources.scratch import materialize
+from tallyshelf.operators.encoding import (
+    INPUT_COLUMNS,
+    CategoryEncodings,
+    is_trading,
+    recency_weight,
+    to_units,
+    training_examples,
+)
 
 NO_CLUSTER = "none"
 COEFFICIENTS = "coefficients array<double>, cluster string"
@@ -33,9 +39,9 @@ class ClusterModels:
     @classmethod
     def fit(cls, training: DataFrame, folder: str) -> "ClusterModels":
         """Learn from the rows of `training` whose store had opened, and save one model per cluster in `folder`."""
-        examples = _with_cluster(materialize(training_examples(training).filter(is_trading())))
+        examples = _with_cluster(training_examples(training).filter(is_trading()))
         encodings = CategoryEncodings.fit(examples, f"{folder}/encodings", within=["cluster"])
-        coefficients = _solve_ridge(_cross_products(_with_terms(encodings.encode(examples))), RIDGE_PENALTY)
+        coefficients = _solve_ridge(_cross_products(encodings.encode(examples)), RIDGE_PENALTY)
         coefficients.write.parquet(f"{folder}/coefficients", mode="overwrite", partitionBy="cluster")
         return cls.load(training.sparkSession, folder)
 
@@ -47,9 +53,8 @@ class ClusterModels:
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the predicted units as `output`, 0 before a store opens and in a cluster without a model."""
-        modelled = _with_terms(self.encodings.encode(_with_cluster(rows))).join(self.coefficients, "cluster", "left")
-        products = F.zip_with("terms", "coefficients", lambda term, coefficient: term * coefficient)
-        fitted = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        modelled = self.encodings.encode(_with_cluster(rows)).join(self.coefficients, "cluster", "left")
+        fitted = sum(term * F.get("coefficients", place) for place, term in enumerate(_terms()))
         units = to_units(F.coalesce(F.when(is_trading(), fitted), F.lit(0.0)))
         return modelled.select(*rows.columns, units.alias(output))
 
@@ -59,10 +64,10 @@ def _with_cluster(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cluster", F.coalesce(F.col("store_cluster").cast("string"), F.lit(NO_CLUSTER)))
 
 
-def _with_terms(encoded: DataFrame) -> DataFrame:
-    """Add the regression's `terms`: a constant, the inputs, and the steps that a straight line would miss."""
+def _terms() -> list[Column]:
+    """The regression's terms: a constant, the inputs, and the steps that a straight line would miss."""
     steps = [F.col("onpromotion") > 0, *(F.col("day_of_week") == weekday for weekday in range(7))]
-    return encoded.withColumn("terms", F.concat(F.array(F.lit(1.0)), "inputs", F.array(*steps).cast("array<double>")))
+    return [F.lit(1.0), *map(F.col, INPUT_COLUMNS), *(step.cast("double") for step in steps)]
 
 
 def _cross_products(examples: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def _cross_products(examples: DataFrame) -> DataFrame:
     def add_up(batches):
         totals = {}
         for batch in batches:
-            values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            values = np.column_stack(batch.drop_columns(["cluster", "weight"]).columns)
             weighted = values * batch["weight"].to_numpy()[:, None]
             clusters = batch["cluster"].to_pandas()
             for cluster, members in clusters.groupby(clusters).indices.items():
@@ -79,9 +84,9 @@ def _cross_products(examples: DataFrame) -> DataFrame:
         for cluster, total in totals.items():
             yield pa.record_batch({"cluster": [cluster], "products": [total.ravel()]})
 
+    terms = (term.alias(f"term_{place}") for place, term in enumerate(_terms()))
     return (
-        examples.withColumns({"values": F.array_append("terms", F.col("target")), "weight": recency_weight()})
-        .select("cluster", "values", "weight")
+        examples.select("cluster", recency_weight().alias("weight"), *terms, "target")
         .mapInArrow(add_up, "cluster string, products array<double>")
         .select("cluster", F.posexplode("products").alias("cell", "product"))
         .groupBy("cluster", "cell")

@@ -17,11 +17,18 @@ def store_openings(sales: DataFrame) -> DataFrame:
     return sold.groupBy("store_nbr").agg(F.min("sale_date").alias("store_first_active_date"))
 
 
-def with_features(rows: DataFrame, openings: DataFrame) -> DataFrame:
-    """Add the calendar columns and the store's age, which is null for a store that never sold."""
+def store_profiles(stores: DataFrame, openings: DataFrame) -> DataFrame:
+    """The attributes and the opening of every store, as one lookup.
+
+    Spark splits a large store over many tasks in a join, but not in two successive joins on the store.
+    """
+    return materialize(stores.join(openings, "store_nbr", "full"))
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add the calendar columns and, from store_first_active_date, the store's age. It is null if that is."""
     age = clip(F.datediff("sale_date", "store_first_active_date"), lower=0)
-    dated = rows.join(openings, "store_nbr", "left")
-    return dated.withColumns({**calendar_features("sale_date"), "days_since_store_open": age})
+    return rows.withColumns({**calendar_features("sale_date"), "days_since_store_open": age})
 
 
 def outlier_thresholds(sales: DataFrame) -> DataFrame:
@@ -45,4 +52,4 @@ def clean_sales(merged: DataFrame, openings: DataFrame, thresholds: DataFrame) -
     """The merged table with its features. Spikes are real demand, so they are flagged and stay."""
     is_spike = F.col("units") > F.col("threshold")
     flagged = merged.join(thresholds, "family", "left").withColumn("sales_outlier_flag", is_spike).drop("threshold")
-    return with_features(flag_missing_transactions(flagged), openings)
+    return with_features(flag_missing_transactions(flagged).join(openings, "store_nbr", "left"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions import calendar
-from tallyshelf.functions.quantities import exact_sum, sums
+from tallyshelf.functions.quantities import exact_sum, sum_or_zero, sums
 from tallyshelf.functions.ratios import percent, percent_change, percent_true, ratio, weighted_mean
 from tallyshelf.keys import STORE_ATTRIBUTES, STORE_DAY
 from tallyshelf.operators.frames import one_row_each, overall, union_all
@@ -46,21 +46,50 @@ def _yearly_growth(days: DataFrame) -> DataFrame:
     )
 
 
-def headline_kpis(cleaned: DataFrame, insights: DataFrame) -> DataFrame:
-    """The headline figures as rows of kpi and kpi_value, four of them taken over from the insights."""
-    store_days = cleaned.groupBy(*STORE_DAY).agg(
+def store_day_totals(sales: DataFrame, *also_by: str) -> DataFrame:
+    """The total_units, rows and zero_rows of each store-day, keeping the named attributes of the store-day."""
+    return sales.groupBy(*STORE_DAY, *also_by).agg(
         F.sum("units").alias("total_units"),
-        F.max("transaction_count").alias("transactions"),
         F.count("*").alias("rows"),
         F.count_if(F.col("units") == 0).alias("zero_rows"),
-        F.count_if("transactions_missing").alias("uncounted_rows"),
     )
-    basket = F.when(F.col("transactions") > 0, ratio("total_units", "transactions"))
+
+
+def _basket() -> Column:
+    """A store-day's units per transaction, null without transactions."""
+    return F.when(F.col("transaction_count") > 0, ratio("total_units", "transaction_count"))
+
+
+def basket_sizes(store_days: DataFrame) -> DataFrame:
+    """Each store's units per transaction, pooled and as a mean of its days, and the days that lack a count.
+
+    Cleaning turns a missing count into 0. That is harmless only where `uncounted_units` shows that the
+    store sold next to nothing on those days.
+    """
+    counted, missing, units = F.col("transaction_count") > 0, F.col("transactions_missing"), F.col("total_units")
+    transactions = sum_or_zero(F.when(counted, F.col("transaction_count")))
+    return store_days.groupBy("store_nbr").agg(
+        F.count("*").alias("store_days"),
+        transactions.alias("transactions"),
+        ratio(F.sum(F.when(counted, units)), transactions).alias("units_per_transaction"),
+        F.avg(_basket()).alias("avg_daily_units_per_transaction"),
+        F.count_if(missing).alias("uncounted_days"),
+        F.count_if(missing & (F.col("zero_rows") == F.col("rows"))).alias("uncounted_idle_days"),
+        sum_or_zero(F.when(missing, units)).alias("uncounted_units"),
+    )
+
+
+def headline_kpis(store_days: DataFrame, insights: DataFrame) -> DataFrame:
+    """The headline figures as rows of kpi and kpi_value, four of them taken over from the insights.
+
+    `store_days` are `store_day_totals` with their transaction_count and transactions_missing.
+    """
     days = materialize(
         store_days.groupBy("sale_date").agg(
-            *sums("total_units", "rows", "zero_rows", "uncounted_rows"),
-            F.avg(basket).alias("basket"),
-            F.count(basket).alias("baskets"),
+            *sums("total_units", "rows", "zero_rows"),
+            sum_or_zero(F.when(F.col("transactions_missing"), F.col("rows"))).alias("uncounted_rows"),
+            F.avg(_basket()).alias("basket"),
+            F.count(_basket()).alias("baskets"),
         )
     )
     figures = days.agg(

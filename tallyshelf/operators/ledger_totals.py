@@ -4,13 +4,14 @@ The ledger is first added up per series and month. It is already partitioned by
 shuffle, and a family or store of any size then reaches its total in small pieces.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.bitsets import total_members
 from tallyshelf.functions.calendar import month_start
 from tallyshelf.functions.quantities import exact_sum, exact_sums, sums
 from tallyshelf.keys import SERIES
+from tallyshelf.operators.prices import PriceRules
 from tallyshelf.operators.series import days_of_month
 
 # Each exact total, and the ledger column that it adds up.
@@ -20,36 +21,25 @@ _QUANTITIES = {
     "unfulfilled_units": "unfulfilled_units_sim",
     "receipts": "receipts",
 }
+# Each view of revenue, and the units that it values at net price.
+_VIEWS = {"demand_revenue": "observed_units", "revenue": "fulfilled_units", "unfulfilled_revenue": "unfulfilled_units"}
 _NOT_SUMMED = {*SERIES, *_QUANTITIES, "month_start", "dates", "first_date", "last_date"}
 
 
-def series_months(ledger: DataFrame) -> DataFrame:
-    """The ledger's totals per series and month; with the revenue views too if its rows carry their prices."""
+def _per_month(ledger: DataFrame, **amounts: Column) -> DataFrame:
+    """The ledger's quantities and days per series and month, with further aggregates."""
     totals = {
         **{name: exact_sum(column) for name, column in _QUANTITIES.items()},
         "rows": F.count("*"),
         "stockout_days": F.count_if("stockout_day_sim"),
         "zero_stock_days": F.count_if("zero_stock_day_sim"),
         "stock_units": F.sum("closing_stock"),
-        "stock_value": F.sum("inventory_value_at_cost_sim"),
-        "fulfilled_revenue": F.sum("fulfilled_revenue_sim"),
-        "fulfilled_cogs": F.sum("fulfilled_cogs_sim"),
-        "fulfilled_margin": F.sum("fulfilled_margin_sim"),
         "opening_stock_start": F.min_by("opening_stock", "sale_date"),
         "dates": days_of_month(),
         "first_date": F.min("sale_date"),
         "last_date": F.max("sale_date"),
+        **amounts,
     }
-    if "net_price_sim" in ledger.columns:
-        fulfilled, net_price = F.col("fulfilled_units_sim"), F.col("net_price_sim")
-        totals |= {
-            "promo_days": F.count_if(F.col("onpromotion") > 0),
-            "demand_revenue": F.sum(F.col("observed_units") * net_price),
-            "revenue": F.sum(fulfilled * net_price),
-            "unfulfilled_revenue": F.sum(F.col("unfulfilled_units_sim") * net_price),
-            "list_revenue": F.sum(fulfilled * F.col("list_price_sim")),
-            "cogs": F.sum(fulfilled * F.col("unit_cost_sim")),
-        }
     months = ledger.groupBy(*SERIES, month_start("sale_date").alias("month_start"))
     is_first_month = F.col("month_start") == F.min("month_start").over(Window.partitionBy(*SERIES))
     return months.agg(*(total.alias(name) for name, total in totals.items())).withColumn(
@@ -57,6 +47,64 @@ def series_months(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _booked_values() -> dict[str, Column]:
+    return {
+        "stock_value": F.sum("inventory_value_at_cost_sim"),
+        "fulfilled_revenue": F.sum("fulfilled_revenue_sim"),
+        "fulfilled_cogs": F.sum("fulfilled_cogs_sim"),
+        "fulfilled_margin": F.sum("fulfilled_margin_sim"),
+    }
+
+
+def _promo_days() -> Column:
+    return F.count_if(F.col("onpromotion") > 0)
+
+
+def series_months(ledger: DataFrame) -> DataFrame:
+    """The totals of a ledger's own columns per series and month."""
+    return _per_month(ledger, **_booked_values())
+
+
+def months_at_row_prices(ledger: DataFrame) -> DataFrame:
+    """Like `series_months` and with the revenue views too, for ledger rows that carry their prices."""
+    fulfilled, net_price = F.col("fulfilled_units_sim"), F.col("net_price_sim")
+    return _per_month(
+        ledger,
+        **_booked_values(),
+        promo_days=_promo_days(),
+        demand_revenue=F.sum(F.col("observed_units") * net_price),
+        revenue=F.sum(fulfilled * net_price),
+        unfulfilled_revenue=F.sum(F.col("unfulfilled_units_sim") * net_price),
+        list_revenue=F.sum(fulfilled * F.col("list_price_sim")),
+        cogs=F.sum(fulfilled * F.col("unit_cost_sim")),
+    )
+
+
+def months_at_rule_prices(quantities: DataFrame, rules: PriceRules) -> DataFrame:
+    """The same figures as `months_at_row_prices`, from a ledger without money.
+
+    List price and cost hold for a whole month, so the units are added up first and priced afterwards. The
+    price levels of the stores grow with the chain, and joining them to every row would shuffle the ledger again.
+    """
+    discount = F.col("discount_pct_sim")
+    given_away = {f"free_{units}": F.sum(F.col(_QUANTITIES[units]) * discount) for units in _VIEWS.values()}
+    months = _per_month(rules.with_discount(quantities), promo_days=_promo_days(), **given_away)
+
+    list_price, cost = F.col("list_price_sim"), F.col("unit_cost_sim")
+    revenues = {view: (F.col(units) - F.col(f"free_{units}")) * list_price for view, units in _VIEWS.items()}
+    cogs = F.col("fulfilled_units") * cost
+    amounts = {
+        "stock_value": F.col("stock_units") * cost,
+        "fulfilled_revenue": revenues["revenue"],
+        "fulfilled_cogs": cogs,
+        "fulfilled_margin": revenues["revenue"] - cogs,
+        **revenues,
+        "list_revenue": F.col("fulfilled_units") * list_price,
+        "cogs": cogs,
+    }
+    return rules.with_monthly_prices(months).withColumns(amounts).drop("list_price_sim", "unit_cost_sim", *given_away)
+
+
 def totals_by(months: DataFrame, key: str) -> DataFrame:
     """The same totals per family or store, with the number of distinct dates as `trading_days`."""
     totals = [

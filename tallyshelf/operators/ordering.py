@@ -70,4 +70,4 @@ def rank_descending(frame: DataFrame, value: str, key: str, single_task_rows: in
     numbered = number_rows(frame, [F.desc(value), key], single_task_rows=single_task_rows)
     first, last = F.min("position"), F.max("position")
     ties = numbered.groupBy(value).agg(first.alias("rank"), F.floor((first + last) / 2).alias("mid_rank"))
-    return numbered.select(*frame.columns).join(ties, value)
+    return numbered.select(*frame.columns).join(materialize(ties), value)

@@ -25,14 +25,19 @@ PRICES = ["list_price_sim", "discount_pct_sim", "net_price_sim", "unit_cost_sim"
 MARGIN_EXTREMES = 3
 
 
-def _inflation() -> Column:
-    months = (F.year("sale_date") - BASE_YEAR) * 12 + F.month("sale_date") - 1
+def _inflation(date: str) -> Column:
+    months = (F.year(date) - BASE_YEAR) * 12 + F.month(date) - 1
     return F.pow(F.lit(1 + YEARLY_INFLATION), months / 12)
 
 
-def unit_cost() -> Column:
-    """The cost of a unit on sale_date, from the price book's columns. It is the same in every store."""
-    return F.col("base_price") * F.col("cost_ratio") * _inflation()
+def unit_cost(date: str = "sale_date") -> Column:
+    """The cost of a unit on a date, from the price book's columns. It is the same in every store."""
+    return F.col("base_price") * F.col("cost_ratio") * _inflation(date)
+
+
+def _discount() -> Column:
+    exposure = F.least(ratio("onpromotion", "full_breadth"), F.lit(1.0))
+    return F.when(F.col("onpromotion") > 0, MINIMUM_DISCOUNT + DISCOUNT_RANGE * exposure).otherwise(0.0)
 
 
 @dataclass(frozen=True)
@@ -53,22 +58,26 @@ class PriceRules:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add list price, discount, net price and unit cost. Families without a price are left out."""
-        exposure = F.least(ratio("onpromotion", "full_breadth"), F.lit(1.0))
-        discount = F.when(F.col("onpromotion") > 0, MINIMUM_DISCOUNT + DISCOUNT_RANGE * exposure).otherwise(0.0)
         return (
-            rows.join(self.family_terms, "family")
-            .join(self.store_index, "store_nbr", "left")
-            .withColumns(
-                {
-                    "list_price_sim": F.col("base_price") * _inflation() * F.coalesce("price_index", F.lit(1.0)),
-                    "discount_pct_sim": discount,
-                    "unit_cost_sim": unit_cost(),
-                }
-            )
+            self._with_terms(rows, "sale_date")
+            .withColumn("discount_pct_sim", _discount())
             .withColumn("net_price_sim", F.col("list_price_sim") * (1 - F.col("discount_pct_sim")))
             .select(*rows.columns, *PRICES)
         )
 
+    def with_discount(self, rows: DataFrame) -> DataFrame:
+        """Add just the discount: the only part of a price that changes daily, and it needs no store."""
+        return rows.join(self.family_terms, "family").select(*rows.columns, _discount().alias("discount_pct_sim"))
+
+    def with_monthly_prices(self, months: DataFrame) -> DataFrame:
+        """Add the list price and unit cost that hold for a series throughout the month of month_start."""
+        return self._with_terms(months, "month_start").select(*months.columns, "list_price_sim", "unit_cost_sim")
+
+    def _with_terms(self, rows: DataFrame, date: str) -> DataFrame:
+        list_price = F.col("base_price") * _inflation(date) * F.coalesce("price_index", F.lit(1.0))
+        joined = rows.join(self.family_terms, "family").join(self.store_index, "store_nbr", "left")
+        return joined.withColumns({"list_price_sim": list_price, "unit_cost_sim": unit_cost(date)})
+
 
 def in_price_book(rows: DataFrame, families: DataFrame) -> DataFrame:
     """The rows that would get a price, for work that needs quantities only."""

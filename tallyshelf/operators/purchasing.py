@@ -22,18 +22,24 @@ def purchase_order_id() -> Column:
     return F.concat_ws("-", F.lit("PO"), padded_store, "supplier_id", F.date_format("order_date", "yyyyMMdd"))
 
 
-def _has_quantity() -> Column:
+def has_quantity() -> Column:
+    """Whether a line counts. A voided one orders nothing."""
     return F.col("ordered_qty") > 0
 
 
 def order_lines(lines: DataFrame) -> DataFrame:
-    """Each line with a quantity once, with its values, price variance, lead time and delivery flags."""
-    ordered, received, price = F.col("ordered_qty"), F.col("received_qty"), F.col("po_unit_price")
-    variance = price - F.col("standard_cost")
+    """Each line with a quantity once, with its values and flags."""
     # Rows with one id are copies. Naming the text columns as keys too lets Spark drop them by hashing,
     # before the shuffle, where it would otherwise sort.
-    distinct = lines.drop("remark").filter(_has_quantity()).dropDuplicates(["po_line_id", "family", "supplier_id"])
-    return distinct.withColumns(
+    distinct = lines.drop("remark").filter(has_quantity()).dropDuplicates(["po_line_id", "family", "supplier_id"])
+    return with_line_values(distinct)
+
+
+def with_line_values(lines: DataFrame) -> DataFrame:
+    """Add each line's order, values, price variance, lead time and delivery flags."""
+    ordered, received, price = F.col("ordered_qty"), F.col("received_qty"), F.col("po_unit_price")
+    variance = price - F.col("standard_cost")
+    return lines.withColumns(
         {
             "po_id": purchase_order_id(),
             "actual_lead_time_days": F.datediff("receipt_date", "order_date"),
@@ -61,7 +67,7 @@ def purchase_order_fact(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def dropped_lines(lines: DataFrame) -> DataFrame:
     """One row: how many source rows were repeats, and how many lines had no quantity."""
-    copies = lines.groupBy("po_line_id").agg(F.count("*").alias("rows"), F.bool_or(_has_quantity()).alias("counts"))
+    copies = lines.groupBy("po_line_id").agg(F.count("*").alias("rows"), F.bool_or(has_quantity()).alias("counts"))
     return copies.agg(
         sum_or_zero(F.col("rows") - 1).alias("repeated_rows"),
         F.count_if(~F.col("counts")).alias("lines_without_quantity"),
@@ -118,7 +124,7 @@ def approx_distinct_orders(lines: DataFrame) -> DataFrame:
     """
     counted = {"purchase_orders": purchase_order_id(), "stores_served": F.col("store_nbr")}
     sketches = (
-        lines.filter(_has_quantity())
+        lines.filter(has_quantity())
         .groupBy("supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month"))
         .agg(*(F.hll_sketch_agg(value, SKETCH_LOG_REGISTERS).alias(name) for name, value in counted.items()))
     )

@@ -12,6 +12,9 @@ ELASTICITIES = (-1.0, -1.5, -2.0)
 CENTRAL_ELASTICITY = -1.5
 FEASIBLE = "feasible"
 
+# A margin rate of 10% less a price cut of 10% is 0, but as doubles it may leave up to this much.
+RATE_NOISE = 1e-9
+
 REGRESSION_WARNING = (
     "Not an elasticity estimate: the modelled price follows promotion breadth, which itself moves with demand."
 )
@@ -19,7 +22,7 @@ REGRESSION_WARNING = (
 
 def break_even_ratio(margin_rate: Column, price_change: Column) -> Column:
     """The multiple of volume that keeps the margin after a price change; null if the cut eats all of it."""
-    return F.when(margin_rate + price_change > 0, ratio(margin_rate, margin_rate + price_change))
+    return F.when(margin_rate + price_change > RATE_NOISE, ratio(margin_rate, margin_rate + price_change))
 
 
 def _price_change() -> Column:
@@ -54,9 +57,8 @@ def break_even_grid(pricing: DataFrame, steps_pct: Sequence[int] = PRICE_STEPS_P
         "avg_unit_cost_sim",
     )
     new_price = F.col("avg_net_price_sim") * (1 + _price_change())
-    return _at_each_step(baselines, steps_pct).withColumns(
-        {"new_price_sim": new_price, "below_cost_flag": new_price <= F.col("avg_unit_cost_sim")}
-    )
+    below_cost = new_price - F.col("avg_unit_cost_sim") <= RATE_NOISE * F.col("avg_net_price_sim")
+    return _at_each_step(baselines, steps_pct).withColumns({"new_price_sim": new_price, "below_cost_flag": below_cost})
 
 
 def chain_break_even(pricing: DataFrame, steps_pct: Sequence[int] = PRICE_STEPS_PCT) -> DataFrame:

@@ -1,24 +1,28 @@
 """What each query returns, stated as directly as SQL allows and with no regard for scale.
 
-The statements in the folder `sql` run in DuckDB over views named like the raw tables, and the tests hold
+The statements in the `sql` folders run in DuckDB over views named like the raw tables, and the tests hold
 the Spark queries to them. A statement that builds on others names them in a first line `-- uses: a, b`.
 """
 
 import re
 from importlib import resources
 
-_FOLDER = resources.files(__package__) / "sql"
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("tallyshelf.plans", "tallyshelf.streaming")
+    for file in (resources.files(package) / "sql").iterdir()
+}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statement(name: str) -> str:
     """The text of one definition."""
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 def is_defined(name: str) -> bool:
     """Whether there is a definition. Estimates and learned models have none."""
-    return (_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def building_blocks(sql: str) -> dict[str, str]:

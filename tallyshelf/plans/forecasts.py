@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.jobs import forecasting, preparation, reporting
 from tallyshelf.operators import baselines, features, forecast_review, merge
+from tallyshelf.operators.demand_model import Boosting
 from tallyshelf.plans.layers import Layers
 from tallyshelf.session import together
 from tallyshelf.sources.filesystem import Location
@@ -17,8 +18,8 @@ def _model_record(layers: Layers) -> Location:
     return application_folder(layers.spark) / f"models/{layers.fingerprint(*forecasting.MODEL_SOURCES)}.json"
 
 
-def _train(layers: Layers, warehouse: Warehouse) -> Warehouse:
-    forecasting.train_demand_model(warehouse, layers, layers.model_history)
+def _train(layers: Layers, warehouse: Warehouse, boosting: Boosting = Boosting()) -> Warehouse:
+    forecasting.train_demand_model(warehouse, layers, layers.model_history, boosting)
     _model_record(layers).write_json({"warehouse": warehouse.folder.uri})
     return warehouse
 
@@ -32,7 +33,7 @@ def _model_store(layers: Layers, warehouse: Warehouse) -> Warehouse:
 
 def _publish(layers: Layers, warehouse: Warehouse) -> Warehouse:
     """Store the forecast in `warehouse`, and return the warehouse of the model that made it."""
-    preparation.publish_forecast_frame(warehouse, layers, layers.store_openings)
+    preparation.publish_forecast_frame(warehouse, layers, layers.store_profiles)
     model_store = _model_store(layers, warehouse)
     forecasting.publish_forecast(warehouse, warehouse.read("forecast_frame"), model_store)
     return model_store
@@ -60,19 +61,27 @@ def forecast_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.training_sample(Inputs(spark, data_dir)["daily_sales"])
 
 
-def forecast_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """The holdout predictions of a newly trained and saved demand model."""
-    return _train(Layers(spark, data_dir), Warehouse(spark, output_dir)).read("forecast_holdout")
+    return _train(Layers(spark, data_dir), Warehouse(spark, output_dir), boosting).read("forecast_holdout")
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The demand model against the three rules on the same holdout."""
-    return _model_store(Layers(spark, data_dir), Warehouse(spark, output_dir)).read("forecast_model_comparison")
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
+    holdout = _model_store(layers, warehouse).read("forecast_holdout")
+    forecasting.publish_model_comparison(warehouse, baselines.baseline_scores(layers.sales), holdout)
+    return warehouse.read("forecast_model_comparison")
 
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each feature's share of the demand model's gain."""
-    return _model_store(Layers(spark, data_dir), Warehouse(spark, output_dir)).read("forecast_feature_importance")
+    warehouse = Warehouse(spark, output_dir)
+    model = forecasting.load_demand_model(_model_store(Layers(spark, data_dir), warehouse))
+    warehouse.write("forecast_feature_importance", model.feature_importance(spark))
+    return warehouse.read("forecast_feature_importance")
 
 
 def forecast_error_by_family(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,6 +104,13 @@ def actual_and_forecast_trend(spark: SparkSession, data_dir: str, output_dir: st
     return forecast_review.daily_trend(layers.sales, validation, warehouse.read("forecast_publish"))
 
 
+def forecast_vs_recent_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each family's forecast total against what the average of the last 28 days would give."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
+    _publish(layers, warehouse)
+    return forecast_review.against_recent_demand(warehouse.read("forecast_publish"), layers.sales, "family")
+
+
 def star_schema_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Actual and forecast sales stored as a star schema, with a row on each stored table."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -102,7 +118,7 @@ def star_schema_export(spark: SparkSession, data_dir: str, output_dir: str | Non
         spark, lambda: features.outlier_thresholds(layers.sales), lambda: _publish(layers, warehouse)
     )
     merged = merge.with_transactions(layers.holiday_sales, layers["store_transactions"])
-    cleaned = features.clean_sales(merged, layers.store_openings, thresholds)
+    cleaned = features.clean_sales(merged, layers.store_profiles, thresholds)
     reporting.publish_star_schema(warehouse, layers, cleaned, warehouse.read("forecast_publish"))
     return warehouse.read("star_schema_export")
 

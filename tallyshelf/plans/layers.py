@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tallyshelf.keys import SERIES_DAY
-from tallyshelf.operators import features, ledger, marts, matching, merge, prices, profitability, purchasing
+from tallyshelf.operators import features, kpis, ledger, marts, matching, merge, prices, profitability, purchasing
 from tallyshelf.operators.inventory import inventory_kpis
-from tallyshelf.operators.ledger_totals import series_months, totals_by
+from tallyshelf.operators.ledger_totals import months_at_rule_prices, totals_by
 from tallyshelf.operators.promo_economics import promo_economics
 from tallyshelf.operators.scenarios import scenario_baseline
 from tallyshelf.operators.suppliers import family_sourcing
@@ -36,14 +36,20 @@ class Layers(Inputs):
         return merge.with_oil_price(self.holiday_sales, self["oil_prices"])
 
     @cached_property
-    def store_openings(self) -> DataFrame:
-        """Each store's first active date."""
-        return materialize(features.store_openings(self.sales))
+    def store_days(self) -> DataFrame:
+        """The totals of each store-day with its transactions. Adding up first spares the sales that join."""
+        counted = merge.with_transactions(kpis.store_day_totals(self.sales), self["store_transactions"])
+        return features.flag_missing_transactions(counted)
+
+    @cached_property
+    def store_profiles(self) -> DataFrame:
+        """Each store's attributes and first active date."""
+        return features.store_profiles(self["store_master"], features.store_openings(self.sales))
 
     @cached_property
     def model_history(self) -> DataFrame:
         """The sales with the features of the demand models."""
-        return features.with_features(merge.with_stores(self.dated_sales, self["store_master"]), self.store_openings)
+        return features.with_features(merge.with_stores(self.dated_sales, self.store_profiles))
 
     @cached_property
     def priceable_sales(self) -> DataFrame:
@@ -88,7 +94,7 @@ class Layers(Inputs):
     @cached_property
     def months(self) -> DataFrame:
         """The ledger's totals per series and month."""
-        return series_months(self.ledger)
+        return months_at_rule_prices(self.ledger_quantities, self.price_rules)
 
     def keep_months(self) -> "Layers":
         """Compute the monthly totals once, for a query that reads them several times."""
@@ -97,7 +103,7 @@ class Layers(Inputs):
 
     @cached_property
     def family_totals(self) -> DataFrame:
-        """The ledger's totals per family."""
+        """The ledger's totals per family, for queries that read them several times."""
         return materialize(totals_by(self.months, "family"))
 
     @cached_property

@@ -48,7 +48,7 @@ def cleaned_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def forecast_frame(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The days to forecast with the same features as the history."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
-    preparation.publish_forecast_frame(warehouse, layers, layers.store_openings)
+    preparation.publish_forecast_frame(warehouse, layers, layers.store_profiles)
     return warehouse.read("forecast_frame")
 
 

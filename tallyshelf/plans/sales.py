@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.jobs import reporting, sql_edition
-from tallyshelf.operators import features, insights, kpis, merge, star
+from tallyshelf.operators import insights, kpis, star
 from tallyshelf.plans.layers import Layers
 from tallyshelf.sources.inputs import Inputs
 from tallyshelf.sources.warehouse import Warehouse
@@ -40,9 +40,8 @@ def sales_insights(spark: SparkSession, data_dir: str, output_dir: str | None =
 def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The headline KPIs, published with the store, category and monthly KPI files."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
-    merged = merge.with_transactions(layers.dated_sales, layers["store_transactions"])
     reporting.publish_insights(warehouse, layers.dated_sales)
-    reporting.publish_kpis(warehouse, features.flag_missing_transactions(merged), layers["store_master"])
+    reporting.publish_kpis(warehouse, layers.dated_sales, layers.store_days, layers["store_master"])
     return warehouse.read("kpi_report")
 
 
@@ -73,6 +72,11 @@ def store_tenure_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.store_tenure_fairness(raw["daily_sales"], raw["store_master"])
 
 
+def store_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's units per transaction, and what it sold on the days that have no transaction count."""
+    return kpis.basket_sizes(Layers(spark, data_dir).store_days)
+
+
 def top_stores_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling stores overall and of each type."""
     raw = Inputs(spark, data_dir)

@@ -31,6 +31,8 @@ _BRIDGE = "margin_change_sim double, volume_effect_sim double, price_effect_sim
 _UPLOAD = "feed_id bigint, store_nbr bigint, received_at timestamp"
 _ACCEPTED_UPLOAD = f"{_UPLOAD}, sale_date date, family string, units double, onpromotion int"
 _REJECTED_UPLOAD = f"{_UPLOAD}, status string, csv_line string"
+_SUPPLIER_WEEK = """supplier_id string, week_start date, po_lines bigint, on_time_lines bigint, in_full_lines bigint,
+    spend double"""
 
 # The tables of each job, by the job's name.
 _OUTPUTS = {
@@ -222,6 +224,16 @@ _OUTPUTS = {
         ),
         Table("margin_bridge", f"family string, year int, bridge_case string, {_BRIDGE}", "csv"),
         Table("margin_bridge_totals", f"year int, {_BRIDGE}", "csv"),
+        Table(
+            "ledger_months",
+            """store_nbr bigint, family string, month_start date, dates bigint, first_date date, last_date date,
+            rows bigint, promo_days bigint, stockout_days bigint, zero_stock_days bigint, observed_units double,
+            fulfilled_units double, unfulfilled_units double, receipts double, opening_stock_start double,
+            stock_units double, stock_value double, fulfilled_revenue double, fulfilled_cogs double,
+            fulfilled_margin double, demand_revenue double, revenue double, unfulfilled_revenue double,
+            list_revenue double, cogs double""",
+            stored_as="ledger_months_sim",
+        ),
     ],
     "break_even_grid": [
         Table(
@@ -390,17 +402,8 @@ _OUTPUTS = {
         ),
     ],
     "stream_supplier_service": [
-        Table(
-            "delivery_log",
-            """po_line_id bigint, supplier_id string, week_start date, on_time_flag boolean, in_full_flag boolean,
-            po_value double, batch_id int""",
-            partition_by="batch_id",
-        ),
-        Table(
-            "supplier_service",
-            """supplier_id string, week_start date, po_lines bigint, on_time_lines bigint, in_full_lines bigint,
-            spend double, on_time_pct double""",
-        ),
+        Table("service_log", f"{_SUPPLIER_WEEK}, batch_id int", partition_by="batch_id"),
+        Table("supplier_service", f"{_SUPPLIER_WEEK}, on_time_pct double"),
     ],
     "stream_stock_position": [
         Table("sales_log", f"{_SERIES_DAY}, units double, batch_id int", partition_by="batch_id"),

@@ -1,6 +1,7 @@
 """CSV as RFC 4180 has it, read and written without trimming or altering any text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyshelf.sources.schema import Table
 
@@ -18,11 +19,19 @@ DIALECT = {
 _UNUSED_NULL_SPELLING = "\uffff"
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, keep_empty_text: bool = False) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any field runs over several lines, which leaves its first line with an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).filter(quotes % 2 == 1).count() > 0
+
+
+def read_csv(
+    spark: SparkSession, path: str, table: Table, *, line_breaks: bool = True, keep_empty_text: bool = False
+) -> DataFrame:
     """The columns that the files' header names, in their declared types; undeclared ones as text.
 
     Nothing is inferred. An unparsable value, a wrong number of fields or a file with another header
-    fails the action that reads it.
+    fails the action that reads it. Only a file without `line_breaks` in its fields can be split over tasks.
     """
     header = spark.read.text(path, lineSep="\n").first()
     line = header.value.removeprefix("\ufeff") if header else ""
@@ -30,10 +39,7 @@ def read_csv(spark: SparkSession, path: str, table: Table, keep_empty_text: bool
     if not names:
         return spark.range(0).select()
 
-    options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
-    if "string" in table.types.values():
-        # Only text can hold a line break. Files without text stay splittable into several tasks.
-        options["multiLine"] = "true"
+    options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": "false", "multiLine": line_breaks}
     if line.endswith("\r"):
         options["lineSep"] = "\r\n"
     if keep_empty_text:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.errors import TallyshelfError
 from tallyshelf.sources.filesystem import Location
+from tallyshelf.sources.parquet_files import write_and_reread
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,10 +42,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     an aggregate's size, which is as large as its input, by the measured size. A join then broadcasts
     the result if it really is small and shuffles otherwise, so no join needs a broadcast hint.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return write_and_reread(frame, new_folder(frame.sparkSession))
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from tallyshelf.session import together
 from tallyshelf.sources.catalog import PRODUCERS, declaration
 from tallyshelf.sources.csv_files import DIALECT, read_csv
 from tallyshelf.sources.filesystem import Location
+from tallyshelf.sources.parquet_files import parquet_writer, write_and_reread
 from tallyshelf.sources.schema import Table
 from tallyshelf.sources.scratch import new_folder
 
@@ -22,7 +23,11 @@ log = logging.getLogger(__name__)
 # Spark's own mark of a committed write. A folder without it is never taken for a table.
 COMPLETE = "_SUCCESS"
 
-_WRITE_OPTIONS = {"parquet": {}, "csv": DIALECT, "json": {"ignoreNullFields": "false"}}
+_WRITERS = {
+    "parquet": parquet_writer,
+    "csv": lambda frame: frame.write.format("csv").options(**DIALECT),
+    "json": lambda frame: frame.write.format("json").option("ignoreNullFields", "false"),
+}
 
 
 class Warehouse:
@@ -85,9 +90,7 @@ class Warehouse:
 
     def stage(self, label: str, frame: DataFrame) -> DataFrame:
         """Like `materialize`, in a folder that the next use of `label` reuses, for steps that recur without end."""
-        folder = self._staging(label).uri
-        frame.write.parquet(folder, mode="overwrite")
-        return self.spark.read.schema(frame.schema).parquet(folder)
+        return write_and_reread(frame, self._staging(label).uri, mode="overwrite")
 
     def merge(self, name: str, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` touches as `resolve(their stored rows, changes)`.
@@ -138,7 +141,7 @@ class Warehouse:
 
     def _writer(self, name: str, frame: DataFrame) -> DataFrameWriter:
         table = declaration(name)
-        writer = table.conform(frame).write.format(table.format).options(**_WRITE_OPTIONS[table.format])
+        writer = _WRITERS[table.format](table.conform(frame))
         return writer.partitionBy(table.partition_by) if table.partition_by else writer
 
     def _mark_complete(self, name: str) -> None:

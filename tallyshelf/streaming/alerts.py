@@ -8,21 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyshelf.operators import feed
 from tallyshelf.operators.features import outlier_thresholds, outliers
 from tallyshelf.sources.warehouse import Warehouse
-from tallyshelf.streaming.batches import BatchLog, start_stream
+from tallyshelf.streaming.batches import BatchLog, first_arrivals, start_stream
 
 ALERTS = "outlier_alerts"
 
 
-def apply_uploads(warehouse: Warehouse, thresholds: DataFrame, uploads: DataFrame, batch_id: int) -> None:
-    """Append a batch's alerts. A line alerts once, however often and however late it is repeated."""
-    lines = feed.accepted(feed.judge_lines(uploads)).drop("onpromotion")
-    BatchLog(warehouse, ALERTS, batch_id).add(outliers(lines, thresholds).distinct(), once_per="feed_id")
+def append_alerts(warehouse: Warehouse, alerts: DataFrame, batch_id: int) -> None:
+    """Store a batch's new alerts."""
+    BatchLog(warehouse, ALERTS, batch_id).add(alerts)
 
 
 def start(uploads: DataFrame, warehouse: Warehouse, sales: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append to the table outlier_alerts from a stream of sales_feed. The thresholds come from `sales` alone."""
-    apply_batch = partial(apply_uploads, warehouse, outlier_thresholds(sales))
-    return start_stream(ALERTS, uploads, warehouse, apply_batch, interval)
+    """Append to the table outlier_alerts from a stream of sales_feed. The thresholds come from `sales` alone.
+
+    A line alerts once, however often and however late it is repeated. Only lines that alert are kept as state.
+    """
+    spikes = outliers(feed.accepted(feed.judge_lines(uploads)).drop("onpromotion"), outlier_thresholds(sales))
+    alerts = first_arrivals(spikes, ["feed_id"])
+    return start_stream(ALERTS, alerts, warehouse, partial(append_alerts, warehouse), interval)
 
 
 def current(warehouse: Warehouse) -> DataFrame:

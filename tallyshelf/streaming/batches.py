@@ -1,9 +1,9 @@
-"""What the streaming jobs share: running micro-batches, and logs that a repeated batch cannot corrupt.
+"""What the streaming jobs share: running micro-batches, dropping repeats, and logs that a replay cannot corrupt.
 
-Corrections reach back years, so nothing that a job has seen may ever expire. Such state would outgrow the
-executors' state stores, and is kept as Parquet in the warehouse instead. After a stop Spark hands the
-unfinished batch over again under the same id. Each batch owns one partition of a log and looks only at the
-ones before it, so a second go does exactly what the first would have done.
+Corrections reach back years, so nothing that a job has seen may ever expire. The ids seen so far are kept in
+Spark's state store, and rows that may have to be read again as Parquet logs in the warehouse. After a stop Spark
+hands the unfinished batch over again under the same id. Each batch owns one partition of a log and looks only
+at the ones before it, so a second go does exactly what the first would have done.
 """
 
 from collections.abc import Callable
@@ -28,7 +28,25 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = warehouse.folder / f"checkpoints/{name}"
-    return stream.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=checkpoint.uri)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint.uri)
+
+
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """One row per `key`, in the micro-batch in which that first occurs. Rows with one key must be copies.
+
+    A stream's dropDuplicates sends all copies of a row to one task. An aggregation merges them before the
+    shuffle, and tells a new key by its having been seen at the time of one batch only.
+    """
+    batch_time = F.col("_batch_time")
+    others = (F.first(name).alias(name) for name in stream.columns if name not in key)
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(*others, (F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .filter("_is_new")
+        .select(*stream.columns)
+    )
 
 
 class BatchLog:
@@ -39,13 +57,8 @@ class BatchLog:
         self._name = name
         self._batch_id = batch_id
 
-    def add(self, rows: DataFrame, once_per: str | None = None) -> DataFrame:
-        """Store this batch's rows, without those whose id column `once_per` is logged already, and return them."""
-        if once_per:
-            rows = self._warehouse.stage(f"{self._name}_batch", rows)
-            # The log is narrowed to this batch's ids first, so that it is scanned but never shuffled whole.
-            repeated = self.earlier().select(once_per).join(rows.select(once_per), once_per, "left_semi")
-            rows = rows.join(repeated, once_per, "left_anti")
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store this batch's rows, in place of those of an earlier go, and return them as stored."""
         self._warehouse.replace_partitions(self._name, rows.withColumn("batch_id", F.lit(self._batch_id)))
         return self._rows(F.col("batch_id") == self._batch_id)
 

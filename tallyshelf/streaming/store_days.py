@@ -40,7 +40,10 @@ def apply_uploads(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> No
         totals = store_day_totals(log.so_far().join(added.select(*STORE_DAY).distinct(), STORE_DAY, "left_semi"))
         warehouse.upsert(TOTALS, warehouse.stage("changed_totals", feed.with_sale_month(totals)), STORE_DAY)
 
-    together(warehouse.spark, update_totals, lambda: quarantine.add(feed.rejected(judged), once_per="feed_id"))
+    def update_quarantine() -> None:
+        quarantine.add(feed.newly_rejected(judged, quarantine.earlier()))
+
+    together(warehouse.spark, update_totals, update_quarantine)
 
 
 def start(uploads: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

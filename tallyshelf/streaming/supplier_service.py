@@ -7,43 +7,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.functions.calendar import week_start
-from tallyshelf.functions.ratios import percent_true
-from tallyshelf.operators.purchasing import order_lines
+from tallyshelf.functions.quantities import sums
+from tallyshelf.functions.ratios import percent
+from tallyshelf.operators.purchasing import has_quantity, with_line_values
 from tallyshelf.sources.warehouse import Warehouse
-from tallyshelf.streaming.batches import BatchLog, start_stream
+from tallyshelf.streaming.batches import BatchLog, first_arrivals, start_stream
 
 SERVICE = "supplier_service"
 SUPPLIER_WEEK = ["supplier_id", "week_start"]
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
-    """The received lines, each once, with their week of receipt, flags and value."""
-    received = order_lines(lines).dropna(subset="receipt_date").withColumn("week_start", week_start("receipt_date"))
-    return received.select("po_line_id", *SUPPLIER_WEEK, "on_time_flag", "in_full_flag", "po_value")
+    """The stream's received lines, each once, with their week of receipt, flags and value."""
+    received = with_line_values(lines.filter(has_quantity()).dropna(subset="receipt_date"))
+    by_week = received.withColumn("week_start", week_start("receipt_date"))
+    key = ["po_line_id", *SUPPLIER_WEEK]
+    return first_arrivals(by_week.select(*key, "on_time_flag", "in_full_flag", "po_value"), key)
 
 
-def weekly_service(delivered: DataFrame) -> DataFrame:
+def weekly_counts(delivered: DataFrame) -> DataFrame:
     """The lines, punctual lines, complete lines and spend of each supplier and week."""
     return delivered.groupBy(*SUPPLIER_WEEK).agg(
         F.count("*").alias("po_lines"),
         F.count_if("on_time_flag").alias("on_time_lines"),
         F.count_if("in_full_flag").alias("in_full_lines"),
         F.sum("po_value").alias("spend"),
-        percent_true("on_time_flag").alias("on_time_pct"),
     )
 
 
-def apply_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    """Log a batch's new deliveries, and total anew the supplier-weeks that they fall into."""
-    log = BatchLog(warehouse, "delivery_log", batch_id)
-    added = log.add(deliveries(lines), once_per="po_line_id")
-    touched = log.so_far().join(added.select(*SUPPLIER_WEEK).distinct(), SUPPLIER_WEEK, "left_semi")
-    warehouse.upsert(SERVICE, warehouse.stage("changed_weeks", weekly_service(touched)), SUPPLIER_WEEK)
+def apply_deliveries(warehouse: Warehouse, delivered: DataFrame, batch_id: int) -> None:
+    """Log the weekly counts of a batch's new deliveries, and add up those of all batches. No line is read twice."""
+    log = BatchLog(warehouse, "service_log", batch_id)
+    log.add(weekly_counts(delivered))
+    weeks = log.so_far().groupBy(*SUPPLIER_WEEK).agg(*sums("po_lines", "on_time_lines", "in_full_lines", "spend"))
+    warehouse.replace_partitions(SERVICE, weeks.withColumn("on_time_pct", percent("on_time_lines", "po_lines")))
 
 
 def start(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the table supplier_service current from a stream of purchase_lines."""
-    return start_stream(SERVICE, lines, warehouse, partial(apply_lines, warehouse), interval)
+    return start_stream(SERVICE, deliveries(lines), warehouse, partial(apply_deliveries, warehouse), interval)
 
 
 def current(warehouse: Warehouse) -> DataFrame:

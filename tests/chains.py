@@ -48,11 +48,11 @@ def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(columns, rows))
 
 
-def write_chain(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_chain(folder: Path, tables: dict[str, list[tuple]], row_group_size: int | None = None) -> str:
     """Store all raw tables in a folder. Those that are not given have no rows."""
     folder.mkdir(exist_ok=True)
     for name in SOURCES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet", row_group_size)
     return str(folder)
 
 

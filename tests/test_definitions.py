@@ -42,6 +42,14 @@ def test_query_returns_its_definition(chain, name):
     assert_same_rows(results[name].result(), plain_sql.result(name))
 
 
+@pytest.mark.parametrize("name", ["calendar_dimension", "purchase_order_fact", "weekly_demand", "kpi_monthly"])
+def test_dates_do_not_depend_on_the_time_zone(spark, awkward_dir, name):
+    session = spark.newSession()
+    # Far from UTC, and its clocks skip midnight once a year.
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    assert_same_rows(QUERIES[name](session, awkward_dir), PlainSql(awkward_dir).result(name))
+
+
 def test_a_definition_runs_by_itself_on_the_raw_tables(awkward_dir):
     standalone = PlainSql(awkward_dir).connection.sql(definitions.definition("scenario_summary")).to_arrow_table()
     assert_same_rows(standalone, PlainSql(awkward_dir).result("scenario_summary"))

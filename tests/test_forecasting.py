@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyshelf import Inputs, MissingTableError, Warehouse
+from tallyshelf import Inputs, MissingTableError, Warehouse, cli
 from tallyshelf.errors import TallyshelfError
 from tallyshelf.jobs import forecasting
 from tallyshelf.operators.baselines import split_holdout
@@ -32,20 +32,29 @@ def assert_usable(forecast: pd.Series) -> None:
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
 
 
-@pytest.fixture(scope="module")
-def sales(sample_dir) -> pd.DataFrame:
-    rows = pd.read_parquet(f"{sample_dir}/daily_sales.parquet")
+def split(data_dir: str) -> pd.DataFrame:
+    """The sales with their target, marked as held out or not."""
+    rows = pd.read_parquet(f"{data_dir}/daily_sales.parquet")
     dates = pd.to_datetime(rows.sale_date)
     return rows.assign(target=on_log_scale(rows.units), held_out=(dates.max() - dates).dt.days < 16)
 
 
-@pytest.fixture(scope="module")
-def family_mean_rmsle(sales) -> float:
-    """The score of always predicting the family's mean."""
+def score_of_family_mean(sales: pd.DataFrame) -> float:
+    """The RMSLE of always predicting the family's mean."""
     means, holdout = sales[~sales.held_out].groupby("family").target.mean(), sales[sales.held_out]
     return rmsle(holdout.family.map(means).fillna(0), holdout.units)
 
 
+@pytest.fixture(scope="module")
+def sales(sample_dir) -> pd.DataFrame:
+    return split(sample_dir)
+
+
+@pytest.fixture(scope="module")
+def family_mean_rmsle(sales) -> float:
+    return score_of_family_mean(sales)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory) -> Warehouse:
     output_dir = str(tmp_path_factory.mktemp("trained"))
@@ -91,6 +100,12 @@ def test_importances_cover_the_features_and_add_up_to_one(spark, sample_dir, no_
     assert "family" in [row.feature for row in rows[:5]]
 
 
+@pytest.mark.parametrize("query", [forecasts.forecast_model_comparison, forecasts.forecast_feature_importance])
+def test_a_report_on_a_model_saved_elsewhere_goes_to_its_own_folder(spark, sample_dir, no_training, warehouse, query):
+    query(spark, sample_dir, warehouse.folder.uri)
+    assert warehouse.has(query.__name__)
+
+
 def test_errors_by_family(spark, sample_dir, holdout, no_training):
     errors = forecasts.forecast_error_by_family(spark, sample_dir).toPandas().set_index("family")
     for family, rows in holdout.groupby("family"):
@@ -138,6 +153,28 @@ def test_holdout_units_reach_no_forecast_and_odd_rows_get_one(spark, awkward_dir
     assert_usable(forecast.forecast_units)
 
 
+def test_the_forecast_is_set_against_the_mean_of_the_last_28_days(spark, awkward_dir, warehouse):
+    compared = forecasts.forecast_vs_recent_demand(spark, awkward_dir, warehouse.folder.uri).toPandas()
+    sold = pd.read_parquet(f"{awkward_dir}/daily_sales.parquet")
+    recent = sold[sold.sale_date >= day(HISTORY_DAYS - 28)].groupby(["store_nbr", "family"]).units.mean().clip(lower=0)
+    families = warehouse.read("forecast_publish").toPandas().join(recent, on=["store_nbr", "family"]).groupby("family")
+
+    assert sorted(compared.family) == sorted(families.groups)
+    for row in compared.itertuples(index=False):
+        rows = families.get_group(row.family)
+        forecast, average = rows.forecast_units.sum(), rows.units.sum()
+        difference = 100 * (forecast / average - 1) if average else np.nan
+        expected = (len(rows), rows.units.isna().sum(), forecast, average, difference)
+        assert row[1:] == pytest.approx(expected, nan_ok=True)
+
+
+def test_a_model_of_a_chosen_size_beats_the_family_mean_on_odd_rows(spark, awkward_dir, warehouse):
+    assert cli.main(["train", "--input", awkward_dir, "--output", warehouse.folder.uri, "--trees", "4"]) == 0
+    assert forecasting.load_demand_model(warehouse).trees.getNumTrees == 4
+    predicted = warehouse.read("forecast_holdout").toPandas()
+    assert rmsle(np.log1p(predicted.predicted_units), predicted.units) < 0.9 * score_of_family_mean(split(awkward_dir))
+
+
 def test_a_saved_model_belongs_to_the_input_it_was_trained_on(spark, sample_dir, awkward_dir, trained, warehouse):
     assert forecasting.has_model_of(trained, Inputs(spark, sample_dir))
     assert not forecasting.has_model_of(trained, Inputs(spark, awkward_dir))

@@ -35,6 +35,21 @@ def test_every_row_survives_a_round_trip_and_a_rerun(spark, tmp_path, line_end):
         assert summary[name][1:4] == (len(rows), values.count(None), sum(len(v) for v in values if isinstance(v, str)))
 
 
+@pytest.mark.parametrize(("city", "is_split"), [('The "Old", Port', True), ("Old\nPort", False), ("Old\rPort", False)])
+def test_a_large_file_is_split_over_tasks_unless_a_field_has_a_line_break(spark, tmp_path, city, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    stores = [(number, city, "North", "A", 1) for number in range(500)]
+    with open(tmp_path / "store_master.csv", "w", encoding="utf-8", newline="") as delivery:
+        csv.writer(delivery).writerows([SOURCES["store_master"].types, *stores])
+
+    ingest_csv(session, str(tmp_path), str(tmp_path / "typed"), ["store_master"])
+
+    stored = Inputs(session, str(tmp_path / "typed"))["store_master"]
+    assert sorted(stored.collect()) == stores
+    assert (len(stored.inputFiles()) > 1) == is_split
+
+
 def test_columns_are_found_by_name_behind_a_byte_order_mark(spark, tmp_path):
     assert load(spark, tmp_path, "oil_prices", f'\ufeffoil_price,"price_date"\n51.5,{day(0)}\n') == [(day(0), 51.5)]
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyshelf import Inputs
+from tallyshelf.jobs import sql_edition
 from tallyshelf.operators import baselines, feed, kpis, matching
 from tallyshelf.operators.frames import union_all
 from tallyshelf.plans.layers import Layers
@@ -41,6 +42,16 @@ def test_sales_reach_their_monthly_stock_totals_in_one_shuffle(layers, plan):
     assert "SinglePartition" not in text and "remark" not in text
 
 
+def test_the_store_price_levels_meet_the_ledger_only_after_it_is_added_up(layers, plan):
+    text = plan(layers.months)
+    assert text.index("Join [store_nbr]") < text.index("HashAggregate(keys=[store_nbr, family")
+
+
+def test_the_sql_view_skips_the_large_lookups_that_a_query_does_not_use(spark, layers, plan):
+    sql_edition.expose_tables(layers)
+    assert "store_nbr" not in plan(spark.sql(sql_edition.script("warehouse_kpis")))
+
+
 def test_all_baseline_levels_and_the_placebo_share_one_shuffle_and_two_sorts(layers, plan):
     text = plan(layers.promo_panel)
     assert shuffle_keys(text) == ["store_nbr, family"]

@@ -66,6 +66,13 @@ def test_the_table_is_current_after_each_batch_also_after_an_empty_one(deliver,
     assert_same_rows(deliver(name, arrived), PlainSql(so_far).result(DEFINITIONS[name]))
 
 
+@pytest.mark.parametrize("name", ["outlier_alerts", "supplier_service"])
+def test_rows_that_come_again_in_later_batches_and_runs_count_once(deliver, awkward_dir, name):
+    rows = CHAIN[STREAMS[name][1]]
+    deliver(name, rows, rows)
+    assert_same_rows(deliver(name, rows), PlainSql(awkward_dir).result(DEFINITIONS[name]))
+
+
 def test_a_rejected_line_is_quarantined_once(deliver, warehouse, awkward_dir):
     deliver("store_day_totals", CHAIN["sales_feed"], CHAIN["sales_feed"])
     assert_same_rows(warehouse.read("upload_quarantine").drop("batch_id"), PlainSql(awkward_dir).rejected_uploads())
