@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.errors import MissingTableError, TallyshelfError
 from tallyshelf.jobs import forecasting, management, preparation, pricing, procurement, promotions, reporting, stock
 from tallyshelf.operators.features import store_profiles
+from tallyshelf.operators.frames import literal_frame
 from tallyshelf.operators.kpis import store_day_totals
 from tallyshelf.operators.reconciliation import require_one_to_one
 from tallyshelf.operators.scenarios import scenario_baseline
@@ -131,19 +132,22 @@ STAGE_NAMES = [stage.name for stage in STAGES]
 
 
 class _Progress:
-    """Which attempt produced each stage's tables and with how many rows, as noted in the warehouse."""
+    """Which attempt produced each stage's tables, and from which raw tables, as noted in the warehouse."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, inputs: Inputs):
         self._warehouse = warehouse
-        whole = (name for name in STAGE_NAMES if all(map(warehouse.has, outputs_of(name))))
-        self._records = {name: warehouse.read_report(f"stages/{name}") for name in whole}
+        self._records = {}
+        for name in STAGE_NAMES:
+            record = warehouse.read_report(f"stages/{name}")
+            if record and all(map(warehouse.has, outputs_of(name))) and not inputs.changed_since(record["sources"]):
+                self._records[name] = record
 
-    def note(self, name: str, **record: int) -> None:
+    def note(self, name: str, **record: Any) -> None:
         """Replace a stage's record. An empty one means that the stage has not run."""
         self._warehouse.write_report(f"stages/{name}", record)
         self._records[name] = record
 
-    def finished(self) -> dict[str, dict[str, int]]:
+    def finished(self) -> dict[str, dict[str, Any]]:
         """The record of each stage that ran to its end, has its tables, and is no older than what it read."""
         finished = {}
         for name, needs, _ in STAGES:
@@ -169,7 +173,7 @@ def refresh(
         output_dir: The folder of the stored tables, which also records what is finished.
         first_stage: Where to begin. The stages that it needs must be finished.
         last_stage: The last stage to run.
-        force: Also rerun finished stages, as after the raw tables have changed.
+        force: Also rerun finished stages. Those whose raw tables have changed run again anyway.
 
     Returns:
         Every finished stage with its number, the attempt that produced it and its main table's rows.
@@ -177,11 +181,11 @@ def refresh(
     for name in (first_stage, last_stage):
         if name not in STAGE_NAMES:
             raise TallyshelfError(f"there is no stage {name}; the stages are {', '.join(STAGE_NAMES)}")
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     attempt = warehouse.read_report("refresh").get("attempts", 0) + 1
     warehouse.write_report("refresh", {"attempts": attempt})
 
-    progress = _Progress(warehouse)
+    progress = _Progress(warehouse, Inputs(spark, input_dir))
     for stage in STAGES[STAGE_NAMES.index(first_stage) : STAGE_NAMES.index(last_stage) + 1]:
         finished = progress.finished()
         if stage.name in finished and not force:
@@ -192,11 +196,14 @@ def refresh(
                 raise MissingTableError(f"{stage.name} lacks its input: run {need} first")
         # The record is blanked first and filled last, so a stage that stops halfway counts as not run.
         progress.note(stage.name)
+        inputs = Inputs(spark, input_dir)
         stage.run(warehouse, inputs)
-        progress.note(stage.name, attempt=attempt, rows=warehouse.read(stage.name).count())
+        row_count = warehouse.read(stage.name).count()
+        progress.note(stage.name, attempt=attempt, rows=row_count, sources=inputs.versions_used())
 
     rows = [
         (name, STAGE_NAMES.index(name) + 1, record["attempt"], record["rows"])
         for name, record in progress.finished().items()
     ]
-    return spark.createDataFrame(rows, "stage string, stage_number int, attempt int, row_count bigint")
+    types = {"stage": "string", "stage_number": "int", "attempt": "int", "row_count": "bigint"}
+    return literal_frame(spark, types, rows)

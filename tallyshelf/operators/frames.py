@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALL = "(all)"
@@ -35,6 +35,13 @@ def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def literal_frame(spark: SparkSession, types: Mapping[str, str], rows: Iterable[tuple]) -> DataFrame:
+    """A few given rows, or none, with these columns. Unlike createDataFrame it starts no Python workers."""
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
+    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
 def with_totals_over(rows: DataFrame, *attributes: str) -> DataFrame:
     """Repeat each row with '(all)' for every subset of the text attributes, for a cube over just these."""
     for name in attributes:

@@ -1,5 +1,6 @@
 """The layers of the model, derived straight from the raw tables for queries that have no warehouse to read."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -61,6 +62,11 @@ class Layers(Inputs):
         """The terms by which sales rows are priced."""
         return prices.PriceRules.fit(self.sales, self["product_families"], self["store_price_index"])
 
+    def _with_price_rules(self, layer: Callable[[], DataFrame]) -> tuple[DataFrame, prices.PriceRules]:
+        """A layer that needs no prices, prepared while the price rules are being fitted."""
+        rows, rules = together(self.spark, layer, lambda: self.price_rules)
+        return rows, rules
+
     @cached_property
     def priced_sales(self) -> DataFrame:
         """The sales with prices, revenue and margin."""
@@ -89,12 +95,13 @@ class Layers(Inputs):
     @cached_property
     def ledger(self) -> DataFrame:
         """The stock ledger with its values and prices. They are added after the shuffle, which keeps it narrow."""
-        return ledger.with_values(self.price_rules.apply(self.ledger_quantities))
+        quantities, rules = self._with_price_rules(lambda: self.ledger_quantities)
+        return ledger.with_values(rules.apply(quantities))
 
     @cached_property
     def months(self) -> DataFrame:
         """The ledger's totals per series and month."""
-        return months_at_rule_prices(self.ledger_quantities, self.price_rules)
+        return months_at_rule_prices(*self._with_price_rules(lambda: self.ledger_quantities))
 
     def keep_months(self) -> "Layers":
         """Compute the monthly totals once, for a query that reads them several times."""
@@ -134,11 +141,12 @@ class Layers(Inputs):
     @cached_property
     def promo_economics(self) -> DataFrame:
         """Each family's promotion economics."""
-        return materialize(promo_economics(self.price_rules.apply(matched_promotions(self.promo_panel))))
+        panel, rules = self._with_price_rules(lambda: self.promo_panel)
+        return materialize(promo_economics(rules.apply(matched_promotions(panel))))
 
     def stock_and_promotions(self) -> tuple[DataFrame, DataFrame]:
         """The pricing KPIs and the promotion economics. Beyond the price rules they share nothing, and run at once."""
-        together(self.spark, lambda: self.price_rules, lambda: self.promo_panel)
+        together(self.spark, lambda: self.price_rules, lambda: self.promo_panel, lambda: self.ledger_quantities)
         pricing, economics = together(self.spark, lambda: self.pricing_kpis, lambda: self.promo_economics)
         return pricing, economics
 

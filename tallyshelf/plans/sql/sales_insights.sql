@@ -6,7 +6,11 @@ WITH leaders AS (
     ORDER BY total DESC, family
     LIMIT 3
 ),
-months AS (SELECT sum(units) AS units, avg(oil_price) AS price FROM cleaned_sales GROUP BY year, month)
+months AS (
+    SELECT sum(units) AS units, if(min(oil_price) = max(oil_price), min(oil_price), avg(oil_price)) AS price
+    FROM cleaned_sales
+    GROUP BY year, month
+)
 SELECT
     (SELECT 100 * (arg_max_null(units, year) / nullif(arg_min_null(units, year), 0) - 1) FROM complete_years)
         AS growth_pct,

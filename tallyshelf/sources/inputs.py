@@ -38,6 +38,7 @@ class Inputs:
         self.spark = spark
         self.folder = Location(spark, folder)
         self._frames: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] = {}
 
     def location(self, name: str) -> Location:
         """Where a raw table lies."""
@@ -45,7 +46,9 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = SOURCES[name].validate(self.spark.read.parquet(self._existing(name).uri))
+            location = self._existing(name)
+            self._versions[name] = location.version()
+            self._frames[name] = SOURCES[name].validate(self.spark.read.parquet(location.uri))
         return self._frames[name]
 
     def fingerprint(self, *names: str) -> str:
@@ -54,6 +57,15 @@ class Inputs:
         state = "|".join(f"{location.uri}@{location.version()}" for location in locations)
         return hashlib.sha256(state.encode()).hexdigest()
 
+    def versions_used(self) -> dict[str, str]:
+        """The version that each raw table in use had when it was opened."""
+        return dict(self._versions)
+
+    def changed_since(self, versions: dict[str, str]) -> bool:
+        """Whether any of these tables has been rewritten. One that was only taken away has not."""
+        places = {name: self.location(name) for name in versions}
+        return any(place.exists() and place.version() != versions[name] for name, place in places.items())
+
     def _existing(self, name: str) -> Location:
         location = self.location(name)
         if not location.exists():

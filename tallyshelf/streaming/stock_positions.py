@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.functions.quantities import exact_sums, sums
 from tallyshelf.keys import SERIES, SERIES_DAY
-from tallyshelf.operators.frames import overall, union_all
+from tallyshelf.operators.frames import union_all
 from tallyshelf.operators.ledger import OPENING_DEMAND_DAYS, carry_stock, daily_receipts
 from tallyshelf.operators.prices import in_price_book
 from tallyshelf.operators.purchasing import order_lines
+from tallyshelf.session import together
 from tallyshelf.sources.scratch import materialize
 from tallyshelf.sources.warehouse import Warehouse
 from tallyshelf.streaming.batches import BatchLog, start_stream
@@ -58,6 +59,16 @@ def _touched_series(positions: DataFrame, added: DataFrame) -> DataFrame:
     return arrivals.join(positions, SERIES, "left").withColumn("continues", continues)
 
 
+def _earliest_days(touched: DataFrame) -> tuple[date, date]:
+    """The first day that a continuing, and a restarting, series needs. Files with only older days are skipped."""
+    continues = F.col("continues")
+    continue_from, restart_from = touched.agg(
+        F.min(F.when(continues, F.col("earliest_added"))),
+        F.min(F.when(~continues, F.least("earliest_added", "first_date"))),
+    ).first()
+    return continue_from or date.max, restart_from or date.max
+
+
 def apply_sales(
     warehouse: Warehouse, families: DataFrame, receipts: DataFrame, sales: DataFrame, batch_id: int
 ) -> None:
@@ -67,13 +78,20 @@ def apply_sales(
 
     def update(positions: DataFrame, new_rows: DataFrame) -> DataFrame:
         touched = warehouse.stage("touched_series", _touched_series(positions, new_rows))
-        restarted = warehouse.stage("restarted_series", touched.filter(~F.col("continues")).select(*SERIES))
         continued = touched.filter("continues")
+        restarted, (continue_from, restart_from) = together(
+            warehouse.spark,
+            lambda: warehouse.stage("restarted_series", touched.filter(~F.col("continues")).select(*SERIES)),
+            lambda: _earliest_days(touched),
+        )
+
+        def replayed(rows: DataFrame) -> DataFrame:
+            return rows.filter(F.col("sale_date") >= restart_from).join(restarted, SERIES, "left_semi")
 
-        is_current = F.col("sale_date") >= overall(continued, F.coalesce(F.min("earliest_added"), F.lit(date.max)))
+        is_current = F.col("sale_date") >= continue_from
         ledger = carry_stock(
-            union_all([new_rows, log.earlier().join(restarted, SERIES, "left_semi")]),
-            union_all([receipts.filter(is_current), receipts.filter(~is_current).join(restarted, SERIES, "left_semi")]),
+            union_all([new_rows, replayed(log.earlier())]),
+            union_all([receipts.filter(is_current), replayed(receipts.filter(~is_current))]),
             balances=continued,
         )
         updated = _combined(union_all([_combined(_as_positions(ledger)), continued.select(*positions.columns)]))

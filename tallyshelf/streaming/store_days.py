@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyshelf.functions.quantities import exact_sum
 from tallyshelf.keys import STORE_DAY
 from tallyshelf.operators import feed
+from tallyshelf.operators.frames import overall
 from tallyshelf.session import together
 from tallyshelf.sources.warehouse import Warehouse
 from tallyshelf.streaming.batches import BatchLog, start_stream
@@ -37,7 +38,8 @@ def apply_uploads(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> No
 
     def update_totals() -> None:
         added = log.add(feed.latest_versions(feed.accepted(judged)))
-        totals = store_day_totals(log.so_far().join(added.select(*STORE_DAY).distinct(), STORE_DAY, "left_semi"))
+        in_reach = log.so_far().filter(F.col("sale_date") >= overall(added, F.min("sale_date")))
+        totals = store_day_totals(in_reach.join(added.select(*STORE_DAY).distinct(), STORE_DAY, "left_semi"))
         warehouse.upsert(TOTALS, warehouse.stage("changed_totals", feed.with_sale_month(totals)), STORE_DAY)
 
     def update_quarantine() -> None:

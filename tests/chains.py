@@ -23,6 +23,7 @@ ARROW_TYPES = {
 
 FIRST_DAY = date(2018, 11, 20)
 HISTORY_DAYS = 800
+LARGEST_INT = 2**31 - 1
 QUOTED_FAMILY = 'TEA, "LOOSE"\nLEAF'
 
 
@@ -195,3 +196,43 @@ def awkward_chain() -> dict[str, list[tuple]]:
         "purchase_lines": _purchase_lines(rng, sales),
         "sales_feed": _feed(rng, sales),
     }
+
+
+def extreme_chain() -> dict[str, list[tuple]]:
+    """A chain with whole years missing, huge and negative numbers, free goods, and names that trip up sorts and CSV."""
+    rng = random.Random(11)
+    names = ["A", "a", " A", "é", "😀", "￮", "Z\r", 'B,"x"', "NULL", "\\N", "#c", "FREE", "GIFT", "PUSHED", "RETURNS"]
+    days = [date(2012, 12, 20) + timedelta(n) for n in range(30)]
+    days += [date(2015, 1, 1) + timedelta(n) for n in range(800) if n % 97 > 20]
+    days += [date(2019, 12, 1) + timedelta(n) for n in range(31)]
+
+    def series(store: int, family: str):
+        present, level = rng.choice([1, 1, 0.5, 0.02, 0, 0]), rng.choice([0.01, 1, 50, 1e6])
+        signs = [-1] if family == "RETURNS" else [1] * 8 + [0, -1]
+        breadths = [1, 2, 3] if family == "PUSHED" else [0] * 6 + [-2, 1, 5, LARGEST_INT]
+        for when in days:
+            if rng.random() < present:
+                units = round(rng.expovariate(1 / level), 3) * rng.choice(signs)
+                yield when, store, family, units, rng.choice(breadths)
+
+    def price_book_entry(family: str) -> tuple:
+        price = 0.0 if family == "FREE" else round(rng.uniform(0.5, 9), 2)
+        cost_ratio = 0.0 if family == "GIFT" else round(rng.uniform(0.3, 1.2), 4)
+        return family, rng.choice([None, "Dry"]), rng.choice(["DRY", "COLD", "SOLO"]), price, cost_ratio
+
+    rows = [row for store in (-5, 0, 7, 2**40, 2**62 + 1) for family in names for row in series(store, family)]
+    rng.shuffle(rows)
+    sales = [(7919 * number - 2**50, *row) for number, row in enumerate(rows)]
+    lines = [(*line[:9], line[0] % 3 - 1.0, line[0] % 4 * 0.75, "") for line in _purchase_lines(rng, sales)]
+    return awkward_chain() | {
+        "daily_sales": sales,
+        "forecast_horizon": numbered([(days[-7] + timedelta(n), store, "A", 0) for n in range(16) for store in (0, 8)]),
+        "store_master": [(-5, None, None, None, None), (0, "", "", "", -1), (7, "😀", None, "all", LARGEST_INT)],
+        "store_price_index": [(-5, 3.0), (0, 0.0), (7, 0.001)],
+        "store_transactions": [(when, 7, rng.choice([None, 0, -4, LARGEST_INT])) for when in days],
+        "oil_prices": [(days[0], None), (date(2030, 1, 1), -37.6)],
+        "holiday_events": [(d, None, "National", None, rng.choice([None, "😀", "￮"]), False) for d in days[::9] * 3],
+        "product_families": [price_book_entry(family) for family in names if family != "a"],
+        "purchase_lines": lines,
+        "sales_feed": _feed(rng, sales),
+    }

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its definition says, on three very different chains."""
+"""Every query that SQL can state returns what its definition says, on four very different chains."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,7 +6,7 @@ import pytest
 
 from tallyshelf.cli import QUERIES
 from tallyshelf.plans import definitions
-from tests.chains import awkward_chain, day, write_chain
+from tests.chains import awkward_chain, day, extreme_chain, write_chain
 from tests.comparing import PlainSql, assert_same_rows
 
 DEFINED = [name for name in QUERIES if definitions.is_defined(name)]
@@ -20,9 +20,14 @@ def bare_dir(tmp_path_factory) -> str:
     return write_chain(tmp_path_factory.mktemp("bare"), tables)
 
 
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory) -> str:
+    return write_chain(tmp_path_factory.mktemp("extreme"), extreme_chain())
+
+
 @pytest.fixture(
     scope="module",
-    params=[("spark_at_scale", "awkward_dir"), ("spark", "bare_dir"), ("spark", "sample_dir")],
+    params=[("spark_at_scale", "awkward_dir"), *(("spark", f"{name}_dir") for name in ("bare", "extreme", "sample"))],
     ids=lambda fixtures: fixtures[1],
 )
 def chain(request):
