@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Computed rates are compared to this many decimals.
+RATE_DECIMALS = 9
+
 
 def as_column(column: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -35,6 +38,11 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return ratio(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
+def without_noise(rate: Column | str) -> Column:
+    """A rate for comparing and ranking. Equal margins come out of different sums with different last digits."""
+    return F.round(rate, RATE_DECIMALS)
+
+
 def clip(value: Column, lower: float | None = None, upper: float | None = None) -> Column:
     """`value` kept within the bounds. Unlike greatest and least, it leaves a null as it is."""
     bounded = value if lower is None else F.greatest(value, F.lit(lower))

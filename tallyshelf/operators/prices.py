@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.quantities import sums
-from tallyshelf.functions.ratios import percent, ratio
+from tallyshelf.functions.ratios import percent, ratio, without_noise
 from tallyshelf.keys import SERIES_DAY
 from tallyshelf.operators.frames import overall
 from tallyshelf.operators.quantiles import count_quantile
@@ -114,7 +114,7 @@ def demand_margin_summary(priced: DataFrame) -> DataFrame:
     families = materialize(families)
 
     def is_among_first(order: Column) -> Column:
-        first = families.filter(margin.isNotNull()).orderBy(order, "family").limit(MARGIN_EXTREMES)
+        first = families.filter(margin.isNotNull()).orderBy(without_noise(order), "family").limit(MARGIN_EXTREMES)
         return F.array_contains(overall(first, F.collect_list("family")), F.col("family"))
 
     return families.withColumns({"is_lowest3": is_among_first(margin), "is_highest3": is_among_first(-margin)})

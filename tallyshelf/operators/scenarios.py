@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.quantities import sums
-from tallyshelf.functions.ratios import clip, percent, ratio, weighted_mean
+from tallyshelf.functions.ratios import clip, percent, ratio, weighted_mean, without_noise
 from tallyshelf.operators.frames import overall, rows_of
 from tallyshelf.operators.sensitivity import CENTRAL_ELASTICITY
 
@@ -85,7 +85,7 @@ def _with_levers(baseline: DataFrame) -> DataFrame:
         policy(BASELINE, F.lit(True)),
         policy(
             "S1_margin_protection",
-            F.col("margin_rate") < F.col("median_margin_rate"),
+            without_noise(F.col("margin_rate") - F.col("median_margin_rate")) < 0,
             price_change_pct=percent(DISCOUNT_CUT * discount, 100 - discount),
         ),
         policy(

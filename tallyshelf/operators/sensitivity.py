@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.ratios import percent_change, ratio
+from tallyshelf.functions.ratios import percent_change, ratio, without_noise
 
 PRICE_STEPS_PCT = (-20, -15, -10, -5, -2, 2, 5, 10, 15, 20)
 ELASTICITIES = (-1.0, -1.5, -2.0)
 CENTRAL_ELASTICITY = -1.5
 FEASIBLE = "feasible"
 
-# A margin rate of 10% less a price cut of 10% is 0, but as doubles it may leave up to this much.
-RATE_NOISE = 1e-9
-
 REGRESSION_WARNING = (
     "Not an elasticity estimate: the modelled price follows promotion breadth, which itself moves with demand."
 )
@@ -22,7 +19,7 @@ REGRESSION_WARNING = (
 
 def break_even_ratio(margin_rate: Column, price_change: Column) -> Column:
     """The multiple of volume that keeps the margin after a price change; null if the cut eats all of it."""
-    return F.when(margin_rate + price_change > RATE_NOISE, ratio(margin_rate, margin_rate + price_change))
+    return F.when(without_noise(margin_rate + price_change) > 0, ratio(margin_rate, margin_rate + price_change))
 
 
 def _price_change() -> Column:
@@ -57,7 +54,7 @@ def break_even_grid(pricing: DataFrame, steps_pct: Sequence[int] = PRICE_STEPS_P
         "avg_unit_cost_sim",
     )
     new_price = F.col("avg_net_price_sim") * (1 + _price_change())
-    below_cost = new_price - F.col("avg_unit_cost_sim") <= RATE_NOISE * F.col("avg_net_price_sim")
+    below_cost = without_noise(ratio(new_price - F.col("avg_unit_cost_sim"), "avg_net_price_sim")) <= 0
     return _at_each_step(baselines, steps_pct).withColumns({"new_price_sim": new_price, "below_cost_flag": below_cost})
 
 
@@ -107,7 +104,7 @@ def discount_extremes(grid: DataFrame, step_pct: int = -10, length: int = 3) ->
     """What one price cut demands of the families with the thinnest and the widest margins."""
     rate = F.col("margin_rate_sim")
     from_the_end = F.when(F.col("margin_end") == "thinnest", rate).otherwise(-rate)
-    in_list = Window.partitionBy("margin_end").orderBy(from_the_end, "family")
+    in_list = Window.partitionBy("margin_end").orderBy(without_noise(from_the_end), "family")
     return (
         grid.filter(F.col("price_change_pct") == step_pct)
         .withColumn("margin_end", F.explode(F.lit(["thinnest", "widest"])))

@@ -12,7 +12,7 @@ WITH families AS (
     FROM priced_sales
     GROUP BY family
 ),
-rated AS (SELECT family, gross_margin_pct_sim AS margin FROM families WHERE margin IS NOT NULL)
+rated AS (SELECT family, round(gross_margin_pct_sim, 9) AS margin FROM families WHERE margin IS NOT NULL)
 SELECT
     *,
     family IN (SELECT family FROM rated ORDER BY margin, family LIMIT 3) AS is_lowest3,

@@ -5,10 +5,10 @@ WITH cut AS (
     WHERE price_change_pct = -10
 )
 FROM (
-    SELECT 'thinnest' AS margin_end, row_number() OVER (ORDER BY margin_rate_sim, family)::INT AS list_position, *
+    SELECT 'thinnest' AS margin_end, row_number() OVER (ORDER BY round(margin_rate_sim, 9), family)::INT AS list_position, *
     FROM cut
     UNION ALL
-    SELECT 'widest', row_number() OVER (ORDER BY margin_rate_sim DESC, family)::INT, *
+    SELECT 'widest', row_number() OVER (ORDER BY round(margin_rate_sim, 9) DESC, family)::INT, *
     FROM cut
 )
 WHERE list_position <= 3

@@ -24,7 +24,7 @@ SELECT
     incremental_gross_margin_sim / nullif(markdown_investment_sim, 0) AS promo_roi_sim,
     m AS list_margin_rate_sim,
     100 * d AS discount_depth_pct_sim,
-    if(m > d, 100 * (m / (m - d) - 1), NULL) AS break_even_uplift_pct_sim,
+    if(round(m - d, 9) > 0, 100 * (m / (m - d) - 1), NULL) AS break_even_uplift_pct_sim,
     estimated_observational_uplift_pct,
     estimated_observational_uplift_pct - break_even_uplift_pct_sim AS uplift_gap_vs_break_even_pct_points
 FROM promo_uplift

@@ -2,8 +2,8 @@
 WITH marked AS (
     SELECT
         *,
-        scenario = 'S1_margin_protection' AND margin_rate < (SELECT median(margin_rate) FROM scenario_baseline)
-            AS protects,
+        scenario = 'S1_margin_protection'
+            AND round(margin_rate - (SELECT median(margin_rate) FROM scenario_baseline), 9) < 0 AS protects,
         scenario = 'S2_availability_first'
             AND oos_day_rate_pct >= (SELECT quantile_cont(oos_day_rate_pct, 0.75) FROM scenario_baseline) AS switches,
         scenario = 'S3_growth_promotion' AND uplift_gap > 0 AS promotes

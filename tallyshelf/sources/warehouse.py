@@ -121,7 +121,8 @@ class Warehouse:
 
     def write_report(self, name: str, figures: dict[str, Any]) -> None:
         """Log a job's few control figures and keep them as `reports/<name>.json`."""
-        log.info("%s: %s", name, figures)
+        if figures:
+            log.info("%s: %s", name, figures)
         (self.folder / f"reports/{name}.json").write_json(figures)
 
     def read_report(self, name: str) -> dict[str, Any]:

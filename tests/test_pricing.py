@@ -1,4 +1,4 @@
-"""Pricing by the month agrees with pricing by the row, and break-even is not fooled by rounding."""
+"""Pricing by the month agrees with pricing by the row, and margins are compared without rounding noise."""
 
 import pytest
 
@@ -8,6 +8,17 @@ from tallyshelf.plans.layers import Layers
 from tests.chains import day, numbered, write_chain
 from tests.comparing import assert_same_rows
 
+# Six families for each of these margins in percent, with different prices.
+MARGINS = {f"M{margin}-{variant}": margin for margin in (5, 10, 15, 20) for variant in range(6)}
+
+
+@pytest.fixture(scope="module")
+def round_margins_dir(tmp_path_factory) -> str:
+    """Without promotions or store price levels, a family's margin is just that of its cost ratio."""
+    book = [(name, None, "DRY", 1.1 + n / 7, (100 - margin) / 100) for n, (name, margin) in enumerate(MARGINS.items())]
+    sales = numbered([(day(offset), 1, name, 3.0, 0) for name in MARGINS for offset in range(10)])
+    return write_chain(tmp_path_factory.mktemp("round_margins"), {"daily_sales": sales, "product_families": book})
+
 
 def test_pricing_the_monthly_units_gives_the_totals_of_the_priced_rows(spark, awkward_dir):
     layers = Layers(spark, awkward_dir)
@@ -17,16 +28,19 @@ def test_pricing_the_monthly_units_gives_the_totals_of_the_priced_rows(spark, aw
     assert_same_rows(by_month.select(*by_row.columns), by_row)
 
 
-def test_a_cut_of_exactly_the_margin_cannot_be_restored(spark, tmp_path):
-    """Without promotions or store price levels, a round cost ratio puts the margin right on a price step."""
-    margins = {f"M{margin}-{variant}": margin for margin in (5, 10, 15, 20) for variant in range(6)}
-    book = [(name, None, "DRY", 1.1 + n / 7, (100 - margin) / 100) for n, (name, margin) in enumerate(margins.items())]
-    sales = numbered([(day(offset), 1, name, 3.0, 0) for name in margins for offset in range(10)])
+def test_a_cut_of_exactly_the_margin_cannot_be_restored(spark, round_margins_dir):
+    grid = pricing.break_even_grid(spark, round_margins_dir).collect()
+    assert len(grid) == 10 * len(MARGINS)
+    for row in grid:
+        left = MARGINS[row.family] + row.price_change_pct
+        assert row.below_cost_flag == (left <= 0)
+        assert row.break_even_volume_ratio_sim == (pytest.approx(MARGINS[row.family] / left) if left > 0 else None)
 
-    grid = pricing.break_even_grid(spark, write_chain(tmp_path, {"daily_sales": sales, "product_families": book}))
 
-    assert grid.count() == 10 * len(margins)
-    for row in grid.collect():
-        left = margins[row.family] + row.price_change_pct
-        assert row.below_cost_flag == (left <= 0)
-        assert row.break_even_volume_ratio_sim == (pytest.approx(margins[row.family] / left) if left > 0 else None)
+def test_equal_margins_are_ranked_by_name(spark, round_margins_dir):
+    thinnest, widest = ["M5-0", "M5-1", "M5-2"], ["M20-0", "M20-1", "M20-2"]
+    extremes = sorted(pricing.discount_extremes(spark, round_margins_dir).collect())
+    assert [row.family for row in extremes] == thinnest + widest
+    families = sorted(pricing.demand_margin_summary(spark, round_margins_dir).collect())
+    assert [row.family for row in families if row.is_lowest3] == thinnest
+    assert [row.family for row in families if row.is_highest3] == widest
