@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.calendar import calendar_features
 from tallyshelf.functions.ratios import clip
+from tallyshelf.operators.merge import with_stores
 from tallyshelf.operators.quantiles import exact_quantile
 from tallyshelf.sources.scratch import materialize
 
@@ -18,10 +19,7 @@ def store_openings(sales: DataFrame) -> DataFrame:
 
 
 def store_profiles(stores: DataFrame, openings: DataFrame) -> DataFrame:
-    """The attributes and the opening of every store, as one lookup.
-
-    Spark splits a large store over many tasks in a join, but not in two successive joins on the store.
-    """
+    """The attributes and the opening of every store, so that the sales are joined by store just once."""
     return materialize(stores.join(openings, "store_nbr", "full"))
 
 
@@ -52,4 +50,4 @@ def clean_sales(merged: DataFrame, openings: DataFrame, thresholds: DataFrame) -
     """The merged table with its features. Spikes are real demand, so they are flagged and stay."""
     is_spike = F.col("units") > F.col("threshold")
     flagged = merged.join(thresholds, "family", "left").withColumn("sales_outlier_flag", is_spike).drop("threshold")
-    return with_features(flag_missing_transactions(flagged).join(openings, "store_nbr", "left"))
+    return with_features(with_stores(flag_missing_transactions(flagged), openings))

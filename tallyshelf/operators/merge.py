@@ -12,8 +12,12 @@ from tallyshelf.operators.frames import one_row_each, overall
 
 
 def with_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the attributes of each row's store, null for a store that the master lacks."""
-    return rows.join(stores, "store_nbr", "left")
+    """Add the columns of a table with one row per store, null for a store that it lacks.
+
+    By default Spark splits a large store over many tasks only if no later step could reuse the join's
+    partitioning. Deriving the key anew, with the same value, hides that partitioning from them.
+    """
+    return rows.join(stores, "store_nbr", "left").withColumn("store_nbr", F.col("store_nbr").bitwiseOR(0))
 
 
 def _with_oil_quote(rows: DataFrame, oil: DataFrame, date: str) -> DataFrame:

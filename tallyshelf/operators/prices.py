@@ -9,6 +9,7 @@ from tallyshelf.functions.quantities import sums
 from tallyshelf.functions.ratios import percent, ratio, without_noise
 from tallyshelf.keys import SERIES_DAY
 from tallyshelf.operators.frames import overall
+from tallyshelf.operators.merge import with_stores
 from tallyshelf.operators.quantiles import count_quantile
 from tallyshelf.sources.scratch import materialize
 
@@ -75,7 +76,7 @@ class PriceRules:
 
     def _with_terms(self, rows: DataFrame, date: str) -> DataFrame:
         list_price = F.col("base_price") * _inflation(date) * F.coalesce("price_index", F.lit(1.0))
-        joined = rows.join(self.family_terms, "family").join(self.store_index, "store_nbr", "left")
+        joined = with_stores(rows.join(self.family_terms, "family"), self.store_index)
         return joined.withColumns({"list_price_sim": list_price, "unit_cost_sim": unit_cost(date)})
 
 

@@ -1,9 +1,13 @@
 """A store that holds a third of the sales is split over tasks, also when the store tables cannot be broadcast."""
 
+import random
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.keys import SERIES
+from tallyshelf.operators.merge import with_stores
 from tallyshelf.plans.layers import Layers
 from tests.chains import awkward_chain, day, numbered, write_chain
 
@@ -25,8 +29,10 @@ SHRUNK_LIMITS = {
 @pytest.fixture(scope="module")
 def layers(spark, tmp_path_factory) -> Layers:
     stores = range(SMALL_STORES + 1)
-    large = [(day(offset), 0, family, 2.0, 1) for offset in range(1000) for family in FAMILIES]
-    small = [(day(store % 1000), store, FAMILIES[0], 1.0, 0) for store in stores[1:]]
+    # Spark recognises a large partition by its compressed size, so the units must vary as real ones do.
+    rng = random.Random(5)
+    large = [(day(offset), 0, family, round(rng.uniform(0, 99), 3), 1) for offset in range(1000) for family in FAMILIES]
+    small = [(day(store % 1000), store, FAMILIES[0], round(rng.uniform(0, 99), 3), 0) for store in stores[1:]]
     tables = awkward_chain() | {
         "daily_sales": numbered(sorted(large + small)),
         "store_master": [(store, "Alder", "North", "A", 1) for store in stores],
@@ -49,6 +55,12 @@ def test_no_task_gets_the_whole_of_a_large_store(layers, layer):
     assert largest_task_share(getattr(layers, layer)) < 0.1
 
 
-def test_two_successive_joins_on_the_store_would_not_be_split(layers):
+def test_later_steps_by_store_do_not_keep_a_large_store_together(layers):
+    in_series = F.count("*").over(Window.partitionBy(*SERIES))
+    assert largest_task_share(layers.priced_sales.withColumn("days", in_series)) < 0.1
+    assert largest_task_share(with_stores(layers.priced_sales, layers["store_master"])) < 0.1
+
+
+def test_two_plain_joins_on_the_store_would_not_be_split(layers):
     joined = layers.sales.join(layers["store_master"], "store_nbr").join(layers["store_price_index"], "store_nbr")
     assert largest_task_share(joined) > 1 / 3
