@@ -1,6 +1,9 @@
 """Markers, listings and small JSON records on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,6 +41,16 @@ class Location:
             self._files.mkdirs(self._path)
             self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator["Location"]:
+        """A new, uniquely named folder inside this one, which is removed again after the block."""
+        child = self / uuid.uuid4().hex
+        self._files.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
     def write_text(self, text: str) -> None:
         """Store a short text, in place of an earlier one."""
         stream = self._files.create(self._path, True)

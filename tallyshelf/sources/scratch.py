@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,18 @@ from tallyshelf.errors import TallyshelfError
 from tallyshelf.sources.filesystem import Location
 from tallyshelf.sources.parquet_files import write_and_reread
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session without a cluster may leave it out."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise TallyshelfError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyshelf-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def application_folder(spark: SparkSession) -> Location:
@@ -31,8 +34,8 @@ def application_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """The path of a scratch folder that nothing else uses."""
-    return f"{application_folder(spark).uri}/{uuid.uuid4().hex}"
+    """The path of a scratch folder that nothing else uses. It lasts as long as the innermost `scratch_scope`."""
+    return f"{_SCOPE.get() or application_folder(spark).uri}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -45,6 +48,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_reread(frame, new_folder(frame.sparkSession))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what a block materializes when the block ends, also if it fails.
+
+    The block is given a function that works like `materialize`, but whose results outlive the block.
+    """
+    outer = _SCOPE.get() or application_folder(spark).uri
+    with Location(spark, outer).temporary_child() as inner:
+        token = _SCOPE.set(inner.uri)
+        try:
+            yield lambda frame: write_and_reread(frame, f"{outer}/{uuid.uuid4().hex}")
+        finally:
+            _SCOPE.reset(token)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors within a block. Lost parts are recomputed from its lineage."""
