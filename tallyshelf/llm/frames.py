@@ -24,6 +24,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def constant_array(numbers: Iterable[float], element_type: str) -> Column:
+    """Many numbers as one array. Spark folds their text into a constant, far quicker than a literal for each."""
+    return F.array_remove(F.split(F.lit(",".join(map(str, numbers))), ","), "").cast(f"array<{element_type}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even if the body uses it for every element of an array."""
     return F.transform(F.array(value), body)[0]

@@ -6,18 +6,21 @@ Resampling" (2023). A fixed threshold takes the place of their sampling, so ever
 """
 
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import WORD, let, with_fields, words_of
+from tallyshelf.llm.frames import WORD, constant_array, let, with_fields, words_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 5
 
 # A run of punctuation is a token of its own, and case is kept: both tell markup and shouting from prose.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++|\p{Punct}++"
+# Java looks a class of single characters up in a table, where it would try ranges one after the other.
+_TOKEN = f"[^{re.escape(string.whitespace + string.punctuation)}]+|[{re.escape(string.punctuation)}]+"
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,7 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The mean log ratio of a text's n-grams, or 0 if it has none. Prose lies near 0 and junk well below."""
-        # Spark folds this into one constant array, which is far quicker to build than a literal for each bucket.
-        table = F.split(F.lit(",".join(f"{ratio:.6f}" for ratio in self.log_ratios)), ",").cast("array<double>")
+        table = constant_array((round(ratio, 6) for ratio in self.log_ratios), "double")
 
         def mean(buckets: Column) -> Column:
             total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
