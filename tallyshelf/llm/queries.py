@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.decontamination import find_contamination
-from tallyshelf.llm.frames import labelled_texts
+from tallyshelf.llm.frames import labelled_texts, words_of
+from tallyshelf.llm.jaccard_join import JaccardJoin
 from tallyshelf.llm.language_id import fit_language_model, identify_languages
+from tallyshelf.llm.line_dedup import dedup_lines
 from tallyshelf.llm.mixing import Mix, cyclic_weights, mix_sources
 from tallyshelf.llm.quality import MEASURES, fit_quality_model, judge_quality
+from tallyshelf.llm.substring_dedup import SubstringDedup
+from tallyshelf.llm.toxicity import fit_toxicity_chain, score_toxicity
 from tallyshelf.llm.url_filter import filter_urls, rule_table
 
 URL_RULES = (
@@ -32,6 +36,15 @@ def standard_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 
 
+def standard_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score documents with a chain over the two labelled categories: `spam`, which is poor quality, then `toxic`.
+
+    Only the second one rejects. Spam is left to the quality rules.
+    """
+    chain = fit_toxicity_chain(documents, labels.withColumn("spam", F.col("quality") == 0), ["spam", "toxic"])
+    return score_toxicity(documents, chain, rejecting=["toxic"])
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     judged = filter_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
@@ -51,6 +64,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    grouped = JaccardJoin().components(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document, trusting those that are labelled as good."""
     documents = read_table(spark, data_dir, "documents")
@@ -59,6 +78,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents, model).select("doc_id", *MEASURES, "base_failed", "kept", "score")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the runs of lines that have occurred before."""
+    deduplicated = dedup_lines(read_table(spark, data_dir, "documents"))
+    return deduplicated.select("doc_id", "n_lines", "n_removed", "removed_runs", F.col("kept_text").alias("text"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from all but a quarter that is held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -67,6 +92,19 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the toxic documents, with the probability of each category of the chain."""
+    scored = standard_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "toxic", "toxic_probability", "spam_probability")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages of 50 words or more that an earlier document holds, with a digest of what is left."""
+    deduplicated = SubstringDedup().apply(read_table(spark, data_dir, "documents"))
+    digest = F.sha2(F.array_join(words_of("kept_text"), " "), 256)
+    return deduplicated.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the standard mix takes from each document."""
     return standard_mix(read_table(spark, data_dir, "documents")).usage()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 PORTION_BYTES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 # Alphabets say of each UTF-8 byte whether it is part of a word. Characters beyond ASCII count as letters.
@@ -84,9 +85,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word sequence `starts[i]:ends[i]`, at the same cost for any length."""
-    powers = np.cumprod(np.full(len(hashes) + 1, _ODD))
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
-    return scramble((totals[ends] - totals[starts]) * powers[len(hashes) - starts])
+    powers, inverses = (np.cumprod(np.full(len(hashes), base)) for base in (_ODD, _ODD_INVERSE))
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return scramble((totals[ends] - totals[starts]) * inverses[starts])
 
 
 def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
