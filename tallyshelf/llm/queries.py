@@ -1,5 +1,7 @@
 """Ready-made queries that apply each corpus operator to a folder of Parquet tables."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def definition(name: str) -> str:
+    """Plain SQL for DuckDB that states a result, without regard to its cost."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def standard_mix(documents: DataFrame) -> Mix:
     """One and a half times the corpus, with its sources weighing 5, 2, 1 in turn and none used more than twice."""
     return mix_sources(documents, cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
