@@ -9,7 +9,7 @@ from tallyshelf.functions.quantities import exact_sum, exact_sums, sum_or_zero,
 from tallyshelf.functions.ratios import percent, ratio, weighted_mean
 from tallyshelf.operators.frames import UNKNOWN, overall, with_totals_over
 from tallyshelf.operators.merge import with_stores
-from tallyshelf.operators.ordering import number_rows
+from tallyshelf.operators.ordering import number_few_rows
 
 _HEADLINES = [
     "revenue_sim",
@@ -90,7 +90,7 @@ def mart_rollups(commercial: DataFrame) -> DataFrame:
         .withColumnRenamed("avg_inventory_value_sim", "summed_inventory_value_sim")
         .withColumns(_rates())
     )
-    ranked = number_rows(members, [F.desc("revenue_sim"), "member"], within=["grain"])
+    ranked = number_few_rows(members, [F.desc("revenue_sim"), "member"], within=["grain"])
     return ranked.select(*members.columns, F.col("position").alias("revenue_rank"))
 
 

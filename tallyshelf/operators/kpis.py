@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions import calendar
-from tallyshelf.functions.quantities import exact_sum, sum_or_zero, sums
+from tallyshelf.functions.quantities import exact_sum, from_thousandths, sum_or_zero, sums, thousandths
 from tallyshelf.functions.ratios import percent, percent_change, percent_true, ratio, weighted_mean
 from tallyshelf.keys import STORE_ATTRIBUTES, STORE_DAY
 from tallyshelf.operators.frames import one_row_each, overall, union_all
@@ -153,13 +153,15 @@ def category_kpis(sales: DataFrame) -> DataFrame:
         F.avg(F.when(~promoted, units)).alias("avg_units_no_promo"),
         F.avg(F.when(promoted, units)).alias("avg_units_with_promo"),
     )
-    ranked = rank_descending(families, "total_units", "family")
-    return ranked.select(
+    by_units = Window.orderBy(F.desc("total_units"))
+    all_families = by_units.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = from_thousandths(F.sum(thousandths("total_units").cast("double")).over(all_families))
+    return families.select(
         "family",
         "total_units",
         "avg_units_per_row",
-        percent("total_units", overall(ranked, exact_sum("total_units"))).alias("share_pct"),
-        F.col("rank").alias("category_rank"),
+        percent("total_units", total).alias("share_pct"),
+        F.rank().over(by_units).cast("long").alias("category_rank"),
         "avg_units_no_promo",
         "avg_units_with_promo",
         percent_change("avg_units_with_promo", "avg_units_no_promo").alias("promo_uplift_pct"),

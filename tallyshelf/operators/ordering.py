@@ -1,7 +1,7 @@
-"""Row numbers and ranks for groups of any size.
+"""Row numbers and ranks.
 
-A window sends each group to one task. That will not do for all stores of the chain, or for a family
-that holds a third of the sales.
+A window sends each group to one task. That will do for families, suppliers and months, whose number is fixed, but
+not for all stores of the chain or for a family that holds a third of the sales. The caller knows which it has.
 """
 
 from collections.abc import Sequence
@@ -11,35 +11,21 @@ from pyspark.sql import functions as F
 
 from tallyshelf.sources.scratch import materialize
 
-# Up to this many rows, one task sorts faster than many can be coordinated.
-SINGLE_TASK_ROWS = 100_000
 
+def number_few_rows(frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Add `position`, counted from 1 in each group of `within`, and the `group_size`, for groups that do not grow."""
+    in_order = Window.partitionBy(*within).orderBy(*order_by)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(in_order).cast("long")
+    return frame.withColumns({"position": position, "group_size": F.count("*").over(whole_group)})
 
-def number_rows(
-    frame: DataFrame,
-    order_by: Sequence[Column | str],
-    within: Sequence[str] = (),
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
-    """Add `position`, counted from 1 in each group of `within`, and the `group_size`.
 
-    The rows are counted first. Few are numbered by a window; many are split into ranges of the order,
-    so that a large group spreads over many tasks. `order_by` should leave no ties.
-    """
-    rows = materialize(frame)
-    if rows.count() > single_task_rows:
-        return _number_by_ranges(rows, order_by, within)
-    group = Window.partitionBy(*within)
-    return rows.withColumns(
-        {
-            "position": F.row_number().over(group.orderBy(*order_by)).cast("long"),
-            "group_size": F.count("*").over(group),
-        }
-    )
+def number_rows(rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Like `number_few_rows`, for groups of any size. `order_by` should leave no ties.
 
-
-def _number_by_ranges(rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
-    """Number the rows inside each range, then shift each range by the rows of its group before it."""
+    The rows are split into ranges of the order and numbered there, and each range is then shifted by the rows of
+    its group before it. Finding the ranges reads `rows` once more, so they should be stored or just aggregated.
+    """
     # Range borders are sampled anew in every job, so the ranges are stored before they are used twice.
     ranges = materialize(
         rows.repartitionByRange(*within, *order_by)
@@ -62,12 +48,12 @@ def _number_by_ranges(rows: DataFrame, order_by: Sequence[Column | str], within:
     return ranges.join(materialize(shifts), "_part").select(*rows.columns, position, "group_size")
 
 
-def rank_descending(frame: DataFrame, value: str, key: str, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def rank_descending(frame: DataFrame, value: str, key: str) -> DataFrame:
     """Add `rank`, 1 plus the rows with a larger `value`, and `mid_rank`, the middle position of a tie.
 
     The unique `key` lets a large tie, such as all stores that sold nothing, spread over many tasks.
     """
-    numbered = number_rows(frame, [F.desc(value), key], single_task_rows=single_task_rows)
+    numbered = number_rows(frame, [F.desc(value), key])
     first, last = F.min("position"), F.max("position")
     ties = numbered.groupBy(value).agg(first.alias("rank"), F.floor((first + last) / 2).alias("mid_rank"))
     return numbered.select(*frame.columns).join(materialize(ties), value)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.ratios import percent_change, ratio, weighted_mean
 from tallyshelf.operators.frames import overall
-from tallyshelf.operators.ordering import number_rows
+from tallyshelf.operators.ordering import number_few_rows
 from tallyshelf.operators.sensitivity import break_even_ratio
 
 # Prices are weighted by units. Days that sold nothing keep this weight, so such a family still has prices.
@@ -58,10 +58,10 @@ def break_even_ranking(economics: DataFrame) -> DataFrame:
         F.col("uplift_gap_vs_break_even_pct_points").alias("uplift_gap"),
     )
     gaps = gaps.dropna(subset="uplift_gap").withColumn("cleared", F.col("uplift_gap") > 0)
-    ranked = number_rows(gaps, [F.desc("uplift_gap"), "family"])
+    ranked = number_few_rows(gaps, [F.desc("uplift_gap"), "family"])
 
     cleared, rank, families = F.col("cleared"), F.col("position"), F.col("group_size")
-    cleared_families = overall(ranked, F.count_if(cleared))
+    cleared_families = overall(gaps, F.count_if(cleared))
     from_own_end = F.when(cleared, rank).otherwise(families - rank + 1)
     return ranked.select(
         *gaps.columns,

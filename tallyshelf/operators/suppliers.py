@@ -1,9 +1,9 @@
 """Who supplies which family, and on what terms. This works on the two master tables only."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.ordering import number_rows
+from tallyshelf.operators.frames import overall
 
 # The range, ends included, within which each agreed term is plausible.
 TERM_BOUNDS = {
@@ -37,37 +37,21 @@ def family_sourcing(families: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
-def _dearer_but_more_punctual(suppliers: DataFrame) -> DataFrame:
-    """For each supplier, how many others have both a higher price and a lower late rate.
-
-    No pairs are formed. With suppliers numbered by price, any two numbers share their leading bits up to
-    one bit, which the dearer has set. So for every bit, those with equal leading bits are lined up by late
-    rate, and each without the bit counts those with it that stand before it.
-    """
-    numbered = number_rows(suppliers, ["price_factor", "late_rate", "supplier_id"])
-    bits = numbered.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("group_size")) - 1)))
-    sides = bits.withColumns(
-        {
-            "leading_bits": F.call_function("shiftright", F.col("position"), F.col("bit") + 1),
-            "is_dearer": F.bit_get("position", F.col("bit")) == 1,
-        }
-    )
-    ahead = F.count_if("is_dearer").over(Window.partitionBy("bit", "leading_bits").orderBy("late_rate", "is_dearer"))
-    counted = sides.withColumn("beaten_by", F.when(F.col("is_dearer"), 0).otherwise(ahead))
-    return counted.groupBy("supplier_id").agg(F.sum("beaten_by").alias("dearer_but_more_punctual"))
-
-
 def supplier_dimension(suppliers: DataFrame, sourcing: DataFrame) -> DataFrame:
     """The supplier master with each supplier's families, its trade-off of price and punctuality, and a bounds check."""
+
+    def dearer_but_more_punctual(other: Column) -> Column:
+        return (other["price_factor"] > F.col("price_factor")) & (other["late_rate"] < F.col("late_rate"))
+
     families_primary = sourcing.groupBy(F.col("primary_supplier_id").alias("supplier_id")).count()
     within_bounds = [F.col(term).between(*bounds) for term, bounds in TERM_BOUNDS.items()]
     return (
-        suppliers.join(families_primary, "supplier_id", "left")
-        .join(_dearer_but_more_punctual(suppliers), "supplier_id")
+        suppliers.withColumn("all_terms", overall(suppliers, F.collect_list(F.struct("price_factor", "late_rate"))))
+        .join(families_primary, "supplier_id", "left")
         .select(
             *suppliers.columns,
             F.coalesce("count", F.lit(0)).alias("families_primary"),
-            "dearer_but_more_punctual",
+            F.size(F.filter("all_terms", dearer_but_more_punctual)).cast("long").alias("dearer_but_more_punctual"),
             F.least(*within_bounds).alias("terms_in_bounds"),
         )
     )

@@ -61,9 +61,9 @@ def family_uplift(panel: DataFrame) -> DataFrame:
     )
 
 
-def breadth_response(panel: DataFrame) -> DataFrame:
-    """Uplift by decile of the number of promoted items, within each family."""
-    numbered = number_rows(matched_promotions(panel), ["onpromotion", "sale_date", "store_nbr"], within=["family"])
+def breadth_response(promotions: DataFrame) -> DataFrame:
+    """Uplift by decile of the number of promoted items within each family, from stored `matched_promotions`."""
+    numbered = number_rows(promotions, ["onpromotion", "sale_date", "store_nbr"], within=["family"])
     decile = F.greatest(F.ceil(ratio(DECILES * (F.col("position") - 1), F.col("group_size") - 1)), F.lit(1))
     return numbered.groupBy("family", decile.cast("int").alias("breadth_decile")).agg(
         F.count("*").alias("promo_days"),

@@ -31,7 +31,7 @@ def promo_uplift(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def promo_breadth_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uplift by decile of the number of promoted items within each family."""
-    return uplift.breadth_response(Layers(spark, data_dir).promo_panel)
+    return uplift.breadth_response(materialize(uplift.matched_promotions(Layers(spark, data_dir).promo_panel)))
 
 
 def promo_falsification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,7 @@ def promo_break_even_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's uplift, placebo, displacement, and narrowest against widest promotions, in one row."""
     events = materialize(matching.events(uplift.with_unpromoted_totals(Layers(spark, data_dir).promo_panel)))
-    falsified, breadth = together(spark, lambda: uplift.falsification(events), lambda: uplift.breadth_response(events))
+    falsified, breadth = together(
+        spark, lambda: uplift.falsification(events), lambda: uplift.breadth_response(uplift.matched_promotions(events))
+    )
     return uplift.chain_summary(uplift.family_uplift(events), falsified, uplift.displacement(events), breadth)

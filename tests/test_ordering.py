@@ -8,13 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.ordering import number_rows, rank_descending
+from tallyshelf.operators.ordering import number_few_rows, number_rows, rank_descending
 from tallyshelf.operators.quantiles import count_quantile, exact_quantile
 from tallyshelf.operators.sampling import fixed_size_sample
 from tests.chains import frame, numbered
 
-BOTH_WAYS = pytest.mark.parametrize("single_task_rows", [0, 10_000], ids=["by ranges", "in one task"])
-
 
 @pytest.fixture(scope="module")
 def skewed() -> list[tuple]:
@@ -34,11 +32,11 @@ def groups_of(rows: list[tuple]) -> dict[str, list[tuple]]:
     return groups
 
 
-@BOTH_WAYS
-def test_rows_are_numbered_within_their_group(spark_at_scale, skewed, single_task_rows):
+@pytest.mark.parametrize("numbering", [number_rows, number_few_rows])
+def test_rows_are_numbered_within_their_group(spark_at_scale, skewed, numbering):
     rows = [*skewed, (-1, None, 2.0), (-2, None, 3.0)]
     values = frame(spark_at_scale, "id bigint, key string, value double", rows)
-    result = number_rows(values, [F.desc("value"), "id"], ["key"], single_task_rows)
+    result = numbering(values, [F.desc("value"), "id"], ["key"])
     expected = {
         number: (position, len(members))
         for members in groups_of(rows).values()
@@ -47,10 +45,9 @@ def test_rows_are_numbered_within_their_group(spark_at_scale, skewed, single_tas
     assert {row.id: (row.position, row.group_size) for row in result.collect()} == expected
 
 
-@BOTH_WAYS
-def test_ties_share_a_rank_and_leave_a_gap(spark_at_scale, single_task_rows):
+def test_ties_share_a_rank_and_leave_a_gap(spark_at_scale):
     totals = frame(spark_at_scale, "id bigint, total double", list(enumerate([9.0, 9.0, 9.0, 5.0, 0.0, 0.0])))
-    ranked = rank_descending(totals, "total", "id", single_task_rows).orderBy("id").collect()
+    ranked = rank_descending(totals, "total", "id").orderBy("id").collect()
     assert [(row.rank, row.mid_rank) for row in ranked] == [(1, 2), (1, 2), (1, 2), (4, 4), (5, 5), (5, 5)]
 
 
