@@ -7,6 +7,7 @@ a node's neighbours are only ever reduced to their minimum, so a hub costs no mo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.llm.frames import join_back
 from tallyshelf.sources.scratch import materialize
 
 
@@ -24,12 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to its own smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_back(edges, lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all its smaller neighbours, to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
+    joined = join_back(edges, edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 

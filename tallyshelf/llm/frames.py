@@ -62,6 +62,15 @@ def with_lookup(
     return with_fields(joined, derive(F.col(value)), names).drop(other_key, value)
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate by `on` back to rows, in a way that lets Spark split the rows of a hot key over tasks.
+
+    It does that only if both sides come straight from a shuffle, and the aggregate would count as partitioned
+    already. Passing it through a generator hides that, at the cost of shuffling one row per key again.
+    """
+    return rows.join(per_key.select(F.inline(F.array(F.struct(*per_key.columns)))), on, how)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The `text` of the documents that `labels` covers, beside its columns.
 

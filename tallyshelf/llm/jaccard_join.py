@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.components import connected_components
-from tallyshelf.llm.frames import document_key, shuffle_partitions, with_lookup, working_space
+from tallyshelf.llm.frames import document_key, join_back, shuffle_partitions, with_lookup, working_space
 from tallyshelf.llm.signature_tree import SignatureJoin
 from tallyshelf.llm.words import ragged, sorted_distinct, span_hashes, split_words, text_function
 from tallyshelf.sources.scratch import materialize
@@ -139,13 +139,13 @@ class JaccardJoin:
     def _circles(self, sets: DataFrame) -> DataFrame:
         """Each `circle` with its member sets. Any two linked sets are together in at least one."""
         postings = sets.select("set_id", "size", F.explode("tokens").alias("token"))
-        shared = postings.join(postings.groupBy("token").count().filter("count > 1"), "token")
+        shared = join_back(postings, postings.groupBy("token").count().filter("count > 1"), "token")
         # The rarest token of an overlap is not among a set's `min_overlap - 1` most frequent ones.
         by_frequency = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "token"))
         is_rare = (by_frequency >= self._min_overlap(F.col("size"))).alias("is_rare")
         rare = materialize(shared.select("set_id", "token", is_rare).filter("is_rare"))
         circles = rare.groupBy("token").agg(F.min("set_id").alias("circle"), F.count("*").alias("holders"))
-        members = rare.join(circles.filter("holders > 1"), "token").select("circle", "set_id").distinct()
+        members = join_back(rare, circles.filter("holders > 1"), "token").select("circle", "set_id").distinct()
         described = members.join(sets.select("set_id", "node", (F.col("size") + _SET_OVERHEAD).alias("cost")), "set_id")
         return materialize(described.withColumn("settled", F.lit(False)))
 
@@ -160,7 +160,7 @@ class JaccardJoin:
             needed(~settled).alias("open_blocks"), (needed(~settled) + needed(settled)).alias("blocks")
         )
         block = F.when(settled, opened + F.pmod(lot, F.col("blocks") - opened)).otherwise(F.pmod(lot, opened))
-        return members.join(sizes, "circle").withColumn("block", block)
+        return join_back(members, sizes, "circle").withColumn("block", block)
 
     def _unsettled(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """The circles of over two blocks that are not yet one component. Their largest component is `settled`."""
@@ -173,7 +173,7 @@ class JaccardJoin:
             .groupBy("circle")
             .agg(F.max(F.struct("cost", "root")).alias("largest"))
         )
-        divided = rooted.join(largest, "circle").filter("largest.cost < total")
+        divided = join_back(rooted, largest, "circle").filter("largest.cost < total")
         return divided.select("circle", "set_id", "cost", F.expr("root = largest.root").alias("settled"))
 
     def _links(self, tiles: DataFrame, sets: DataFrame, every_link: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import ascii_lower, with_lookup, words_of, working_space
+from tallyshelf.llm.frames import ascii_lower, join_back, with_lookup, words_of, working_space
 from tallyshelf.sources.scratch import materialize
 
 ACTIONS = ("allow", "block")
@@ -82,7 +82,7 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     )
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"]
     return (
-        choices.join(postings.groupBy("token").count(), "token", "left")
+        join_back(choices, postings.groupBy("token").count(), "token", "left")
         .groupBy("action", "rule", "regex")
         .agg(F.coalesce(rarest, F.lit(_ANY_URL)).alias("token"))
     )
