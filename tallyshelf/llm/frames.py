@@ -49,6 +49,15 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a table that has a small row for each of many documents, for a join with their texts.
+
+    It grows with the corpus, so it is never broadcast. Each task hashes its part and streams the texts past it,
+    which spares them the sorting, and spilling, of a merge join.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_lookup(
     frame: DataFrame, key: Column, table: DataFrame, derive: Callable[[Column], Column], names: Iterable[str]
 ) -> DataFrame:

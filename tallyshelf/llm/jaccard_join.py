@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.components import connected_components
-from tallyshelf.llm.frames import document_key, join_back, shuffle_partitions, with_lookup, working_space
+from tallyshelf.llm.frames import document_key, join_back, per_document, shuffle_partitions, with_lookup, working_space
 from tallyshelf.llm.signature_tree import SignatureJoin
 from tallyshelf.llm.words import ragged, sorted_distinct, span_hashes, split_words, text_function
+from tallyshelf.operators.frames import union_all
 from tallyshelf.sources.scratch import materialize
 
 # What a set costs in a tile besides its tokens, counted in tokens.
@@ -55,21 +56,20 @@ class JaccardJoin:
     def components(self, documents: DataFrame) -> DataFrame:
         """Add `n_shingles`, and `component_id`: the smallest `doc_id` that links lead to, the row's own included."""
         with working_space(documents.sparkSession) as keep:
-            shingled = self._screened(documents)
-            sets, copies = self._distinct_sets(shingled)
+            rows, sets = self._distinct_sets(documents)
             members = self._circles(sets)
 
             # Trying each block with one earlier block connects a crowd of near copies in linear time.
             first_tiles = _tiles_along_a_tree(self._blocks(members))
-            roots = connected_components(copies.unionByName(self._links(first_tiles, sets)))
+            roots = connected_components(union_all([_copies(rows, sets), self._links(first_tiles, sets)]))
             unsettled = materialize(self._unsettled(members, roots))
             if not unsettled.isEmpty():
                 last_tiles = _remaining_tiles(self._blocks(unsettled))
-                roots = connected_components(roots.unionByName(self._links(last_tiles, sets)))
+                roots = connected_components(union_all([roots, self._links(last_tiles, sets)]))
 
             found = F.struct("n_shingles", F.coalesce("root", "node").alias("component_id"))
-            rooted = shingled.select("key", "node", "n_shingles").distinct().join(roots, "node", "left")
-            results = keep(rooted.select("key", found.alias("value")))
+            rooted = rows.select("key", "node", "n_shingles").distinct().join(roots, "node", "left")
+            results = per_document(keep(rooted.select("key", found.alias("value"))))
         return with_lookup(documents, document_key(), results, lambda value: value, ["n_shingles", "component_id"])
 
     def links(self, documents: DataFrame) -> DataFrame:
@@ -79,28 +79,30 @@ class JaccardJoin:
         has quadratically many links; `components` never lists them.
         """
         with working_space(documents.sparkSession) as keep:
-            sets, copies = self._distinct_sets(self._screened(documents))
+            rows, sets = self._distinct_sets(documents)
             near = self._links(_remaining_tiles(self._blocks(self._circles(sets))), sets, every_link=True)
-            both = near.withColumn("is_copy", F.lit(False)).unionByName(copies.withColumn("is_copy", F.lit(True)))
+            both = union_all([near, _copies(rows, sets).withColumn("is_copy", F.lit(True))]).fillna(False)
             return keep(both.filter("node > root").distinct().toDF("doc_id", "other_id", "is_copy"))
 
+    def _tokens(self) -> Column:
+        return text_function(partial(shingle_sets, width=self.shingle_words), "array<bigint>")("text").alias("tokens")
+
     def _min_overlap(self, size: Column) -> Column:
         """A set has at least this many tokens in common with any that it is linked with."""
         return F.ceil(size.cast("long") * self.percent / 100)
 
-    def _screened(self, documents: DataFrame) -> DataFrame:
-        """Every row's `key`, `node` and `n_shingles`, and its `tokens` unless it can have no link.
+    def _ruled_out(self, documents: DataFrame) -> DataFrame:
+        """The `doc_id` and set `size` of documents that can have no link, found from a third of the shingles.
 
-        Take two linked sets in the order of their hashes. The first sixteenth of their common tokens lies in the
-        `head` of both, and no more than `slack` other tokens come before its end. So if more than `slack` tokens
-        of a head are in no other head, its set has no link. That settles most documents with a quarter of the tokens.
+        Take two linked sets in the order of their hashes. The first sixth of their common tokens lies in the `head`
+        of both, and no more than `slack` other tokens come before its end. So if more than `slack` tokens of a head
+        are in no other head, its set has no link.
         """
-        tokens = text_function(partial(shingle_sets, width=self.shingle_words), "array<bigint>")("text").alias("tokens")
         size = F.size("tokens")
         slack = size - self._min_overlap(size)
-        head = F.slice("tokens", 1, (slack + F.ceil(self._min_overlap(size) / 16)).cast("int"))
+        head = F.slice("tokens", 1, (slack + F.ceil(self._min_overlap(size) / 6)).cast("int"))
+        shingled = documents.select("doc_id", self._tokens())
         with working_space(documents.sparkSession) as keep:
-            shingled = documents.select("doc_id", tokens)
             heads = materialize(shingled.select("doc_id", size.alias("size"), slack.alias("slack"), head.alias("head")))
             private = (
                 heads.select("doc_id", F.explode("head").alias("token"))
@@ -110,31 +112,36 @@ class JaccardJoin:
                 .groupBy("doc_id")
                 .count()
             )
-            per_id = heads.groupBy("doc_id").agg(F.count("*").alias("rows"), *(F.min(c).alias(c) for c in ("size", "slack")))
-            alone = keep(per_id.join(private, "doc_id").filter("rows = 1 AND count > slack").select("doc_id", "size"))
-
-        rows = documents.select("doc_id", "text").join(alone, "doc_id", "left")
-        open_rows = rows.select(document_key().alias("key"), "size", F.when(F.isnull("size"), F.col("text")).alias("text"))
-        return materialize(
-            open_rows.select("key", "size", tokens).select(
-                "key",
-                F.col("key.doc_id").cast("long").alias("node"),
-                F.coalesce("size", size).cast("long").alias("n_shingles"),
-                "tokens",
-                F.when(size > 0, F.struct(F.xxhash64("tokens"), F.xxhash64(size, "tokens"))).alias("digest"),
-            )
-        )
+            # Rows that share an id would pool their counts, so they are never ruled out.
+            measures = (F.min(name).alias(name) for name in ("size", "slack"))
+            single = heads.groupBy("doc_id").agg(F.count("*").alias("rows"), *measures).filter("rows = 1")
+            return keep(single.join(private, "doc_id").filter("count > slack").select("doc_id", "size"))
 
-    def _distinct_sets(self, shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The sets, each with a `set_id` and its first document as `node`; and the edges from copies to that node."""
-        candidates = shingled.dropna(subset=["node", "digest"])
-        sets = materialize(
-            candidates.groupBy("digest", F.col("n_shingles").alias("size"))
-            .agg(F.min("node").alias("node"), F.first("tokens").alias("tokens"))
-            .withColumn("set_id", F.monotonically_increasing_id())
-        )
-        firsts = sets.select("digest", F.col("node").alias("root"))
-        return sets, candidates.select("digest", "node").join(firsts, "digest").select("node", "root")
+    def _distinct_sets(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every row's `key`, `node`, `n_shingles` and the `digest` of its set; and the sets that may have links.
+
+        A set has a `set_id`, its `tokens`, and its first document as `node`.
+        """
+        with working_space(documents.sparkSession) as keep:
+            screened = documents.select("doc_id", "text").join(per_document(self._ruled_out(documents)), "doc_id", "left")
+            size = F.size("tokens")
+            rows = materialize(
+                screened.select(document_key().alias("key"), "size", F.when(F.isnull("size"), F.col("text")).alias("text"))
+                .select("key", "size", self._tokens())
+                .select(
+                    "key",
+                    F.col("key.doc_id").cast("long").alias("node"),
+                    F.coalesce("size", size).cast("long").alias("n_shingles"),
+                    F.when(size > 0, F.struct(F.xxhash64("tokens"), F.xxhash64(size, "tokens"))).alias("digest"),
+                    "tokens",
+                )
+            )
+            sets = (
+                rows.dropna(subset=["node", "digest"])
+                .groupBy("digest", F.col("n_shingles").alias("size"))
+                .agg(F.min("node").alias("node"), F.first("tokens").alias("tokens"))
+            )
+            return keep(rows.drop("tokens")), keep(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     def _circles(self, sets: DataFrame) -> DataFrame:
         """Each `circle` with its member sets. Any two linked sets are together in at least one."""
@@ -198,6 +205,12 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.Array:
     return sorted_distinct(span_hashes(words.hashes(), starts, starts + widths[rows]), counts)
 
 
+def _copies(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """An edge from every document with a set to the first that has it."""
+    firsts = sets.select("digest", F.col("node").alias("root"))
+    return rows.select("digest", "node").join(firsts, "digest").select("node", "root")
+
+
 def _tiles_along_a_tree(blocks: DataFrame) -> DataFrame:
     """Pair each block with itself, and with its parent and children in a binary tree of the circle's blocks."""
     block = F.col("block")
