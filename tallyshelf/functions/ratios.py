@@ -43,6 +43,11 @@ def without_noise(rate: Column | str) -> Column:
     return F.round(rate, RATE_DECIMALS)
 
 
+def significant(amount: Column) -> Column:
+    """Like `without_noise`, for amounts of any size: their first eleven digits."""
+    return F.format_string("%.10e", amount).cast("double")
+
+
 def clip(value: Column, lower: float | None = None, upper: float | None = None) -> Column:
     """`value` kept within the bounds. Unlike greatest and least, it leaves a null as it is."""
     bounded = value if lower is None else F.greatest(value, F.lit(lower))

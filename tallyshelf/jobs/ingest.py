@@ -10,18 +10,21 @@ from tallyshelf.errors import MissingTableError
 from tallyshelf.functions.quantities import sum_or_zero
 from tallyshelf.operators.frames import union_all
 from tallyshelf.session import together
-from tallyshelf.sources.csv_files import has_line_breaks, read_csv
+from tallyshelf.sources.csv_files import read_large_csv
 from tallyshelf.sources.filesystem import Location
 from tallyshelf.sources.inputs import SOURCES, Inputs
+from tallyshelf.sources.scratch import frees_scratch, materialize
 
 RAW_SOURCES = ("daily_sales", "store_master", "oil_prices", "holiday_events", "store_transactions", "forecast_horizon")
 
 
+@frees_scratch
 def ingest_csv(spark: SparkSession, csv_dir: str, output_dir: str, sources: Sequence[str] = RAW_SOURCES) -> DataFrame:
     """Load `<name>.csv`, a file or a folder of files, for each source and store it as `<name>.parquet`.
 
     Every row survives and text stays as it is, except that empty text becomes null. A missing source or
-    column stops the job before anything is written, and an unparsable value stops it when it is met.
+    column stops the job before anything is written, and an unparsable value stops it when it is met. A table
+    that was loaded before is replaced only once its whole new delivery has been parsed.
 
     Returns:
         A row per source with its rows, nulls, characters and dates, measured on the stored table.
@@ -30,7 +33,8 @@ def ingest_csv(spark: SparkSession, csv_dir: str, output_dir: str, sources: Sequ
     typed = Inputs(spark, output_dir)
 
     def store(name: str, delivery: DataFrame) -> DataFrame:
-        delivery.write.parquet(typed.location(name).uri, mode="overwrite")
+        table = typed.location(name)
+        (materialize(delivery) if table.exists() else delivery).write.parquet(table.uri, mode="overwrite")
         return _measure(name, typed[name])
 
     return union_all(together(spark, *(partial(store, *source) for source in zip(sources, deliveries, strict=True))))
@@ -40,9 +44,7 @@ def _open_delivery(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     location = Location(spark, csv_dir) / f"{name}.csv"
     if not location.exists():
         raise MissingTableError(f"source {name} is missing: there is nothing at {location.uri}")
-    source = SOURCES[name]
-    line_breaks = "string" in source.types.values() and has_line_breaks(spark, location.uri)
-    return source.conform(read_csv(spark, location.uri, source, line_breaks=line_breaks))
+    return SOURCES[name].conform(read_large_csv(spark, location.uri, SOURCES[name]))
 
 
 def _measure(name: str, table: DataFrame) -> DataFrame:

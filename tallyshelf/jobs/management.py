@@ -1,26 +1,39 @@
 """What management reads: the policy scenarios, the monthly model, and the proof that all layers agree."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tallyshelf.operators import marts, reconciliation, scenarios
+from tallyshelf.errors import SchemaError
+from tallyshelf.operators import cockpit, marts, reconciliation, scenarios
 from tallyshelf.operators.audits import require_passed
+from tallyshelf.operators.sensitivity import CENTRAL_ELASTICITY
 from tallyshelf.operators.suppliers import family_sourcing, supplier_dimension
 from tallyshelf.session import together
-from tallyshelf.sources.catalog import outputs_of
+from tallyshelf.sources.catalog import declared_columns, outputs_of
 from tallyshelf.sources.inputs import Inputs
 from tallyshelf.sources.scratch import materialize
 from tallyshelf.sources.warehouse import Warehouse
 
 
 def publish_scenarios(warehouse: Warehouse, baseline: DataFrame, pricing: DataFrame) -> None:
-    """Store the scores and their summary, if the current policy reproduces the pricing KPIs."""
-    scores = materialize(scenarios.scenario_scores(baseline))
+    """Store the scores and their summary, and both again under every stated elasticity.
+
+    Nothing is written unless the current policy reproduces the pricing KPIs.
+    """
+    assumed = materialize(scenarios.scores_under_assumptions(baseline))
+    scores = declared_columns("scenario_scores", assumed.filter(assumed.elasticity_assumption == CENTRAL_ELASTICITY))
     require_passed(reconciliation.reconcile_scenarios(scores, pricing), "scenario_scores")
-    summary = scenarios.scenario_summary(scores, scenarios.scenario_levers(baseline))
+    tables = {
+        "scenario_scores": scores,
+        "scenario_summary": scenarios.scenario_summary(scores, scenarios.scenario_levers(baseline)),
+        "scenario_assumption_scores": assumed,
+        "scenario_assumption_report": scenarios.assumption_report(assumed),
+    }
     uncovered = pricing.select("family").join(baseline, "family", "left_anti")
     together(
         warehouse.spark,
-        lambda: warehouse.write_all(scenario_scores=scores, scenario_summary=summary),
+        lambda: warehouse.write_all(**tables),
         lambda: warehouse.write_findings("uncovered_families", uncovered),
     )
 
@@ -34,7 +47,7 @@ def publish_commercial_model(
     pricing: DataFrame,
     economics: DataFrame,
 ) -> None:
-    """Store the two marts, their two dimensions and the provenance of their measures.
+    """Store the two marts, their two dimensions and the provenance and lineage of their measures.
 
     `months` are the priced ledger's monthly totals. Nothing is written unless every measure has a provenance.
     """
@@ -46,10 +59,6 @@ def publish_commercial_model(
     for fact in facts.values():
         marts.labels(fact)
 
-    def publish_facts() -> None:
-        warehouse.write_all(**facts)
-        warehouse.write("measure_provenance", marts.measure_provenance({name: warehouse.read(name) for name in facts}))
-
     def publish_dimensions() -> None:
         sourcing = materialize(family_sourcing(families, suppliers))
         warehouse.write_all(
@@ -57,14 +66,35 @@ def publish_commercial_model(
             supplier_dimension=supplier_dimension(suppliers, sourcing),
         )
 
-    together(warehouse.spark, publish_facts, publish_dimensions)
+    together(warehouse.spark, lambda: warehouse.write_all(**facts), publish_dimensions)
+    stored = {name: warehouse.read(name) for name in facts}
+    warehouse.write_all(
+        measure_provenance=marts.measure_provenance(stored),
+        measure_lineage=marts.measure_lineage(stored, warehouse.read("family_dimension")),
+    )
 
 
 def load_commercial_model(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The five stored tables that a dashboard needs, by name, each checked against its declaration."""
+    """The stored tables that a dashboard needs, by name, each checked against its declaration."""
     return {name: warehouse.read(name) for name in outputs_of("commercial_monthly_mart")}
 
 
+def cockpit_pages(
+    warehouse: Warehouse,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    sourcing_group: str | None = None,
+) -> DataFrame:
+    """The cockpit's panels from the stored model, optionally within a range of months and one sourcing group."""
+    model = load_commercial_model(warehouse)
+    traced = {row.measure for row in model["measure_lineage"].collect()}
+    if untraced := sorted(cockpit.PANEL_MEASURES - traced):
+        raise SchemaError(f"measure_lineage has no entry for {', '.join(untraced)}")
+    families = model["family_dimension"]
+    mart = cockpit.select_slice(model["commercial_monthly_mart"], families, first_month, last_month, sourcing_group)
+    return cockpit.panels(mart, families)
+
+
 def publish_reconciliation(warehouse: Warehouse, results: DataFrame) -> None:
     """Store the results of `reconcile_layers`, and then fail the run if any audit failed."""
     warehouse.write("layer_reconciliation", results)

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.errors import MissingTableError, TallyshelfError
 from tallyshelf.jobs import forecasting, management, preparation, pricing, procurement, promotions, reporting, stock
+from tallyshelf.operators.baselines import split_holdout
 from tallyshelf.operators.features import store_profiles
 from tallyshelf.operators.frames import literal_frame
 from tallyshelf.operators.kpis import store_day_totals
-from tallyshelf.operators.reconciliation import require_one_to_one
+from tallyshelf.operators.reconciliation import require_same_days
 from tallyshelf.operators.scenarios import scenario_baseline
 from tallyshelf.operators.suppliers import family_sourcing
 from tallyshelf.sources.catalog import outputs_of
-from tallyshelf.sources.inputs import Inputs
-from tallyshelf.sources.scratch import materialize
+from tallyshelf.sources.inputs import Inputs, TrackedInputs
+from tallyshelf.sources.scratch import materialize, scratch_scope
 from tallyshelf.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,8 @@ def _sales_kpis(stored: Warehouse, raw: Inputs) -> None:
 
 
 def _training(stored: Warehouse, raw: Inputs) -> None:
-    forecasting.train_demand_model(stored, raw, stored.read("cleaned_sales"))
+    training, holdout = split_holdout(stored.read("cleaned_sales"), stored.read_last_months("cleaned_sales", 2))
+    forecasting.train_demand_model(stored, raw, training, holdout)
 
 
 def _forecast(stored: Warehouse, raw: Inputs) -> None:
@@ -95,7 +97,7 @@ def _scenarios(stored: Warehouse, raw: Inputs) -> None:
 
 def _commercial_model(stored: Warehouse, raw: Inputs) -> None:
     months = stored.read("ledger_months")
-    require_one_to_one(months, stored.read("stock_ledger"), stored.read("priced_sales"))
+    require_same_days(months, stored.read("stock_ledger"), stored.read("priced_sales"))
     management.publish_commercial_model(
         stored,
         raw,
@@ -196,10 +198,11 @@ def refresh(
                 raise MissingTableError(f"{stage.name} lacks its input: run {need} first")
         # The record is blanked first and filled last, so a stage that stops halfway counts as not run.
         progress.note(stage.name)
-        inputs = Inputs(spark, input_dir)
-        stage.run(warehouse, inputs)
+        inputs = TrackedInputs(spark, input_dir)
+        with scratch_scope(spark):
+            stage.run(warehouse, inputs)
         row_count = warehouse.read(stage.name).count()
-        progress.note(stage.name, attempt=attempt, rows=row_count, sources=inputs.versions_used())
+        progress.note(stage.name, attempt=attempt, rows=row_count, sources=inputs.versions)
 
     rows = [
         (name, STAGE_NAMES.index(name) + 1, record["attempt"], record["rows"])

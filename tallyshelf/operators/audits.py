@@ -1,6 +1,6 @@
 """The identities that each layer's own figures must satisfy. Jobs check them before they write.
 
-Every audit is one aggregation and returns a row per check: check_name, violations, max_deviation, passed.
+Every audit is one aggregation and returns a row per check, with its check_name, violations and whether it passed.
 """
 
 from collections.abc import Iterable, Mapping
@@ -14,6 +14,7 @@ from tallyshelf.functions.ratios import as_column, ratio
 from tallyshelf.keys import SERIES, SERIES_DAY
 from tallyshelf.operators.frames import rows_of
 from tallyshelf.operators.ledger import QUANTITIES
+from tallyshelf.operators.prices import DISCOUNT_RANGE, MINIMUM_DISCOUNT, PRICES
 from tallyshelf.operators.profitability import BRIDGE_EFFECTS
 from tallyshelf.operators.purchasing import QUANTITY_TOLERANCE
 from tallyshelf.operators.sensitivity import FEASIBLE
@@ -21,6 +22,10 @@ from tallyshelf.operators.sensitivity import FEASIBLE
 STOCK_TOLERANCE = 0.001
 # Money is compared relative to its size: a fixed allowance would fail large chains on rounding alone.
 RELATIVE_TOLERANCE = 1e-6
+# What a single priced row may be off by.
+REVENUE_TOLERANCE = 1.0
+PRICE_TOLERANCE = 0.001
+DISCOUNT_TOLERANCE = 1e-6
 
 
 def relative_gap(value: Column | str, expected: Column | str) -> Column:
@@ -38,10 +43,14 @@ def _breaks(rule: Column) -> Column:
     return F.when(~rule, 1.0).otherwise(0.0)
 
 
-def _audit(rows: DataFrame, needs: Iterable[str], deviations: Mapping[str, Column], tolerance: float) -> DataFrame:
+def _require_columns(rows: DataFrame, needs: Iterable[str]) -> None:
     missing = [name for name in needs if name not in rows.columns]
     if missing:
         raise AuditError(f"the audit needs the columns {', '.join(missing)}")
+
+
+def _audit(rows: DataFrame, needs: Iterable[str], deviations: Mapping[str, Column], tolerance: float) -> DataFrame:
+    _require_columns(rows, needs)
     checks = rows_of(
         {
             "check_name": name,
@@ -155,21 +164,74 @@ def audit_promo_economics(economics: DataFrame) -> DataFrame:
     return _audit(economics, [*given, *rebuilt], deviations, RELATIVE_TOLERANCE)
 
 
+def audit_purchase_lines(lines: DataFrame) -> DataFrame:
+    """Whether the dates and quantities of each source line fit together. Copies count once; open lines are sound."""
+    needs = ["order_date", "requested_delivery_date", "receipt_date", "ordered_qty", "received_qty"]
+    ordered_on, due_on, received_on, ordered, received = map(F.col, needs)
+    deviations = {
+        "has_quantity": _breaks(ordered > 0),
+        "due_after_order": _breaks(due_on >= ordered_on),
+        "receipt_after_order": _breaks(received_on >= ordered_on),
+        "whole_receipt": _breaks(received_on.isNull() == received.isNull()),
+        "no_negative_receipt": _breaks(received >= 0),
+        "no_over_delivery": _breaks(received <= ordered + QUANTITY_TOLERANCE),
+    }
+    _require_columns(lines, ["po_line_id", *needs])
+    return _audit(lines.select("po_line_id", *needs).distinct(), needs, deviations, RELATIVE_TOLERANCE)
+
+
 def audit_purchase_orders(fact: DataFrame) -> DataFrame:
-    """Whether each line's dates, quantities, values and flags fit together. An open line breaks no rule."""
+    """Whether the values and flags of a stored purchase order fact follow from its dates, quantities and prices."""
     needs = ["order_date", "requested_delivery_date", "receipt_date", "ordered_qty", "received_qty", "po_unit_price"]
     ordered_on, due_on, received_on, ordered, received, price = map(F.col, needs)
-    derived = {
+    variance = price - F.col("standard_cost")
+    amounts = {
+        "po_value": ordered * price,
+        "received_value": received * price,
+        "ppv_per_unit": variance,
+        "ppv_total": variance * received,
+    }
+    exact = {
         "actual_lead_time_days": F.datediff(received_on, ordered_on),
         "on_time_flag": received_on <= due_on,
         "in_full_flag": received >= ordered - QUANTITY_TOLERANCE,
     }
-    deviations = {
-        "has_quantity": _breaks(ordered > 0),
-        "receipt_after_order": _breaks(received_on >= ordered_on),
-        "no_over_delivery": _breaks(received <= ordered + QUANTITY_TOLERANCE),
-        "po_value": relative_gap("po_value", ordered * price),
-        "ppv_per_unit": relative_gap("ppv_per_unit", price - F.col("standard_cost")),
-        **{name: _breaks(F.col(name).eqNullSafe(value)) for name, value in derived.items()},
+    deviations = {name: _breaks(F.col(name).eqNullSafe(value)) for name, value in exact.items()}
+    for name, value in amounts.items():
+        deviations[name] = F.when(F.isnull(name) & value.isNull(), 0.0).otherwise(relative_gap(name, value))
+    return _audit(fact, [*needs, "standard_cost", *deviations], deviations, RELATIVE_TOLERANCE)
+
+
+def _count_faults(rows: DataFrame, needs: Iterable[str], rules: Mapping[str, Column]) -> DataFrame:
+    """A row per rule with its `rows_checked` and `violations`. A rule that comes out null is broken."""
+    _require_columns(rows, needs)
+    checks = rows_of(
+        {"check_name": name, "rows_checked": F.count("*"), "violations": F.count_if(~rule.eqNullSafe(True))}
+        for name, rule in rules.items()
+    )
+    return rows.agg(checks).withColumn("passed", F.col("violations") == 0)
+
+
+def audit_priced_sales(priced: DataFrame) -> DataFrame:
+    """Whether every row of a stored priced fact keeps to the price rules."""
+    needs = ["units", "onpromotion", "revenue_sim", *PRICES]
+    units, breadth, revenue, list_price, discount, net_price, cost = map(F.col, needs)
+    known, promoted = breadth.isNotNull() & discount.isNotNull(), breadth > 0
+    deepest = MINIMUM_DISCOUNT + DISCOUNT_RANGE
+    in_band = discount.between(MINIMUM_DISCOUNT - DISCOUNT_TOLERANCE, deepest + DISCOUNT_TOLERANCE)
+    rules = {
+        "revenue": F.abs(revenue - units * net_price) < REVENUE_TOLERANCE,
+        "net_above_list": net_price - list_price <= PRICE_TOLERANCE,
+        "unpromoted_discount": known & (promoted | (discount == 0)),
+        "discount_band": known & (~promoted | in_band),
+        "unit_cost": (cost > 0) & ~F.isnan(cost),
     }
-    return _audit(fact, [*needs, *derived, "standard_cost", "po_value", "ppv_per_unit"], deviations, RELATIVE_TOLERANCE)
+    return _count_faults(priced, needs, rules)
+
+
+def audit_ledger_flags(ledger: DataFrame) -> DataFrame:
+    """Whether the two flags in every row of a stored ledger say what its quantities do."""
+    needs = ["stockout_day_sim", "unfulfilled_units_sim", "zero_stock_day_sim", "closing_stock"]
+    stockout, unfulfilled, zero_stock, closing = map(F.col, needs)
+    rules = {"stockout_flag": stockout == (unfulfilled > 0), "zero_stock_flag": zero_stock == (closing <= 0)}
+    return _count_faults(ledger, needs, rules)

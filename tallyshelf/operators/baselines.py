@@ -26,7 +26,7 @@ SAMPLE_PERCENT = 30
 
 
 def _last_date(sales: DataFrame) -> Column:
-    """The latest sale_date as a literal, so that filters on it skip files."""
+    """The latest sale_date as a literal, so that filters on it reach the scan."""
     return F.lit(sales.agg(F.max("sale_date")).first()[0]).cast("date")
 
 
@@ -34,10 +34,14 @@ def _within_last(days: int, last_date: Column) -> Column:
     return F.col("sale_date") > F.date_sub(last_date, days)
 
 
-def split_holdout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows before the last 16 calendar days, and those within them."""
-    held_out = _within_last(HOLDOUT_DAYS, _last_date(rows))
-    return rows.filter(~held_out), rows.filter(held_out)
+def split_holdout(rows: DataFrame, recent: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows before the last 16 calendar days, and those within them.
+
+    If `recent` is a part of the rows that covers those days, the holdout is read from there.
+    """
+    recent = rows if recent is None else recent
+    held_out = _within_last(HOLDOUT_DAYS, _last_date(recent))
+    return rows.filter(~held_out), recent.filter(held_out)
 
 
 def training_sample(sales: DataFrame, max_rows: int = SAMPLE_ROWS) -> DataFrame:

@@ -1,8 +1,8 @@
 """One demand model per store cluster, all trained in the same pass.
 
-The models are ridge regressions on the inputs of the chain-wide model. A regression needs no more of
-its rows than their matrix of cross products, which tasks add up independently. So no task ever holds a
-cluster, however large, and more clusters do not mean more passes.
+The models are ridge regressions on the inputs of the chain-wide model, and like it they start from each series'
+usual level. A regression needs no more of its rows than their matrix of cross products, which tasks add up
+independently. So no task ever holds a cluster, however large, and more clusters do not mean more passes.
 """
 
 from dataclasses import dataclass
@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from tallyshelf.operators.encoding import (
     INPUT_COLUMNS,
     CategoryEncodings,
-    is_trading,
     recency_weight,
     to_units,
     training_examples,
+    usual_level,
+    with_opened,
 )
 
 NO_CLUSTER = "none"
-COEFFICIENTS = "coefficients array<double>, cluster string"
+COEFFICIENTS = "coefficients array<double>, opened boolean, cluster string"
+# A weekday or a promotion moves nothing before a store opens, so a model has coefficients for either state.
+REGIME = ["cluster", "opened"]
 
 # The penalty on standardised inputs. It keeps the many overlapping calendar inputs from cancelling out.
 RIDGE_PENALTY = 0.01
@@ -38,8 +41,8 @@ class ClusterModels:
 
     @classmethod
     def fit(cls, training: DataFrame, folder: str) -> "ClusterModels":
-        """Learn from the rows of `training` whose store had opened, and save one model per cluster in `folder`."""
-        examples = _with_cluster(training_examples(training).filter(is_trading()))
+        """Learn from all rows of `training`, and save one model per cluster in `folder`."""
+        examples = _with_cluster(training_examples(training))
         encodings = CategoryEncodings.fit(examples, f"{folder}/encodings", within=["cluster"])
         coefficients = _solve_ridge(_cross_products(encodings.encode(examples)), RIDGE_PENALTY)
         coefficients.write.parquet(f"{folder}/coefficients", mode="overwrite", partitionBy="cluster")
@@ -52,10 +55,10 @@ class ClusterModels:
         return cls(CategoryEncodings.load(spark, f"{folder}/encodings"), coefficients)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the predicted units as `output`, 0 before a store opens and in a cluster without a model."""
-        modelled = self.encodings.encode(_with_cluster(rows)).join(self.coefficients, "cluster", "left")
+        """Add the predicted units as `output`, 0 in a cluster without a model."""
+        modelled = self.encodings.encode(_with_cluster(with_opened(rows))).join(self.coefficients, REGIME, "left")
         fitted = sum(term * F.get("coefficients", place) for place, term in enumerate(_terms()))
-        units = to_units(F.coalesce(F.when(is_trading(), fitted), F.lit(0.0)))
+        units = to_units(F.coalesce(usual_level() + fitted, F.lit(0.0)))
         return modelled.select(*rows.columns, units.alias(output))
 
 
@@ -71,31 +74,31 @@ def _terms() -> list[Column]:
 
 
 def _cross_products(examples: DataFrame) -> DataFrame:
-    """Per cluster and matrix `cell`, the weighted sum of products of the terms and the target."""
+    """Per regime and matrix `cell`, the weighted sum of products of the terms and what the level leaves."""
 
     def add_up(batches):
         totals = {}
         for batch in batches:
-            values = np.column_stack(batch.drop_columns(["cluster", "weight"]).columns)
+            values = np.column_stack(batch.drop_columns([*REGIME, "weight"]).columns)
             weighted = values * batch["weight"].to_numpy()[:, None]
-            clusters = batch["cluster"].to_pandas()
-            for cluster, members in clusters.groupby(clusters).indices.items():
-                totals[cluster] = totals.get(cluster, 0.0) + values[members].T @ weighted[members]
-        for cluster, total in totals.items():
-            yield pa.record_batch({"cluster": [cluster], "products": [total.ravel()]})
+            for regime, members in batch.select(REGIME).to_pandas().groupby(REGIME).indices.items():
+                totals[regime] = totals.get(regime, 0.0) + values[members].T @ weighted[members]
+        for (cluster, opened), total in totals.items():
+            yield pa.record_batch({"cluster": [cluster], "opened": [bool(opened)], "products": [total.ravel()]})
 
     terms = (term.alias(f"term_{place}") for place, term in enumerate(_terms()))
+    rest = (F.col("target") - usual_level()).alias("rest")
     return (
-        examples.select("cluster", recency_weight().alias("weight"), *terms, "target")
-        .mapInArrow(add_up, "cluster string, products array<double>")
-        .select("cluster", F.posexplode("products").alias("cell", "product"))
-        .groupBy("cluster", "cell")
+        examples.select(*REGIME, recency_weight().alias("weight"), *terms, rest)
+        .mapInArrow(add_up, "cluster string, opened boolean, products array<double>")
+        .select(*REGIME, F.posexplode("products").alias("cell", "product"))
+        .groupBy(*REGIME, "cell")
         .agg(F.sum("product").alias("product"))
     )
 
 
 def _solve_ridge(cross_products: DataFrame, penalty: float) -> DataFrame:
-    """The coefficients of each cluster, the unpenalised constant first, from its one small matrix."""
+    """The coefficients of each regime, the unpenalised constant first, from its one small matrix."""
 
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
         products = cells.sort_values("cell")["product"].to_numpy()
@@ -108,6 +111,6 @@ def _solve_ridge(cross_products: DataFrame, penalty: float) -> DataFrame:
         penalised = covariance[np.ix_(varying, varying)] + np.diag(penalty * variances[varying])
         slopes[varying] = np.linalg.solve(penalised, covariance[varying, -1])
         coefficients = [means[-1] - slopes @ means[:-1], *slopes]
-        return pd.DataFrame({"coefficients": [coefficients], "cluster": [cells["cluster"].iloc[0]]})
+        return cells[REGIME].head(1).assign(coefficients=[coefficients])
 
-    return cross_products.groupBy("cluster").applyInPandas(solve, COEFFICIENTS)
+    return cross_products.groupBy(REGIME).applyInPandas(solve, COEFFICIENTS)

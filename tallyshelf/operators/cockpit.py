@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.quantities import exact_sum, exact_sums, sum_or_zero, sums
-from tallyshelf.functions.ratios import percent, ratio, weighted_mean
-from tallyshelf.operators.frames import UNKNOWN, overall, with_totals_over
+from tallyshelf.functions.ratios import percent, ratio, significant, weighted_mean
+from tallyshelf.operators.frames import UNKNOWN, overall, rows_of, with_totals_over
+from tallyshelf.operators.marts import PROMOTION_MEASURES
 from tallyshelf.operators.merge import with_stores
 from tallyshelf.operators.ordering import number_few_rows
 
@@ -20,6 +21,20 @@ _HEADLINES = [
     "fulfillment_pct",
     "oos_day_rate_pct",
 ]
+SHORTLIST = 10
+
+# The stored measures that the panels draw on. None may be shown without its lineage.
+PANEL_MEASURES = {
+    "revenue_sim",
+    "gross_margin_sim",
+    "markdown_value_sim",
+    "list_revenue_sim",
+    "observed_units",
+    "fulfilled_units_sim",
+    "stockout_days_sim",
+    "avg_inventory_value_sim",
+    *PROMOTION_MEASURES,
+}
 
 
 def _totals() -> list[Column]:
@@ -94,6 +109,48 @@ def mart_rollups(commercial: DataFrame) -> DataFrame:
     return ranked.select(*members.columns, F.col("position").alias("revenue_rank"))
 
 
+def panels(commercial: DataFrame, family_dimension: DataFrame) -> DataFrame:
+    """The monthly trends and the family lists for every year and sourcing group, and for '(all)' of either."""
+    keys = ["period", "sourcing_group"]
+    gap = F.col("estimated_observational_uplift_pct") - F.col("break_even_uplift_pct_sim")
+    cells = (
+        commercial.groupBy("month_start", "family")
+        .agg(*_totals())
+        .join(family_dimension.select("family", "sourcing_group", gap.alias("gap")), "family", "left")
+        .withColumn("period", F.date_format("month_start", "yyyy"))
+    )
+    grains = {"month": F.date_format("month_start", "yyyy-MM"), "family": F.col("family")}
+    members = (
+        with_totals_over(cells, *keys)
+        .select("*", rows_of({"grain": grain, "member": member} for grain, member in grains.items()))
+        .groupBy(*keys, "grain", "member")
+        .agg(*_totals(), F.max("gap").alias("gap"))
+        .withColumns(_rates())
+    )
+    # Each panel's grain and measure, and whether it lists the lowest (1), the highest (-1) or all members (0).
+    layout = {
+        "monthly_revenue": ("month", "revenue_sim", 0),
+        "monthly_margin": ("month", "gross_margin_pct", 0),
+        "monthly_inventory": ("month", "avg_inventory_value_sim", 0),
+        "family_margin": ("family", "gross_margin_pct", 0),
+        "family_markdown": ("family", "markdown_pct", 0),
+        "uplift_gap": ("family", "gap", 0),
+        "top_revenue": ("family", "revenue_sim", -1),
+        "highest_oos": ("family", "oos_day_rate_pct", -1),
+        "lowest_fulfillment": ("family", "fulfillment_pct", 1),
+    }
+    shown = rows_of(
+        {"panel": panel, "panel_value": F.when(F.col("grain") == grain, F.col(measure)), "direction": direction}
+        for panel, (grain, measure, direction) in layout.items()
+    )
+    values = members.select(*keys, "member", shown).dropna(subset="panel_value")
+    best_first = significant(F.col("direction") * F.col("panel_value"))
+    ranked = number_few_rows(values, [best_first, "member"], within=[*keys, "panel"])
+    position = F.when(F.col("direction") != 0, F.col("position").cast("int")).alias("list_position")
+    listed = ranked.filter((F.col("direction") == 0) | (F.col("position") <= SHORTLIST))
+    return listed.select(*keys, "panel", "member", "panel_value", position)
+
+
 def supplier_rollup(procurement: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The procurement mart by supplier, beside its agreed terms.
 

@@ -1,6 +1,7 @@
 """The monthly commercial model that dashboards read, and what each of its measures rests on."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,30 +30,49 @@ TIER_SUFFIXES = {
     "OBSERVATIONAL_ESTIMATE": " (observational estimate)",
 }
 
-# The tier of every measure of the commercial mart, the procurement mart and the promotion figures.
-MEASURE_TIERS = {
-    "observed_units": "REAL",
-    "fulfilled_units_sim": "SIMULATED",
-    "unfulfilled_units_sim": "SIMULATED",
-    "revenue_sim": "SIMULATED",
-    "list_revenue_sim": "SIMULATED",
-    "markdown_value_sim": "DERIVED",
-    "cogs_sim": "SIMULATED",
-    "gross_margin_sim": "DERIVED",
-    "avg_inventory_units_sim": "SIMULATED",
-    "avg_inventory_value_sim": "SIMULATED",
-    "stockout_days_sim": "SIMULATED",
-    "promo_days": "REAL",
-    "ordered_qty_sim": "SIMULATED",
-    "received_qty_sim": "SIMULATED",
-    "po_value_sim": "SIMULATED",
-    "ppv_total_sim": "SIMULATED",
-    "on_time_lines_sim": "SIMULATED",
-    "in_full_lines_sim": "SIMULATED",
-    "avg_lead_time_days_sim": "SIMULATED",
-    "break_even_uplift_pct_sim": "DERIVED",
-    "estimated_observational_uplift_pct": "OBSERVATIONAL_ESTIMATE",
+
+class Lineage(NamedTuple):
+    """What a measure rests on: its provenance tier, the stage that it comes from, and a note for its readers."""
+
+    tier: str
+    stage: str
+    note: str
+
+
+_LINES = "purchase_order_fact"
+PROMOTION_MEASURES = ["break_even_uplift_pct_sim", "estimated_observational_uplift_pct"]
+
+# Every measure of the commercial mart, the procurement mart and the promotion figures.
+LINEAGE = {
+    "observed_units": Lineage("REAL", "merged_sales", "Units sold as recorded. A quantity and not money."),
+    "fulfilled_units_sim": Lineage("SIMULATED", "stock_ledger", "The recorded units that the modelled stock covers."),
+    "unfulfilled_units_sim": Lineage(
+        "SIMULATED", "stock_ledger", "A shortage of the modelled stock. It is not lost sales: these units were sold."
+    ),
+    "revenue_sim": Lineage("SIMULATED", "pricing_kpis", "Fulfilled units at the modelled net price."),
+    "list_revenue_sim": Lineage("SIMULATED", "pricing_kpis", "Fulfilled units at the modelled list price."),
+    "markdown_value_sim": Lineage("DERIVED", "pricing_kpis", "List revenue less revenue."),
+    "cogs_sim": Lineage("SIMULATED", "pricing_kpis", "Fulfilled units at the price book's cost."),
+    "gross_margin_sim": Lineage("DERIVED", "pricing_kpis", "Revenue less the cost of goods."),
+    "avg_inventory_units_sim": Lineage("SIMULATED", "stock_ledger", "The mean of the ledger's daily closing stock."),
+    "avg_inventory_value_sim": Lineage("SIMULATED", "stock_ledger", "The mean closing stock at the price book's cost."),
+    "stockout_days_sim": Lineage("SIMULATED", "stock_ledger", "Days on which the modelled stock fell short."),
+    "promo_days": Lineage("REAL", "merged_sales", "Days on which an item of the family was recorded as promoted."),
+    "ordered_qty_sim": Lineage("SIMULATED", _LINES, "What the lines received in the month had ordered."),
+    "received_qty_sim": Lineage("SIMULATED", _LINES, "What those lines delivered."),
+    "po_value_sim": Lineage("SIMULATED", _LINES, "The ordered quantity at the agreed price."),
+    "ppv_total_sim": Lineage("SIMULATED", _LINES, "Agreed price less standard cost, on the received quantity."),
+    "on_time_lines_sim": Lineage("SIMULATED", _LINES, "Lines received by their requested date."),
+    "in_full_lines_sim": Lineage("SIMULATED", _LINES, "Lines that delivered all that was ordered."),
+    "avg_lead_time_days_sim": Lineage("SIMULATED", _LINES, "The mean of the days from order to receipt."),
+    "break_even_uplift_pct_sim": Lineage(
+        "DERIVED", "break_even_grid", "The volume that the modelled discount must add to keep the margin."
+    ),
+    "estimated_observational_uplift_pct": Lineage(
+        "OBSERVATIONAL_ESTIMATE", "promo_uplift", "Promoted against comparable days. An association; it is not causal."
+    ),
 }
+MEASURE_TIERS = {measure: lineage.tier for measure, lineage in LINEAGE.items()}
 
 
 def commercial_mart(months: DataFrame) -> DataFrame:
@@ -95,13 +115,12 @@ def procurement_mart(orders: DataFrame) -> DataFrame:
 
 def family_dimension(pricing: DataFrame, economics: DataFrame, families: DataFrame, sourcing: DataFrame) -> DataFrame:
     """Each selling family with its price book entry, supplier, margin and promotion figures."""
-    promotion_figures = ["break_even_uplift_pct_sim", "estimated_observational_uplift_pct"]
     costs = product_costs(families)
     return (
         with_family_group(pricing, families)
         .join(costs, "family")
         .join(sourcing, "family")
-        .join(economics.select("family", *promotion_figures), "family", "left")
+        .join(economics.select("family", *PROMOTION_MEASURES), "family", "left")
         .select(
             "family",
             "family_group",
@@ -110,7 +129,7 @@ def family_dimension(pricing: DataFrame, economics: DataFrame, families: DataFra
             "primary_supplier_id",
             "gross_margin_pct_sim",
             "markdown_pct_sim",
-            *promotion_figures,
+            *PROMOTION_MEASURES,
         )
     )
 
@@ -148,3 +167,26 @@ def measure_provenance(marts: Mapping[str, DataFrame], tiers: Mapping[str, str]
         return mart.agg(measures)
 
     return union_all(describe(name, mart) for name, mart in marts.items())
+
+
+def measure_lineage(marts: Mapping[str, DataFrame], family_dimension: DataFrame) -> DataFrame:
+    """Every measure of the marts, and the two on promotions, traced to its stage and with its rows and nulls."""
+
+    def describe(name: str, table: DataFrame) -> DataFrame:
+        measures = rows_of(
+            {
+                "measure": measure,
+                "model_table": name,
+                "provenance_tier": LINEAGE[measure].tier,
+                "label": label,
+                "source_stage": LINEAGE[measure].stage,
+                "note": LINEAGE[measure].note,
+                "row_count": F.count("*"),
+                "null_count": F.count_if(F.isnull(measure)),
+            }
+            for measure, label in labels(table).items()
+        )
+        return table.agg(measures)
+
+    tables = {**marts, "family_dimension": family_dimension.select(*PROMOTION_MEASURES)}
+    return union_all(describe(name, table) for name, table in tables.items())

@@ -41,6 +41,12 @@ def _discount() -> Column:
     return F.when(F.col("onpromotion") > 0, MINIMUM_DISCOUNT + DISCOUNT_RANGE * exposure).otherwise(0.0)
 
 
+def promotion_breadths(sales: DataFrame) -> DataFrame:
+    """The `frequency` of each number of promoted items in each family."""
+    promoted = sales.filter(F.col("onpromotion") > 0)
+    return promoted.groupBy("family", "onpromotion").agg(F.count("*").alias("frequency"))
+
+
 @dataclass(frozen=True)
 class PriceRules:
     """All that is needed to price a sales row: each family's terms and each store's price level."""
@@ -51,8 +57,12 @@ class PriceRules:
     @classmethod
     def fit(cls, sales: DataFrame, families: DataFrame, store_index: DataFrame) -> "PriceRules":
         """Complete the price book by the breadth at which each family's discount is deepest."""
-        promoted = sales.filter(F.col("onpromotion") > 0)
-        breadths = count_quantile(promoted, "family", "onpromotion", FULL_BREADTH_QUANTILE)
+        return cls.from_breadths(promotion_breadths(sales), families, store_index)
+
+    @classmethod
+    def from_breadths(cls, histogram: DataFrame, families: DataFrame, store_index: DataFrame) -> "PriceRules":
+        """Like `fit`, from the `promotion_breadths` of the sales."""
+        breadths = count_quantile(histogram, "family", "onpromotion", FULL_BREADTH_QUANTILE)
         terms = families.join(breadths, "family", "left")
         terms = terms.select("family", "base_price", "cost_ratio", F.col("quantile").alias("full_breadth"))
         return cls(materialize(terms), store_index)

@@ -62,9 +62,8 @@ def exact_quantile(frame: DataFrame, key: str, value: str, fraction: float) -> D
     return neighbours.select(key, quantile.alias("quantile"))
 
 
-def count_quantile(frame: DataFrame, key: str, count: str, fraction: float) -> DataFrame:
-    """Like `exact_quantile`, in one pass, for a count of items, which has few distinct values."""
-    histogram = frame.groupBy(key, count).agg(F.count("*").alias("frequency"))
+def count_quantile(histogram: DataFrame, key: str, count: str, fraction: float) -> DataFrame:
+    """Like `exact_quantile`, for a count of items, which has few distinct values, from each value's `frequency`."""
     return histogram.groupBy(key).agg(F.percentile(count, fraction, F.col("frequency")).alias("quantile"))
 
 

@@ -1,12 +1,12 @@
 """Three commercial policies played through against the current one. They are what-ifs and not forecasts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.quantities import sums
+from tallyshelf.functions.quantities import snap_to_zero, sums
 from tallyshelf.functions.ratios import clip, percent, ratio, weighted_mean, without_noise
-from tallyshelf.operators.frames import overall, rows_of
-from tallyshelf.operators.sensitivity import CENTRAL_ELASTICITY
+from tallyshelf.operators.frames import overall, rows_of, union_all
+from tallyshelf.operators.sensitivity import CENTRAL_ELASTICITY, ELASTICITIES
 
 BASELINE = "S0_baseline"
 
@@ -17,6 +17,18 @@ STOCKOUT_QUANTILE = 0.75
 # Growth promotion changes the price of the families whose uplift clears break-even by this much.
 GROWTH_PRICE_CHANGE_PCT = -5.0
 
+DESCRIPTIONS = {
+    BASELINE: "The current policy: no lever is moved for any family.",
+    "S1_margin_protection": f"Take {DISCOUNT_CUT:.0%} off the discount of the families with a margin below the median.",
+    "S2_availability_first": "Buy from the more reliable supplier for the families whose stockout rate is at or above "
+    f"the {STOCKOUT_QUANTILE} quantile.",
+    "S3_growth_promotion": f"Cut the price by {-GROWTH_PRICE_CHANGE_PCT:g}% for the families whose estimated uplift "
+    "clears break-even.",
+}
+
+# A change in percent this close to zero is rounding noise.
+CHANGE_NOISE = 1e-9
+
 _UNTOUCHED = {"price_change_pct": 0.0, "cost_factor": 1.0, "shortfall_factor": 1.0}
 _COMPARED = ["revenue", "gross_margin", "markdown_value", "procurement_spend", "avg_inventory_value"]
 
@@ -145,12 +157,7 @@ def scenario_summary(scores: DataFrame, levers: DataFrame) -> DataFrame:
         "family", *(F.col(f"{name}_sim").alias(f"current_{name}") for name in _COMPARED)
     )
     touched = (F.col("price_change_pct") != 0) | (F.col("cost_factor") != 1)
-    changes = [
-        percent(F.sum(F.col(f"{name}_sim") - F.col(f"current_{name}")), F.sum(f"current_{name}")).alias(
-            f"{name}_change_vs_baseline_pct"
-        )
-        for name in _COMPARED
-    ]
+    changes = [_change(name).alias(f"{name}_change_vs_baseline_pct") for name in _COMPARED]
     return (
         scores.join(levers.select("scenario", "family", touched.alias("touched")), ["scenario", "family"])
         .join(current, "family")
@@ -164,3 +171,35 @@ def scenario_summary(scores: DataFrame, levers: DataFrame) -> DataFrame:
             *changes,
         )
     )
+
+
+def scores_under_assumptions(baseline: DataFrame) -> DataFrame:
+    """The scores under each stated elasticity, every row with that assumption and its policy's description."""
+    described = F.coalesce(*(F.when(F.col("scenario") == name, text) for name, text in DESCRIPTIONS.items()))
+    assumed = (scenario_scores(baseline, one).withColumn("elasticity_assumption", F.lit(one)) for one in ELASTICITIES)
+    return union_all(assumed).withColumn("scenario_description", described)
+
+
+def assumption_report(assumed: DataFrame) -> DataFrame:
+    """Each policy's totals under each elasticity, and whether its verdict on margin is the same under all of them."""
+    compared = ["revenue", "gross_margin"]
+    same_family = Window.partitionBy("elasticity_assumption", "family")
+    current = {
+        f"current_{name}": F.max(F.when(F.col("scenario") == BASELINE, F.col(f"{name}_sim"))).over(same_family)
+        for name in compared
+    }
+    changes = (snap_to_zero(_change(name), CHANGE_NOISE).alias(f"{name}_change_vs_baseline_pct") for name in compared)
+    same_policy = Window.partitionBy("scenario")
+    verdicts = F.min("raises_margin").over(same_policy), F.max("raises_margin").over(same_policy)
+    return (
+        assumed.withColumns(current)
+        .groupBy("scenario", "elasticity_assumption", "scenario_description")
+        .agg(*sums(*(f"{name}_sim" for name in _COMPARED)), *changes)
+        .withColumn("raises_margin", F.coalesce(F.col("gross_margin_change_vs_baseline_pct") > 0, F.lit(False)))
+        .withColumn("depends_on_assumption", verdicts[0] != verdicts[1])
+    )
+
+
+def _change(name: str) -> Column:
+    """Aggregate: by how many percent a total differs from that of the current policy."""
+    return percent(F.sum(F.col(f"{name}_sim") - F.col(f"current_{name}")), F.sum(f"current_{name}"))

@@ -32,6 +32,6 @@ def days_of_month() -> Column:
 
 
 def days_present(sales: DataFrame) -> DataFrame:
-    """The `dates` on which each series has a row, as one set per month_start, with the `last_date` of them."""
+    """The `dates` on which each series has a row, as one set per month_start, with their `rows` and `last_date`."""
     months = sales.groupBy(*SERIES, month_start("sale_date").alias("month_start"))
-    return months.agg(days_of_month().alias("dates"), F.max("sale_date").alias("last_date"))
+    return months.agg(days_of_month().alias("dates"), F.count("*").alias("rows"), F.max("sale_date").alias("last_date"))

@@ -7,15 +7,21 @@ ruled by the days with the smallest baselines.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.quantities import sums
 from tallyshelf.functions.ratios import percent, percent_change, percent_true, ratio
 from tallyshelf.keys import SERIES_DAY, STORE_DAY
-from tallyshelf.operators.frames import overall
+from tallyshelf.operators.frames import ALL, overall, rows_of
 from tallyshelf.operators.matching import LEVELS
 from tallyshelf.operators.ordering import number_rows
 from tallyshelf.sources.scratch import materialize
 
 DECILES = 10
 
+PLACEBO_WARNING = (
+    "The placebo tests the method on days without a promotion. It is not a lower bound of the effect, "
+    "and must not be subtracted from the real uplift."
+)
+
 
 def is_matched_promotion() -> Column:
     """A promoted day for which comparable days were found."""
@@ -158,3 +164,28 @@ def chain_summary(uplift: DataFrame, falsified: DataFrame, displaced: DataFrame,
         )
         .select("uplift_pct", "placebo_uplift_pct", "displacements.*", "extremes.*")
     )
+
+
+def diagnostics_report(uplift: DataFrame, falsified: DataFrame, displaced: DataFrame) -> DataFrame:
+    """Real uplift, placebo and displacement of each family and of the chain, with the totals behind every figure."""
+    ratios = {
+        "real_estimated_uplift_pct": ("observed_units_on_promo", "expected_units_observational"),
+        "placebo_estimated_uplift_pct": ("placebo_observed_units", "placebo_expected_units"),
+    }
+    of_others = []
+    for kind in ("real", "placebo"):
+        names = {units: f"cross_family_{units}_{kind}" for units in ("observed_units", "expected_units")}
+        of_others += [_total(units, F.col("event_kind") == kind).alias(name) for units, name in names.items()]
+        ratios[f"cross_family_displacement_{kind}_pct"] = tuple(names.values())
+    totals = ["placebo_days", *(name for pair in ratios.values() for name in pair)]
+    coverage = "placebo_calendar_coverage_pct"
+    scopes = rows_of([{"scope": "family", "family": F.col("family")}, {"scope": "chain", "family": ALL}])
+    return (
+        uplift.join(falsified, "family")
+        .join(displaced.groupBy("family").agg(*of_others), "family", "left")
+        .select(scopes, *totals, coverage)
+        .groupBy("scope", "family")
+        .agg(*sums(*totals), F.max(coverage).alias(coverage))
+        .withColumns({name: percent_change(*pair) for name, pair in ratios.items()})
+        .withColumn("interpretation_warning", F.lit(PLACEBO_WARNING))
+    )

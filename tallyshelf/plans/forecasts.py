@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshelf.jobs import forecasting, preparation, reporting
+from tallyshelf.jobs import forecasting, preparation, procurement, reporting, stock
 from tallyshelf.operators import baselines, features, forecast_review, merge
 from tallyshelf.operators.demand_model import Boosting
 from tallyshelf.plans.layers import Layers
 from tallyshelf.session import together
 from tallyshelf.sources.filesystem import Location
 from tallyshelf.sources.inputs import Inputs
-from tallyshelf.sources.scratch import application_folder
+from tallyshelf.sources.scratch import application_folder, frees_scratch
 from tallyshelf.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def _model_record(layers: Layers) -> Location:
 
 
 def _train(layers: Layers, warehouse: Warehouse, boosting: Boosting = Boosting()) -> Warehouse:
-    forecasting.train_demand_model(warehouse, layers, layers.model_history, boosting)
+    forecasting.train_demand_model(warehouse, layers, *baselines.split_holdout(layers.model_history), boosting)
     _model_record(layers).write_json({"warehouse": warehouse.folder.uri})
     return warehouse
 
@@ -44,6 +44,7 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.holdout_forecasts(Inputs(spark, data_dir)["daily_sales"])
 
 
+@frees_scratch
 def baseline_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The RMSLE of the three rules on the holdout."""
     warehouse = Warehouse(spark, output_dir)
@@ -61,6 +62,7 @@ def forecast_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.training_sample(Inputs(spark, data_dir)["daily_sales"])
 
 
+@frees_scratch
 def forecast_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -68,6 +70,7 @@ def forecast_holdout(
     return _train(Layers(spark, data_dir), Warehouse(spark, output_dir), boosting).read("forecast_holdout")
 
 
+@frees_scratch
 def forecast_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The demand model against the three rules on the same holdout."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -76,6 +79,7 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str, output_dir: st
     return warehouse.read("forecast_model_comparison")
 
 
+@frees_scratch
 def forecast_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each feature's share of the demand model's gain."""
     warehouse = Warehouse(spark, output_dir)
@@ -84,12 +88,14 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str, output_dir:
     return warehouse.read("forecast_feature_importance")
 
 
+@frees_scratch
 def forecast_error_by_family(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The demand model's holdout error and bias for each family."""
     model_store = _model_store(Layers(spark, data_dir), Warehouse(spark, output_dir))
     return forecast_review.errors_by(model_store.read("forecast_holdout"), "family")
 
 
+@frees_scratch
 def forecast_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The forecast of the coming days by the saved demand model."""
     warehouse = Warehouse(spark, output_dir)
@@ -97,6 +103,7 @@ def forecast_publish(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.read("forecast_publish")
 
 
+@frees_scratch
 def actual_and_forecast_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily actual, validation and forecast totals on one calendar."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -111,6 +118,7 @@ def forecast_vs_recent_demand(spark: SparkSession, data_dir: str, output_dir: st
     return forecast_review.against_recent_demand(warehouse.read("forecast_publish"), layers.sales, "family")
 
 
+@frees_scratch
 def star_schema_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Actual and forecast sales stored as a star schema, with a row on each stored table."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -123,8 +131,33 @@ def star_schema_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     return warehouse.read("star_schema_export")
 
 
+@frees_scratch
 def forecast_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The holdout predictions of a separate model for each store cluster."""
     warehouse = Warehouse(spark, output_dir)
     forecasting.train_cluster_models(warehouse, Layers(spark, data_dir).model_history)
     return warehouse.read("forecast_by_cluster")
+
+
+@frees_scratch
+def forecast_order_proposal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Orders in whole lots that cover the published forecast, net of stock on hand and deliveries still due."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
+
+    def publish_stock() -> None:
+        procurement.publish_purchase_orders(warehouse, layers)
+        stock.publish_ledger(warehouse, layers.priced_sales, warehouse.read("purchase_order_fact"))
+
+    together(spark, lambda: _publish(layers, warehouse), publish_stock)
+    procurement.publish_order_proposal(warehouse, layers)
+    return warehouse.read("forecast_order_proposal")
+
+
+@frees_scratch
+def forecast_monitoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """The weekly error that the demand model would have had in service, retrained at the start of every quarter."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
+    forecasting.monitor_demand_model(warehouse, layers, layers.model_history, boosting)
+    return warehouse.read("forecast_monitoring")

@@ -13,7 +13,7 @@ from tallyshelf.operators.profitability import margin_bridge
 from tallyshelf.operators.sensitivity import break_even_grid
 from tallyshelf.plans.layers import Layers
 from tallyshelf.session import together
-from tallyshelf.sources.scratch import cached, materialize
+from tallyshelf.sources.scratch import cached, frees_scratch, materialize, scratch_scope
 from tallyshelf.sources.warehouse import Warehouse
 
 
@@ -32,6 +32,7 @@ def scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_scores(Layers(spark, data_dir).scenario_baseline)
 
 
+@frees_scratch
 def scenario_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three commercial policies against the current one."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -39,17 +40,35 @@ def scenario_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.read("scenario_summary")
 
 
+@frees_scratch
+def scenario_assumption_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every policy under each stated elasticity, and whether its verdict on margin depends on that assumption."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
+    management.publish_scenarios(warehouse, layers.scenario_baseline, layers.pricing_kpis)
+    return warehouse.read("scenario_assumption_report")
+
+
+def _published_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        layers = Layers(spark, data_dir).keep_months()
+        (pricing, economics), _ = together(
+            spark,
+            layers.stock_and_promotions,
+            partial(reconciliation.require_same_days, layers.months, layers.priced_sales),
+        )
+        management.publish_commercial_model(
+            warehouse, layers, months=layers.months, orders=layers.orders, pricing=pricing, economics=economics
+        )
+    return warehouse
+
+
 def commercial_monthly_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sales, money and stock per month and series, published with the rest of the dashboards' model."""
-    layers, warehouse = Layers(spark, data_dir).keep_months(), Warehouse(spark, output_dir)
-    reconciliation.require_one_to_one(layers.months, layers.priceable_sales)
-    pricing, economics = layers.stock_and_promotions()
-    management.publish_commercial_model(
-        warehouse, layers, months=layers.months, orders=layers.orders, pricing=pricing, economics=economics
-    )
-    return warehouse.read("commercial_monthly_mart")
+    return _published_model(spark, data_dir, output_dir).read("commercial_monthly_mart")
 
 
+@frees_scratch
 def procurement_monthly_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Received purchase lines per month, store, family and supplier."""
     warehouse = Warehouse(spark, output_dir)
@@ -63,6 +82,7 @@ def family_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.family_dimension(*layers.stock_and_promotions(), layers["product_families"], layers.sourcing)
 
 
+@frees_scratch
 def measure_provenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What every mart measure rests on, with its label and a control total."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -71,6 +91,24 @@ def measure_provenance(spark: SparkSession, data_dir: str, output_dir: str | Non
     return warehouse.read("measure_provenance")
 
 
+def measure_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every measure of the stored model traced to its source stage, with its tier, label and note."""
+    return _published_model(spark, data_dir, output_dir).read("measure_lineage")
+
+
+def cockpit_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    sourcing_group: str | None = None,
+) -> DataFrame:
+    """The cockpit's trends and family lists per year and sourcing group, read from the model once it is stored."""
+    warehouse = _published_model(spark, data_dir, output_dir)
+    return management.cockpit_pages(warehouse, first_month, last_month, sourcing_group)
+
+
 def executive_kpis(
     spark: SparkSession,
     data_dir: str,
@@ -88,15 +126,31 @@ def executive_kpis(
     return cockpit.executive_kpis(commercial, procurement, families)
 
 
-def mart_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commercial mart by month and by family, ranked by revenue."""
-    return cockpit.mart_rollups(Layers(spark, data_dir).commercial_mart)
+def mart_rollups(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    sourcing_group: str | None = None,
+) -> DataFrame:
+    """The commercial mart by month and by family, ranked by revenue, optionally within months and one group."""
+    layers = Layers(spark, data_dir)
+    limits = first_month, last_month, sourcing_group
+    return cockpit.mart_rollups(cockpit.select_slice(layers.commercial_mart, layers["product_families"], *limits))
 
 
-def supplier_mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The procurement mart by supplier, beside the supplier's agreed terms."""
+def supplier_mart_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    sourcing_group: str | None = None,
+) -> DataFrame:
+    """The procurement mart by supplier, beside the agreed terms, optionally within months and one group."""
     layers = Layers(spark, data_dir)
-    return cockpit.supplier_rollup(layers.procurement_mart, layers["supplier_master"])
+    limits = first_month, last_month, sourcing_group
+    chosen = cockpit.select_slice(layers.procurement_mart, layers["product_families"], *limits)
+    return cockpit.supplier_rollup(chosen, layers["supplier_master"])
 
 
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +160,7 @@ def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return cockpit.bi_measures(layers.commercial_mart, layers.procurement_mart, families, stores)
 
 
+@frees_scratch
 def layer_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audits that prove that ledger, pricing, bridge, grid, promotion, scenario and mart figures agree."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)

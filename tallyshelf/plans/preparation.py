@@ -8,6 +8,7 @@ from tallyshelf.operators import features, merge, panel, profiling, quantiles
 from tallyshelf.operators.frames import calendar_days, union_all
 from tallyshelf.plans.layers import Layers
 from tallyshelf.sources.inputs import Inputs
+from tallyshelf.sources.scratch import frees_scratch
 from tallyshelf.sources.warehouse import Warehouse
 
 
@@ -17,6 +18,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(profiling.profile(name, raw[name]) for name in RAW_SOURCES)
 
 
+@frees_scratch
 def source_quality_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The violations of the nine data quality rules that guard the merge."""
     warehouse = Warehouse(spark, output_dir)
@@ -30,6 +32,7 @@ def oil_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.oil_daily_fill(calendar_days(raw["daily_sales"], raw["forecast_horizon"]), raw["oil_prices"])
 
 
+@frees_scratch
 def merged_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every sales row with its store, oil price, transaction count and national holiday."""
     warehouse = Warehouse(spark, output_dir)
@@ -37,6 +40,7 @@ def merged_sales(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return warehouse.read("merged_sales")
 
 
+@frees_scratch
 def cleaned_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The merged sales with calendar, store age and outlier features."""
     warehouse = Warehouse(spark, output_dir)
@@ -45,6 +49,7 @@ def cleaned_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return warehouse.read("cleaned_sales")
 
 
+@frees_scratch
 def forecast_frame(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The days to forecast with the same features as the history."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.jobs import procurement
-from tallyshelf.operators import audits, purchasing, replenishment, suppliers
+from tallyshelf.operators import purchasing, replenishment, suppliers
 from tallyshelf.plans.layers import Layers
 from tallyshelf.sources.inputs import Inputs
+from tallyshelf.sources.scratch import frees_scratch
 from tallyshelf.sources.warehouse import Warehouse
 
 
+@frees_scratch
 def family_sourcing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.weekly_demand(raw["daily_sales"], raw["product_families"])
 
 
+@frees_scratch
 def replenishment_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Weekly orders in whole lots, with the remainder carried forward."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -45,6 +48,7 @@ def supplier_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.allocate_orders(orders, layers.sourcing, layers["supplier_master"])
 
 
+@frees_scratch
 def purchase_order_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each purchase line with its values, price variance, lead times, delivery flags and issue."""
     warehouse = Warehouse(spark, output_dir)
@@ -52,9 +56,12 @@ def purchase_order_fact(spark: SparkSession, data_dir: str, output_dir: str | No
     return warehouse.read("purchase_order_fact")
 
 
-def purchase_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@frees_scratch
+def purchase_order_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many purchase lines have dates, quantities, values or flags that do not fit together."""
-    return audits.audit_purchase_orders(Layers(spark, data_dir).orders)
+    warehouse = Warehouse(spark, output_dir)
+    procurement.publish_purchase_audit(warehouse, Inputs(spark, data_dir))
+    return warehouse.read("purchase_order_audit")
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyshelf.operators.audits import audit_promo_economics, require_passed
 from tallyshelf.operators.promo_economics import break_even_ranking
 from tallyshelf.plans.layers import Layers
 from tallyshelf.session import together
-from tallyshelf.sources.scratch import materialize
+from tallyshelf.sources.scratch import frees_scratch, materialize
 from tallyshelf.sources.warehouse import Warehouse
 
 
@@ -22,6 +22,7 @@ def placebo_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.placebo_days(Layers(spark, data_dir).promo_panel)
 
 
+@frees_scratch
 def promo_uplift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each family's promotion uplift, published with its diagnostics and economics."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -63,3 +64,11 @@ def promo_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: uplift.falsification(events), lambda: uplift.breadth_response(uplift.matched_promotions(events))
     )
     return uplift.chain_summary(uplift.family_uplift(events), falsified, uplift.displacement(events), breadth)
+
+
+@frees_scratch
+def promo_diagnostics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Real uplift, placebo and displacement in one table, with their totals and a warning on how to read them."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
+    publish_promotions(warehouse, layers.holiday_sales, layers.priced_sales)
+    return warehouse.read("promo_diagnostics_report")

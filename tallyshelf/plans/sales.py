@@ -6,6 +6,7 @@ from tallyshelf.jobs import reporting, sql_edition
 from tallyshelf.operators import insights, kpis, star
 from tallyshelf.plans.layers import Layers
 from tallyshelf.sources.inputs import Inputs
+from tallyshelf.sources.scratch import frees_scratch
 from tallyshelf.sources.warehouse import Warehouse
 
 
@@ -30,6 +31,7 @@ def calendar_effects_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.calendar_effects_by_family(Layers(spark, data_dir).holiday_sales)
 
 
+@frees_scratch
 def sales_insights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Growth, calendar and promotion effects, family concentration and the link to the oil price."""
     warehouse = Warehouse(spark, output_dir)
@@ -37,6 +39,7 @@ def sales_insights(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.read("sales_insights")
 
 
+@frees_scratch
 def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The headline KPIs, published with the store, category and monthly KPI files."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
@@ -113,6 +116,7 @@ def star_sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.sales_rollups(raw["daily_sales"], raw["store_master"], raw["product_families"])
 
 
+@frees_scratch
 def warehouse_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The KPIs per period from the SQL scripts, published with the store ranking and family shares."""
     warehouse = Warehouse(spark, output_dir)

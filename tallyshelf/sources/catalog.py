@@ -28,6 +28,15 @@ _PRICING_KPIS = """observed_units double, fulfilled_units_sim double, demand_rev
     price_realisation_pct_sim double, revenue_shortfall_pct_sim double, avg_list_price_sim double,
     avg_net_price_sim double, avg_unit_cost_sim double"""
 _BRIDGE = "margin_change_sim double, volume_effect_sim double, price_effect_sim double, cost_effect_sim double"
+_ASSUMED_SCENARIO = "scenario string, elasticity_assumption double, scenario_description string"
+_SCENARIO_SCORES = """family string, price_change_pct double, demand_units_sim double, fulfilled_units_sim double,
+    net_price_sim double, unit_cost_sim double, revenue_sim double, cogs_sim double, gross_margin_sim double,
+    markdown_value_sim double, procurement_spend_sim double, avg_inventory_value_sim double,
+    demand_fulfillment_rate_pct_sim double, simulated_oos_day_rate_pct double"""
+_MART_FIGURES = """days int, observed_units double, fulfilled_units_sim double, unfulfilled_units_sim double,
+    revenue_sim double, list_revenue_sim double, markdown_value_sim double, cogs_sim double, gross_margin_sim double,
+    avg_inventory_units_sim double, avg_inventory_value_sim double, stockout_days_sim int, promo_days int"""
+_WEEKLY_SCORES = "quarter_start date, week_start date, scored_rows bigint, rmsle double, benchmark_rmsle double"
 _UPLOAD = "feed_id bigint, store_nbr bigint, received_at timestamp"
 _ACCEPTED_UPLOAD = f"{_UPLOAD}, sale_date date, family string, units double, onpromotion int"
 _REJECTED_UPLOAD = f"{_UPLOAD}, status string, csv_line string"
@@ -42,9 +51,13 @@ _OUTPUTS = {
         Table("missing_dates", "calendar_date date", "csv"),
         Table("negative_sales", _SALES),
     ],
-    "merged_sales": [Table("merged_sales", _MERGED)],
+    "merged_sales": [Table("merged_sales", _MERGED, by_month=True)],
     "cleaned_sales": [
-        Table("cleaned_sales", f"{_MERGED}, transactions_missing boolean, {_FEATURES}, sales_outlier_flag boolean"),
+        Table(
+            "cleaned_sales",
+            f"{_MERGED}, transactions_missing boolean, {_FEATURES}, sales_outlier_flag boolean",
+            by_month=True,
+        ),
         Table("store_openings", "store_nbr bigint, store_first_active_date date"),
     ],
     "forecast_frame": [
@@ -127,11 +140,28 @@ _OUTPUTS = {
         ),
         Table("cluster_scores", "store_cluster int, scored_rows bigint, rmsle double", "csv"),
     ],
+    "forecast_monitoring": [
+        Table("forecast_monitoring", f"{_WEEKLY_SCORES}, status string", "csv"),
+        Table("forecast_alerts", _WEEKLY_SCORES, "csv"),
+    ],
+    "forecast_order_proposal": [
+        Table(
+            "forecast_order_proposal",
+            """store_nbr bigint, family string, supplier_id string, order_multiple int, forecast_units double,
+            stock_on_hand double, overdue_qty double, inbound_qty double, net_need double, proposed_qty double,
+            remainder_units double""",
+        ),
+        Table(
+            "unorderable_series",
+            "store_nbr bigint, family string, supplier_id string, order_multiple int, forecast_units double",
+        ),
+    ],
     "star_schema_export": [
         Table(
             "fact_sales_actual",
             f"""{_SERIES_DAY}, units double, onpromotion int, is_holiday boolean, is_payday boolean,
             is_weekend boolean, sales_outlier_flag boolean, transaction_count int""",
+            by_month=True,
         ),
         Table("fact_sales_forecast", f"{_SERIES_DAY}, forecast_units double"),
         Table("dim_store", f"store_nbr bigint, {_STORE}, in_master boolean, store_first_active_date date", "csv"),
@@ -156,6 +186,7 @@ _OUTPUTS = {
             f"""{_SERIES_DAY}, units double, onpromotion int, list_price_sim double, discount_pct_sim double,
             net_price_sim double, unit_cost_sim double, revenue_sim double, cogs_sim double,
             gross_margin_sim double""",
+            by_month=True,
             observed=("sale_date", "store_nbr", "family", "units", "onpromotion"),
         ),
         Table(
@@ -193,6 +224,11 @@ _OUTPUTS = {
             on_time_flag boolean, in_full_flag boolean, issue string""",
         ),
     ],
+    "purchase_order_audit": [
+        Table(
+            "purchase_order_audit", "check_name string, violations bigint, max_deviation double, passed boolean", "csv"
+        ),
+    ],
     "stock_ledger": [
         Table(
             "stock_ledger",
@@ -200,6 +236,7 @@ _OUTPUTS = {
             fulfilled_units_sim double, unfulfilled_units_sim double, closing_stock double,
             inventory_value_at_cost_sim double, fulfilled_revenue_sim double, fulfilled_cogs_sim double,
             fulfilled_margin_sim double, stockout_day_sim boolean, zero_stock_day_sim boolean""",
+            by_month=True,
         ),
         Table("inventory_kpis", f"family string, {_INVENTORY_KPIS}", "csv"),
         Table("store_inventory_kpis", f"store_nbr bigint, {_INVENTORY_KPIS}", "csv"),
@@ -214,7 +251,7 @@ _OUTPUTS = {
             "stock_period_close",
             """store_nbr bigint, family string, opening_stock double, receipts double, fulfilled_units double,
             unfulfilled_units double, closing_stock double, stockout_days bigint, year int""",
-            partition_by="year",
+            partition_by=("year",),
         ),
     ],
     "pricing_kpis": [
@@ -291,6 +328,25 @@ _OUTPUTS = {
             "csv",
             stored_as="diagnostic_promo_falsification",
         ),
+        Table(
+            "promo_diagnostics_report",
+            """scope string, family string, observed_units_on_promo double, expected_units_observational double,
+            real_estimated_uplift_pct double, placebo_days bigint, placebo_observed_units double,
+            placebo_expected_units double, placebo_estimated_uplift_pct double, placebo_calendar_coverage_pct double,
+            cross_family_observed_units_real double, cross_family_expected_units_real double,
+            cross_family_displacement_real_pct double, cross_family_observed_units_placebo double,
+            cross_family_expected_units_placebo double, cross_family_displacement_placebo_pct double,
+            interpretation_warning string""",
+            "csv",
+            stored_as="diagnostic_promo_report",
+        ),
+        Table(
+            "promo_chain_summary",
+            """uplift_pct double, placebo_uplift_pct double, displacement_real_pct double,
+            displacement_placebo_pct double, decile1_breadth double, decile1_uplift_pct double,
+            decile10_breadth double, decile10_uplift_pct double""",
+            "csv",
+        ),
         Table(
             "promo_economics",
             """family string, promo_days bigint, observed_units_on_promo double,
@@ -304,15 +360,7 @@ _OUTPUTS = {
         ),
     ],
     "scenario_summary": [
-        Table(
-            "scenario_scores",
-            """scenario string, family string, price_change_pct double, demand_units_sim double,
-            fulfilled_units_sim double, net_price_sim double, unit_cost_sim double, revenue_sim double,
-            cogs_sim double, gross_margin_sim double, markdown_value_sim double, procurement_spend_sim double,
-            avg_inventory_value_sim double, demand_fulfillment_rate_pct_sim double,
-            simulated_oos_day_rate_pct double""",
-            "csv",
-        ),
+        Table("scenario_scores", f"scenario string, {_SCENARIO_SCORES}", "csv", what_if=True),
         Table(
             "scenario_summary",
             """scenario string, revenue_sim double, gross_margin_sim double, markdown_value_sim double,
@@ -322,17 +370,21 @@ _OUTPUTS = {
             gross_margin_change_vs_baseline_pct double, markdown_value_change_vs_baseline_pct double,
             procurement_spend_change_vs_baseline_pct double, avg_inventory_value_change_vs_baseline_pct double""",
             "csv",
+            what_if=True,
+        ),
+        Table("scenario_assumption_scores", f"{_ASSUMED_SCENARIO}, {_SCENARIO_SCORES}", "csv", what_if=True),
+        Table(
+            "scenario_assumption_report",
+            f"""{_ASSUMED_SCENARIO}, revenue_sim double, gross_margin_sim double, markdown_value_sim double,
+            procurement_spend_sim double, avg_inventory_value_sim double, revenue_change_vs_baseline_pct double,
+            gross_margin_change_vs_baseline_pct double, raises_margin boolean, depends_on_assumption boolean""",
+            "csv",
+            what_if=True,
         ),
         Table("uncovered_families", "family string", "csv"),
     ],
     "commercial_monthly_mart": [
-        Table(
-            "commercial_monthly_mart",
-            """month_start date, store_nbr bigint, family string, days int, observed_units double,
-            fulfilled_units_sim double, unfulfilled_units_sim double, revenue_sim double, list_revenue_sim double,
-            markdown_value_sim double, cogs_sim double, gross_margin_sim double, avg_inventory_units_sim double,
-            avg_inventory_value_sim double, stockout_days_sim int, promo_days int""",
-        ),
+        Table("commercial_monthly_mart", f"month_start date, store_nbr bigint, family string, {_MART_FIGURES}"),
         Table(
             "procurement_monthly_mart",
             """month_start date, store_nbr bigint, family string, supplier_id string, po_lines int,
@@ -358,6 +410,12 @@ _OUTPUTS = {
             "mart string, measure string, provenance_tier string, label string, control_total double",
             "csv",
         ),
+        Table(
+            "measure_lineage",
+            """measure string, model_table string, provenance_tier string, label string, source_stage string,
+            note string, row_count bigint, null_count bigint""",
+            "csv",
+        ),
     ],
     "layer_reconciliation": [
         Table(
@@ -368,14 +426,24 @@ _OUTPUTS = {
     ],
     "sales_feed_validation": [Table("feed_accepted", _ACCEPTED_UPLOAD), Table("feed_quarantine", _REJECTED_UPLOAD)],
     "sales_upsert": [
+        Table("sales_history", _SALES, by_month=True),
         Table(
-            "sales_history",
+            "sales_corrections",
             f"""{_SERIES_DAY}, units double, onpromotion int, id bigint, source_units double,
-            source_onpromotion int, feed_id bigint, received_at timestamp, sale_month date""",
-            partition_by="sale_month",
+            source_onpromotion int, feed_id bigint, received_at timestamp, year int""",
+            partition_by=("year",),
         ),
         Table("merge_quarantine", _REJECTED_UPLOAD),
     ],
+    "mart_incremental_refresh": [
+        Table(
+            "current_mart",
+            f"""store_nbr bigint, family string, {_MART_FIGURES}, full_breadth double, corrections_digest bigint,
+            starting_figures array<double>, month_start date""",
+            partition_by=("month_start",),
+        ),
+        Table("starting_breadths", "family string, onpromotion int, frequency bigint"),
+    ],
     "stock_restatement": [
         Table(
             "stock_restatement",
@@ -385,32 +453,37 @@ _OUTPUTS = {
         ),
     ],
     "stream_store_day_totals": [
-        Table("upload_log", f"{_ACCEPTED_UPLOAD}, batch_id int", partition_by="batch_id"),
-        Table("upload_quarantine", f"{_REJECTED_UPLOAD}, batch_id int", partition_by="batch_id"),
+        Table("upload_log", f"{_ACCEPTED_UPLOAD}, batch_id int, level int", partition_by=("level",)),
+        Table("upload_quarantine", f"{_REJECTED_UPLOAD}, batch_id int", partition_by=("batch_id",)),
         Table(
             "store_day_totals",
             """store_nbr bigint, sale_date date, families bigint, total_units double, promoted_families bigint,
             last_received_at timestamp, sale_month date""",
-            partition_by="sale_month",
+            partition_by=("sale_month",),
         ),
     ],
     "stream_outlier_alerts": [
         Table(
             "outlier_alerts",
             f"feed_id bigint, received_at timestamp, {_SERIES_DAY}, units double, threshold double, batch_id int",
-            partition_by="batch_id",
+            partition_by=("batch_id",),
         ),
     ],
     "stream_supplier_service": [
-        Table("service_log", f"{_SUPPLIER_WEEK}, batch_id int", partition_by="batch_id"),
+        Table("service_log", f"{_SUPPLIER_WEEK}, batch_id int, level int", partition_by=("level",)),
         Table("supplier_service", f"{_SUPPLIER_WEEK}, on_time_pct double"),
     ],
     "stream_stock_position": [
-        Table("sales_log", f"{_SERIES_DAY}, units double, batch_id int", partition_by="batch_id"),
+        Table(
+            "sales_log",
+            f"{_SERIES_DAY}, units double, batch_id int, level int, bucket int",
+            partition_by=("level", "bucket"),
+        ),
         Table(
             "stock_positions",
             """store_nbr bigint, family string, first_date date, last_date date, closing_stock double,
-            unfulfilled_units double, stockout_days bigint, last_stockout_date date""",
+            unfulfilled_units double, stockout_days bigint, last_stockout_date date, bucket int""",
+            partition_by=("bucket",),
         ),
     ],
 }

@@ -1,9 +1,10 @@
 """CSV as RFC 4180 has it, read and written without trimming or altering any text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.sources.schema import Table
+from tallyshelf.sources.scratch import materialize
 
 DIALECT = {
     "header": "true",
@@ -18,11 +19,8 @@ DIALECT = {
 # noncharacter and so never occurs in text. Unquoted empty fields are null either way.
 _UNUSED_NULL_SPELLING = "\uffff"
 
-
-def has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any field runs over several lines, which leaves its first line with an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).filter(quotes % 2 == 1).count() > 0
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 def read_csv(
@@ -31,17 +29,74 @@ def read_csv(
     """The columns that the files' header names, in their declared types; undeclared ones as text.
 
     Nothing is inferred. An unparsable value, a wrong number of fields or a file with another header
-    fails the action that reads it. Only a file without `line_breaks` in its fields can be split over tasks.
+    fails the action that reads it. With `line_breaks` each file is one task; for large files see `read_large_csv`.
     """
-    header = spark.read.text(path, lineSep="\n").first()
-    line = header.value.removeprefix("\ufeff") if header else ""
-    names = [name.strip('"') for name in line.removesuffix("\r").split(",") if name]
-    if not names:
+    header = _header(spark, path)
+    if not _names(header):
         return spark.range(0).select()
 
     options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": "false", "multiLine": line_breaks}
-    if line.endswith("\r"):
+    if header.endswith("\r"):
         options["lineSep"] = "\r\n"
     if keep_empty_text:
         options["nullValue"] = _UNUSED_NULL_SPELLING
-    return spark.read.schema(table.schema_for(names)).options(**options).csv(path)
+    return spark.read.schema(table.schema_for(_names(header))).options(**options).csv(path)
+
+
+def read_large_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Like `read_csv`, but files are split over tasks even if fields have line breaks.
+
+    A line lies inside a field if an odd number of quotes comes before it in its file. One pass counts the quotes of
+    each split. Only the splits that hold a part of a broken record are then shuffled, to put those together again.
+    """
+    if "string" not in table.types.values():
+        return read_csv(spark, path, table, line_breaks=False)
+    split = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    lines = spark.read.text(path, lineSep="\n").select(split.alias("split"), "value")
+    broken = materialize(_broken_splits(lines))
+    if broken.isEmpty():
+        return read_csv(spark, path, table, line_breaks=False)
+    mended = materialize(_mended_records(lines, broken))
+    if not mended.filter(~F.col("value").rlike(_RECORD)).isEmpty():
+        # A stray quote in an unquoted field spoils the count. Only a reader of the whole file can cope with that.
+        return read_csv(spark, path, table)
+
+    header, record = _header(spark, path), F.regexp_replace("value", r"\r\z", "")
+    records = lines.join(broken, "split", "left_anti").select("value").union(mended)
+    fields = F.from_csv(record, table.schema_for(_names(header)), {**DIALECT, "header": "false", "mode": "FAILFAST"})
+    bare = header.removesuffix("\r")
+    return records.filter(~F.col("value").isin("", "\r", bare, f"{bare}\r")).select(F.inline(F.array(fields)))
+
+
+def _header(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, lineSep="\n").first()
+    return first.value.removeprefix("\ufeff") if first else ""
+
+
+def _names(header: str) -> list[str]:
+    return [name.strip('"') for name in header.removesuffix("\r").split(",") if name]
+
+
+def _is_odd() -> Column:
+    """Whether a line has an odd number of quotes, and so is the first or the last of a record with several."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+
+
+def _broken_splits(lines: DataFrame) -> DataFrame:
+    """The splits with a line break in a field, each with the number of odd lines `before` it in its file."""
+    has_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    splits = lines.groupBy("split").agg(F.count_if(_is_odd()).alias("odd"), F.bool_or(has_return).alias("has_return"))
+    before = F.sum("odd").over(Window.partitionBy("split.file").orderBy("split.start")) - F.col("odd")
+    broken = splits.withColumn("before", before).filter("odd > 0 OR before % 2 = 1 OR has_return")
+    return broken.select("split", "before")
+
+
+def _mended_records(lines: DataFrame, broken: DataFrame) -> DataFrame:
+    """The whole records of the broken splits. A file's odd lines pair up as the ends of its longer records."""
+    own = lines.withColumn("serial", F.monotonically_increasing_id()).join(broken, "split")
+    earlier = Window.partitionBy("split").orderBy("serial").rowsBetween(Window.unboundedPreceding, -1)
+    counted = own.withColumn("before", F.col("before") + F.count_if(_is_odd()).over(earlier))
+    is_part = _is_odd() | (F.col("before") % 2 == 1)
+    parts = F.sort_array(F.collect_list(F.struct("split.start", "serial", "value")))["value"]
+    longer = counted.filter(is_part).groupBy("split.file", F.shiftright("before", 1)).agg(parts.alias("parts"))
+    return counted.filter(~is_part).select("value").union(longer.select(F.array_join("parts", "\n")))

@@ -1,5 +1,6 @@
 """Markers, listings and small JSON records on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
@@ -29,11 +30,27 @@ class Location:
         """Whether this location, taken as a glob pattern, matches a file or folder."""
         return bool(self._files.globStatus(self._path))
 
+    def names(self) -> list[str]:
+        """What this folder holds, in order."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
     def version(self) -> str:
-        """A text that changes when this file, or the set of files in this folder, is rewritten."""
-        contents = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{contents.getFileCount()}:{contents.getLength()}:{modified}"
+        """A digest of the name, length and modification time of every data file here.
+
+        The times of folders say nothing on an object store, and marker files are not data, so neither counts.
+        """
+        files, pending = [], [("", self._path)]
+        while pending:
+            prefix, path = pending.pop()
+            for status in self._files.listStatus(path):
+                name = status.getPath().getName()
+                if name.startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    pending.append((f"{prefix}{name}/", status.getPath()))
+                else:
+                    files.append(f"{prefix}{name}:{status.getLen()}:{status.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
 
     def create_until_exit(self) -> None:
         """Create this folder for as long as the application runs. An existing one is left alone."""

@@ -38,7 +38,6 @@ class Inputs:
         self.spark = spark
         self.folder = Location(spark, folder)
         self._frames: dict[str, DataFrame] = {}
-        self._versions: dict[str, str] = {}
 
     def location(self, name: str) -> Location:
         """Where a raw table lies."""
@@ -46,9 +45,7 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            location = self._existing(name)
-            self._versions[name] = location.version()
-            self._frames[name] = SOURCES[name].validate(self.spark.read.parquet(location.uri))
+            self._frames[name] = SOURCES[name].validate(self.spark.read.parquet(self._existing(name).uri))
         return self._frames[name]
 
     def fingerprint(self, *names: str) -> str:
@@ -57,10 +54,6 @@ class Inputs:
         state = "|".join(f"{location.uri}@{location.version()}" for location in locations)
         return hashlib.sha256(state.encode()).hexdigest()
 
-    def versions_used(self) -> dict[str, str]:
-        """The version that each raw table in use had when it was opened."""
-        return dict(self._versions)
-
     def changed_since(self, versions: dict[str, str]) -> bool:
         """Whether any of these tables has been rewritten. One that was only taken away has not."""
         places = {name: self.location(name) for name in versions}
@@ -73,6 +66,19 @@ class Inputs:
         return location
 
 
+class TrackedInputs(Inputs):
+    """Raw tables that note in `versions` the state that each had when it was opened."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.versions: dict[str, str] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.versions:
+            self.versions[name] = self._existing(name).version()
+        return super().__getitem__(name)
+
+
 def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream of the raw table `name`."""
     reader = spark.readStream.schema(SOURCES[name].columns)

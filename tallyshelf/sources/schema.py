@@ -13,6 +13,8 @@ from tallyshelf.errors import SchemaError
 # effect, and a shortage of the modelled supply chain is not a sale that was really lost.
 CAUSAL_CLAIMS = ("causal", "caused", "true_effect", "effect_proven")
 LOST_SALES_CLAIMS = ("lost", "missed", "forgone", "foregone")
+# Nor may a what-if pass for a statement about the future.
+FORECAST_CLAIMS = ("forecast", "predict", "projected", "outlook")
 
 MODELLED_SUFFIX = "_sim"
 
@@ -36,21 +38,27 @@ class Table:
         columns: Its columns in order, as 'name type, name type'.
         format: The file format.
         stored_as: Its folder, if that is to say more than `name`.
-        partition_by: The column, its last, whose values have a folder each.
+        partition_by: The columns, its last, whose values have a folder each.
+        by_month: Whether the rows lie in a folder for each month of sale_date. That adds no column.
         observed: If given, the only columns that are not modelled; all others must end in _sim.
+        what_if: Whether the figures are scenarios, which no column name may present as a forecast.
     """
 
     name: str
     columns: str
     format: Literal["parquet", "csv", "json"] = "parquet"
     stored_as: str | None = None
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
+    by_month: bool = False
     observed: tuple[str, ...] | None = None
+    what_if: bool = False
 
     def __post_init__(self) -> None:
         for column in self.types:
             if any(word in column.lower() for word in CAUSAL_CLAIMS + LOST_SALES_CLAIMS):
                 raise SchemaError(f"{self.name}: the name {column} claims causality or lost sales")
+            if self.what_if and any(word in column.lower() for word in FORECAST_CLAIMS):
+                raise SchemaError(f"{self.name}: the name {column} presents a scenario as a forecast")
             if self.observed and column not in self.observed and not column.endswith(MODELLED_SUFFIX):
                 raise SchemaError(f"{self.name}: modelled column {column} must end in {MODELLED_SUFFIX}")
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +35,12 @@ def application_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """The path of a scratch folder that nothing else uses. It lasts as long as the innermost `scratch_scope`."""
-    return f"{_SCOPE.get() or application_folder(spark).uri}/{uuid.uuid4().hex}"
+    """The path of a scratch folder that nothing else uses. It lasts as long as the application."""
+    return f"{application_folder(spark).uri}/{uuid.uuid4().hex}"
+
+
+def _current_scope(spark: SparkSession) -> str:
+    return _SCOPE.get() or application_folder(spark).uri
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -44,8 +49,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also replaces Spark's estimate of
     an aggregate's size, which is as large as its input, by the measured size. A join then broadcasts
     the result if it really is small and shuffles otherwise, so no join needs a broadcast hint.
+    The result lasts as long as the innermost `scratch_scope`, or else as the application.
     """
-    return write_and_reread(frame, new_folder(frame.sparkSession))
+    return write_and_reread(frame, f"{_current_scope(frame.sparkSession)}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -54,7 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
     The block is given a function that works like `materialize`, but whose results outlive the block.
     """
-    outer = _SCOPE.get() or application_folder(spark).uri
+    outer = _current_scope(spark)
     with Location(spark, outer).temporary_child() as inner:
         token = _SCOPE.set(inner.uri)
         try:
@@ -63,6 +69,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _SCOPE.reset(token)
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a session in its own `scratch_scope`. What it returns must rest on stored tables alone."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors within a block. Lost parts are recomputed from its lineage."""

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -10,18 +11,21 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from tallyshelf.errors import MissingTableError
+from tallyshelf.functions.calendar import month_start
 from tallyshelf.session import together
 from tallyshelf.sources.catalog import PRODUCERS, declaration
 from tallyshelf.sources.csv_files import DIALECT, read_csv
 from tallyshelf.sources.filesystem import Location
 from tallyshelf.sources.parquet_files import parquet_writer, write_and_reread
 from tallyshelf.sources.schema import Table
-from tallyshelf.sources.scratch import new_folder
+from tallyshelf.sources.scratch import materialize, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # Spark's own mark of a committed write. A folder without it is never taken for a table.
 COMPLETE = "_SUCCESS"
+# The name of the monthly folders of a daily fact.
+MONTH = "sale_month"
 
 _WRITERS = {
     "parquet": parquet_writer,
@@ -30,6 +34,15 @@ _WRITERS = {
 }
 
 
+def distinct_values(rows: DataFrame, partition: Column | str) -> list:
+    """The values of a partition column, of which there are no more than folders, for a filter that skips the others."""
+    return [row[0] for row in rows.select(partition).distinct().collect()]
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, month_start("sale_date"))
+
+
 class Warehouse:
     """The declared tables and run reports under one folder, by default a new scratch folder."""
 
@@ -54,16 +67,36 @@ class Warehouse:
         """A stored table, if it is as declared. With `columns`, just those are checked and read."""
         self.require(name)
         table = declaration(name)
-        return table.validate(self._load(table), columns)
+        rows = self._load(table)
+        if table.partition_by and (staged := self._unpublished(name)):
+            rows = rows.join(staged, list(table.partition_by), "left_anti").select(rows.columns).unionByName(staged)
+        return table.validate(rows.drop(MONTH) if table.by_month else rows, columns)
+
+    def read_months(self, name: str, months: Iterable[date]) -> DataFrame:
+        """A daily fact's rows in some months, each given by its first day. No other month's files are opened."""
+        self.require(name)
+        table = declaration(name)
+        return table.validate(self._load(table).filter(F.col(MONTH).isin(*months)).drop(MONTH))
+
+    def read_last_months(self, name: str, count: int) -> DataFrame:
+        """A daily fact's rows in the last `count` months that have any."""
+        self.require(name)
+        months = [folder.partition("=")[2] for folder in self.location(name).names() if folder.startswith(MONTH)]
+        return self.read_months(name, map(date.fromisoformat, months[-count:]))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A stored table, or no rows if its first write is still to come."""
         return self.read(name) if self.has(name) else self._empty(declaration(name))
 
     def write(self, name: str, frame: DataFrame) -> None:
-        """Replace a table by `frame`, in the declared order and types. A refused frame touches nothing."""
-        writer = self._writer(name, frame).option("partitionOverwriteMode", "static")
-        writer.save(self.location(name).uri, mode="overwrite")
+        """Replace a table by `frame`, in the declared order and types.
+
+        An earlier table stays as it is unless all new rows could be computed, so they may also derive from it.
+        """
+        rows = declaration(name).conform(frame)
+        with scratch_scope(self.spark):
+            writer = self._writer(name, materialize(rows) if self.has(name) else rows)
+            writer.save(self.location(name).uri, mode="overwrite", partitionOverwriteMode="static")
         self._mark_complete(name)
 
     def write_all(self, **frames: DataFrame) -> None:
@@ -88,6 +121,16 @@ class Warehouse:
         writer.save(self.location(name).uri, mode="overwrite")
         self._mark_complete(name)
 
+    def replace_folder(self, name: str, value: int, frame: DataFrame) -> None:
+        """Replace all that lies under one value of the first partition column, also by no rows at all."""
+        table = declaration(name)
+        first, *deeper = table.partition_by
+        rows = table.conform(frame.withColumn(first, F.lit(value))).drop(first).hint("rebalance", *deeper)
+        folder = self.location(name) / f"{first}={value}"
+        writer = _WRITERS[table.format](rows).option("partitionOverwriteMode", "static")
+        writer.save(folder.uri, mode="overwrite", partitionBy=deeper or None)
+        self._mark_complete(name)
+
     def stage(self, label: str, frame: DataFrame) -> DataFrame:
         """Like `materialize`, in a folder that the next use of `label` reuses, for steps that recur without end."""
         return write_and_reread(frame, self._staging(label).uri, mode="overwrite")
@@ -96,14 +139,13 @@ class Warehouse:
         """Rewrite the partitions that `changes` touches as `resolve(their stored rows, changes)`.
 
         Swapping partitions is not atomic, so their new rows are first stored beside the table. If a
-        merge stops during the swap, the next one completes it from there before it reads the table.
+        merge stops during the swap, readers get those partitions from there, and the next merge completes it.
         """
         table = declaration(name)
         self._publish_staged(name)
         stored = self.read_or_empty(name)
-        if table.partition_by:
-            touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-            stored = stored.filter(F.col(table.partition_by).isin(touched))
+        for column in table.partition_by:
+            stored = stored.filter(F.col(column).isin(distinct_values(changes, column)))
         self.stage(name, table.conform(resolve(stored, changes)))
         self._staging(f"{name}.json").write_json({"unpublished": True})
         self._publish_staged(name)
@@ -132,18 +174,25 @@ class Warehouse:
     def _staging(self, name: str) -> Location:
         return self.folder / f"staging/{name}"
 
+    def _unpublished(self, name: str) -> DataFrame | None:
+        """The new partitions of a merge that has not finished its swap, if there is one."""
+        if not self._staging(f"{name}.json").read_json().get("unpublished"):
+            return None
+        return self.spark.read.schema(declaration(name).columns).parquet(self._staging(name).uri)
+
     def _publish_staged(self, name: str) -> None:
-        table = declaration(name)
-        status = self._staging(f"{name}.json")
-        if status.read_json().get("unpublished"):
-            rows = self.spark.read.schema(table.columns).parquet(self._staging(name).uri)
-            self.replace_partitions(name, rows.hint("rebalance", table.partition_by) if table.partition_by else rows)
-            status.write_json({"unpublished": False})
+        if rows := self._unpublished(name):
+            folders = declaration(name).partition_by
+            self.replace_partitions(name, rows.hint("rebalance", *folders) if folders else rows)
+            self._staging(f"{name}.json").write_json({"unpublished": False})
 
     def _writer(self, name: str, frame: DataFrame) -> DataFrameWriter:
         table = declaration(name)
-        writer = _WRITERS[table.format](table.conform(frame))
-        return writer.partitionBy(table.partition_by) if table.partition_by else writer
+        rows, folders = table.conform(frame), table.partition_by
+        if table.by_month:
+            rows, folders = _with_month(rows), (MONTH,)
+        writer = _WRITERS[table.format](rows)
+        return writer.partitionBy(*folders) if folders else writer
 
     def _mark_complete(self, name: str) -> None:
         """Spark leaves no mark after replacing partitions, nor on clusters that switch it off."""
@@ -153,8 +202,9 @@ class Warehouse:
     def _load(self, table: Table) -> DataFrame:
         """The stored files with the columns that they really have."""
         location = self.location(table.name)
-        if not (location / "[^_.]*").matches_anything():
-            return self._empty(table)
+        contents = "/".join(f"{column}=*" for column in table.partition_by) or "[^_.]*"
+        if not (location / contents).matches_anything():
+            return _with_month(self._empty(table)) if table.by_month else self._empty(table)
         if table.format == "csv":
             return read_csv(self.spark, location.uri, table, keep_empty_text=True)
         if table.format == "json":

@@ -2,8 +2,8 @@
 
 Corrections reach back years, so nothing that a job has seen may ever expire. The ids seen so far are kept in
 Spark's state store, and rows that may have to be read again as Parquet logs in the warehouse. After a stop Spark
-hands the unfinished batch over again under the same id. Each batch owns one partition of a log and looks only
-at the ones before it, so a second go does exactly what the first would have done.
+hands the unfinished batch over again under the same id. A batch writes only where nothing that it reads lies,
+so a second go does exactly what the first would have done.
 """
 
 from collections.abc import Callable
@@ -50,7 +50,7 @@ def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
 
 
 class BatchLog:
-    """A table that grows by one partition per micro-batch, as one batch sees it."""
+    """An output that grows by one partition per micro-batch with rows, as one batch sees it."""
 
     def __init__(self, warehouse: Warehouse, name: str, batch_id: int):
         self._warehouse = warehouse
@@ -66,9 +66,41 @@ class BatchLog:
         """The rows of the batches before this one."""
         return self._rows(F.col("batch_id") < self._batch_id)
 
-    def so_far(self) -> DataFrame:
-        """The rows of this batch and of those before it."""
-        return self._rows(F.col("batch_id") <= self._batch_id)
-
     def _rows(self, batches: Column) -> DataFrame:
         return self._warehouse.read_or_empty(self._name).filter(batches).drop("batch_id")
+
+
+class CompactedLog:
+    """A log that stays in a few levels however many batches have run, as one batch sees it.
+
+    The levels work like the bits of the number of batches: if bit k is set, level k holds 2^k batches. A new batch
+    carries the lowest levels, with its own rows, into the first free one. So a row is rewritten once each time that
+    the log doubles. A freed level keeps its files, unread, until it is used again.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, batch_id: int):
+        self._warehouse = warehouse
+        self._name = name
+        self._batch_id = batch_id
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store this batch's rows, in place of those of an earlier go, and return them as stored."""
+        level = (self._batch_id ^ (self._batch_id + 1)).bit_length() - 1
+        carried = self._live(self._batch_id).filter(F.col("level") < level).drop("level")
+        merged = carried.unionByName(rows.withColumn("batch_id", F.lit(self._batch_id)))
+        self._warehouse.replace_folder(self._name, level, merged)
+        own = (F.col("level") == level) & (F.col("batch_id") == self._batch_id)
+        return self._live(self._batch_id + 1).filter(own).drop("batch_id", "level")
+
+    def earlier(self) -> DataFrame:
+        """The rows of the batches before this one."""
+        return self._live(self._batch_id).drop("batch_id", "level")
+
+    def so_far(self) -> DataFrame:
+        """The rows of this batch, once they are added, and of those before it."""
+        return self._live(self._batch_id + 1).drop("batch_id", "level")
+
+    def _live(self, batches: int) -> DataFrame:
+        """The rows of the first so many batches."""
+        levels = [level for level in range(batches.bit_length()) if batches >> level & 1]
+        return self._warehouse.read_or_empty(self._name).filter(F.col("level").isin(levels))

@@ -2,6 +2,7 @@
 
 A series whose new days all come after its last one just continues from its balance. Only a series with a
 late day, or with a day among the first 90 that set its opening stock, is carried again from its start.
+The log, the receipts and the positions lie in buckets of series, and a batch opens only the buckets that it touches.
 """
 
 from datetime import date
@@ -18,11 +19,15 @@ from tallyshelf.operators.ledger import OPENING_DEMAND_DAYS, carry_stock, daily_
 from tallyshelf.operators.prices import in_price_book
 from tallyshelf.operators.purchasing import order_lines
 from tallyshelf.session import together
-from tallyshelf.sources.scratch import materialize
-from tallyshelf.sources.warehouse import Warehouse
-from tallyshelf.streaming.batches import BatchLog, start_stream
+from tallyshelf.sources.warehouse import Warehouse, distinct_values
+from tallyshelf.streaming.batches import CompactedLog, start_stream
 
 POSITIONS = "stock_positions"
+DEFAULT_BUCKETS = 16
+
+
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("int"))
 
 
 def _as_positions(ledger: DataFrame) -> DataFrame:
@@ -53,10 +58,10 @@ def _combined(stretches: DataFrame) -> DataFrame:
 
 def _touched_series(positions: DataFrame, added: DataFrame) -> DataFrame:
     """The series with new rows, with their position if they have one, and whether that `continues`."""
-    arrivals = added.groupBy(*SERIES).agg(F.min("sale_date").alias("earliest_added"))
+    arrivals = added.groupBy(*SERIES, "bucket").agg(F.min("sale_date").alias("earliest_added"))
     settled_until = F.greatest("last_date", F.date_add("first_date", OPENING_DEMAND_DAYS - 1))
     continues = F.coalesce(F.col("earliest_added") > settled_until, F.lit(False))
-    return arrivals.join(positions, SERIES, "left").withColumn("continues", continues)
+    return arrivals.join(positions.drop("bucket"), SERIES, "left").withColumn("continues", continues)
 
 
 def _earliest_days(touched: DataFrame) -> tuple[date, date]:
@@ -70,44 +75,56 @@ def _earliest_days(touched: DataFrame) -> tuple[date, date]:
 
 
 def apply_sales(
-    warehouse: Warehouse, families: DataFrame, receipts: DataFrame, sales: DataFrame, batch_id: int
+    warehouse: Warehouse, families: DataFrame, receipts: DataFrame, buckets: int, sales: DataFrame, batch_id: int
 ) -> None:
     """Log a batch's sales and update their series. On a second go its rows count as late, which is just as right."""
-    log = BatchLog(warehouse, "sales_log", batch_id)
-    added = log.add(in_price_book(sales, families).select(*SERIES_DAY, "units"))
+    log = CompactedLog(warehouse, "sales_log", batch_id)
+    added = log.add(_with_bucket(in_price_book(sales, families).select(*SERIES_DAY, "units"), buckets))
 
     def update(positions: DataFrame, new_rows: DataFrame) -> DataFrame:
         touched = warehouse.stage("touched_series", _touched_series(positions, new_rows))
         continued = touched.filter("continues")
-        restarted, (continue_from, restart_from) = together(
+        restarted, (continue_from, restart_from), opened = together(
             warehouse.spark,
             lambda: warehouse.stage("restarted_series", touched.filter(~F.col("continues")).select(*SERIES)),
             lambda: _earliest_days(touched),
+            lambda: distinct_values(touched, "bucket"),
         )
 
-        def replayed(rows: DataFrame) -> DataFrame:
-            return rows.filter(F.col("sale_date") >= restart_from).join(restarted, SERIES, "left_semi")
+        def of_series(rows: DataFrame, series: DataFrame, since: date) -> DataFrame:
+            in_reach = rows.filter(F.col("bucket").isin(opened) & (F.col("sale_date") >= since))
+            return in_reach.join(series, SERIES, "left_semi")
 
-        is_current = F.col("sale_date") >= continue_from
         ledger = carry_stock(
-            union_all([new_rows, replayed(log.earlier())]),
-            union_all([receipts.filter(is_current), replayed(receipts.filter(~is_current))]),
+            union_all([new_rows, of_series(log.earlier(), restarted, restart_from)]).drop("bucket"),
+            union_all([of_series(receipts, continued, continue_from), of_series(receipts, restarted, restart_from)]),
             balances=continued,
         )
         updated = _combined(union_all([_combined(_as_positions(ledger)), continued.select(*positions.columns)]))
-        return positions.join(touched, SERIES, "left_anti").unionByName(updated)
+        return positions.join(touched, SERIES, "left_anti").unionByName(_with_bucket(updated, buckets))
 
     warehouse.merge(POSITIONS, added, update)
 
 
 def start(
-    sales: DataFrame, warehouse: Warehouse, families: DataFrame, lines: DataFrame, interval: str | None = None
+    sales: DataFrame,
+    warehouse: Warehouse,
+    families: DataFrame,
+    lines: DataFrame,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Keep the table stock_positions current from a stream of daily_sales. Price book and purchase lines are static."""
-    receipts = materialize(daily_receipts(order_lines(lines)))
-    return start_stream(POSITIONS, sales, warehouse, partial(apply_sales, warehouse, families, receipts), interval)
+    """Keep the table stock_positions current from a stream of daily_sales. Price book and purchase lines are static.
+
+    The first start fixes the number of `buckets` for good. Choose it so that one holds a few gigabytes of sales.
+    """
+    buckets = warehouse.read_report(POSITIONS).get("buckets", buckets)
+    warehouse.write_report(POSITIONS, {"buckets": buckets})
+    receipts = _with_bucket(daily_receipts(order_lines(lines)), buckets).orderBy("bucket", "sale_date")
+    apply_batch = partial(apply_sales, warehouse, families, warehouse.stage("receipts", receipts), buckets)
+    return start_stream(POSITIONS, sales, warehouse, apply_batch, interval)
 
 
 def current(warehouse: Warehouse) -> DataFrame:
     """The positions as of the last finished batch."""
-    return warehouse.read_or_empty(POSITIONS).drop("first_date")
+    return warehouse.read_or_empty(POSITIONS).drop("first_date", "bucket")

@@ -12,7 +12,7 @@ from tallyshelf.operators import feed
 from tallyshelf.operators.frames import overall
 from tallyshelf.session import together
 from tallyshelf.sources.warehouse import Warehouse
-from tallyshelf.streaming.batches import BatchLog, start_stream
+from tallyshelf.streaming.batches import BatchLog, CompactedLog, start_stream
 
 TOTALS = "store_day_totals"
 
@@ -33,7 +33,8 @@ def store_day_totals(accepted: DataFrame) -> DataFrame:
 
 def apply_uploads(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> None:
     """Quarantine a batch's bad lines, log the good ones, and total anew the store-days that they touch."""
-    log, quarantine = (BatchLog(warehouse, name, batch_id) for name in ("upload_log", "upload_quarantine"))
+    log = CompactedLog(warehouse, "upload_log", batch_id)
+    quarantine = BatchLog(warehouse, "upload_quarantine", batch_id)
     judged = warehouse.stage("judged_uploads", feed.judge_lines(feed.distinct_uploads(uploads)))
 
     def update_totals() -> None:

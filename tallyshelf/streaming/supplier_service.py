@@ -11,7 +11,7 @@ from tallyshelf.functions.quantities import sums
 from tallyshelf.functions.ratios import percent
 from tallyshelf.operators.purchasing import has_quantity, with_line_values
 from tallyshelf.sources.warehouse import Warehouse
-from tallyshelf.streaming.batches import BatchLog, first_arrivals, start_stream
+from tallyshelf.streaming.batches import CompactedLog, first_arrivals, start_stream
 
 SERVICE = "supplier_service"
 SUPPLIER_WEEK = ["supplier_id", "week_start"]
@@ -37,7 +37,7 @@ def weekly_counts(delivered: DataFrame) -> DataFrame:
 
 def apply_deliveries(warehouse: Warehouse, delivered: DataFrame, batch_id: int) -> None:
     """Log the weekly counts of a batch's new deliveries, and add up those of all batches. No line is read twice."""
-    log = BatchLog(warehouse, "service_log", batch_id)
+    log = CompactedLog(warehouse, "service_log", batch_id)
     log.add(weekly_counts(delivered))
     weeks = log.so_far().groupBy(*SUPPLIER_WEEK).agg(*sums("po_lines", "on_time_lines", "in_full_lines", "spend"))
     warehouse.replace_partitions(SERVICE, weeks.withColumn("on_time_pct", percent("on_time_lines", "po_lines")))

@@ -1,7 +1,9 @@
 """Staged breakdowns."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame
@@ -26,3 +28,19 @@ def stop_during_swap(table: str, rows_written: int | None = 1) -> Iterator[None]
 
     with patch.object(Warehouse, "replace_partitions", break_down):
         yield
+
+
+def data_files(warehouse: Warehouse, table: str) -> set[Path]:
+    """The Parquet files of a stored table. Every write gives its files new names."""
+    return set(Path(warehouse.location(table).uri).rglob("*.parquet"))
+
+
+def spoil(warehouse: Warehouse, table: str, but: str) -> None:
+    """Make a table's files unreadable, so that a job fails if it opens one whose path does not match `but`.
+
+    The first file stays too, since Spark takes the schema from it.
+    """
+    spoilt = [path for path in sorted(map(str, data_files(warehouse, table)))[1:] if not re.search(but, path)]
+    assert spoilt
+    for path in spoilt:
+        Path(path).write_bytes(b"spoilt by the test")

@@ -1,5 +1,7 @@
 """The learned models: accuracy on held-out days, no leaks, and a saved model that is really reused."""
 
+import random
+from datetime import date
 from unittest.mock import patch
 
 import numpy as np
@@ -12,11 +14,11 @@ from tallyshelf.errors import TallyshelfError
 from tallyshelf.jobs import forecasting
 from tallyshelf.operators.baselines import split_holdout
 from tallyshelf.operators.cluster_models import ClusterModels
-from tallyshelf.operators.demand_model import DemandModel
+from tallyshelf.operators.demand_model import Boosting, DemandModel
 from tallyshelf.operators.encoding import FEATURES
 from tallyshelf.plans import forecasts
 from tallyshelf.plans.layers import Layers
-from tests.chains import HISTORY_DAYS, awkward_chain, day, write_chain
+from tests.chains import HISTORY_DAYS, awkward_chain, day, numbered, write_chain
 from tests.comparing import assert_same_rows
 
 
@@ -88,7 +90,7 @@ def test_the_comparison_selects_the_lowest_score(spark, sample_dir, holdout, no_
     assert compared.rmsle.to_dict() == pytest.approx(scores.to_dict())
     assert compared.improvement_pct.to_dict() == pytest.approx((100 * (1 - scores / best_rule)).to_dict(), abs=1e-9)
     assert list(compared.index[compared.is_selected]) == [scores.idxmin()] == ["boosted_trees"]
-    assert set(compared.scored_rows) == {len(holdout)}
+    assert set(compared.scored_rows) == {len(holdout)} and compared.status["boosted_trees"] == "green"
 
 
 def test_importances_cover_the_features_and_add_up_to_one(spark, sample_dir, no_training):
@@ -217,3 +219,45 @@ def test_a_cluster_learns_from_its_own_stores_only(spark, awkward_dir, tmp_path)
     # Without a cluster are store 4, which never opened, the unknown store 9, and store 140.
     unclustered = from_all.filter(F.isnull("store_cluster")).collect()
     assert {(row.store_nbr, row.predicted > 0) for row in unclustered} == {(4, False), (9, True), (140, True)}
+
+
+@pytest.fixture(scope="module")
+def openings_dir(tmp_path_factory) -> str:
+    """Stores whose demand never changes with their age. Store 2 opens within the holdout, store 3 on the day before."""
+    rng = random.Random(11)
+    first_days = {1: 0, 5: 30, 6: 70, 2: 190, 3: 183}
+    sales = [
+        (day(offset), store, family, round(level * rng.uniform(0.9, 1.1), 3), 0)
+        for store, first in first_days.items()
+        for family, level in (("RICE", 50), ("SALT", 2))
+        for offset in range(first, 200)
+    ]
+    return write_chain(tmp_path_factory.mktemp("openings"), {**awkward_chain(), "daily_sales": numbered(sales)})
+
+
+@pytest.mark.parametrize("query", [forecasts.forecast_holdout, forecasts.forecast_by_cluster])
+def test_an_opening_day_is_learned_from_and_gets_a_real_forecast(spark, openings_dir, query):
+    """Store 3 is alone in its cluster, whose model has nothing but that store's opening day."""
+    rice = query(spark, openings_dir).filter("family = 'RICE'").toPandas()
+    assert {2, 3} < set(rice.store_nbr) and rice.predicted_units.between(40, 60).all()
+
+
+def test_a_feature_without_effect_has_no_importance(spark, openings_dir):
+    importance = dict(forecasts.forecast_feature_importance(spark, openings_dir).drop("importance_rank").collect())
+    assert importance["family"] > 0.99 and importance["days_since_store_open"] < 0.001
+
+
+def test_each_quarter_is_scored_by_a_model_of_its_past_and_a_rerun_doubles_nothing(spark, tmp_path, warehouse):
+    """Demand jumps from 10 to 100 on the first day of a quarter, which its model cannot have seen."""
+    sales = [(day(n), 1, "RICE", 10.0 if day(n) < date(2019, 4, 1) else 100.0, 0) for n in range(150)]
+    raw_dir = write_chain(tmp_path / "raw", {**awkward_chain(), "daily_sales": numbered(sales)})
+    first = forecasts.forecast_monitoring(spark, raw_dir, warehouse.folder.uri, Boosting(trees=2)).collect()
+    with patch.object(DemandModel, "fit", side_effect=AssertionError("a saved version was not used")):
+        assert forecasts.forecast_monitoring(spark, raw_dir, warehouse.folder.uri, Boosting(trees=2)).collect() == first
+
+    assert sum(week.scored_rows for week in first) == 150 - 42 and {week.week_start.weekday() for week in first} == {0}
+    for week in first:
+        error, status = (np.log(101 / 11), "red") if week.quarter_start == date(2019, 4, 1) else (0, "green")
+        assert (week.rmsle, week.benchmark_rmsle, week.status) == (pytest.approx(error), pytest.approx(error), status)
+    assert warehouse.read("forecast_alerts").collect() == [week[:-1] for week in first if week.status == "red"]
+    assert warehouse.read_report("demand_model_versions/2019-04-01")["trained_before"] == "2019-04-01"

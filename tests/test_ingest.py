@@ -35,19 +35,43 @@ def test_every_row_survives_a_round_trip_and_a_rerun(spark, tmp_path, line_end):
         assert summary[name][1:4] == (len(rows), values.count(None), sum(len(v) for v in values if isinstance(v, str)))
 
 
-@pytest.mark.parametrize(("city", "is_split"), [('The "Old", Port', True), ("Old\nPort", False), ("Old\rPort", False)])
-def test_a_large_file_is_split_over_tasks_unless_a_field_has_a_line_break(spark, tmp_path, city, is_split):
+@pytest.mark.parametrize(
+    "odd_cities",
+    [{}, {250: "Old\nPort"}, {7: "Old\rPort"}, {3: 'A "long"\r\n\nlist, ' * 900}, dict.fromkeys(range(500), "O\nPort")],
+    ids=["no break", "one break", "a return", "a field over several splits", "breaks everywhere"],
+)
+def test_a_large_file_is_split_over_tasks_whatever_line_breaks_it_has(spark, tmp_path, odd_cities):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    stores = [(number, city, "North", "A", 1) for number in range(500)]
-    with open(tmp_path / "store_master.csv", "w", encoding="utf-8", newline="") as delivery:
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stores = [(number, odd_cities.get(number, 'The "Old", Port'), None, " A", 1) for number in range(500)]
+    with open(tmp_path / "store_master.csv", "w", encoding="utf-8-sig", newline="") as delivery:
         csv.writer(delivery).writerows([SOURCES["store_master"].types, *stores])
 
     ingest_csv(session, str(tmp_path), str(tmp_path / "typed"), ["store_master"])
 
     stored = Inputs(session, str(tmp_path / "typed"))["store_master"]
     assert sorted(stored.collect()) == stores
-    assert (len(stored.inputFiles()) > 1) == is_split
+    assert max(rows for _, rows in stored.groupBy("_metadata.file_path").count().collect()) < 250
+
+
+def test_a_stray_quote_joins_no_lines(spark, tmp_path):
+    text = 'store_nbr,city,province,store_type,store_cluster\n1,24" Wide,,A,1\n2,"a\nb","",A,1\n3,6",,A,1\n'
+    places = [row[1:3] for row in load(spark, tmp_path, "store_master", text)]
+    assert places == [('24" Wide', None), ("a\nb", None), ('6"', None)]
+
+
+@pytest.mark.parametrize("line", ['2,"a\nb",,A', '2,"a\nb",,A,1,9', '2,"a\nb",,A,one'])
+def test_a_faulty_record_of_several_lines_stops_the_job(spark, tmp_path, line):
+    with pytest.raises(Exception, match="MALFORMED"):
+        load(spark, tmp_path, "store_master", f"store_nbr,city,province,store_type,store_cluster\n{line}\n")
+
+
+def test_a_bad_delivery_leaves_the_earlier_table_as_it_was(spark, tmp_path):
+    earlier = load(spark, tmp_path, "oil_prices", "price_date,oil_price\n2020-01-01,5\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load(spark, tmp_path, "oil_prices", "price_date,oil_price\n2020-01-01,dear\n")
+    assert Inputs(spark, str(tmp_path / "typed"))["oil_prices"].collect() == earlier
 
 
 def test_columns_are_found_by_name_behind_a_byte_order_mark(spark, tmp_path):

@@ -1,5 +1,7 @@
 """The stock ledger, its restatement and the yearly close."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,18 @@ def test_a_year_cannot_be_closed_before_the_one_it_starts_from(spark, awkward_di
     layers = Layers(spark, awkward_dir)
     with pytest.raises(MissingTableError, match="close 2018 first"):
         close_books(warehouse, layers.priceable_sales, layers.orders, first_year=2020)
+
+
+@pytest.mark.parametrize("first_run_until", [date(2020, 4, 14), date(2020, 1, 10)], ids=["in spring", "in January"])
+def test_closing_resumes_after_a_partial_year_as_if_it_never_stopped(spark, awkward_dir, warehouse, first_run_until):
+    """In January, a series that began on 20 December has not yet had the 90 days that set its opening stock."""
+    layers = Layers(spark, awkward_dir)
+    close_books(warehouse, layers.priceable_sales.filter(F.col("sale_date") <= first_run_until), layers.orders)
+    with pytest.raises(MissingTableError, match="must be closed again"):
+        close_books(warehouse, layers.priceable_sales.filter(F.year("sale_date") > 2020), layers.orders)
+    close_books(warehouse, layers.priceable_sales.filter(F.year("sale_date") > 2018), layers.orders)
+
+    replay = stepwise_ledger(UNITS, CHAIN["purchase_lines"])
+    year_ends = {(*key[1:], key[0].year): replay[key].closing for key in sorted(replay)}
+    assert year_ends.items() <= {row[:3]: row.closing_stock for row in closed_years(warehouse).collect()}.items()
+    assert_same_rows(closed_years(warehouse), PlainSql(awkward_dir).result("stock_period_close"))

@@ -65,7 +65,7 @@ def test_a_quantile_between_equal_values_is_exactly_that_value(spark):
 
 def test_count_quantile_weighs_values_by_their_rows(spark):
     counts = [1] * 90 + [2] * 5 + [30] * 5
-    values = frame(spark, "key string, items int", [("a", count) for count in counts])
+    values = frame(spark, "key string, items int, frequency bigint", [("a", n, counts.count(n)) for n in set(counts)])
     assert count_quantile(values, "key", "items", 0.95).first().quantile == pytest.approx(np.quantile(counts, 0.95))
 
 

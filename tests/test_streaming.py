@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallyshelf import Inputs, Warehouse
 from tallyshelf.cli import STREAMS
+from tallyshelf.sources.catalog import declaration
 from tallyshelf.sources.inputs import read_stream
-from tests.chains import arrow_table, awkward_chain, day, write_chain
+from tallyshelf.streaming.batches import CompactedLog
+from tests.chains import arrow_table, awkward_chain, day, frame, write_chain
 from tests.comparing import PlainSql, assert_same_rows
-from tests.failures import stop_during_swap
+from tests.failures import data_files, spoil, stop_during_swap
 
 CHAIN = awkward_chain()
 DEFINITIONS = {
@@ -86,3 +88,29 @@ def test_days_in_order_continue_from_the_balance_without_a_replay(spark, deliver
     carried_from_start = spark.read.parquet(f"{warehouse.folder.uri}/staging/restarted_series").collect()
     known_before = {row[2:4] for row in CHAIN["daily_sales"] if row[1] < day(700)}
     assert carried_from_start and not known_before & set(map(tuple, carried_from_start))
+
+
+def test_one_late_day_opens_and_rewrites_just_its_bucket(deliver, warehouse, awkward_dir):
+    late, *others = CHAIN["daily_sales"]
+    deliver("stock_positions", others)
+    positions = warehouse.read("stock_positions")
+    bucket = positions.filter((positions.store_nbr == late[2]) & (positions.family == late[3])).first().bucket
+    before = data_files(warehouse, "stock_positions")
+    # An empty batch makes the number of batches even, so that the next one has nothing to compact.
+    deliver("stock_positions", [])
+    spoil(warehouse, "sales_log", but=f"/bucket={bucket}/")
+
+    assert_same_rows(deliver("stock_positions", [late]), PlainSql(awkward_dir).result("stream_stock_position"))
+    assert {path.parent.name for path in data_files(warehouse, "stock_positions") ^ before} == {f"bucket={bucket}"}
+
+
+def test_a_log_stays_in_few_files_through_replays_and_empty_batches(spark, warehouse):
+    columns, logged = declaration("service_log").columns.removesuffix(", batch_id int, level int"), []
+    for batch_id in range(11):
+        rows = [] if batch_id in (2, 4, 5) else [(f"S{batch_id}", day(0), 1, 1, 1, 1.0)]
+        log = CompactedLog(warehouse, "service_log", batch_id)
+        for _ in range(1 + batch_id % 4 // 3):
+            assert log.add(frame(spark, columns, rows)).collect() == rows
+        assert sorted(log.earlier().collect()) == sorted(logged)
+        logged += rows
+    assert len(data_files(warehouse, "service_log")) == 4

@@ -1,5 +1,7 @@
 """Declarations guard every write and read, and stored text comes back as it was."""
 
+import os
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyshelf import Inputs, MissingTableError, SchemaError
 from tallyshelf.errors import TallyshelfError
+from tallyshelf.plans import sales
+from tallyshelf.session import together
 from tallyshelf.sources import catalog
 from tallyshelf.sources.schema import Table, Violation
-from tallyshelf.sources.scratch import application_folder, materialize
+from tallyshelf.sources.scratch import application_folder, materialize, scratch_scope
 from tests.chains import day, frame
 from tests.comparing import assert_same_rows
 
@@ -132,7 +136,7 @@ def test_a_raw_table_is_checked_when_it_is_used(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     folder = application_folder(spark).uri
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir()))
     assert all(Path(folder).name in file for file in materialize(rows).inputFiles())
 
 
@@ -140,3 +144,38 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(TallyshelfError, match="spark.checkpoint.dir"):
         application_folder(cluster)
+
+
+def test_a_scope_frees_what_its_threads_stored_except_what_it_keeps(spark, rows):
+    with scratch_scope(spark) as keep:
+        (passing,) = together(spark, lambda: materialize(rows))
+        kept = keep(passing)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in passing.inputFiles())
+    assert_same_rows(kept, rows)
+
+
+def test_a_job_leaves_no_scratch_behind(spark, awkward_dir, warehouse):
+    before = application_folder(spark).names()
+    assert not sales.kpi_report(spark, awkward_dir, warehouse.folder.uri).isEmpty()
+    assert application_folder(spark).names() == before
+
+
+def test_a_write_that_fails_leaves_the_earlier_table_readable(warehouse, rows):
+    warehouse.write(NAME, rows)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        warehouse.write(NAME, rows.repartition(2).withColumn("forecast_units", F.col("family")))
+    assert_same_rows(warehouse.read(NAME), rows)
+
+
+def test_a_fingerprint_follows_the_files_and_not_their_folder(spark, tmp_path):
+    part = tmp_path / "oil_prices.parquet/year=2020/part-0.parquet"
+    part.parent.mkdir(parents=True)
+    part.write_bytes(b"old")
+    os.utime(part, (1000, 1000))
+    first = Inputs(spark, str(tmp_path)).fingerprint("oil_prices")
+
+    os.utime(part.parents[1], (2000, 2000))
+    (part.parents[1] / "_SUCCESS").touch()
+    assert Inputs(spark, str(tmp_path)).fingerprint("oil_prices") == first
+    part.write_bytes(b"new")
+    assert Inputs(spark, str(tmp_path)).fingerprint("oil_prices") != first
