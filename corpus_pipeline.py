@@ -23,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the later copies of repeated runs of lines, and the documents that this leaves without a word."""
     changed = F.col("n_removed") > 0
-    kept = dedup_lines(_packed(docs)).withColumn("text", F.col("kept_text")).filter(~changed | F.col("text").rlike(WORD))
+    rewritten = dedup_lines(_packed(docs)).withColumn("text", F.col("kept_text"))
+    kept = rewritten.filter(~changed | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
         length = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
         kept = kept.withColumn("row", F.col("row").withField("n_chars", length))

@@ -123,10 +123,12 @@ class JaccardJoin:
         A set has a `set_id`, its `tokens`, and its first document as `node`.
         """
         with working_space(documents.sparkSession) as keep:
-            screened = documents.select("doc_id", "text").join(per_document(self._ruled_out(documents)), "doc_id", "left")
+            ruled_out = per_document(self._ruled_out(documents))
+            screened = documents.select("doc_id", "text").join(ruled_out, "doc_id", "left")
+            open_text = F.when(F.isnull("size"), F.col("text")).alias("text")
             size = F.size("tokens")
             rows = materialize(
-                screened.select(document_key().alias("key"), "size", F.when(F.isnull("size"), F.col("text")).alias("text"))
+                screened.select(document_key().alias("key"), "size", open_text)
                 .select("key", "size", self._tokens())
                 .select(
                     "key",
@@ -173,7 +175,8 @@ class JaccardJoin:
         """The circles of over two blocks that are not yet one component. Their largest component is `settled`."""
         costs = members.groupBy("circle").agg(F.sum("cost").alias("total"))
         large = materialize(costs.filter(F.col("total") > 2 * self.block_tokens))
-        rooted = members.join(large, "circle").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = members.join(large, "circle").join(roots, "node", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "node"))
         largest = (
             rooted.groupBy("circle", "root")
             .agg(F.sum("cost").alias("cost"))

@@ -61,7 +61,8 @@ class Encoder:
         for first in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
             negative = np.unpackbits(vectors[first : first + _TRIGRAMS_AT_ONCE], axis=1).astype(np.float32)
             part = slice(*np.searchsorted(columns, [first, first + _TRIGRAMS_AT_ONCE]))
-            cells = np.bincount(rows[part] * len(negative) + columns[part] - first, weights[part], height * len(negative))
+            places = rows[part] * len(negative) + columns[part] - first
+            cells = np.bincount(places, weights[part], height * len(negative))
             profiles -= cells.reshape(height, -1).astype(np.float32) @ negative
         return (2 * profiles + np.bincount(rows, weights, height)[:, None]).astype(np.int64)
 

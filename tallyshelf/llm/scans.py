@@ -37,4 +37,5 @@ def with_preceding(
         .select("_band", aggregate("_total").over(bands).alias("_carried"))
     )
     inside = aggregate(value).over(Window.partitionBy("_band").orderBy(*order).rowsBetween(*earlier))
-    return banded.join(carried, "_band").select(*frame.columns, _MERGES[aggregate](F.col("_carried"), inside).alias(name))
+    preceding = _MERGES[aggregate](F.col("_carried"), inside)
+    return banded.join(carried, "_band").select(*frame.columns, preceding.alias(name))

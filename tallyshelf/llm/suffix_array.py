@@ -61,7 +61,8 @@ def _doubled(symbols: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionByName, finished)
         rows = rows.filter(is_longer)
         names = _numbered(rows.select("head", "tail").distinct(), "name", "head", "tail")
-        rows = rows.join(names, ["head", "tail"]).withColumn("ranks", F.array_append("ranks", F.col("name"))).drop("name")
+        named = rows.join(names, ["head", "tail"])
+        rows = named.withColumn("ranks", F.array_append("ranks", F.col("name"))).drop("name")
         width *= 2
 
 
@@ -77,7 +78,8 @@ def _jump(pairs: DataFrame) -> DataFrame:
 
 def _numbered(frame: DataFrame, name: str, *order: str) -> DataFrame:
     """Add numbers that increase with `order`, which leaves no ties."""
-    return frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
 
 
 def _store(frame: DataFrame, condition: Column) -> tuple[DataFrame, bool]:

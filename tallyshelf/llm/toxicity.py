@@ -2,7 +2,7 @@
 
 After Read et al., "Classifier Chains for Multi-label Classification" (2009). Each category has a logistic model over
 hashed words, stems and symbols, and over the probabilities of the categories before it. A model is overconfident on
-its own training rows, so the later ones learn from out-of-fold probabilities, which are as unsure as those of new texts.
+its own training rows, so the later ones learn from out-of-fold probabilities, as unsure as those of new texts.
 """
 
 from collections.abc import Sequence
@@ -117,7 +117,8 @@ def text_features(texts: pa.Array) -> Cells:
     for length in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > length)
         rows.append(owners[longer])
-        hashes.append(scramble(words._replace(starts=words.starts[longer], ends=words.starts[longer] + length).hashes()))
+        stems = words._replace(starts=words.starts[longer], ends=words.starts[longer] + length)
+        hashes.append(scramble(stems.hashes()))
     buckets = (np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
     cells, uses = np.unique(np.concatenate(rows) << FEATURE_BITS | buckets, return_counts=True)
     rows, features = np.divmod(cells, 1 << FEATURE_BITS)
@@ -167,5 +168,5 @@ def _collect(examples: DataFrame, evidence: Sequence[Evidence]) -> tuple[Cells,
         .sort_by([("lot", "ascending"), ("tie", "ascending")])
     )
     marks, features, values = (sample[name].combine_chunks() for name in ("marks", "features", "values"))
-    cells = Cells(*(part.to_numpy() for part in (features.value_parent_indices(), features.flatten(), values.flatten())))
+    cells = Cells(*map(np.asarray, (features.value_parent_indices(), features.flatten(), values.flatten())))
     return cells, marks.flatten().to_numpy(zero_copy_only=False), sample["fold"].to_numpy()

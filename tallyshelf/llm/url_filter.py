@@ -73,7 +73,10 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     unknown = F.raise_error(F.concat(F.lit("unknown action in a URL rule: "), "action"))
     # A rule's path is only the start of a URL's, as if it ended in a wildcard.
     literals = _tokens(host, F.concat(path, F.lit("*")), _WHOLE_TOKEN)
-    regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*"))
+    # In a path, the first place that fits after a wildcard is as good as any, so the search never goes back.
+    regex = F.concat(
+        F.lit(r"(?s)\A(?:[^/]*\.)?"), _regex(host, "[^/]*$1"), F.lit(r"(?=/|\z)"), _regex(path, "(?>.*?$1)")
+    )
     choices = rules.dropna(subset=["action", "rule"]).select(
         F.when(F.col("action").isin(*ACTIONS), F.col("action")).otherwise(unknown).alias("action"),
         "rule",
@@ -95,5 +98,6 @@ def _tokens(host: Column, path: Column, pattern: str) -> Column:
 
 
 def _regex(pattern: Column, wildcard: str) -> Column:
+    """The pattern taken literally, with `wildcard` in place of each star and the text `$1` that follows it."""
     escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
-    return F.regexp_replace(escaped, r"\*+", wildcard)
+    return F.regexp_replace(escaped, r"\*+([^*]*)", wildcard)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallyshelf.llm.words import ragged, scramble
+from tallyshelf.llm.words import scramble
 
 # Words make a large alphabet, so a block of three is rare enough to allow nearly the full shift nearly always.
 BLOCK_WORDS = 3

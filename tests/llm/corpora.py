@@ -39,7 +39,8 @@ def results(frame: DataFrame, *names: str) -> Counter:
     rows = frame.collect()
     assert len(set(frame.columns)) == len(frame.columns)
     assert all(row[name] == "mine" for row in rows for name in CLASHING)
-    return Counter(tuple(tuple(row[name]) if isinstance(row[name], list) else row[name] for name in names) for row in rows)
+    chosen = ([row[name] for name in names] for row in rows)
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in chosen)
 
 
 def words(text: str | None) -> list[str]:
@@ -66,4 +67,5 @@ def runs_of(positions: Iterable[int]) -> tuple[tuple[int, int], ...]:
 def odd_rows(text: str, other: str) -> list[tuple]:
     """Null and blank texts, a repeated row, an id with two texts, null ids, and the extreme ids."""
     blanks = [(9000, None), (9001, ""), (9002, " \t\n\r"), (9003, "é\u00a0ü 🍰\x00"), (None, None)]
-    return [*blanks, (9004, text), (9004, text), (9005, text), (9005, other), (None, text), (2**63 - 1, other), (-(2**63), "x")]
+    repeats = [(9004, text), (9004, text), (9005, text), (9005, other)]
+    return [*blanks, *repeats, (None, text), (2**63 - 1, other), (-(2**63), "x")]

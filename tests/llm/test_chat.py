@@ -44,9 +44,10 @@ def test_hostile_and_odd_conversations_come_back_exactly(spark_at_scale, templat
     rows += [*rows[:9], (100, 0, "assistant", "<" + "\\" * 500_000)]
     expected = {}
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        own = sorted((at is None, at or 0, role or "", text or "") for key, at, role, text in rows if key == conv_id)
         trained = "".join(text for *_, role, text in own if role == "assistant")
-        expected[conv_id] = len(own), sha256("".join(f"{role}\n{text}\n" for *_, role, text in own)), len(trained), sha256(trained)
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
+        expected[conv_id] = len(own), sha256(said), len(trained), sha256(trained)
 
     turns = with_clashes(table(spark_at_scale, TURNS, rows), "turns", "n_turns")
     examples = expand_conversations(turns, template, keep_unanswered=True)

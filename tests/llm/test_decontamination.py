@@ -39,7 +39,7 @@ def test_the_matcher_finds_all_overlapping_occurrences(length):
     text = np.tile(np.random.default_rng(length).integers(1, 3, 700), 3)
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
     patterns = np.unique(windows[::37], axis=0)
-    expected = {(start, number) for number, one in enumerate(patterns) for start in np.flatnonzero((windows == one).all(1))}
+    expected = zip(*np.nonzero((windows[:, None] == patterns).all(axis=2)))
     assert sorted(zip(*WuManber(patterns).find(text))) == sorted(expected)
 
 

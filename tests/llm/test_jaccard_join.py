@@ -50,7 +50,8 @@ def rows() -> list[tuple]:
 def test_dual_traversal_finds_every_link(monkeypatch, bits_per_token, percent):
     monkeypatch.setattr(signature_tree, "BITS_PER_TOKEN", bits_per_token)
     rng = random.Random(percent)
-    sets = [frozenset(rng.sample(range(low, low + 14), rng.randint(8, 14))) for low in rng.choices(range(0, 60, 4), k=150)]
+    lows = rng.choices(range(0, 60, 4), k=150)
+    sets = [frozenset(rng.sample(range(low, low + 14), rng.randint(8, 14))) for low in lows]
     arrays = [np.array(sorted(one)) for one in sets]
     expected = [pair for pair in combinations(range(150), 2) if linked(sets[pair[0]], sets[pair[1]], percent)]
 
@@ -58,7 +59,8 @@ def test_dual_traversal_finds_every_link(monkeypatch, bits_per_token, percent):
         return sorted(tuple(sorted(link)) for link in links)
 
     assert found(SignatureJoin(arrays, percent, every_link=True).within()) == expected
-    assert found(SignatureJoin(arrays, percent, every_link=True).across(40)) == [(a, b) for a, b in expected if a < 40 <= b]
+    crossing = [(one, other) for one, other in expected if one < 40 <= other]
+    assert found(SignatureJoin(arrays, percent, every_link=True).across(40)) == crossing
     spanning = found(SignatureJoin(arrays, percent).within())
     assert smallest_reachable(range(150), spanning) == smallest_reachable(range(150), expected)
 
@@ -74,7 +76,8 @@ def test_components_equal_those_of_all_pairs(spark, rows, block_tokens):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None]
     edges = [(a, b) for (a, one), (b, other) in combinations(sets, 2) if linked(one, other)]
     roots = smallest_reachable(dict(sets), edges)
-    grouped = JaccardJoin(block_tokens=block_tokens).components(with_clashes(corpus(spark, rows), "component_id", "node"))
+    documents = with_clashes(corpus(spark, rows), "component_id", "node")
+    grouped = JaccardJoin(block_tokens=block_tokens).components(documents)
     expected = Counter((doc_id, len(shingles(text)), roots.get(doc_id)) for doc_id, text in rows)
     assert results(grouped, "doc_id", "n_shingles", "component_id") == expected
 
@@ -83,7 +86,8 @@ def test_all_links_are_listed_between_first_copies(spark_at_scale, rows):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None and 0 <= doc_id < 9000]
     first = {one: doc_id for doc_id, one in reversed(sets)}
     expected = [(doc_id, first[one], True) for doc_id, one in sets if first[one] != doc_id]
-    expected += [(*sorted((first[a], first[b]), reverse=True), False) for a, b in combinations(first, 2) if linked(a, b)]
+    near = ((first[one], first[other]) for one, other in combinations(first, 2) if linked(one, other))
+    expected += [(max(pair), min(pair), False) for pair in near]
     links = JaccardJoin(block_tokens=2000).links(corpus(spark_at_scale, rows[: len(sets)]))
     assert sorted(map(tuple, links.collect())) == sorted(expected)
 

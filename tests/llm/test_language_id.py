@@ -13,7 +13,12 @@ from tests.llm.corpora import corpus, results, table, with_clashes
 
 EXAMPLES = "lang string, text string"
 # The first two have the same letters and differ only in their order.
-SYLLABLES = {"ab": ["kat", "sor", "nim"], "ba": ["tak", "ros", "min"], "el": ["λο", "γος", "και"], "zh": ["文", "字", "语"]}
+SYLLABLES = {
+    "ab": ["kat", "sor", "nim"],
+    "ba": ["tak", "ros", "min"],
+    "el": ["λο", "γος", "και"],
+    "zh": ["文", "字", "语"],
+}
 
 
 def speech(rng: random.Random, language: str, length: int) -> str:
@@ -29,14 +34,15 @@ def examples() -> list[tuple]:
 def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
     encoder = Encoder(dimensions=128)
     varied = "".join(random.Random(12).choices("abcdefghijk ", k=3000))
-    texts, plain = ["Abc, abc -- ÄB9c", None, "12 !", "x", varied], [" abc abc äb c ", "", "", " x ", f" {' '.join(varied.split())} "]
+    texts = ["Abc, abc -- ÄB9c", None, "12 !", "x", varied]
+    plain = [" abc abc äb c ", "", "", " x ", f" {' '.join(varied.split())} "]
 
     def letter(character: str, turns: int) -> np.ndarray:
         return np.roll(1 - 2 * np.unpackbits(encoder.letter_vectors(np.array([ord(character)]))).astype(int), 8 * turns)
 
     for profile, text in zip(encoder.bundle(pa.array(texts)), plain):
         trigrams = Counter(zip(text, text[1:], text[2:]))
-        bound = (math.ceil(uses**0.5) * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), uses in trigrams.items())
+        bound = (math.ceil(n**0.5) * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in trigrams.items())
         assert (profile == sum(bound)).all()
 
 
@@ -46,7 +52,8 @@ def test_held_out_and_odd_texts(spark, examples):
     assert model.languages == tuple(SYLLABLES)
     rows = [(language, speech(rng, language, length)) for language in SYLLABLES for length in (3, 8, 40, 100_000)]
     rows += [("und", None), ("und", ""), ("und", "12 _ ½ 🍰"), ("ab", "KATSOR!"), ("ab", "KATSOR!")]
-    found = results(identify_languages(with_clashes(table(spark, EXAMPLES, rows), "score"), model), "lang", "lang_pred", "score")
+    predicted = identify_languages(with_clashes(table(spark, EXAMPLES, rows), "score"), model)
+    found = results(predicted, "lang", "lang_pred", "score")
     assert found.total() == len(rows)
     assert all(guess == truth and (score == 0 if truth == "und" else 0 < score <= 1) for truth, guess, score in found)
 

@@ -18,7 +18,8 @@ def brute_force(rows: list[tuple], min_chars: int, min_lines: int) -> Counter:
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines, gone = [] if text is None else text.split("\n"), set()
         for start in range(len(lines)):
-            ends = (end for end in range(start + min_lines, len(lines) + 1) if len("\n".join(lines[start:end])) + 1 >= min_chars)
+            ends = range(start + min_lines, len(lines) + 1)
+            ends = (end for end in ends if len("\n".join(lines[start:end])) + 1 >= min_chars)
             if end := next(ends, None):
                 earlier, origin = first.setdefault(tuple(lines[start:end]), (lines, start))
                 if earlier is not lines or origin != start:
@@ -30,7 +31,7 @@ def brute_force(rows: list[tuple], min_chars: int, min_lines: int) -> Counter:
 
 def test_suffixes_are_sorted_with_their_longest_common_prefixes(spark_at_scale):
     rng = random.Random(8)
-    sequences = [[rng.randrange(3) for _ in range(rng.randint(1, 12))] for _ in range(30)] + [[1] * 15, [1] * 13 + [0]] * 2
+    sequences = [rng.choices(range(3), k=rng.randint(1, 12)) for _ in range(30)] + [[1] * 15, [1] * 13 + [0]] * 2
     rows, suffixes = [], {}
     for number, sequence in enumerate(sequences):
         start = 100 * number
@@ -56,8 +57,8 @@ def test_deleted_runs_equal_a_plain_search(spark_at_scale, min_chars, min_lines)
     stock = ["", "a", "bé", "b\r", FOOTER]
     rows = [(doc_id, "\n".join(rng.choices([*stock, f"own {doc_id}"], k=rng.randint(1, 14)))) for doc_id in range(60)]
     long = "\n".join([*map(str, range(30_000)), FOOTER, "z" * 300_000])
-    rows += [(70, None), (71, ""), (72, "c\n" * 15), (-5, "a\na\nbé\na"), (73, long), (None, FOOTER), (None, None), *rows[:3]]
-    rows += [(74, "an id with"), (74, "two texts")]
+    rows += [(70, None), (71, ""), (72, "c\n" * 15), (-5, "a\na\nbé\na"), (73, long), (None, FOOTER), (None, None)]
+    rows += [(74, "an id with"), (74, "two texts"), *rows[:3]]
     rng.shuffle(rows)
     found = dedup_lines(with_clashes(corpus(spark_at_scale, rows), *OUTPUTS, "line"), min_chars, min_lines)
     assert results(found, "doc_id", *OUTPUTS) == brute_force(rows, min_chars, min_lines)

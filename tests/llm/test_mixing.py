@@ -22,7 +22,8 @@ def rows() -> list[tuple]:
     rng, rows = random.Random(17), [(-1, "c", None), (-2, "c", " "), (-3, "a", "")]
     for source, total in (("B", 100), ("a", 1000), ("b", 1500), (None, 400)):
         cuts = [0, *sorted(rng.sample(range(1, total), 11)), total]
-        rows += [(len(rows) + n, source, numbered_text(len(rows) + n, b - a)) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        for length in np.diff(cuts):
+            rows.append((len(rows), source, numbered_text(len(rows), length)))
     return rows
 
 
@@ -53,8 +54,10 @@ def test_blocks_hold_the_words_of_their_spans(spark_at_scale, mix, rows):
             assert words(span.text) == [f"{span.doc_id}:{span.start + step}" for step in range(span.length)]
             uses.update(words(span.text))
     assert max(uses.values()) == 2 and len(uses) == 3000
-    assert Counter(int(word.split(":")[0]) for word in uses.elements()) == Counter(dict(mix.usage().select("doc_id", "taken").collect()))
-    assert len({(block.shard, block.slot) for block in blocks}) == len(blocks) and max(block.slot for block in blocks) == 3
+    taken = Counter(dict(mix.usage().select("doc_id", "taken").collect()))
+    assert Counter(int(word.split(":")[0]) for word in uses.elements()) == taken
+    assert len({(block.shard, block.slot) for block in blocks}) == len(blocks)
+    assert {block.slot for block in blocks} == set(range(4))
     assert sum(block.n_words != 7 for block in blocks) <= 7
 
 
@@ -68,7 +71,8 @@ def test_repeated_rows_null_ids_and_a_very_long_text(spark):
     documents = table(spark, DOCUMENTS, rows)
     mix = mix_sources(documents, fixed_weights({"a": 1, "b": 1}), budget=0.5)
     assert Counter(row.taken for row in mix.usage().collect()) == {3: 3, 1: 1, 49_990: 1, 0: 1}
-    assert sum(len(words(span.text)) for block in mix.text_blocks(documents).collect() for span in block.spans) == 50_000
+    spans = [span for block in mix.text_blocks(documents).collect() for span in block.spans]
+    assert sum(len(words(span.text)) for span in spans) == 50_000
 
 
 def test_without_documents(spark):

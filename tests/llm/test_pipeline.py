@@ -21,8 +21,9 @@ def folder(spark, tmp_path_factory) -> str:
     texts = {doc_id: " ".join(prose(rng, 120, vocabulary=500)) for doc_id in range(60)}
     item = " ".join(prose(rng, 30))
     texts |= {doc_id: f"{texts[doc_id]} grubnik grubnik grubnik" for doc_id in range(50, 60)}
-    texts |= {TOXIC: "grubnik " * 3 + texts[9][::-1], COPY: texts[3], NEAR_COPY: f"{texts[4]} more", QUOTING: f"So: {item}"}
-    texts |= {1: f"{texts[1]}\n{FOOTER}", 2: f"{texts[2]}\n{FOOTER}", 200: None, 201: "", 202: " ".join(prose(rng, 50_000))}
+    texts |= {TOXIC: "grubnik " * 3 + texts[9][::-1], COPY: texts[3], NEAR_COPY: f"{texts[4]} more"}
+    texts |= {QUOTING: f"So: {item}", 1: f"{texts[1]}\n{FOOTER}", 2: f"{texts[2]}\n{FOOTER}"}
+    texts |= {200: None, 201: "", 202: " ".join(prose(rng, 50_000))}
     rows = [(doc_id, text, None, rng.choice(["a", "b", None])) for doc_id, text in [*texts.items(), (None, "no id")]]
     documents = table(spark, DOCUMENTS, [*rows, rows[7]]).withColumn("n_chars", F.length("text").cast("long"))
     tables = {
@@ -49,8 +50,10 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, folder):
     assert [row.doc_id for row in rows if FOOTER in (row.text or "")] == [1]
     assert all(row.toxic == "mine" and row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
     blocks = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert all(len(words(block.text)) == block.n_words and all((one,) in kept for one in block.doc_ids) for block in blocks)
-    assert sum(block.n_words for block in blocks) == pytest.approx(1.5 * sum(len(words(row.text)) for row in rows), abs=2)
+    assert all(len(words(block.text)) == block.n_words for block in blocks)
+    assert all((doc_id,) in kept for block in blocks for doc_id in block.doc_ids)
+    budget = 1.5 * sum(len(words(row.text)) for row in rows)
+    assert sum(block.n_words for block in blocks) == pytest.approx(budget, abs=2)
 
 
 def test_empty_tables_give_an_empty_mix(spark, folder, tmp_path):

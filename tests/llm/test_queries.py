@@ -28,7 +28,8 @@ def test_a_query_returns_its_sql(spark, sample_dir, name):
 
 
 def test_every_definition_is_compared():
-    assert {path.name for path in resources.files("tallyshelf.llm").joinpath("sql").iterdir()} == {f"{n}.sql" for n in DEFINITIONS}
+    files = resources.files("tallyshelf.llm").joinpath("sql").iterdir()
+    assert {file.name.removesuffix(".sql") for file in files} == set(DEFINITIONS)
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir):
@@ -39,8 +40,9 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, sample_dir):
     documents, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    scored = queries.standard_toxicity(documents, labels.filter("doc_id % 4 > 0")).select("doc_id", F.col("toxic").alias("found"))
-    rates = dict(labels.filter("doc_id % 4 = 0").join(scored, "doc_id").groupBy("toxic").agg(F.avg(F.expr("int(found)"))).collect())
+    scored = queries.standard_toxicity(documents, labels.filter("doc_id % 4 > 0"))
+    compared = labels.filter("doc_id % 4 = 0").join(scored.selectExpr("doc_id", "int(toxic) AS found"), "doc_id")
+    rates = dict(compared.groupBy("toxic").avg("found").collect())
     assert rates[1] > 0.75 and rates[0] < 0.02
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyshelf.llm import substring_dedup
 from tallyshelf.llm.substring_dedup import OUTPUTS, SubstringDedup
@@ -45,8 +46,9 @@ def crowd() -> list[tuple]:
 def test_planted_passages_are_removed_from_fifty_words_on(spark_at_scale):
     rng = random.Random(5)
     source, long = prose(rng, 400), prose(rng, 80_000)
-    texts = [source, *([*prose(rng, 9), *source[at : at + size], *prose(rng, 9)] for at, size in [(3, 49), (90, 50), (7, 200)])]
-    texts += [[*source[:60], *source[200:260]], ["ha"] * 300, ["ho", *["ha"] * 50], prose(rng, 60) * 2, [*long, *source[-50:]]]
+    quotes = [source[3:52], source[90:140], source[7:207], [*source[:60], *source[200:260]]]
+    texts = [source, *([*prose(rng, 9), *quote, *prose(rng, 9)] for quote in quotes)]
+    texts += [["ha"] * 300, ["ho", *["ha"] * 50], prose(rng, 60) * 2, [*long, *source[-50:]]]
     rows = [*enumerate(map(" ".join, texts)), (-3, "\n\t".join(long[500:620])), *odd_rows(" ".join(source), "ha " * 70)]
     assert outcome(spark_at_scale, rows, SubstringDedup()) == brute_force(rows, 50)
 
@@ -62,7 +64,7 @@ def test_a_phrase_in_every_document_is_spread_over_small_groups(spark, crowd, mo
     loads, build = [], substring_dedup._first_holders
 
     def watched(leaves, window):
-        loads.extend(leaves.selectExpr("group", "octet_length(stretch) AS bytes").groupBy("group").sum("bytes").collect())
+        loads.extend(leaves.groupBy("group").agg(F.sum(F.octet_length("stretch"))).collect())
         return build(leaves, window)
 
     monkeypatch.setattr(substring_dedup, "_first_holders", watched)

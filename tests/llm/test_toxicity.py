@@ -24,15 +24,17 @@ def chain(spark):
     rng = random.Random(14)
     marks = [(doc_id, int(doc_id % 7 == 0), int(doc_id % 11 == 0)) for doc_id in range(500)]
     documents = corpus(spark, [*((doc_id, message(rng, *kinds)) for doc_id, *kinds in marks), (600, None), (601, "w1")])
-    labels = [(*row, max(row[1:])) for row in marks] + [(600, 1, 1, 1), (601, None, 0, None), (None, 1, 1, 1), (777, 1, 1, 1)]
-    return fit_toxicity_chain(with_clashes(documents, "marks"), with_clashes(table(spark, LABELS, labels), "text"), CATEGORIES)
+    odd_labels = [(600, 1, 1, 1), (601, None, 0, None), (None, 1, 1, 1), (777, 1, 1, 1)]
+    labels = table(spark, LABELS, [(*row, max(row[1:])) for row in marks] + odd_labels)
+    return fit_toxicity_chain(with_clashes(documents, "marks"), with_clashes(labels, "text"), CATEGORIES)
 
 
 def test_held_out_texts_get_their_categories(chain):
     rng = random.Random(15)
     kinds = [(insult, threat) for insult in (False, True) for threat in (False, True) for _ in range(25)]
     found = chain.predict(pa.array([message(rng, *kind, length=rng.choice([50, 80, 5000])) for kind in kinds]))
-    assert [tuple(chance > 0.5 for chance in row.values()) for row in found.to_pylist()] == [(*k, any(k)) for k in kinds]
+    verdicts = [tuple(chance > 0.5 for chance in row.values()) for row in found.to_pylist()]
+    assert verdicts == [(*kind, any(kind)) for kind in kinds]
 
 
 def test_later_models_build_on_earlier_probabilities(chain):
@@ -52,7 +54,8 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, chain):
     rng = random.Random(16)
     late = f"{message(rng, False, False, 100_000)} {'GRUBNIK snarfle! ' * 2000}"
     rows = [*odd_rows(message(rng, True, False), message(rng, False, False)), (1, late)]
-    found = results(score_toxicity(with_clashes(corpus(spark, rows), "toxic"), chain), "doc_id", "toxic", "abuse_probability")
+    scored = score_toxicity(with_clashes(corpus(spark, rows), "toxic"), chain)
+    found = results(scored, "doc_id", "toxic", "abuse_probability")
     assert found.total() == len(rows) and all(found[doc_id, False, 0] for doc_id in (9000, 9001, 9002))
     assert sorted((doc_id for doc_id, toxic, _ in found.elements() if toxic), key=str) == [1, 9004, 9004, 9005, None]
 

@@ -22,9 +22,10 @@ RULES = [
     ("allow", "test/a+b(/*.html"),
     ("allow", "test/a+b(/*.html"),
     ("allow", "bücher.test/Ü"),
+    ("allow", "*/*p*p*p*q"),
     ("block", None),
 ]
-ODD_URLS = [None, "", "example.com/en/", "://", "a://b://c", "file:///en", "HTTP://WWW.EXAMPLE.COM/EN/", "x://É.com/\n?"]
+ODD_URLS = [None, "", "a.com/en/", "://", "a://b://c", "file:///en", "HTTP://WWW.EXAMPLE.COM/EN/", "x://É.com/\n?"]
 
 
 def judged(url: str | None) -> tuple:
@@ -33,7 +34,8 @@ def judged(url: str | None) -> tuple:
     fitting = []
     for action, rule in RULES[:-1]:
         own_host, slash, own_path = rule.partition("/")
-        host_pattern, path_pattern = (re.escape(p).replace(r"\*", ".*") for p in (ascii_lower(own_host), slash + own_path))
+        parts = ascii_lower(own_host), slash + own_path
+        host_pattern, path_pattern = (re.escape(part).replace(r"\*", ".*") for part in parts)
         if host + path and re.fullmatch(rf"(.*\.)?{host_pattern}", host, re.S) and re.match(path_pattern, path, re.S):
             fitting.append((len(rule), action, rule))
     _, verdict, rule = max(fitting, default=(0, "allow", None))
@@ -44,7 +46,7 @@ def test_verdicts_equal_trying_every_rule(spark_at_scale):
     rng = random.Random(1)
     hosts = "example.com www.example.com a.www.example.com notexample.com example.com:80 com shop.test myshop.test"
     hosts += " shop.tested ads.test x.ads-4.test bads.test bücher.test"
-    paths = ["", "/", "/en", "/en/", "/end/x", "/a+b(/x.html", "/aab(/x.html", "/Über", "?q=/en/", "#/en/", "/" + "p/" * 50_000]
+    paths = ["", *"/ /en /en/ /end/x /a+b(/x.html /aab(/x.html /Über ?q=/en/ #/en/ /p/p/p/q".split(), "/p" * 50_000]
     urls = [*ODD_URLS, *(f"https://{host}{path}" for host in hosts.split() for path in paths)]
     rows = [*enumerate(urls), *[(None, rng.choice(urls[:30])) for _ in range(40)]]
     pages = with_clashes(table(spark_at_scale, "page_id bigint, url string", rows), "host", "rule", "token", "regex")

@@ -52,6 +52,6 @@ def test_running_aggregates_carry_over_bands_and_keep_null_groups(spark_at_scale
     rows = [(group, place, (place * 7) % 11) for group in ("a", None) for place in range(30)]
     frame = table(spark_at_scale, "group string, place int, amount bigint", rows)
     for aggregate, plain, nothing in ((F.sum, sum, 0), (F.min, min, None), (F.max, max, None)):
-        scanned = with_preceding(frame, "before", aggregate, "amount", F.floor(F.col("place") / 4), ["place"], ["group"])
+        scanned = with_preceding(frame, "before", aggregate, "amount", F.expr("place DIV 4"), ["place"], ["group"])
         expected = {(*row, plain([r[2] for r in rows[: row[1]]]) if row[1] else nothing) for row in rows}
         assert set(map(tuple, scanned.collect())) == expected
