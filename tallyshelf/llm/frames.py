@@ -11,6 +11,7 @@ from tallyshelf.sources.scratch import scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_LOTS = 1 << 48
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -86,7 +87,10 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> Da
     Of more than `max_rows` labels, those with the smallest hashes are taken. That bound makes them safe to
     broadcast, so the corpus is not shuffled to find its labelled part.
     """
-    sample = labels.orderBy(F.xxhash64("doc_id", F.lit("sample")), *labels.columns).limit(max_rows)
+    lot = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_LOTS))
+    # About twice as many as needed get past the filter, so the task that picks the smallest has few to look at.
+    contenders = labels.filter(lot < _LOTS * (2 * max_rows + 100) / max(labels.count(), 1))
+    sample = contenders.orderBy(lot, *labels.columns).limit(max_rows)
     return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 

@@ -55,7 +55,8 @@ def fit_toxicity_chain(
     The fit uses at most `max_examples` label rows, chosen by a hash of the `doc_id`. Spark counts their features,
     and only the `max_features` most telling ones of each model are collected. A null label leaves its row out of
     that category's fit, a text without a token out of all. A category that is never seen gets a probability near 0.
-    Equal texts share a fold, so that no copy gives away a held-out row.
+    Of rows that share an id, one text is used: the last in code point order. Equal texts share a fold, so that no
+    copy gives away a held-out row.
     """
     if not categories or folds < 2:
         raise ValueError("a chain needs a category and at least two folds")
@@ -65,6 +66,8 @@ def fit_toxicity_chain(
     with working_space(documents.sparkSession):
         examples = materialize(
             labelled_texts(documents, known, max_examples)
+            .groupBy("doc_id", "marks")
+            .agg(F.max("text").alias("text"))
             .select(F.xxhash64("text").alias("lot"), "marks", features)
             .filter(F.size("cells") > 0)
             .withColumn("fold", F.pmod("lot", F.lit(folds)))
