@@ -4,6 +4,8 @@ Every stage takes the documents that the one before has kept. All but the last r
 a null or empty text passes through them untouched, and has no words to give to the mix.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tallyshelf.llm.frames import WORD
 from tallyshelf.llm.jaccard_join import JaccardJoin
 from tallyshelf.llm.line_dedup import dedup_lines
 from tallyshelf.llm.queries import read_table, standard_mix, standard_toxicity
-from tallyshelf.sources.scratch import materialize
+from tallyshelf.session import build_session
+from tallyshelf.sources.scratch import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +64,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with scratch_scope(spark) as keep:
+        for _, stage in STAGES[:-1]:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store the mix with a folder for each shard."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder of the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the mix")
+    args = parser.parse_args()
+    blocks = run(build_session(), args.input)
+    blocks.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(args.output, partitionBy="shard")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -73,3 +87,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(kept: DataFrame) -> DataFrame:
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
