@@ -66,10 +66,11 @@ def judge_quality(
     document is kept if it did not fail and scores at least `min_score`. Each row is judged by its own whole text,
     without a shuffle. A null or empty text has 0 for all measures and the score, and fails for lack of words.
     """
-    scored = with_fields(documents, text_measures("text").withField("score", model.score("text")), [*MEASURES, "score"])
+    scored = with_fields(documents, F.struct(model.score("text").alias("score")), ["score"])
+    measured = with_fields(scored, text_measures("text"), MEASURES)
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
 
 
 def text_measures(text: Column | str) -> Column:
