@@ -23,7 +23,6 @@ from tallyshelf.sources.scratch import materialize
 # Takes one row per source, with `source` and `source_size`, and adds its `weight`.
 Weights = Callable[[DataFrame], DataFrame]
 
-_BAND_BITS = 14
 # One task draws a batch of this many shards. Each batch gets an even part of every source's blocks.
 _SHARDS_PER_BATCH = 64
 _FEISTEL_ROUNDS = 6
@@ -136,7 +135,8 @@ def mix_sources(
     with working_space(documents.sparkSession) as keep:
         sized = materialize(documents.select(document_key().alias("key"), "doc_id", "source", size.alias("size")))
         turn = F.xxhash64("key", F.lit(seed))
-        band = F.shiftright(turn, 64 - _BAND_BITS)
+        # With about as many bands as rows in a band, neither grows large. The layout does not depend on their number.
+        band = F.shiftright(turn, 63 - sized.count().bit_length() // 2)
         layout = keep(with_preceding(sized, "offset", F.sum, "size", band, [turn, "key"], within=["source"]))
 
         weighted = materialize(weights(materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))))
