@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import document_key, working_space
+from tallyshelf.llm.frames import document_key, join_back, working_space
 from tallyshelf.llm.scans import with_preceding
 from tallyshelf.llm.words import lists, ragged, scramble, split_words, text_function
 from tallyshelf.operators.ordering import number_rows
@@ -62,11 +62,9 @@ class Mix:
             .groupBy(F.struct("source", "offset").alias("place"))
             .agg(F.sum("length").alias("taken"))
         )
-        place = F.when(F.col("size") > 0, F.struct("source", "offset"))
-        return (
-            _by_source(self.layout.withColumn("place", place).join(taken, "place", "left"), self.sources)
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
-        )
+        placed = self.layout.withColumn("place", F.when(F.col("size") > 0, F.struct("source", "offset")))
+        counted = join_back(placed, taken, "place", "left").fillna({"taken": 0})
+        return _by_source(counted, self.sources).select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def _pieces(self, layout: DataFrame) -> DataFrame:
         """Add each document's `pieces`, one for each block that it reaches into.
@@ -80,7 +78,8 @@ class Mix:
         def piece(number: Column, block: Column, words: Column) -> Column:
             start = F.greatest(block * length - offset, F.lit(0))
             end = F.least(block * length + words - offset, size)
-            return F.struct(number.alias("number"), "offset", "doc_id", start.alias("start"), (end - start).alias("length"))
+            span = "offset", "doc_id", start.alias("start"), (end - start).alias("length")
+            return F.struct(number.alias("number"), *span)
 
         whole = F.transform(F.sequence(first, last), lambda block: piece(block, block, length))
         short = piece(F.lit(-1).cast("long"), F.col("cut_block"), F.col("n_words"))
@@ -100,7 +99,8 @@ class Mix:
 
 def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by the name of the source; the key None is for documents without one."""
-    named = F.create_map(*(F.lit(part) for name in weights if name is not None for part in (name, float(weights[name]))))
+    pairs = ((name, float(weight)) for name, weight in weights.items() if name is not None)
+    named = F.create_map(*(F.lit(part) for pair in pairs for part in pair))
     listed = F.when(F.isnull("source"), weights.get(None)).otherwise(named.cast("map<string, double>")[F.col("source")])
     return lambda sources: sources.withColumn("weight", F.coalesce(listed, F.lit(default)))
 

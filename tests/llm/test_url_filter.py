@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from fnmatch import fnmatchcase
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -34,9 +35,8 @@ def judged(url: str | None) -> tuple:
     fitting = []
     for action, rule in RULES[:-1]:
         own_host, slash, own_path = rule.partition("/")
-        parts = ascii_lower(own_host), slash + own_path
-        host_pattern, path_pattern = (re.escape(part).replace(r"\*", ".*") for part in parts)
-        if host + path and re.fullmatch(rf"(.*\.)?{host_pattern}", host, re.S) and re.match(path_pattern, path, re.S):
+        in_domain = fnmatchcase(f".{host}", f"*.{ascii_lower(own_host)}")
+        if host + path and in_domain and fnmatchcase(path, f"{slash}{own_path}*"):
             fitting.append((len(rule), action, rule))
     _, verdict, rule = max(fitting, default=(0, "allow", None))
     return host, path, rule, verdict
