@@ -7,7 +7,8 @@ first decides which documents must meet in a tree at all, in steps that provably
 2. Documents with equal shingle sets are reduced to one set.
 3. Two similar sets have a shingle in common among the rarest few of each. The sets with such a shingle join the
    *circle* of the first of them, so that near copies meet in a few circles and not once for every shingle.
-4. A circle is cut into blocks that fit in memory. A *tile* is one block or a pair of blocks.
+4. A circle is cut into blocks that fit in memory. A *tile* is one block or a pair of blocks. Each block is first
+   tried with a few others; only the sets that this leaves outside the circle's main component meet all blocks.
 
 Within a tile, dual traversal of signature trees finds the candidate pairs, and their sets are then compared.
 Shingles are represented by 64-bit hashes.
@@ -146,17 +147,36 @@ class JaccardJoin:
             return keep(rows.drop("tokens")), keep(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     def _circles(self, sets: DataFrame) -> DataFrame:
-        """Each `circle` with its member sets. Any two linked sets are together in at least one."""
+        """Each `circle` with its member sets. Any two linked sets are together in at least one.
+
+        The member with the fewest `private` tokens, which no other set has, is the circle's centre. No partner adds
+        less to a union, so a member is left out if its `shared` tokens could not even make up for those.
+        """
         postings = sets.select("set_id", "size", F.explode("tokens").alias("token"))
         shared = join_back(postings, postings.groupBy("token").count().filter("count > 1"), "token")
         # The rarest token of an overlap is not among a set's `min_overlap - 1` most frequent ones.
         by_frequency = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "token"))
-        is_rare = (by_frequency >= self._min_overlap(F.col("size"))).alias("is_rare")
-        rare = materialize(shared.select("set_id", "token", is_rare).filter("is_rare"))
+        ranked = shared.select("set_id", "size", "token", by_frequency.alias("rank"))
+        rare = materialize(ranked.filter(F.col("rank") >= self._min_overlap(F.col("size"))).drop("size"))
+
         circles = rare.groupBy("token").agg(F.min("set_id").alias("circle"), F.count("*").alias("holders"))
-        members = join_back(rare, circles.filter("holders > 1"), "token").select("circle", "set_id").distinct()
-        described = members.join(sets.select("set_id", "node", (F.col("size") + _SET_OVERHEAD).alias("cost")), "set_id")
-        return materialize(described.withColumn("settled", F.lit(False)))
+        counts = rare.groupBy("set_id").agg(F.max("rank").cast("long").alias("shared"))
+        members = materialize(
+            join_back(rare, circles.filter("holders > 1"), "token")
+            .select("circle", "set_id")
+            .distinct()
+            .join(sets.select("set_id", "node", "size").join(counts, "set_id"), "set_id")
+            .withColumn("private", F.col("size") - F.col("shared"))
+        )
+        centres = members.groupBy("circle").agg(F.min(F.struct("private", "set_id")).alias("centre"))
+        can_link = 100 * F.col("shared") >= self.percent * (F.col("size") + F.col("centre.private"))
+        roles = {
+            "cost": F.least(F.col("size") + _SET_OVERHEAD, F.lit(self.block_tokens)),
+            "is_centre": F.col("set_id") == F.col("centre.set_id"),
+            "settled": F.lit(False),
+        }
+        kept = join_back(members, centres, "circle").filter(can_link)
+        return materialize(kept.withColumns(roles).select("circle", "set_id", "node", *roles))
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Deal a circle's members into `blocks`. The first `open_blocks` take those that are not `settled`."""
@@ -215,11 +235,15 @@ def _copies(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _tiles_along_a_tree(blocks: DataFrame) -> DataFrame:
-    """Pair each block with itself, and with its parent and children in a binary tree of the circle's blocks."""
-    block = F.col("block")
+    """Pair each block with itself, and with its parent and children in a binary tree of the circle's blocks.
+
+    The centre, which most members are likely to be linked with, joins every block.
+    """
+    block, last = F.col("block"), F.col("blocks") - 1
+    joined = F.when(F.col("is_centre"), F.sequence(F.lit(0), last)).otherwise(F.array(block))
     family = F.array(block, F.floor((block - 1) / 2), 2 * block + 1, 2 * block + 2)
-    partners = F.filter(family, lambda partner: partner.between(0, F.col("blocks") - 1))
-    return blocks.select("circle", "set_id", "block", F.explode(partners).alias("partner"))
+    partner = F.explode(F.filter(family, lambda other: other.between(0, last))).alias("partner")
+    return blocks.withColumn("block", F.explode(joined)).select("circle", "set_id", "block", partner)
 
 
 def _remaining_tiles(blocks: DataFrame) -> DataFrame:

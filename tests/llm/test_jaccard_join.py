@@ -82,6 +82,22 @@ def test_components_equal_those_of_all_pairs(spark, rows, block_tokens):
     assert results(grouped, "doc_id", "n_shingles", "component_id") == expected
 
 
+@pytest.mark.parametrize(("own_words", "components"), [(range(25), 1), (range(13, 25), 600)], ids=["one", "apart"])
+def test_a_crowd_around_one_passage_is_not_sent_to_all_pairs_of_blocks(spark, monkeypatch, own_words, components):
+    rng, sent, links = random.Random(6), [], JaccardJoin._links
+    passage = prose(rng, 100)
+    rows = [(doc_id, " ".join([*passage, *prose(rng, rng.choice(own_words), 10**9)])) for doc_id in range(600)]
+
+    def watched(join, tiles, sets):
+        sent.append(tiles.count())
+        return links(join, tiles, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_links", watched)
+    grouped = JaccardJoin(block_tokens=1000).components(corpus(spark, rows))
+    assert grouped.select("component_id").distinct().count() == components
+    assert len(sent) == 1 and sent[0] < 20 * len(rows)
+
+
 def test_all_links_are_listed_between_first_copies(spark_at_scale, rows):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None and 0 <= doc_id < 9000]
     first = {one: doc_id for doc_id, one in reversed(sets)}
