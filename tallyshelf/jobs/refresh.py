@@ -11,6 +11,7 @@ from tallyshelf.jobs import forecasting, management, preparation, pricing, procu
 from tallyshelf.operators.baselines import split_holdout
 from tallyshelf.operators.features import store_profiles
 from tallyshelf.operators.frames import literal_frame
+from tallyshelf.operators.insights import family_days
 from tallyshelf.operators.kpis import store_day_totals
 from tallyshelf.operators.reconciliation import require_same_days
 from tallyshelf.operators.scenarios import scenario_baseline
@@ -40,13 +41,13 @@ def _forecast_frame(stored: Warehouse, raw: Inputs) -> None:
 
 
 def _insights(stored: Warehouse, raw: Inputs) -> None:
-    reporting.publish_insights(stored, stored.read("cleaned_sales"))
+    reporting.publish_insights(stored, family_days(stored.read("cleaned_sales")))
 
 
 def _sales_kpis(stored: Warehouse, raw: Inputs) -> None:
     cleaned = stored.read("cleaned_sales")
     store_days = store_day_totals(cleaned, "transaction_count", "transactions_missing")
-    reporting.publish_kpis(stored, cleaned, store_days, raw["store_master"])
+    reporting.publish_kpis(stored, family_days(cleaned), store_days, raw["store_master"])
 
 
 def _training(stored: Warehouse, raw: Inputs) -> None:

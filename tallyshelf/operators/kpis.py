@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions import calendar
+from tallyshelf.functions.bitsets import bitset
 from tallyshelf.functions.quantities import exact_sum, from_thousandths, sum_or_zero, sums, thousandths
 from tallyshelf.functions.ratios import percent, percent_change, percent_true, ratio, weighted_mean
 from tallyshelf.keys import STORE_ATTRIBUTES, STORE_DAY
 from tallyshelf.operators.frames import one_row_each, overall, union_all
-from tallyshelf.operators.insights import calendar_effects, daily_totals, uplift_pct
+from tallyshelf.operators.insights import calendar_effects, daily_totals, mean_units, uplift_pct
 from tallyshelf.operators.merge import with_stores
 from tallyshelf.operators.ordering import rank_descending
 from tallyshelf.sources.scratch import materialize
@@ -47,9 +48,10 @@ def _yearly_growth(days: DataFrame) -> DataFrame:
 
 
 def store_day_totals(sales: DataFrame, *also_by: str) -> DataFrame:
-    """The total_units, rows and zero_rows of each store-day, keeping the named attributes of the store-day."""
+    """The units, rows and zero_rows of each store-day, keeping the named attributes of the store-day."""
     return sales.groupBy(*STORE_DAY, *also_by).agg(
         F.sum("units").alias("total_units"),
+        exact_sum("units").alias("exact_units"),
         F.count("*").alias("rows"),
         F.count_if(F.col("units") == 0).alias("zero_rows"),
     )
@@ -126,32 +128,38 @@ def with_status(kpis: DataFrame) -> DataFrame:
     return kpis.withColumn("status", F.coalesce(status, F.lit("unrated")))
 
 
-def _store_totals(sales: DataFrame) -> DataFrame:
+def store_totals_of_days(store_days: DataFrame) -> DataFrame:
+    """Like `store_totals`, from `store_day_totals`."""
+    return store_days.groupBy("store_nbr").agg(exact_sum("exact_units").alias("total_units"), *sums("rows"))
+
+
+def store_totals(sales: DataFrame) -> DataFrame:
+    """Each store's total_units and rows."""
     return sales.groupBy("store_nbr").agg(exact_sum("units").alias("total_units"), F.count("*").alias("rows"))
 
 
-def store_kpis(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each store's total, its averages over the chain's dates and over its own rows, and its rank."""
-    ranked = rank_descending(_store_totals(sales), "total_units", "store_nbr")
+def store_kpis(totals: DataFrame, dated: DataFrame, stores: DataFrame) -> DataFrame:
+    """The `store_totals` with their rank, and their averages over the dates of `dated` and over the store's rows."""
+    ranked = rank_descending(totals, "total_units", "store_nbr")
     return with_stores(ranked, stores).select(
         "store_nbr",
         *STORE_ATTRIBUTES,
         "total_units",
-        ratio("total_units", overall(sales, F.count_distinct("sale_date"))).alias("avg_daily_units"),
+        ratio("total_units", overall(dated, F.count_distinct("sale_date"))).alias("avg_daily_units"),
         ratio("total_units", "rows").alias("avg_units_per_row"),
         F.col("rank").alias("sales_rank"),
         "mid_rank",
     )
 
 
-def category_kpis(sales: DataFrame) -> DataFrame:
-    """Each family's total, share and rank, and the raw contrast of its promoted and other rows."""
-    promoted, units = F.col("onpromotion") > 0, F.col("units")
-    families = sales.groupBy("family").agg(
-        exact_sum(units).alias("total_units"),
-        F.avg(units).alias("avg_units_per_row"),
-        F.avg(F.when(~promoted, units)).alias("avg_units_no_promo"),
-        F.avg(F.when(promoted, units)).alias("avg_units_with_promo"),
+def category_kpis(totals: DataFrame) -> DataFrame:
+    """Each family's total, share and rank, and the raw contrast of promoted and other rows, from `family_totals`."""
+    promoted = F.col("is_promoted")
+    families = totals.groupBy("family").agg(
+        exact_sum("exact_units").alias("total_units"),
+        mean_units(F.lit(True)).alias("avg_units_per_row"),
+        mean_units(~promoted).alias("avg_units_no_promo"),
+        mean_units(promoted).alias("avg_units_with_promo"),
     )
     by_units = Window.orderBy(F.desc("total_units"))
     all_families = by_units.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -168,17 +176,13 @@ def category_kpis(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_kpis(sales: DataFrame) -> DataFrame:
-    """Units, oil price, holidays and growth of every month. `sales` carries is_holiday and oil_price."""
-    months = (
-        daily_totals(sales, "is_holiday", "oil_price")
-        .groupBy(calendar.month_start("sale_date").alias("month_start"))
-        .agg(
-            *sums("total_units"),
-            weighted_mean("oil_price", "row_count").alias("avg_oil_price"),
-            F.sum(F.when(F.col("is_holiday"), F.col("row_count"))).alias("holiday_rows"),
-            F.count_if("is_holiday").alias("holiday_days"),
-        )
+def monthly_kpis(days: DataFrame) -> DataFrame:
+    """Units, oil price, holidays and growth of every month, from daily totals by is_holiday and oil_price."""
+    months = days.groupBy(calendar.month_start("sale_date").alias("month_start")).agg(
+        *sums("total_units"),
+        weighted_mean("oil_price", "row_count").alias("avg_oil_price"),
+        F.sum(F.when(F.col("is_holiday"), F.col("row_count"))).alias("holiday_rows"),
+        F.bit_count(bitset(F.when(F.col("is_holiday"), F.dayofmonth("sale_date")))).cast("long").alias("holiday_days"),
     )
     months = materialize(months)
     # Months without rows are put in, or the twelfth row back would not be the year before.
@@ -236,7 +240,7 @@ def store_lists(sales: DataFrame, stores: DataFrame, length: int = TOP_STORES, b
     by_units = F.desc("total_units") if best else F.asc("total_units")
     in_list = Window.partitionBy("store_filter").orderBy(by_units, "store_nbr")
     return (
-        with_stores(_store_totals(sales), stores)
+        with_stores(store_totals(sales), stores)
         .withColumn("store_filter", F.explode(lists))
         .withColumn("list_position", F.row_number().over(in_list))
         .filter(F.col("list_position") <= length)

@@ -35,7 +35,7 @@ def calendar_effects_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_insights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Growth, calendar and promotion effects, family concentration and the link to the oil price."""
     warehouse = Warehouse(spark, output_dir)
-    reporting.publish_insights(warehouse, Layers(spark, data_dir).dated_sales)
+    reporting.publish_insights(warehouse, insights.family_days(Layers(spark, data_dir).dated_sales))
     return warehouse.read("sales_insights")
 
 
@@ -43,8 +43,9 @@ def sales_insights(spark: SparkSession, data_dir: str, output_dir: str | None =
 def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The headline KPIs, published with the store, category and monthly KPI files."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
-    reporting.publish_insights(warehouse, layers.dated_sales)
-    reporting.publish_kpis(warehouse, layers.dated_sales, layers.store_days, layers["store_master"])
+    days = insights.family_days(layers.dated_sales)
+    reporting.publish_insights(warehouse, days)
+    reporting.publish_kpis(warehouse, days, layers.store_days, layers["store_master"])
     return warehouse.read("kpi_report")
 
 
@@ -56,17 +57,17 @@ def kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total, daily average and sales rank of every store."""
     raw = Inputs(spark, data_dir)
-    return kpis.store_kpis(raw["daily_sales"], raw["store_master"])
+    return kpis.store_kpis(kpis.store_totals(raw["daily_sales"]), raw["daily_sales"], raw["store_master"])
 
 
 def kpi_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total, share, rank and raw promotion contrast of every family."""
-    return kpis.category_kpis(Inputs(spark, data_dir)["daily_sales"])
+    return kpis.category_kpis(insights.family_totals(Inputs(spark, data_dir)["daily_sales"]))
 
 
 def kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units, oil price, holidays and growth on the year before."""
-    return kpis.monthly_kpis(Layers(spark, data_dir).dated_sales)
+    return kpis.monthly_kpis(insights.daily_totals(Layers(spark, data_dir).dated_sales, "is_holiday", "oil_price"))
 
 
 def store_tenure_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
