@@ -7,7 +7,7 @@ repeat must have some substance, so a short line goes only as a part of a longer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import document_key, let, with_lookup, working_space
+from tallyshelf.llm.frames import document_key, join_back, let, per_document, with_lookup, working_space
 from tallyshelf.llm.scans import with_preceding
 from tallyshelf.llm.suffix_array import slot_band, suffix_array
 from tallyshelf.sources.scratch import materialize
@@ -15,7 +15,7 @@ from tallyshelf.sources.scratch import materialize
 OUTPUTS = ("n_lines", "n_removed", "removed_runs", "kept_text")
 
 
-def dedup_lines(documents: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
+def dedup_lines(documents: DataFrame, min_chars: int = 20, min_lines: int = 1) -> DataFrame:
     """Add `n_lines`, `n_removed`, the `removed_runs` of line numbers (from 0, `end` excluded), and the `kept_text`.
 
     Lines are parted by a newline and compared exactly. From each line, take the shortest run with `min_lines` lines
@@ -32,7 +32,7 @@ def dedup_lines(documents: DataFrame, min_chars: int = 40, min_lines: int = 1) -
     with working_space(documents.sparkSession) as keep:
         suffixes = suffix_array(_repeated_sequences(documents, min_chars, min_lines))
         runs = keep(_merged_runs(_later_copies(suffixes)))
-    return with_lookup(documents, document_key(), runs, _without_runs, OUTPUTS)
+    return with_lookup(documents, document_key(), per_document(runs), _without_runs, OUTPUTS)
 
 
 def _repeated_sequences(documents: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
@@ -54,7 +54,7 @@ def _repeated_sequences(documents: DataFrame, min_chars: int, min_lines: int) ->
 
     # Within a sequence, a line's position less its place among the document's repeated lines stays the same.
     row = position - F.col("number")
-    repeated = lines.join(ids, content).withColumn("row", row)
+    repeated = join_back(lines, ids, content).withColumn("row", row)
     repeated = repeated.withColumn("gap", position - F.row_number().over(Window.partitionBy("row").orderBy(position)))
     sequence = Window.partitionBy("row", "gap").orderBy(position)
     whole = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -87,7 +87,7 @@ def _later_copies(suffixes: DataFrame) -> DataFrame:
 
     place = F.struct(F.isnull("key.doc_id").alias("no_id"), "key", "number", "slot")
     firsts = members.groupBy("interval").agg(F.min(place).alias("first"), F.count("*").alias("size")).filter("size > 1")
-    sided = materialize(members.join(firsts, "interval").withColumn("after", slot > F.col("first.slot")))
+    sided = materialize(join_back(members, firsts, "interval").withColumn("after", slot > F.col("first.slot")))
     band, distance = F.abs(slot_band(slot) - slot_band("first.slot")), F.abs(slot - F.col("first.slot"))
     outward = with_preceding(sided, "between", F.min, lcp, band, [distance], within=["interval", "after"])
     length = F.least("between", F.when(F.col("after"), lcp))
