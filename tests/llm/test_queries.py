@@ -1,13 +1,16 @@
 """On the sample corpus, each query returns what its SQL says, or predicts held-out labels well."""
 
+from collections import Counter
 from importlib import resources
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyshelf.llm import queries
 from tests.comparing import assert_same_rows
+from tests.llm.test_line_dedup import brute_force as plain_line_search
 
 DEFINITIONS = {
     "url_verdicts": queries.url_verdicts,
@@ -51,3 +54,18 @@ def test_quality_verdicts_follow_the_labels(spark, sample_dir):
     compared = judged.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     rates = dict(compared.groupBy("quality").agg(F.avg(F.expr("int(kept)"))).collect())
     assert rates[1] > 0.99 and rates[0] < 0.05
+
+
+def test_repeated_lines_equal_a_plain_search(spark, sample_dir):
+    rows = [tuple(row) for row in queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()]
+    found = queries.repeated_lines(spark, sample_dir).collect()
+    assert Counter((*row[:3], tuple(row.removed_runs), row.text) for row in found) == plain_line_search(rows, 20, 1)
+
+
+def test_the_standard_mix_meets_every_target(spark, sample_dir):
+    usage = queries.source_mix(spark, sample_dir).toPandas()
+    sources = usage.groupby("source").agg({"taken": "sum", "target": "first", "source_size": "first"})
+    assert (usage.taken <= 2 * usage["size"]).all() and ((sources.taken - sources.target).abs() <= 0.5).all()
+    assert sources.target.sum() == pytest.approx(1.5 * usage["size"].sum())
+    levels = sources.target / np.resize([5, 2, 1], len(sources))
+    assert np.allclose(levels[sources.target < 2 * sources.source_size], levels.max())
