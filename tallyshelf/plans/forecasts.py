@@ -111,6 +111,7 @@ def actual_and_forecast_trend(spark: SparkSession, data_dir: str, output_dir: st
     return forecast_review.daily_trend(layers.sales, validation, warehouse.read("forecast_publish"))
 
 
+@frees_scratch
 def forecast_vs_recent_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each family's forecast total against what the average of the last 28 days would give."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
