@@ -147,11 +147,7 @@ class JaccardJoin:
             return keep(rows.drop("tokens")), keep(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     def _circles(self, sets: DataFrame) -> DataFrame:
-        """Each `circle` with its member sets. Any two linked sets are together in at least one.
-
-        The member with the fewest `private` tokens, which no other set has, is the circle's centre. No partner adds
-        less to a union, so a member is left out if its `shared` tokens could not even make up for those.
-        """
+        """Each `circle` with its member sets. Any two linked sets are together in at least one."""
         postings = sets.select("set_id", "size", F.explode("tokens").alias("token"))
         shared = join_back(postings, postings.groupBy("token").count().filter("count > 1"), "token")
         # The rarest token of an overlap is not among a set's `min_overlap - 1` most frequent ones.
@@ -166,9 +162,17 @@ class JaccardJoin:
             .select("circle", "set_id")
             .distinct()
             .join(sets.select("set_id", "node", "size").join(counts, "set_id"), "set_id")
-            .withColumn("private", F.col("size") - F.col("shared"))
         )
-        centres = members.groupBy("circle").agg(F.min(F.struct("private", "set_id")).alias("centre"))
+        return materialize(self._around_centres(members))
+
+    def _around_centres(self, members: DataFrame) -> DataFrame:
+        """The members that could have a link in their circle, each with its `cost` and whether it `is_centre`.
+
+        The centre has the fewest private tokens, those that no other set has. No partner adds less to a union, so a
+        member is left out if its `shared` tokens could not even make up for these.
+        """
+        private = (F.col("size") - F.col("shared")).alias("private")
+        centres = members.groupBy("circle").agg(F.min(F.struct(private, "set_id")).alias("centre"))
         can_link = 100 * F.col("shared") >= self.percent * (F.col("size") + F.col("centre.private"))
         roles = {
             "cost": F.least(F.col("size") + _SET_OVERHEAD, F.lit(self.block_tokens)),
@@ -176,7 +180,7 @@ class JaccardJoin:
             "settled": F.lit(False),
         }
         kept = join_back(members, centres, "circle").filter(can_link)
-        return materialize(kept.withColumns(roles).select("circle", "set_id", "node", *roles))
+        return kept.withColumns(roles).select("circle", "set_id", "node", *roles)
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Deal a circle's members into `blocks`. The first `open_blocks` take those that are not `settled`."""
