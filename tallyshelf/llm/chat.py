@@ -42,17 +42,19 @@ class ChatTemplate:
     def _controls(self) -> tuple[str, ...]:
         return self.start, self.separator, self.end, *self.reserved
 
-    def _after_head(self, removed: str) -> str:
-        """A pattern for `removed` right after the first character of a control string, escaped or not."""
-        return "|".join(rf"(?<={re.escape(one[0])}){removed}(?=\\*+{re.escape(one[1:])})" for one in self._controls)
+    def _heads(self, followed_by: str) -> str:
+        """A pattern for the first character, as group 1, of a control string that is escaped or not."""
+        controls = [(re.escape(one[0]), re.escape(one[1:])) for one in self._controls]
+        rests = "|".join(rf"(?<={head}){followed_by}(?=\\*+{tail})" for head, tail in controls)
+        return f"([{''.join(head for head, _ in controls)}])(?:{rests})"
 
     def escape(self, text: Column | str) -> Column:
         """The text with every control string in it defused."""
-        return F.regexp_replace(text, self._after_head(""), r"\\")
+        return F.regexp_replace(text, self._heads(""), r"$1\\")
 
     def unescape(self, text: Column | str) -> Column:
         """The text as it was before `escape`."""
-        return F.regexp_replace(text, self._after_head(r"\\"), "")
+        return F.regexp_replace(text, self._heads(r"\\"), "$1")
 
     def parse(self, formatted: Column | str) -> Column:
         """The array of `role` and `text` that a formatted example was made from."""
