@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import document_key, let, shuffle_partitions, with_lookup, working_space
+from tallyshelf.llm.frames import (
+    document_key,
+    join_back,
+    let,
+    per_document,
+    shuffle_partitions,
+    with_lookup,
+    working_space,
+)
 from tallyshelf.llm.suffix_tree import anchor_keys, cut_stretches, first_holders
 from tallyshelf.llm.words import lists, records, split_words, text_function
 from tallyshelf.sources.scratch import materialize
@@ -60,18 +68,18 @@ class SubstringDedup:
             firsts = _first_holders(leaves, self.window)
             spans = keep(self._later_spans(occurrences.select("leaf", "key", "starts").join(firsts, "leaf")))
         remove = partial(text_function(_remove_spans, _RESULT), "text")
-        return with_lookup(documents, document_key(), spans, remove, OUTPUTS)
+        return with_lookup(documents, document_key(), per_document(spans), remove, OUTPUTS)
 
     def _shared_stretches(self, documents: DataFrame) -> DataFrame:
         """The stretches whose anchor occurs in two documents or more. No other can lie below a deep node."""
         sizes = {"window": self.window, "anchor_words": self.anchor_words}
         keys = text_function(partial(anchor_keys, **sizes), "array<bigint>")("text")
         anchors = materialize(documents.select("doc_id", keys.alias("keys"))).select("doc_id", F.explode("keys"))
-        shared = anchors.groupBy("col").count().filter("count > 1")
-        wanted = materialize(anchors.join(shared, "col").groupBy("doc_id").agg(F.collect_set("col").alias("keys")))
+        shared = join_back(anchors, anchors.groupBy("col").count().filter("count > 1"), "col")
+        wanted = materialize(shared.groupBy("doc_id").agg(F.collect_set("col").alias("keys")))
         stretches = text_function(partial(cut_stretches, **sizes), _STRETCHES)("text", "keys")
-        cut = documents.join(wanted, "doc_id").select(document_key().alias("key"), stretches.alias("stretches"))
-        return materialize(_with_leaf(cut.select("key", F.inline("stretches"))))
+        cut = documents.join(per_document(wanted), "doc_id").withColumns({"key": document_key(), "cut": stretches})
+        return materialize(_with_leaf(cut.select("key", F.inline("cut"))))
 
     def _partition(self, occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The occurrences, and their leaves in groups of whole subtrees."""

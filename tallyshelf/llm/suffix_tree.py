@@ -79,7 +79,7 @@ def cut_stretches(texts: pa.Array, keys: pa.Array | None, window: int, anchor_wo
     spaced, offsets = b" ".join(words.data.split()), np.append(0, np.cumsum(words.ends - words.starts + 1))
     places = found.row, offsets[found.start], offsets[found.end] - 1, found.anchor - found.start
     starts = {}
-    for row, left, right, lead, start in np.column_stack([*places, found.start - words.bounds[found.row]]).tolist():
+    for row, left, right, lead, start in zip(*map(memoryview, (*places, found.start - words.bounds[found.row]))):
         starts.setdefault((row, spaced[left:right], lead), []).append(start)
     distinct = records(
         stretch=pa.array([stretch for _, stretch, _ in starts], pa.binary()).view(pa.string()),
