@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tallyshelf.operators.kpis import store_day_totals
 from tallyshelf.operators.reconciliation import require_same_days
 from tallyshelf.operators.scenarios import scenario_baseline
 from tallyshelf.operators.suppliers import family_sourcing
+from tallyshelf.session import together
 from tallyshelf.sources.catalog import outputs_of
 from tallyshelf.sources.inputs import Inputs, TrackedInputs
 from tallyshelf.sources.scratch import materialize, scratch_scope
@@ -25,11 +27,15 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A job, named like its main table, and the stages whose stored tables it reads."""
+    """A job, named like its main table, and the stages whose stored tables it reads.
+
+    A stage without an audit that the next one does not need may run `beside_next`, at the same time.
+    """
 
     name: str
     needs: tuple[str, ...]
     run: Callable[[Warehouse, Inputs], None]
+    beside_next: bool = False
 
 
 def _cleaning(stored: Warehouse, raw: Inputs) -> None:
@@ -114,11 +120,11 @@ STAGES = (
     Stage("cleaned_sales", ("merged_sales",), _cleaning),
     Stage("forecast_frame", ("cleaned_sales",), _forecast_frame),
     Stage("sales_insights", ("cleaned_sales",), _insights),
-    Stage("kpi_report", ("cleaned_sales", "sales_insights"), _sales_kpis),
+    Stage("kpi_report", ("cleaned_sales", "sales_insights"), _sales_kpis, beside_next=True),
     Stage("forecast_holdout", ("cleaned_sales",), _training),
     Stage("forecast_publish", ("forecast_frame", "forecast_holdout"), _forecast),
     Stage("star_schema_export", ("cleaned_sales", "forecast_publish"), _star_schema),
-    Stage("priced_sales", ("cleaned_sales",), _prices),
+    Stage("priced_sales", ("cleaned_sales",), _prices, beside_next=True),
     Stage("purchase_order_fact", (), procurement.publish_purchase_orders),
     Stage("stock_ledger", ("priced_sales", "purchase_order_fact"), _ledger),
     Stage("pricing_kpis", ("priced_sales", "stock_ledger"), _pricing_kpis),
@@ -153,7 +159,7 @@ class _Progress:
     def finished(self) -> dict[str, dict[str, Any]]:
         """The record of each stage that ran to its end, has its tables, and is no older than what it read."""
         finished = {}
-        for name, needs, _ in STAGES:
+        for name, needs, *_ in STAGES:
             record = self._records.get(name)
             if record and all(need in finished and finished[need]["attempt"] <= record["attempt"] for need in needs):
                 finished[name] = record
@@ -189,21 +195,27 @@ def refresh(
     warehouse.write_report("refresh", {"attempts": attempt})
 
     progress = _Progress(warehouse, Inputs(spark, input_dir))
-    for stage in STAGES[STAGE_NAMES.index(first_stage) : STAGE_NAMES.index(last_stage) + 1]:
-        finished = progress.finished()
-        if stage.name in finished and not force:
-            log.info("%s: finished already", stage.name)
-            continue
-        for need in stage.needs:
-            if need not in finished:
-                raise MissingTableError(f"{stage.name} lacks its input: run {need} first")
+
+    def run(stage: Stage) -> None:
         # The record is blanked first and filled last, so a stage that stops halfway counts as not run.
         progress.note(stage.name)
         inputs = TrackedInputs(spark, input_dir)
         with scratch_scope(spark):
             stage.run(warehouse, inputs)
-        row_count = warehouse.read(stage.name).count()
-        progress.note(stage.name, attempt=attempt, rows=row_count, sources=inputs.versions)
+        progress.note(stage.name, attempt=attempt, rows=warehouse.read(stage.name).count(), sources=inputs.versions)
+
+    due = []
+    for stage in STAGES[STAGE_NAMES.index(first_stage) : STAGE_NAMES.index(last_stage) + 1]:
+        finished = progress.finished()
+        if stage.name in finished and not force:
+            log.info("%s: finished already", stage.name)
+        elif missing := [need for need in stage.needs if need not in finished]:
+            raise MissingTableError(f"{stage.name} lacks its input: run {missing[0]} first")
+        else:
+            due.append(partial(run, stage))
+        if due and (stage.name == last_stage or not stage.beside_next):
+            together(spark, *due)
+            due = []
 
     rows = [
         (name, STAGE_NAMES.index(name) + 1, record["attempt"], record["rows"])

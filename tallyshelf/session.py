@@ -13,6 +13,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     # Sales compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    # A daily fact has a folder per month. Listing a few hundred is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their stages, but one job alone generates more classes than Spark keeps by

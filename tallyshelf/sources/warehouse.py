@@ -39,6 +39,11 @@ def distinct_values(rows: DataFrame, partition: Column | str) -> list:
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
+def gathered_by_month(rows: DataFrame) -> DataFrame:
+    """The rows of a daily fact, shuffled so that a task writes few months. A large month is split over tasks."""
+    return _with_month(rows).hint("rebalance", MONTH).drop(MONTH)
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, month_start("sale_date"))
 
