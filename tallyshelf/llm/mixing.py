@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import document_key, join_back, working_space
+from tallyshelf.llm.frames import document_key, join_back, words_of, working_space
 from tallyshelf.llm.scans import with_preceding
 from tallyshelf.llm.words import lists, ragged, scramble, split_words, text_function
 from tallyshelf.operators.ordering import number_rows
@@ -131,7 +131,7 @@ def mix_sources(
     """
     if budget < 0 or min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("the budget must not be negative, and epochs, block and shard sizes must be positive")
-    size = text_function(lambda texts: pa.array(split_words(texts).counts), "bigint")("text")
+    size = F.size(words_of("text")).cast("long")
     with working_space(documents.sparkSession) as keep:
         sized = materialize(documents.select(document_key().alias("key"), "doc_id", "source", size.alias("size")))
         turn = F.xxhash64("key", F.lit(seed))
