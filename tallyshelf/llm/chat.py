@@ -82,7 +82,7 @@ def expand_conversations(
 
     Turns are ordered by `turn`, nulls last, and then by role and text. A null role or text is empty, a repeated
     row is a repeated turn, and rows without a `conv_id` form one conversation. A conversation must fit into one
-    row, as its last example does; the examples of a long one are spread over tasks.
+    row, as its last example does; the examples of a long one are spread over tasks, and all marked `is_spread`.
     """
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *filled)))
@@ -93,9 +93,6 @@ def expand_conversations(
         return is_reply | (F.lit(keep_unanswered) & (count == F.col("total")))
 
     planned = conversations.withColumn("ends", F.filter(F.sequence(F.lit(1), "total"), ends_example))
-    later_starts = F.sequence(F.lit(_EXAMPLES_PER_SLICE + 1), F.size("ends"), F.lit(_EXAMPLES_PER_SLICE))
-    later = planned.withColumn("first", F.explode(F.when(F.size("ends") > _EXAMPLES_PER_SLICE, later_starts)))
-    slices = _slice(planned, F.lit(1)).unionByName(_slice(later, F.col("first")).repartition("conv_id", "ends"))
 
     def written(turn: Column) -> Column:
         def around(text: Column) -> Column:
@@ -106,7 +103,8 @@ def expand_conversations(
         return let(template.escape(turn["text"]), around)
 
     prefixes = (
-        slices.withColumn("turns", F.transform("turns", written))
+        _slices(planned)
+        .withColumn("turns", F.transform("turns", written))
         .withColumn("n_turns", F.explode("ends"))
         .withColumn("text", F.array_join(F.slice("turns", 1, F.col("n_turns"))["text"], ""))
     )
@@ -118,6 +116,7 @@ def expand_conversations(
         (loss_end - F.element_at("turns", F.col("n_turns"))["trainable"]).alias("loss_start"),
         loss_end.alias("loss_end"),
         (F.col("n_turns") == F.col("total")).alias("is_whole"),
+        "is_spread",
     )
 
 
@@ -134,26 +133,40 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
         return F.struct(F.size(turns).cast("long").alias("count"), F.sha2(F.array_join(lines, ""), 256).alias("sha256"))
 
-    replies = F.sort_array(F.collect_list(F.struct("n_turns", template.unescape(masked).alias("reply"))))["reply"]
-    return (
-        examples.groupBy("conv_id")
-        .agg(
-            F.max(F.when(F.col("is_whole"), let(template.parse("text"), digest))).alias("turns"),
-            F.array_join(replies, "").alias("trained"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            F.col("turns.count").alias("n_turns"),
-            F.col("turns.sha256").alias("turns_sha256"),
-            F.length("trained").cast("long").alias("loss_chars"),
-            F.sha2("trained", 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    measured = examples.select(
+        "conv_id",
+        "is_spread",
+        F.when(F.col("is_whole"), let(template.parse("text"), digest)).alias("turns"),
+        F.struct("n_turns", template.unescape(masked).alias("text")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+
+    def totals(chosen: Column) -> DataFrame:
+        trained = F.array_join(F.sort_array(F.collect_list("reply"))["text"], "")
+        sums = F.max("turns").alias("turns"), trained.alias("trained"), F.sum("chars").alias("formatted_chars")
+        return measured.filter(chosen).groupBy("conv_id").agg(*sums)
+
+    # Examples that were never spread still lie together. Taken on their own, they need no second shuffle.
+    conversations = totals(~F.col("is_spread")).unionByName(totals(F.col("is_spread")))
+    return conversations.select(
+        "conv_id",
+        F.col("turns.count").alias("n_turns"),
+        F.col("turns.sha256").alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
-def _slice(planned: DataFrame, first: Column) -> DataFrame:
-    """Some consecutive examples of each conversation, with just the turns that they need."""
-    ends = F.slice("ends", first, _EXAMPLES_PER_SLICE)
-    return planned.select("conv_id", "total", ends.alias("ends"), F.slice("turns", 1, F.array_max(ends)).alias("turns"))
+def _slices(planned: DataFrame) -> DataFrame:
+    """Short conversations stay where they are. Long ones are dealt out in slices, each with just the turns it needs."""
+    is_long = F.size("ends") > _EXAMPLES_PER_SLICE
+    starts = F.sequence(F.lit(1), F.size("ends"), F.lit(_EXAMPLES_PER_SLICE))
+    ends = F.slice("ends", F.col("first"), _EXAMPLES_PER_SLICE)
+    spread = (
+        planned.withColumn("first", F.explode(F.when(is_long, starts)))
+        .select("conv_id", "total", ends.alias("ends"), F.slice("turns", 1, F.array_max(ends)).alias("turns"))
+        .repartition("conv_id", "ends")
+        .withColumn("is_spread", F.lit(True))
+    )
+    return planned.filter(~is_long).withColumn("is_spread", F.lit(False)).unionByName(spread)

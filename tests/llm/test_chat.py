@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,25 @@ def test_hostile_and_odd_conversations_come_back_exactly(spark_at_scale, templat
     assert examples.filter("conv_id = -1").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_one_long_conversation_does_not_make_the_short_ones_shuffle_twice(spark_at_scale, capsys):
+    lengths = {-1: 40} | dict.fromkeys(range(200), 3)
+    rows = [(conv_id, turn, "assistant", "ok") for conv_id, length in lengths.items() for turn in range(length)]
+    digests = read_back(expand_conversations(table(spark_at_scale, TURNS, rows)))
+    assert len(digests.collect()) == len(lengths)
+    digests.explain("formatted")
+    shuffled = re.findall(r"rowCount=(\d+)\)\W+Exchange", capsys.readouterr().out)
+    assert len(lengths) <= sum(map(int, shuffled)) < 1.2 * len(lengths)
+
+
+def test_stored_examples_give_one_digest_per_conversation_of_any_length(spark, tmp_path):
+    replies = [1, 15, 16, 17, 32, 33]
+    rows = [(count, turn, "assistant", f"{turn},") for count in replies for turn in range(count)]
+    expand_conversations(table(spark, TURNS, rows)).write.parquet(str(tmp_path / "examples"))
+    digests = read_back(spark.read.parquet(str(tmp_path / "examples"))).select("conv_id", "n_turns", "loss_sha256")
+    expected = [(count, count, sha256("".join(f"{turn}," for turn in range(count)))) for count in replies]
+    assert sorted(digests.collect()) == expected
+
+
 @pytest.mark.parametrize("reserved", ["<", "<<SYS>>", "<s>x", "<\\x"])
 def test_a_template_that_could_not_be_read_back_is_refused(reserved):
     with pytest.raises(ValueError, match="control string"):
