@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages.
 
 Every stage takes the documents that the one before has kept. All but the last return documents with the same columns;
-a null or empty text passes through them untouched, and has no words to give to the mix.
+a null or empty text is no reason to drop a document, and has no words to give to the mix.
 """
 
 import argparse
@@ -35,8 +35,16 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id, in all rows that have that id."""
-    return _unpacked(JaccardJoin().components(_packed(docs)).filter("component_id <=> doc_id"))
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Of rows equal in id and text one stays: the one whose columns come first as JSON. Rows without an id all stay.
+    """
+    firsts = JaccardJoin().components(_packed(docs)).filter("component_id <=> doc_id").select("doc_id", "text", "row")
+    # The ids alone tell which rows can be repeats, so only those have their texts compared.
+    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    repeats = firsts.join(repeated, "doc_id", "semi").groupBy("doc_id", "text")
+    once = repeats.agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return _unpacked(firsts.join(repeated, "doc_id", "anti").unionByName(once))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.llm.corpora import prose, results, table, with_clashes, words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 FOOTER = "Every one of these pages ends in this line."
-TOXIC, COPY, NEAR_COPY, QUOTING = 100, 101, 102, 103
+REPEATED, TOXIC, COPY, NEAR_COPY, QUOTING = 7, 100, 101, 102, 103
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def folder(spark, tmp_path_factory) -> str:
     texts |= {QUOTING: f"So: {item}", 1: f"{texts[1]}\n{FOOTER}", 2: f"{texts[2]}\n{FOOTER}"}
     texts |= {200: None, 201: "", 202: " ".join(prose(rng, 50_000))}
     rows = [(doc_id, text, None, rng.choice(["a", "b", None])) for doc_id, text in [*texts.items(), (None, "no id")]]
-    documents = table(spark, DOCUMENTS, [*rows, rows[7]]).withColumn("n_chars", F.length("text").cast("long"))
+    documents = table(spark, DOCUMENTS, [*rows, rows[REPEATED]]).withColumn("n_chars", F.length("text").cast("long"))
     tables = {
         "documents": with_clashes(documents, "toxic", "n_removed", "component_id", "contaminated"),
         "labels": table(spark, "doc_id bigint, quality int, toxic int", [(n, 1, int(n >= 50)) for n in range(20, 60)]),
@@ -40,7 +40,7 @@ def folder(spark, tmp_path_factory) -> str:
 def test_each_stage_removes_just_what_was_planted_for_it(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     types, kept = docs.dtypes, results(docs, "doc_id")
-    planted = [[*range(50, 60), TOXIC], [COPY], [NEAR_COPY], [QUOTING]]
+    planted = [[*range(50, 60), TOXIC], [COPY], [NEAR_COPY, REPEATED], [QUOTING]]
     for (name, stage), gone in zip(corpus_pipeline.STAGES, planted):
         docs = materialize(stage(spark, docs, folder))
         kept -= Counter((doc_id,) for doc_id in gone)
@@ -56,6 +56,17 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, folder):
     assert sum(block.n_words for block in blocks) == pytest.approx(budget, abs=2)
 
 
+def test_one_of_the_rows_equal_in_id_and_text_stays(spark_at_scale):
+    stay = [(1, "one page", "en", "a"), (1, "another page", "en", "a"), (3, None, None, None)]
+    without_id = [(None, "one page", "en", "a")] * 2
+    go = [*[(1, "one page", "en", "b")] * 300, *stay, (2, "One page", "en", "a"), (2, "One page", "en", "a")]
+    docs = table(spark_at_scale, DOCUMENTS, [*go, *stay, *without_id])
+    tagged = with_clashes(docs, "row", "count").withColumn("tags", F.create_map(F.lit("from"), "source"))
+    kept = corpus_pipeline.drop_near_duplicates(spark_at_scale, tagged, "")
+    assert kept.dtypes == tagged.dtypes
+    assert results(kept, *docs.columns) == Counter([*stay, *without_id])
+
+
 def test_empty_tables_give_an_empty_mix(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
