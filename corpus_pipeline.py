@@ -39,12 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows equal in id and text one stays: the one whose columns come first as JSON. Rows without an id all stay.
     """
-    firsts = JaccardJoin().components(_packed(docs)).filter("component_id <=> doc_id").select("doc_id", "text", "row")
-    # The ids alone tell which rows can be repeats, so only those have their texts compared.
-    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
-    repeats = firsts.join(repeated, "doc_id", "semi").groupBy("doc_id", "text")
-    once = repeats.agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return _unpacked(firsts.join(repeated, "doc_id", "anti").unionByName(once))
+    return _unpacked(JaccardJoin().components(_without_repeats(_packed(docs))).filter("component_id <=> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,6 +88,16 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
+def _without_repeats(packed: DataFrame) -> DataFrame:
+    """One row per id and text. Only the rows whose id repeats have their texts compared."""
+    repeated = materialize(packed.groupBy("doc_id").count().filter("count > 1").select("doc_id").dropna())
+    if repeated.isEmpty():
+        return packed
+    repeats = packed.join(repeated, "doc_id", "semi").groupBy("doc_id", "text")
+    once = repeats.agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return materialize(packed.join(repeated, "doc_id", "anti").unionByName(once))
+
+
 def _unpacked(kept: DataFrame) -> DataFrame:
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
