@@ -48,7 +48,9 @@ class Mix:
 
     def text_blocks(self, documents: DataFrame) -> DataFrame:
         """Like `blocks`, with each span's `text`, cut from the documents that the mix was drawn from."""
-        texts = documents.select(document_key().alias("key"), "text").dropDuplicates(["key"])
+        # A stored key has nullable fields. Left to the join, that cast would make Spark shuffle the texts again.
+        key = document_key().cast(self.layout.schema["key"].dataType)
+        texts = documents.select(key.alias("key"), "text").dropDuplicates(["key"])
         cut = text_function(_cut_texts, "array<string>")("text", F.col("pieces.start"), F.col("pieces.length"))
         with_text = F.zip_with("pieces", "texts", lambda piece, text: piece.withField("text", text))
         pieces = self._pieces(self.layout).join(texts, "key").withColumn("texts", cut)
