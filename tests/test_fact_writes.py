@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyshelf import Warehouse
+from tallyshelf import Inputs, Warehouse
+from tallyshelf.jobs.preparation import publish_merged_sales
 from tallyshelf.sources.parquet_files import OPEN_FILES, with_open_files
 from tests.comparing import assert_same_rows
 from tests.failures import data_files
@@ -45,3 +46,10 @@ def test_the_callers_settings_apply_and_its_session_and_cache_are_left_alone(spa
     assert with_open_files(rows).sparkSession.conf.get("spark.sql.session.timeZone") == "America/Santiago"
     assert session.conf.getAll == settings and rows.storageLevel.useMemory
     rows.unpersist()
+
+
+def test_the_merge_gathers_its_months_before_the_rows_are_wide(spark, awkward_dir, warehouse):
+    publish_merged_sales(warehouse, Inputs(spark, awkward_dir))
+    steps = plan_that_wrote(warehouse, "merged_sales").split("\n\n")
+    gathers = [step for step in steps if "REBALANCE_PARTITIONS_BY_COL" in step]
+    assert gathers and not any("city#" in step or "holiday_description#" in step for step in gathers)
