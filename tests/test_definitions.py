@@ -33,7 +33,8 @@ def extreme_dir(tmp_path_factory) -> str:
 def chain(request):
     """A chain's definitions, and its selected queries under way. Such small jobs take far less time side by side."""
     spark, data_dir = map(request.getfixturevalue, request.param)
-    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    own = (item for item in request.session.items if item.path == request.path)
+    tests = (item for item in own if request.fixturename in item.fixturenames)
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(max_workers=4)
     results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected}
