@@ -6,7 +6,7 @@ import pytest
 
 from tallyshelf.keys import SERIES_DAY
 from tallyshelf.operators import ledger
-from tallyshelf.plans import stock
+from tallyshelf.plans import forecasts, stock
 from tests.comparing import PlainSql, assert_same_rows
 
 
@@ -25,3 +25,9 @@ def test_the_kpis_stored_with_the_ledger_meet_their_definitions(spark, awkward_d
 
 def test_the_stock_ledger_shuffles_no_prices(spark, awkward_dir):
     assert carried_columns(stock.stock_ledger, spark, awkward_dir) == [*SERIES_DAY, "units", "onpromotion"]
+
+
+def test_the_order_proposal_shuffles_no_prices(spark, awkward_dir):
+    with patch.object(forecasts, "_publish"):
+        columns = carried_columns(forecasts.forecast_order_proposal, spark, awkward_dir)
+    assert columns == [*SERIES_DAY, "units", "onpromotion"]
