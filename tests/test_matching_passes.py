@@ -1,7 +1,14 @@
-"""Matching takes few passes over the sales."""
+"""Matching takes few passes over the sales, and finds the days to leave out in one row per store."""
 
+from datetime import date, timedelta
+
+from pyspark.sql import functions as F
+
+from tallyshelf.keys import STORE_DAY
 from tallyshelf.operators import matching
 from tallyshelf.plans.layers import Layers
+from tallyshelf.sources.scratch import materialize
+from tests.comparing import assert_same_rows
 
 
 def plan_of(rows, capsys) -> str:
@@ -18,3 +25,24 @@ def test_the_five_levels_take_two_passes_and_the_placebo_one_more(spark, awkward
 def test_every_level_is_the_placebo_cell_or_a_range_on_the_line():
     for level in matching.LEVELS:
         assert level.shared in (matching.PLACEBO_CELL, tuple(matching._STEPS)[: len(level.shared)])
+
+
+def test_exactly_the_excluded_store_days_are_left_out(spark):
+    days = [None, *(date(1969, 9, 1) + timedelta(days=n) for n in range(260))]
+    store_days = [(store, when) for store in (None, -1, 2, 3) for when in days]
+    rows = [(n, store, when, "RICE", 1.0, 0) for n, (store, when) in enumerate(store_days)]
+    columns = "id long, store_nbr long, sale_date date, family string, units double, onpromotion int"
+    sales = materialize(spark.createDataFrame(rows, columns))
+    excluded = materialize(sales.filter("id % 3 = 0 AND NOT store_nbr <=> 3").select(*STORE_DAY))
+    expected = sales.join(excluded, STORE_DAY, "left_anti").select("id")
+    assert_same_rows(matching.matched_panel(sales, excluded.union(excluded)).select("id"), expected)
+
+
+def test_more_excluded_days_than_spark_broadcasts_cost_no_shuffle(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    store_day = "id % 200 AS store_nbr", "date_add(DATE'2018-01-01', int(id div 200)) AS sale_date"
+    others = "string(id % 2) AS family", "1D AS units", "id % 3 AS onpromotion"
+    sales = session.range(200_000).selectExpr("id", *store_day, *others)
+    excluded = materialize(sales.filter(F.hash("sale_date") % 3 == 0).select(*STORE_DAY).distinct())
+    assert plan_of(matching.matched_panel(sales, excluded), capsys).count("Exchange hashpartitioning") == 1
