@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshelf.jobs import management
 from tallyshelf.operators import cockpit, marts, reconciliation, scenarios
 from tallyshelf.operators.inventory import inventory_kpis
+from tallyshelf.operators.ledger import cached_ledger
 from tallyshelf.operators.ledger_totals import series_months, totals_by
 from tallyshelf.operators.profitability import margin_bridge
 from tallyshelf.operators.sensitivity import break_even_grid
 from tallyshelf.plans.layers import Layers
 from tallyshelf.session import together
-from tallyshelf.sources.scratch import cached, frees_scratch, materialize, scratch_scope
+from tallyshelf.sources.scratch import frees_scratch, materialize, scratch_scope
 from tallyshelf.sources.warehouse import Warehouse
 
 
@@ -164,10 +165,15 @@ def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audits that prove that ledger, pricing, bridge, grid, promotion, scenario and mart figures agree."""
     layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
-    # The stock side adds up values booked row by row, and the pricing side prices the monthly units.
-    with cached(layers.ledger_quantities):
-        booked = totals_by(series_months(layers.ledger), "family")
-        booked, _ = together(spark, partial(materialize, booked), layers.keep_months)
+
+    def add_up_both_sides() -> DataFrame:
+        # The stock side adds up values booked row by row, and the pricing side prices the monthly units.
+        with cached_ledger(layers.ledger_quantities) as carried:
+            layers.ledger_quantities = carried
+            totals = totals_by(series_months(layers.ledger), "family")
+            return together(spark, partial(materialize, totals), layers.keep_months)[0]
+
+    booked, _ = layers.beside_promotions(add_up_both_sides)
     results = reconciliation.reconcile_layers(
         scores=scenarios.scenario_scores(layers.scenario_baseline),
         pricing=layers.pricing_kpis,

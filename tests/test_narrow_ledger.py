@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from tallyshelf.operators import ledger
-from tallyshelf.plans import stock
+from tallyshelf.plans import management, stock
 from tests.test_ledger import one_series
 
 
@@ -26,3 +26,8 @@ def test_the_outcomes_come_back_to_the_last_bit(spark):
 
 def test_publishing_the_ledger_caches_three_quantities(spark, awkward_dir):
     assert cached_quantities(stock.stock_ledger, spark, awkward_dir) == ["observed_units", "receipts", "opening_stock"]
+
+
+def test_reconciling_the_layers_caches_three_quantities(spark, awkward_dir):
+    held = cached_quantities(management.layer_reconciliation, spark, awkward_dir)
+    assert held == ["observed_units", "receipts", "opening_stock"]
