@@ -50,14 +50,14 @@ def scenario_assumption_report(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def _published_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, output_dir)
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, output_dir)
+
+    def checked_pricing() -> DataFrame:
+        check = partial(reconciliation.require_same_days, layers.keep_months().months, layers.priced_sales)
+        return together(spark, lambda: layers.pricing_kpis, check)[0]
+
     with scratch_scope(spark):
-        layers = Layers(spark, data_dir).keep_months()
-        (pricing, economics), _ = together(
-            spark,
-            layers.stock_and_promotions,
-            partial(reconciliation.require_same_days, layers.months, layers.priced_sales),
-        )
+        pricing, economics = layers.beside_promotions(checked_pricing)
         management.publish_commercial_model(
             warehouse, layers, months=layers.months, orders=layers.orders, pricing=pricing, economics=economics
         )
