@@ -60,10 +60,15 @@ def promo_break_even_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's uplift, placebo, displacement, and narrowest against widest promotions, in one row."""
     events = materialize(matching.events(uplift.with_unpromoted_totals(Layers(spark, data_dir).promo_panel)))
-    falsified, breadth = together(
-        spark, lambda: uplift.falsification(events), lambda: uplift.breadth_response(uplift.matched_promotions(events))
+    totals = "observed_units_on_promo", "expected_units_observational"
+    findings = together(
+        spark,
+        lambda: materialize(uplift.family_uplift(events).select(*totals)),
+        lambda: uplift.falsification(events),
+        lambda: materialize(uplift.displacement(events)),
+        lambda: uplift.breadth_response(uplift.matched_promotions(events)),
     )
-    return uplift.chain_summary(uplift.family_uplift(events), falsified, uplift.displacement(events), breadth)
+    return uplift.chain_summary(*findings)
 
 
 @frees_scratch
